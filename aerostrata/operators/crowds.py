@@ -1,0 +1,129 @@
+"""Order-dependent statistics that treat crowded groups apart.
+
+An ordinary group is sorted inside one task, at the price of a single shuffle. A group above a size
+limit is sorted across the cluster instead. Both ways give the same answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from aerostrata.operators.joins import lookup
+from aerostrata.operators.numbering import position_within
+from aerostrata.session import checkpoint
+
+CROWD_LIMIT = 50_000
+_MOST_BROADCAST_KEYS = 1_000_000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class Crowds:
+    """The groups of a table that have more than ``limit`` rows.
+
+    They may be counted on any table whose groups are at least as large as those to be processed,
+    such as the input of a deduplication, which is cheaper to scan than its output.
+    """
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], limit: int = CROWD_LIMIT):
+        self.group = list(group)
+        keys = checkpoint(rows.groupBy(*group).count().where(F.col("count") > limit).select(*group))
+        self.count = keys.count()
+        self._keys = F.broadcast(keys) if self.count <= _MOST_BROADCAST_KEYS else keys
+
+    def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
+        """The union of one step over the ordinary groups and another over the crowded ones."""
+        if not self.count:
+            return ordinary(rows)
+        return ordinary(rows.join(self._keys, self.group, "left_anti")).unionByName(
+            crowded(checkpoint(rows.join(self._keys, self.group, "left_semi")))
+        )
+
+
+def with_previous(rows: DataFrame, crowds: Crowds, order: Sequence[str], column: str) -> DataFrame:
+    """Add each row's ``position`` in its group and, as ``previous``, the ``column`` of the row before."""
+    group = crowds.group
+
+    def by_window(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return part.withColumns({"position": F.row_number().over(in_order), "previous": F.lag(column).over(in_order)})
+
+    def by_range(part: DataFrame) -> DataFrame:
+        placed = position_within(part, group, order, "position").drop("group_size")
+        before = placed.selectExpr(*group, "position + 1 AS position", f"{column} AS previous")
+        return placed.join(before, [*group, "position"], "left")
+
+    return crowds.route(rows, by_window, by_range)
+
+
+def _rank(count: str, percent: int) -> str:
+    return f"(CAST({count} AS bigint) * {percent} + 99) div 100"
+
+
+def _pick(values: str, percent: int) -> str:
+    return f"element_at({values}, CAST({_rank('size(_values)', percent)} AS int))"
+
+
+def _sorted_values(rows: DataFrame, group: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
+    """Per ordinary group and column with any value, the sorted array ``_values``."""
+    arrays = rows.groupBy(*group).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+    return arrays.unpivot(list(group), list(columns), label, "_values").where("size(_values) > 0")
+
+
+def _long_form(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
+    return rows.unpivot(list(keep), list(columns), label, "_value").where("_value IS NOT NULL")
+
+
+def _select_ranks(values: DataFrame, group: Sequence[str], member: str, percents: dict[str, int]) -> DataFrame:
+    """Per group of any size, its count ``n`` and the ``_value`` at each percent of rank."""
+    placed = position_within(values, group, ["_value", member], "_position")
+    picks = [
+        F.expr(f"max(_value) FILTER (WHERE _position = {_rank('group_size', percent)}) AS {name}")
+        for name, percent in percents.items()
+    ]
+    return placed.groupBy(*group).agg(F.count("*").alias("n"), *picks)
+
+
+def exact_percentiles(
+    rows: DataFrame, crowds: Crowds, member: str, columns: Sequence[str], label: str, percents: dict[str, int]
+) -> DataFrame:
+    """Per group and column (named under ``label``): ``n`` and the values of rank ceil(n * percent / 100).
+
+    Nulls are left out. ``member`` tells the rows of a group apart, so that even a value which most
+    of them share is spread over tasks.
+    """
+    group = crowds.group
+
+    def by_array(part: DataFrame) -> DataFrame:
+        picks = [f"{_pick('_values', percent)} AS {name}" for name, percent in percents.items()]
+        arrays = _sorted_values(part, group, columns, label)
+        return arrays.selectExpr(*group, label, "CAST(size(_values) AS bigint) AS n", *picks)
+
+    def by_range(part: DataFrame) -> DataFrame:
+        return _select_ranks(_long_form(part, [*group, member], columns, label), [*group, label], member, percents)
+
+    return crowds.route(rows, by_array, by_range)
+
+
+def median_and_deviation(rows: DataFrame, crowds: Crowds, member: str, columns: Sequence[str], label: str) -> DataFrame:
+    """Per group and column: the lower ``median`` and ``mad``, the lower median of the distances from it."""
+    series = [*crowds.group, label]
+
+    def by_array(part: DataFrame) -> DataFrame:
+        distances = "sort_array(transform(_values, value -> abs(value - median)))"
+        return (
+            _sorted_values(part, crowds.group, columns, label)
+            .withColumn("median", F.expr(_pick("_values", 50)))
+            .selectExpr(*series, "median", f"{_pick(distances, 50)} AS mad")
+        )
+
+    def by_range(part: DataFrame) -> DataFrame:
+        values = _long_form(part, [*crowds.group, member], columns, label)
+        medians = checkpoint(_select_ranks(values, series, member, {"median": 50}).drop("n"))
+        distances = lookup(values, medians, series, [member]).withColumn("_value", F.expr("abs(_value - median)"))
+        return medians.join(_select_ranks(distances.drop("median"), series, member, {"mad": 50}).drop("n"), series)
+
+    return crowds.route(rows, by_array, by_range)
