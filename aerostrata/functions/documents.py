@@ -93,6 +93,12 @@ def list_length(body: Column) -> Column:
     return F.when(body.isNotNull(), F.coalesce(length, F.lit(0)))
 
 
+def envelope_fields(body: Column, *fields: str) -> list[Column]:
+    """The given text fields of a body's ``_meta``."""
+    meta = F.from_json(body, f"_meta struct<{', '.join(f'{field} string' for field in fields)}>")["_meta"]
+    return [meta[field].alias(field) for field in fields]
+
+
 def with_envelope(body: Column, meta: Column) -> Column:
     """A JSON object with ``_meta`` added as its last member; the rest keeps its exact text."""
     opened = F.rtrim(body, F.lit(" \t\r\n"))

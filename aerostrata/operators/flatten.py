@@ -18,6 +18,12 @@ def current_files(landings: DataFrame) -> DataFrame:
     return keep_first(landings, ["doc_path"], [F.desc(name) for name in LANDING_ORDER])
 
 
+def landing_counts(landings: DataFrame) -> DataFrame:
+    """Per path, its number of ``landings`` and of different ``versions`` of its text. Only digests are shuffled."""
+    versions = F.count_distinct(F.unhex(F.sha2("body", 256))).alias("versions")
+    return landings.groupBy("doc_path").agg(F.count("*").alias("landings"), versions)
+
+
 def _computed_once(value: Column) -> Column:
     """A generator of one row. Unlike a projection, it is not copied into the filters that follow."""
     return F.explode(F.array(value))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ class Star:
         timed = self.with_date(self.with_time(self.facts, "heure", "minute").where("minute = 0"))
         return timed.selectExpr("ville_id", "unix_date(date_utc) * 24L + heure AS hour", *measures)
 
+    def split(self, cut: date) -> tuple[DataFrame, DataFrame]:
+        """The facts dated before ``cut``, and the others."""
+        dated = self.with_date(self.facts)
+        return dated.where(F.col("date_utc") < cut), dated.where(F.col("date_utc") >= cut)
+
     def daily_aqi(self) -> DataFrame:
         """Per ``ville_id`` and ``date_utc``: the number of ``facts`` and their exact ``aqi_total``."""
         totals = [F.count("*").alias("facts"), F.sum("aqi").alias("aqi_total")]

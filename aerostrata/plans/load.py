@@ -155,11 +155,11 @@ def publish_csv(warehouse: Warehouse, csv_path: str, quarantine: Quarantine, res
 class Conflicts(NamedTuple):
     """What would break plain inserts: bad rows, repeated fact keys, and members already stored."""
 
-    invalid_rows: int
-    duplicate_facts: int
-    known_cities: int
-    known_dates: int
-    known_times: int
+    invalid_rows: int = 0
+    duplicate_facts: int = 0
+    known_cities: int = 0
+    known_dates: int = 0
+    known_times: int = 0
 
 
 class LoadRefused(ValueError):

@@ -1,0 +1,16 @@
+"""The DuckDB SQL that states what a query returns, as an independent check on it."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """One SELECT over the input tables with the same result as ``query``, or None if there is none."""
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    if not statement.exists():
+        return None
+    views = Path(__file__).with_name("shared_views.sql")
+    return f"{views.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"

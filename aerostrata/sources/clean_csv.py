@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_AS_WRITTEN).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(location)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
     """The 17 fields of any clean CSV as text, picked by header name, and each row's ``position``.
 
     A missing or empty CSV has no rows. An absent column, like an empty field, is null. Parts whose
@@ -61,14 +63,14 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     location = locate_csv(spark, path)
     lines = spark.read.option("recursiveFileLookup", "true").text(location) if location else None
     if lines is None or lines.isEmpty():
-        return empty_frame(spark, f"{POSITION}, {CSV_TEXT}")
+        return empty_frame(spark, ", ".join([POSITION, *(f"{name} string" for name in fields)]))
     # A file with line breaks inside fields cannot be split between tasks. Parts are small anyway,
     # but a single file may be huge, so it is worth a pass to learn that it has none.
     open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     multiline = files.is_folder(spark, location) or not lines.where(open_quote).isEmpty()
     options = {**CSV_FORMAT, "multiLine": multiline, "enforceSchema": False, "recursiveFileLookup": True}
     rows = spark.read.options(**options).csv(location)
-    return rows.selectExpr(_POSITION, *(f if f in rows.columns else f"string(null) AS {f}" for f in CSV_FIELDS))
+    return rows.selectExpr(_POSITION, *(f if f in rows.columns else f"string(null) AS {f}" for f in fields))
 
 
 def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:

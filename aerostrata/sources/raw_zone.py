@@ -59,6 +59,10 @@ class RawZone:
             parts.append(self.spark.read.schema(LANDINGS).options(**_JSON_LINES).json(by_city))
         return union_all(parts)
 
+    def archive(self) -> DataFrame:
+        """The landings that are packed."""
+        return self._packed.read()
+
     def files(self, among: DataFrame | None = None) -> DataFrame:
         """The present file at every path, or at each ``doc_path`` of ``among``."""
         landings = self.landings()

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.schemas import CSV_FIELDS
 from aerostrata.sources import files
-from aerostrata.sources.clean_csv import CSV_FORMAT
-
-
-def newest_delivery(deliveries: DataFrame) -> DataFrame:
-    """The rows of the greatest ``delivery``."""
-    (newest,) = deliveries.agg(F.max("delivery")).first()
-    return deliveries.where(F.col("delivery") == newest)
+from aerostrata.sources.clean_csv import CSV_FORMAT, read_csv_text
 
 
 def as_csv_files(deliveries: DataFrame, folder: str) -> dict[int, str]:
@@ -26,6 +20,19 @@ def as_csv_files(deliveries: DataFrame, folder: str) -> dict[int, str]:
     return dict(sorted((int(name.removeprefix("delivery=")), f"{folder}/{name}") for name in names))
 
 
+def newest_as_csv(deliveries: DataFrame, folder: str) -> str:
+    """Write the greatest ``delivery`` as a CSV in ``row_no`` order, and return its path."""
+    (newest,) = deliveries.agg(F.max("delivery")).first()
+    return as_csv_files(deliveries.where(F.col("delivery") == newest), folder).get(newest, folder)
+
+
+def through_csv(deliveries: DataFrame, folder: str) -> DataFrame:
+    """All deliveries as read back from one CSV, in which ``row_no`` and ``delivery`` are further columns."""
+    deliveries.write.options(**CSV_FORMAT).csv(folder)
+    text = read_csv_text(deliveries.sparkSession, folder, ["row_no", "delivery", *CSV_FIELDS])
+    return text.withColumns({"row_no": F.col("row_no").cast("bigint"), "delivery": F.col("delivery").cast("int")})
+
+
 def in_instalments(rows: DataFrame, arrival: str, inbox: str, instalments: int = 3) -> Iterator[int]:
     """Add ``rows`` to a Parquet ``inbox`` in order of ``arrival``, pausing after each instalment.
 
