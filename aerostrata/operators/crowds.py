@@ -43,6 +43,16 @@ class Crowds:
         )
 
 
+def with_position(rows: DataFrame, crowds: Crowds, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position in its group, from 1."""
+    by_window = F.row_number().over(Window.partitionBy(*crowds.group).orderBy(*order)).cast("bigint")
+    return crowds.route(
+        rows,
+        lambda part: part.withColumn(name, by_window),
+        lambda part: position_within(part, crowds.group, order, name).drop("group_size"),
+    )
+
+
 def with_previous(rows: DataFrame, crowds: Crowds, order: Sequence[str], column: str) -> DataFrame:
     """Add each row's ``position`` in its group and, as ``previous``, the ``column`` of the row before."""
     group = crowds.group

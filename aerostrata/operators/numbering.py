@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.operators.joins import lookup
-from aerostrata.session import checkpoint
+from aerostrata.session import checkpoint_and_measure
 
 # monotonically_increasing_id() keeps the partition above this many bits of row counter.
 _ROW_BITS = 33
@@ -28,13 +28,16 @@ def numbered(
     partition leaves the executors. ``slices`` fixes the number of partitions.
     """
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    marked = checkpoint(ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+    counted = ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    marked, (total, greatest) = checkpoint_and_measure(counted, "count(*)", f"max({name})")
+    if not total or greatest < total:
+        return marked.withColumn(name, F.col(name) + start), total
     slice_no = f"CAST(shiftright({name}, {_ROW_BITS}) AS int)"
     sizes = dict(marked.groupBy(F.expr(slice_no)).count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=start)
     first_of_slice = f"array({', '.join(f'{first}L' for first in firsts)})[{slice_no}]"
     number = F.expr(f"{first_of_slice} + {name} % {2**_ROW_BITS}")
-    return marked.withColumn(name, number), sum(sizes.values())
+    return marked.withColumn(name, number), total
 
 
 def position_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from aerostrata.operators.numbering import numbered
 from aerostrata.operators.star import city_members, date_members, time_members
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint, in_parallel
+from aerostrata.session import checkpoint_and_measure, in_parallel
 from aerostrata.sources.clean_csv import locate_csv, read_csv_text
 from aerostrata.sources.table import Days, distinct_days
 from aerostrata.sources.warehouse import FACTS, Extent, StarTable, Warehouse
@@ -59,8 +59,8 @@ class Delivery:
     @classmethod
     def of(cls, text: DataFrame) -> Delivery:
         """Type the rows of a CSV, once for all the steps that follow."""
-        rows = checkpoint(type_csv_rows(text))
-        return cls(rows, *rows.selectExpr("count_if(faults = '')", "count_if(faults <> '')").first())
+        rows, counts = checkpoint_and_measure(type_csv_rows(text), "count_if(faults = '')", "count_if(faults <> '')")
+        return cls(rows, *counts)
 
     @classmethod
     def read(cls, spark: SparkSession, csv_path: str) -> Delivery:
@@ -114,7 +114,7 @@ def load_rows(warehouse: Warehouse, rows: DataFrame, order: Sequence[str], carry
         lambda: rows.agg(*distinct_keys, F.count("*")).first(),
         lambda: stored_days(warehouse, rows),
     )
-    facts = warehouse.star().with_keys(keep_first(rows, MINUTE_KEY, order)).select(*FACTS.key, *MEASURES, *carry)
+    facts = keep_first(warehouse.star().with_keys(rows), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
     changes.append(insert_absent(warehouse.facts, facts, days))
     tables = zip(warehouse.tables, offered, changes, strict=True)
     report = LoadReport(*(TableLoad(table.layout.name, count, *change) for table, count, change in tables))

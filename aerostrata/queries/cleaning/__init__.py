@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import minute_columns
 from aerostrata.operators import dedup, flatten
-from aerostrata.plans import clean
+from aerostrata.plans import clean, export
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.schemas import CSV_FIELDS
@@ -27,8 +27,8 @@ def rebuild_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_city_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the newest clean CSV into one export per registered city name, and return the exported lines."""
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "export"))
-    clean.export_by_city(data.registry(), replay.newest_as_csv(data.deliveries(), site.clean_csv), site.exports)
-    return clean.read_exports(spark, site.exports)
+    export.export_by_city(data.registry(), replay.newest_as_csv(data.deliveries(), site.clean_csv), site.exports)
+    return export.read_exports(spark, site.exports)
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

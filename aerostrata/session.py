@@ -11,7 +11,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Checkpoint ``rows``, and take SQL ``aggregates`` of them in the same pass.
+
+    They are taken in the job's last stage, where Spark counts a task once however often it is run.
+    """
+    observation = Observation()
+    figures = [F.expr(aggregate).alias(str(n)) for n, aggregate in enumerate(aggregates)]
+    stored = checkpoint(rows.observe(observation, *figures))
+    found = observation.get
+    return stored, [found[str(n)] for n in range(len(figures))]
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that adaptive execution would wrongly merge, such as opening a file per city."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

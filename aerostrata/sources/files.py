@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a file system of the operating system, local or shared."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
@@ -46,6 +52,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     system, location = _locate(spark, path)

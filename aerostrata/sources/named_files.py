@@ -1,0 +1,62 @@
+"""One CSV file per name, written in parallel by the tasks."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerostrata.session import task_count
+from aerostrata.sources import files
+from aerostrata.sources.clean_csv import CSV_FORMAT
+
+
+def safe_file_name(name: Column) -> Column:
+    """``name`` if every file system takes it and Spark would not hide it; otherwise a digest and its plain parts."""
+    plain = F.right(F.regexp_replace(name, "^[._]|[^a-z0-9_.-]+", "-"), F.lit(120))
+    return F.when(plain == name, name).otherwise(F.concat_ws("~", F.sha1(name), plain))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """The lines of each batch, cut wherever the file changes."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield name, batch["line"][start:end].to_pylist()
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str, header: str) -> Iterator[pa.RecordBatch]:
+    """Each attempt of a task writes under hidden names of its own, so a file is whole whichever attempt made it."""
+    for name, pieces in groupby(_pieces(batches), itemgetter(0)):
+        draft = f"{folder}/.{TaskContext.get().taskAttemptId()}.{name}"
+        with open(draft, "w", encoding="utf-8", newline="") as file:
+            file.write(f"{header}\n")
+            file.writelines("\n".join(lines) + "\n" for _, lines in pieces)
+        os.replace(draft, f"{folder}/{name}")
+    return iter(())
+
+
+def write_named_csvs(rows: DataFrame, fields: Sequence[str], order: str, folder: str) -> None:
+    """Write the ``fields`` of each row, in ``order``, to the CSV that its ``file`` column names in a new ``folder``.
+
+    On a mounted file system the file is ``<folder>/<name>``, which is also many times faster than a
+    partitioned write. Stores that only Hadoop's connectors reach get ``<folder>/file=<name>/part-*.csv``.
+    """
+    spark = rows.sparkSession
+    ordered = rows.repartition(task_count(spark), "file").sortWithinPartitions("file", order)
+    if not files.is_mounted(spark, folder):
+        ordered.select("file", *fields).write.partitionBy("file").options(**CSV_FORMAT).csv(folder)
+        return
+    files.create_folder(spark, folder)
+    lines = ordered.select("file", F.to_csv(F.struct(*fields), CSV_FORMAT).alias("line"))
+    write = partial(_write_files, folder=files.absolute_path(spark, folder), header=",".join(fields))
+    lines.mapInArrow(write, "file string").write.format("noop").mode("append").save()

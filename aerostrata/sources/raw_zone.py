@@ -14,6 +14,8 @@ from aerostrata.session import empty_frame, task_count, union_all
 from aerostrata.sources import files
 from aerostrata.sources.table import Table
 
+MOST_CITY_FOLDERS = 100
+
 _JSON_LINES = {"recursiveFileLookup": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -39,7 +41,7 @@ class RawZone:
     """A log of landings, in which a document replaces an earlier one of the same path.
 
     Three forms are read as one: loose files ``<city>/<name>.json`` left by other tools, fresh
-    landings as JSON Lines in a folder per city, and Parquet, into which :meth:`compact` packs both.
+    landings as JSON Lines by city, and Parquet, into which :meth:`compact` packs both.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -68,31 +70,28 @@ class RawZone:
         landings = self.landings()
         return current_files(landings if among is None else landings.join(among, "doc_path", "left_semi"))
 
-    def land(self, documents: DataFrame, packed: bool = False) -> int:
+    def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.
 
-        Documents go into a folder per city. With very many cities that means very many small files,
-        so ``packed`` writes them straight to Parquet instead.
+        Documents are sorted by path, so those of a city lie together. Each city has a folder of its own
+        unless the batch has so many that the files would be tiny; then they share large ones.
         """
         last_id, last_micros = self._high_water_mark()
         micros = max(last_micros, time.time_ns() // 1000)
-        slices = None if packed else task_count(self.spark)
-        rows, count = numbered(documents.select("doc_path", "body"), ["doc_path"], "landing_id", last_id + 1, slices)
-        rows = rows.withColumn("landed_at", F.timestamp_micros(F.lit(micros)))
-        note = {"newest": [last_id + count, micros]}
-        if count and packed:
-            self._packed.append(rows, note)
-        elif count:
-            city = F.url_encode(F.substring_index("doc_path", "/", 1))
-            with self.versions.write("json", note) as folder:
-                rows.withColumn("city", city).write.partitionBy("city").options(**_JSON_LINES).json(folder)
+        rows, count = numbered(documents.select("doc_path", "body"), ["doc_path"], "landing_id", last_id + 1)
+        if not count:
+            return 0
+        city = F.url_encode(F.substring_index("doc_path", "/", 1))
+        rows = rows.withColumns({"landed_at": F.timestamp_micros(F.lit(micros)), "city": city})
+        few = count <= MOST_CITY_FOLDERS or rows.agg(F.approx_count_distinct("city")).first()[0] <= MOST_CITY_FOLDERS
+        with self.versions.write("json", {"newest": [last_id + count, micros]}) as folder:
+            rows.write.partitionBy(["city"] if few else []).options(**_JSON_LINES).json(folder)
         return count
 
-    def stream(self, packed: bool = False) -> DataFrame:
-        """The landings made by :meth:`land` in the given form, as a stream."""
-        reader = self.spark.readStream.schema(LANDINGS).options(**_JSON_LINES)
-        form = "parquet" if packed else "json"
-        return reader.format(form).option("pathGlobFilter", f"*.{form}").load(f"{self.versions.path}/version=*")
+    def stream(self) -> DataFrame:
+        """The landings made by :meth:`land`, as a stream."""
+        reader = self.spark.readStream.schema(LANDINGS).options(**_JSON_LINES, pathGlobFilter="*.json")
+        return reader.json(f"{self.versions.path}/version=*")
 
     def compact(self) -> bool:
         """Pack the newest body of each path into large Parquet files. False if there was nothing to do."""

@@ -35,6 +35,7 @@ class Board(StreamJob):
 class LatestReadings(Board):
     """Each city's most recent reading. An old one that comes late never displaces it."""
 
+    reads = ("abbr", "timestamp_utc", *SOURCE_ORDER, "ville", "aqi", *BOARD_POLLUTANTS)
     schema = "abbr string, ville string, timestamp_utc timestamp, aqi smallint, " + ", ".join(
         f"{name} double" for name in BOARD_POLLUTANTS
     )
@@ -48,6 +49,7 @@ class LatestReadings(Board):
 class FetchHealth(Board):
     """The provider's errors, throttling and response times per endpoint and hour."""
 
+    reads = ("endpoint", "called_at", "http_status", "elapsed_ms")
     schema = (
         "endpoint string, hour_utc timestamp, calls bigint, no_answer bigint, throttled bigint, "
         "other_errors bigint, mean_elapsed_ms double, max_elapsed_ms int"

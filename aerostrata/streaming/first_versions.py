@@ -38,6 +38,7 @@ class FirstVersionStream(StreamJob):
         super().__init__(spark, folder)
         reading = "abbr string, timestamp_utc timestamp, date_utc date, landed_at timestamp, doc_path string, pos int"
         self.seen = Table(spark, f"{folder}/seen", f"{reading}, {self.values}", [*self.identity, "date_utc"], "date_utc")
+        self.reads = (*READING_KEY, *ARRIVAL_ORDER, *StructType.fromDDL(self.values).names)
         self.derived = Table(spark, f"{folder}/derived", self.schema, self.key)
 
     @abstractmethod
@@ -45,8 +46,7 @@ class FirstVersionStream(StreamJob):
         """The derived rows that depend on any of the ``readings`` marked ``is_new``."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
-        return dated.select(*StructType.fromDDL(self.seen.schema).names)
+        return stream.where("abbr IS NOT NULL").select(*self.reads, utc_date("timestamp_utc").alias("date_utc"))
 
     def absorb(self, batch: DataFrame) -> None:
         around = F.expr(f"explode(sequence(date_utc - {self.reach_days}, date_utc + {self.reach_days})) AS date_utc")

@@ -25,6 +25,8 @@ class WarehouseStream(StreamJob):
     memory of what has been seen. By default the warehouse and quarantine lie in the job's folder.
     """
 
+    reads = (*LANDING_ORDER, "doc_path", "body")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,6 +63,8 @@ class WarehouseStream(StreamJob):
 class CleanTableStream(StreamJob):
     """Keeps one row per city and second: the version that wins, and the one that was seen first."""
 
+    reads = (*READING_KEY, *ARRIVAL_ORDER, *MEASURES)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         version = f"doc_path string, pos int, {MEASURE_COLUMNS}"

@@ -22,6 +22,8 @@ class StreamJob(ABC):
     tables whether it sees a batch once, twice or after a part of it was written.
     """
 
+    # The columns of its input that the job needs.
+    reads: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -58,7 +60,7 @@ class StreamJob(ABC):
 
     def replay(self, archive: DataFrame, arrival: str, instalments: int = 3) -> DataFrame:
         """Stream an archive in order of ``arrival``, stopping and resuming between instalments."""
-        inbox = f"{self.folder}/inbox"
+        inbox, archive = f"{self.folder}/inbox", archive.select(*dict.fromkeys([*self.reads, arrival]))
         for _ in in_instalments(archive, arrival, inbox, instalments):
             self.catch_up(self.spark.readStream.schema(archive.schema).parquet(inbox))
         return self.result()

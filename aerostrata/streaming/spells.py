@@ -29,6 +29,7 @@ def _swallowed(spells: DataFrame) -> DataFrame:
 class AlertSessions(StreamJob):
     """Groups a city's readings of poor air into one alert while they are at most 90 minutes apart."""
 
+    reads = ("abbr", "timestamp_utc", "aqi")
     max_gap = 90 * MINUTE
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,6 +73,7 @@ class FeedOutages(StreamJob):
     Time is that of the newest landing, never the wall clock, so rows without a city count as well.
     """
 
+    reads = ("abbr", "landed_at")
     max_silence = 3 * HOUR
 
     def __init__(self, spark: SparkSession, folder: str):
