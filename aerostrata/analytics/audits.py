@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.csv_fields import exceeds_text_limit, lacks_required_field
@@ -12,7 +12,7 @@ from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import Star
 from aerostrata.schemas import AQI_LEVELS, CITY_FIELDS, MEASURES, MINUTE_KEY, POLLUTANTS
-from aerostrata.session import union_all
+from aerostrata.session import across_cores, union_all
 
 _FACT_KEY = ["ville_id", "date_id", "heure_id"]
 
@@ -21,7 +21,7 @@ def delivery_violations(deliveries: DataFrame, star: Star) -> DataFrame:
     """Per ``delivery`` of CSV text and rule, the rows that would break or hit a constraint of the warehouse."""
     valid = F.col("faults") == ""
     keys = (
-        type_csv_rows(deliveries)
+        type_csv_rows(across_cores(deliveries))
         .groupBy("delivery", valid.alias("valid"), *(F.when(valid, F.col(name)).alias(name) for name in MINUTE_KEY))
         .agg(
             F.count("*").alias("rows"),
@@ -44,6 +44,21 @@ def delivery_violations(deliveries: DataFrame, star: Star) -> DataFrame:
     return counts.unpivot("delivery", list(rules), "rule", "violations")
 
 
+def delivery_changes(deliveries: DataFrame) -> DataFrame:
+    """Per ``delivery`` of CSV text and city, how its facts compare with the last earlier delivery that had each.
+
+    An incremental load takes the ``added`` ones and ignores the ``revised``, which need a reset.
+    """
+    # Invalid rows lose their key instead of being filtered out first, which would type every row twice.
+    keyed = type_csv_rows(across_cores(deliveries)).withColumn("abbr", F.expr("if(faults = '', abbr, null)"))
+    first = F.min_by(F.struct(*MEASURES), "row_no").alias("measures")
+    facts = keyed.groupBy(*MINUTE_KEY, "delivery").agg(first, F.count("abbr").alias("valid")).where("valid > 0")
+    before = F.lag("measures").over(Window.partitionBy(*MINUTE_KEY).orderBy("delivery"))
+    cases = {"added": "before IS NULL", "revised": "before <> measures", "unchanged": "before = measures"}
+    cities = facts.withColumn("before", before).groupBy("delivery", "abbr")
+    return cities.agg(*(F.count_if(F.expr(test)).alias(case) for case, test in cases.items()))
+
+
 def _findings(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """One row per rule, from one pass over ``rows``."""
     counts = rows.agg(F.count("*").alias("checked"), *(count.alias(rule) for rule, count in rules.items()))

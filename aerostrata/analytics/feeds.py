@@ -18,18 +18,15 @@ from aerostrata.functions.times import (
     start_of_hour,
     utc_date,
 )
-from aerostrata.operators.crowds import CROWD_LIMIT, Crowds, with_previous
-from aerostrata.operators.dedup import ARRIVAL_ORDER, clean_readings, without_copies
-from aerostrata.operators.timelines import as_of_join, equal_runs, in_succession, maximum_before
+from aerostrata.operators.dedup import ARRIVAL_ORDER, clean_timeline, without_copies
+from aerostrata.operators.numbering import position_within
+from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
+from aerostrata.operators.timelines import equal_runs, in_succession, maximum_before, with_latest_before
 from aerostrata.schemas import MEASURES, POLLUTANTS, READING_KEY
 from aerostrata.session import checkpoint
 from aerostrata.sources.provider import RETRY_WAITS, recorded_outcomes
 
 
-def _timeline(readings: DataFrame) -> DataFrame:
-    return clean_readings(readings).withColumn("second", F.unix_seconds("timestamp_utc"))
-
-
 def retry_summary(calls: DataFrame) -> DataFrame:
     """Per endpoint and place, how many requests succeeded, needed a retry or failed, and the cost in waiting."""
     waited = F.element_at(F.lit(list(accumulate(RETRY_WAITS, initial=0))), F.col("attempts"))
@@ -38,34 +35,67 @@ def retry_summary(calls: DataFrame) -> DataFrame:
         .groupBy("endpoint", "lat", "lon")
         .agg(
             F.count("*").alias("requests"),
-            F.count("call_id").alias("succeeded"),
-            F.expr("count(call_id) FILTER (WHERE attempts > 1) AS recovered"),
-            F.count_if(F.isnull("call_id")).alias("failed"),
+            F.expr("count_if(answered) AS succeeded"),
+            F.expr("count_if(answered AND attempts > 1) AS recovered"),
+            F.expr("count_if(NOT answered) AS failed"),
             F.sum("attempts").alias("attempts"),
             F.sum(waited).alias("wait_seconds"),
         )
     )
 
 
+def run_summary(calls: DataFrame) -> DataFrame:
+    """Per endpoint and requested range, how many places were asked for, and how many of them succeeded or failed."""
+    return (
+        recorded_outcomes(calls)
+        .groupBy("endpoint", "range_start", "range_end")
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr("count_if(answered) AS succeeded"),
+            F.expr("count_if(NOT answered) AS failed"),
+            F.sum("attempts").alias("attempts"),
+        )
+    )
+
+
+def _successive_versions(readings: DataFrame, crowd_limit: int) -> DataFrame:
+    """Each version of each reading with its ``version_no``, its ``measures`` and those of the ``previous`` one."""
+    key = ["abbr", "date_utc", "timestamp_utc"]
+
+    def versions(rows: DataFrame) -> DataFrame:
+        measures = F.struct(*MEASURES).alias("measures")
+        return without_copies(rows, *key, "landed_at", *MEASURES).select(*key, *ARRIVAL_ORDER, measures)
+
+    def in_task(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy(*ARRIVAL_ORDER)
+        looking_back = {"version_no": F.row_number().over(in_order), "previous": F.lag("measures").over(in_order)}
+        return versions(rows.repartition("abbr", "date_utc")).withColumns(looking_back)
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        placed = position_within(versions(rows), key, ARRIVAL_ORDER, "version_no")
+        before = placed.selectExpr(*key, "version_no + 1 AS version_no", "measures AS previous")
+        return placed.join(before, [*key, "version_no"], "left")
+
+    dated = readings.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
+    return by_group_size(dated, ["abbr", "date_utc"], in_task, across_tasks, crowd_limit)
+
+
 def provider_revisions(readings: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Every change to a published value: each version of a reading against the one that landed before it."""
-    known = readings.where("abbr IS NOT NULL")
-    values = F.struct(*(F.col(name).cast("double").alias(name) for name in MEASURES)).alias("measures")
-    versions = without_copies(known, *READING_KEY, "landed_at", *MEASURES).select(*READING_KEY, *ARRIVAL_ORDER, values)
-    compared = with_previous(versions, Crowds(known, READING_KEY, crowd_limit), ARRIVAL_ORDER, "measures")
-    sides = {name: {"old_value": F.col("previous")[name], "new_value": F.col("measures")[name]} for name in MEASURES}
-    version_no = F.col("position").cast("int").alias("version_no")
+    sides = ", ".join(f"'{name}', double(previous.{name}), double(measures.{name})" for name in MEASURES)
+    changes = f"stack({len(MEASURES)}, {sides}) AS (measure, old_value, new_value)"
     return (
-        compared.where("previous <> measures")
-        .select(*READING_KEY, version_no, labelled_rows("measure", sides), "doc_path", "landed_at")
+        _successive_versions(readings, crowd_limit)
+        .where("previous <> measures")
+        .selectExpr(*READING_KEY, "int(version_no) AS version_no", changes, "doc_path", "landed_at")
         .where("old_value IS DISTINCT FROM new_value")
     )
 
 
 def city_attribute_history(readings: DataFrame) -> DataFrame:
     """The successive versions of each city's name, country and place, which the city dimension forgets."""
-    described = _timeline(readings).withColumn("attributes", F.struct("ville", "pays", "latitude", "longitude"))
-    versions = checkpoint(equal_runs(described, "abbr", "second", "attributes"))
+    described = clean_timeline(readings).withColumn("attributes", F.struct("ville", "pays", "latitude", "longitude"))
+    versions = checkpoint(equal_runs(described, "abbr", "attributes"))
     return in_succession(versions, "abbr", "first").select(
         "abbr",
         F.col("position").cast("int").alias("version_no"),
@@ -78,10 +108,9 @@ def city_attribute_history(readings: DataFrame) -> DataFrame:
 
 def stuck_feeds(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Spells of at least ``min_hours`` in which a city, heard at least hourly, repeated all eight pollutants."""
-    sampled = _timeline(readings).withColumn("sample", F.struct(*POLLUTANTS))
+    sampled = clean_timeline(readings).withColumn("sample", F.struct(*POLLUTANTS))
     return (
-        equal_runs(sampled, "abbr", "second", "sample", max_gap=HOUR)
-        .where(F.col("last") - F.col("first") >= min_hours * HOUR)
+        equal_runs(sampled, "abbr", "sample", max_gap=HOUR, min_seconds=min_hours * HOUR)
         .where(F.coalesce(*(f"sample.{name}" for name in POLLUTANTS)).isNotNull())
         .select(
             "abbr",
@@ -95,9 +124,10 @@ def stuck_feeds(readings: DataFrame, min_hours: int = 6) -> DataFrame:
 
 def snapshots_beside_hourly(readings: DataFrame, max_age_hours: int = 3) -> DataFrame:
     """Each real-time snapshot with the latest hourly or backfilled reading before it, if that is recent."""
-    timeline = _timeline(readings).select("abbr", "second", "doc_kind", "timestamp_utc", "aqi", "pm2_5")
-    snapshots, hourly = timeline.where("doc_kind = 'snapshot'"), timeline.where("doc_kind IN ('hourly', 'backfill')")
-    return as_of_join(snapshots, hourly, "abbr", "second", max_age_hours * HOUR).selectExpr(
+    max_age = max_age_hours * HOUR
+    hourly = F.expr("if(doc_kind IN ('hourly', 'backfill'), struct(timestamp_utc, aqi, pm2_5), null)")
+    matched = with_latest_before(clean_timeline(readings, back=max_age), "abbr", hourly, max_age)
+    return matched.where("doc_kind = 'snapshot'").selectExpr(
         *READING_KEY,
         "aqi",
         "pm2_5",
@@ -144,10 +174,8 @@ def monthly_completeness(readings: DataFrame, registry: DataFrame, as_of: date,
 
 def ingest_lateness(readings: DataFrame) -> DataFrame:
     """Per day of arrival and kind of document: how late rows came, and how many after a newer one of their city."""
-    rows = checkpoint(
-        without_copies(readings, "abbr", "doc_kind", "landed_at", "timestamp_utc").drop("doc_path", "pos")
-    )
-    newest_before = maximum_before(rows.where("abbr IS NOT NULL"), "abbr", "landed_at", "timestamp_utc", DAY)
+    rows = without_copies(readings, "abbr", "doc_kind", "landed_at", "timestamp_utc")
+    newest_before = maximum_before(readings.where("abbr IS NOT NULL"), "abbr", "landed_at", "timestamp_utc", DAY)
     delay = F.unix_seconds("landed_at") - F.unix_seconds("timestamp_utc")
     return (
         rows.join(newest_before, ["abbr", "landed_at"], "left")

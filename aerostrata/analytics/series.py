@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from aerostrata.functions.measures import MILLION, measured, sum_of_millionths
-from aerostrata.functions.times import date_of_day, start_of_hour
-from aerostrata.operators.dedup import clean_readings
+from aerostrata.functions.times import DAY, date_of_day, start_of_hour
+from aerostrata.operators.dedup import clean_timeline
 from aerostrata.operators.star import Star
 from aerostrata.operators.timelines import in_blocks, trailing_day_totals
 from aerostrata.schemas import AQI_LEVELS
@@ -24,12 +24,9 @@ def _hour_by_hour() -> WindowSpec:
 def rolling_particulates(readings: DataFrame) -> DataFrame:
     """Every clean reading with the mean PM2.5 and PM10 of its city over the 24 hours up to it."""
     particulates = ["pm2_5", "pm10"]
-    values = clean_readings(readings).select(
-        "abbr", F.unix_seconds("timestamp_utc").alias("second"), *(measured(name).alias(name) for name in particulates)
-    )
+    values = clean_timeline(readings, back=DAY).withColumns({name: measured(name) for name in particulates})
     means = [f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in particulates]
-    totals = trailing_day_totals(values, "abbr", "second", particulates)
-    return totals.selectExpr("abbr", "timestamp_seconds(second) AS timestamp_utc", "pm2_5_count", *means)
+    return trailing_day_totals(values, "abbr", particulates).selectExpr("abbr", "timestamp_utc", "pm2_5_count", *means)
 
 
 def ozone_daily_maximum(star: Star, hours: int = 8, min_values: int = 6) -> DataFrame:

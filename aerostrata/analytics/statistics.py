@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import labelled_rows, measured, pearson
-from aerostrata.operators.crowds import CROWD_LIMIT, Crowds, exact_percentiles, median_and_deviation
 from aerostrata.operators.dedup import clean_readings, keep_first
-from aerostrata.operators.joins import lookup
+from aerostrata.operators.quantiles import AcrossTasks, WithinTask
+from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
 from aerostrata.operators.star import Star
 from aerostrata.schemas import POLLUTANTS, READING_KEY
 from aerostrata.session import checkpoint
 
 
+def _city_by_city(
+    readings: DataFrame, statistic: Callable[[WithinTask | AcrossTasks, DataFrame], DataFrame], crowd_limit: int
+) -> DataFrame:
+    """Take a ``statistic`` of the pollutants of each city's clean readings, in the way that suits its size."""
+    series = (["abbr"], POLLUTANTS, "pollutant")
+    return by_group_size(
+        readings.where("abbr IS NOT NULL"),
+        ["abbr"],
+        ordinary=lambda rows: statistic(WithinTask(*series), clean_readings(rows.repartition("abbr"))),
+        crowded=lambda rows: statistic(AcrossTasks(*series), clean_readings(rows)),
+        limit=crowd_limit,
+    )
+
+
 def pollutant_percentiles(readings: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """The exact median, 90th and 98th percentile and maximum of every pollutant in every city."""
-    values = clean_readings(readings).select(*READING_KEY, *(measured(name).alias(name) for name in POLLUTANTS))
     percents = {"p50": 50, "p90": 90, "p98": 98, "maximum": 100}
-    cities = Crowds(readings, ["abbr"], crowd_limit)
-    return exact_percentiles(values, cities, "timestamp_utc", POLLUTANTS, "pollutant", percents)
+    values = readings.withColumns({name: measured(name) for name in POLLUTANTS})
+    return _city_by_city(values, lambda way, clean: way.percentiles(clean, percents), crowd_limit)
 
 
 def pollutant_outliers(readings: DataFrame, factor: float = 10, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Values more than ``factor`` median absolute deviations from the median of their city and pollutant.
 
     Medians are used because the spikes and error markers being looked for would distort a mean.
+    Nothing is flagged in a series whose deviation is 0.
     """
-    values = checkpoint(clean_readings(readings).select(*READING_KEY, *POLLUTANTS))
-    usual = median_and_deviation(values, Crowds(values, ["abbr"], crowd_limit), "timestamp_utc", POLLUTANTS, "pollutant")
-    norms = usual.where("mad > 0").groupBy("abbr").agg(F.expr("collect_list(struct(pollutant, median, mad)) AS norms"))
-    value = f"CASE pollutant {' '.join(f'WHEN {name!r} THEN {name}' for name in POLLUTANTS)} END AS value"
     return (
-        lookup(values, norms, ["abbr"], ["timestamp_utc"])
-        .select("*", F.inline("norms"))
-        .selectExpr(*READING_KEY, "pollutant", value, "median", "mad")
-        .where(F.abs(F.col("value") - F.col("median")) > F.col("mad") * factor)
+        _city_by_city(readings, lambda way, clean: way.deviations(clean, "timestamp_utc"), crowd_limit)
+        .where(F.abs(F.col("value") - F.col("median")) > F.nullifzero("mad") * factor)
+        .select(*READING_KEY, "pollutant", "value", "median", "mad")
     )
 
 
@@ -63,17 +73,17 @@ def approximate_quantiles(star: Star, percentiles: tuple[int, ...] = (50, 90, 99
 
 def correlation_matrix(star: Star) -> DataFrame:
     """Per city and two different pollutants, their correlation over the facts that have both."""
-    cases = ", ".join(
-        f"'{a}', '{b}', if({a} >= 0 AND {b} >= 0, {a}, null), if({a} >= 0 AND {b} >= 0, {b}, null)"
-        for a, b in combinations(POLLUTANTS, 2)
-    )
-    count = len(POLLUTANTS) * (len(POLLUTANTS) - 1) // 2
+    firsts, seconds = (f"array{side}" for side in zip(*combinations(range(len(POLLUTANTS)), 2), strict=True))
     matrix = (
-        star.facts.selectExpr("ville_id", f"stack({count}, {cases}) AS (pollutant_a, pollutant_b, x, y)")
-        .groupBy("ville_id", "pollutant_a", "pollutant_b")
+        star.facts.select("ville_id", F.array(*POLLUTANTS).alias("values"))
+        .selectExpr("ville_id", "values", f"inline(arrays_zip({firsts}, {seconds})) AS (a, b)")
+        .selectExpr("ville_id", "a", "b", "get(values, a) AS x", "get(values, b) AS y")
+        .selectExpr("ville_id", "a", "b", *(f"if(x >= 0 AND y >= 0, {side}, null) AS {side}" for side in "xy"))
+        .groupBy("ville_id", "a", "b")
         .agg(F.count("x").alias("pairs"), pearson("x", "y").alias("correlation"))
     )
-    return star.by_code(matrix)
+    names = [f"array{POLLUTANTS}[{side}] AS pollutant_{side}" for side in "ab"]
+    return star.by_code(matrix.selectExpr("ville_id", *names, "pairs", "correlation"))
 
 
 def stratified_sample(readings: DataFrame, per_stratum: int = 20) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import labelled_rows, measured
-from aerostrata.functions.times import instant_of, utc_date, weekday_number
-from aerostrata.operators.dedup import clean_readings
-from aerostrata.operators.numbering import rank_within
+from aerostrata.functions.times import date_of_day, day_part, instant_of, weekday_number
+from aerostrata.operators.dedup import clean_timeline
+from aerostrata.operators.numbering import with_rank
+from aerostrata.operators.skew import CROWD_LIMIT
 from aerostrata.operators.star import Star
-from aerostrata.session import checkpoint, in_parallel
+from aerostrata.session import checkpoint
 
 
 def _means(*pollutants: str) -> list[Column]:
@@ -19,9 +20,9 @@ def _means(*pollutants: str) -> list[Column]:
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Per city and UTC day: the number of clean readings, their index and three pollutants."""
-    days = clean_readings(readings).groupBy("abbr", utc_date("timestamp_utc").alias("date_utc"))
+    days = clean_timeline(readings).groupBy("abbr", "day", date_of_day(F.col("day")).alias("date_utc"))
     index = [F.avg("aqi").alias("mean_aqi"), F.max("aqi").alias("max_aqi")]
-    return days.agg(F.count("*").alias("row_count"), *index, *_means("pm2_5", "pm10", "no2"))
+    return days.agg(F.count("*").alias("row_count"), *index, *_means("pm2_5", "pm10", "no2")).drop("day")
 
 
 def monthly_summary(star: Star) -> DataFrame:
@@ -92,22 +93,25 @@ def weekday_hour_profile(star: Star) -> DataFrame:
     return star.by_code(profile)
 
 
-def monthly_city_ranking(star: Star) -> DataFrame:
+def solar_day_part_profile(star: Star) -> DataFrame:
+    """Each country's index, nitrogen dioxide and ozone by part of the local day.
+
+    Local time is UTC plus one hour for every 15 degrees east, to the nearest hour.
+    """
+    local_hour = F.expr("pmod(heure + floor(longitude / 15 + 0.5), 24)")
+    return (
+        star.with_time(star.facts_with_city("pays", "longitude"), "heure")
+        .groupBy("pays", day_part(local_hour).alias("periode_journee"))
+        .agg(F.count("*").alias("facts"), F.avg("aqi").alias("mean_aqi"), *_means("no2", "o3"))
+    )
+
+
+def monthly_city_ranking(star: Star, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Each city's monthly rank by mean index, worst first, worldwide and at home, and last month's rank."""
     months = checkpoint(monthly_summary(star).drop("facts", "days").withColumn("cleanness", -F.col("mean_aqi")))
-    world, home = in_parallel(
-        months.sparkSession,
-        lambda: rank_within(months, ["month_start"], "cleanness", "abbr", "world_rank"),
-        lambda: rank_within(months, ["month_start", "pays"], "cleanness", "abbr", "country_rank"),
-    )
+    ranked = with_rank(months, ["month_start", "pays"], "cleanness", "country_rank", crowd_limit)
+    ranked = with_rank(ranked, ["month_start"], "cleanness", "world_rank", crowd_limit)
     by_month = Window.partitionBy("abbr").orderBy("month_start")
     had_last_month = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    return world.join(home.select("abbr", "month_start", "country_rank"), ["abbr", "month_start"]).select(
-        "abbr",
-        "month_start",
-        "pays",
-        "mean_aqi",
-        "world_rank",
-        "country_rank",
-        F.when(had_last_month, F.lag("world_rank").over(by_month)).alias("previous_rank"),
-    )
+    previous_rank = F.when(had_last_month, F.lag("world_rank").over(by_month)).alias("previous_rank")
+    return ranked.select("abbr", "month_start", "pays", "mean_aqi", "world_rank", "country_rank", previous_rank)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from aerostrata.schemas import POLLUTANTS, TEXT_LIMITS
 
-NUMBER = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+# Of the texts made of these characters, the cast to double accepts just the well-formed numbers.
+NUMBER = r"[ 0-9.eE+-]+"
 INTEGER = r" *[+-]?[0-9]+ *"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]"

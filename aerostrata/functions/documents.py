@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ _DOCUMENT = f"""
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
 
-def _given(value: Column, expression) -> Column:
+def _given(value: Column, expression: Callable[[Column], Column]) -> Column:
     """``expression(value)`` with ``value`` computed once, however often the expression names it."""
     return F.transform(F.array(value), expression)[0]
 
@@ -53,13 +56,15 @@ def _one_object(body: Column, fields: str) -> Column:
     return _given(parsed, unwrap)
 
 
-def is_json_object(body: Column) -> Column:
-    """Whether ``body`` is exactly one well-formed JSON object, whatever it holds."""
-    return _one_object(body, "").isNotNull()
+@cache
+def is_json_object(body: str) -> Column:
+    """Whether the column ``body`` is exactly one well-formed JSON object, whatever it holds."""
+    return _one_object(F.col(body), "").isNotNull()
 
 
-def parse_document(body: Column) -> Column:
-    """A struct of the city's fields and the ``entries``, or null if the body is not readable.
+@cache
+def parse_document(body: str) -> Column:
+    """A struct of the city's fields and the ``entries``, or null if the column ``body`` is not readable.
 
     A readable body is one JSON object in which every known field is absent, null or of its
     declared type, and whose times lie between 1970 and 9999. Unknown fields are ignored. The city
@@ -79,7 +84,7 @@ def parse_document(body: Column) -> Column:
         )
         return F.when(document.isNotNull() & ~(mistyped | misdated).eqNullSafe(True), content)
 
-    return _given(_one_object(body, _DOCUMENT), checked)
+    return _given(_one_object(F.col(body), _DOCUMENT), checked)
 
 
 def entry_count(document: Column) -> Column:

@@ -7,6 +7,7 @@ in any session time zone.
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -56,22 +57,24 @@ def utc_date(instant: Column | str) -> Column:
     return date_of_day(periods_since_epoch(instant, DAY))
 
 
-def _two_digits(instant: Column | str, seconds: int, cycle: int) -> Column:
+def _two_digits(instant: str, seconds: int, cycle: int) -> Column:
     return F.lpad(F.pmod(periods_since_epoch(instant, seconds), cycle).cast("string"), 2, "0")
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """The UTC time of day as ``HH:mm``."""
+@cache
+def utc_clock(instant: str) -> Column:
+    """The UTC time of day of a column of instants, as ``HH:mm``."""
     return F.concat(_two_digits(instant, HOUR, 24), F.lit(":"), _two_digits(instant, MINUTE, 60))
 
 
-def iso_instant(instant: Column | str) -> Column:
-    """An instant as text, like ``2024-03-07T23:00:00Z``."""
+@cache
+def iso_instant(instant: str) -> Column:
+    """A column of instants as text, like ``2024-03-07T23:00:00Z``."""
     day = utc_date(instant).cast("string")
     return F.concat(day, F.lit("T"), utc_clock(instant), F.lit(":"), _two_digits(instant, 1, 60), F.lit("Z"))
 
 
-def minute_columns(instant: Column | str = "timestamp_utc") -> dict[str, Column]:
+def minute_columns(instant: str = "timestamp_utc") -> dict[str, Column]:
     """``date_utc`` and ``heure_utc``, the two columns by which the warehouse names a minute."""
     return {"date_utc": utc_date(instant), "heure_utc": utc_clock(instant)}
 

@@ -83,7 +83,8 @@ def train(samples: DataFrame, store: ModelStore, max_passes: int = 30, tolerance
     profiles = np.array([[1.0 if name in tracers else 0.05 for name in POLLUTANTS] for tracers in TRACERS.values()])
     sources, errors = len(TRACERS), []
     while len(errors) < max_passes and (len(errors) < 2 or errors[-1] < errors[-2] * (1 - tolerance)):
-        terms = samples.mapInPandas(partial(_normal_equations, scales=scales, profiles=profiles), "term int, value double")
+        equations = partial(_normal_equations, scales=scales, profiles=profiles)
+        terms = samples.mapInPandas(equations, "term int, value double")
         sums = np.array([total for _, total in sorted(terms.groupBy("term").sum("value").collect())])
         if not sums.size:
             break

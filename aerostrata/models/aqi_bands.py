@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.functions.measures import measured
 from aerostrata.models.store import ModelStore
 from aerostrata.operators.star import Star
 from aerostrata.schemas import AQI_LEVELS, POLLUTANTS
@@ -25,7 +26,7 @@ CONFIDENCES = (0.8, 0.9, 0.95, 0.98)
 
 
 def _steps() -> dict[str, Column]:
-    return {f"{name}_step": F.expr(f"if({name} >= 0, floor(log1p({name}) * {STEPS_PER_LOG}), null)") for name in POLLUTANTS}
+    return {f"{name}_step": F.floor(F.log1p(measured(name)) * STEPS_PER_LOG) for name in POLLUTANTS}
 
 
 def _bands(histogram: pd.DataFrame, confidence: float) -> Bands:

@@ -60,7 +60,11 @@ def backtest(star: Star, cut: date, store: ModelStore) -> DataFrame:
     issued_at, due_at = (start_of_hour(F.col("hour") + ahead) for ahead in (0, HORIZON_HOURS))
     train(hours.where(utc_date(due_at) < cut), store)
     scored = predict(hours.where(utc_date(issued_at) >= cut), store).select(
-        "ville_id", issued_at.alias("issued_at"), F.col("pm2_5").alias("current_pm2_5"), "actual_pm2_5", "forecast_pm2_5"
+        "ville_id",
+        issued_at.alias("issued_at"),
+        F.col("pm2_5").alias("current_pm2_5"),
+        "actual_pm2_5",
+        "forecast_pm2_5",
     )
     store.evaluate(
         scored,

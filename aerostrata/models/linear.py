@@ -42,7 +42,9 @@ def moments(rows: DataFrame, values: Sequence[Column]) -> Moments:
     return Moments(count, np.array(origin) + shifts, second - np.outer(shifts, shifts))
 
 
-def fit_linear(rows: DataFrame, features: Mapping[str, Column], target: Column, ridge: float = 10.0) -> dict[str, float]:
+def fit_linear(
+    rows: DataFrame, features: Mapping[str, Column], target: Column, ridge: float = 10.0
+) -> dict[str, float]:
     """The ``intercept`` and each feature's weight by ridge regression; all zero without rows."""
     count, means, covariances = moments(rows, [*features.values(), target])
     penalised = count * covariances[:-1, :-1] + ridge * np.eye(len(features))

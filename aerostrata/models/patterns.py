@@ -82,5 +82,5 @@ def _assign_clusters(days: DataFrame, clusters: int, seed: int) -> DataFrame:
     if not spread:
         return days.withColumn("cluster", F.lit(0))
     vectors = days.withColumn("features", array_to_vector("shape"))
-    search = KMeans(k=clusters, initSteps=clusters - 1, tol=spread / 200, maxIter=100, seed=seed, predictionCol="cluster")
-    return search.fit(vectors).transform(vectors)
+    search = KMeans(k=clusters, initSteps=clusters - 1, tol=spread / 200, maxIter=100, seed=seed)
+    return search.setPredictionCol("cluster").fit(vectors).transform(vectors)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import is_loadable
-from aerostrata.functions.times import MINUTE, minute_columns, periods_since_epoch
+from aerostrata.functions.times import DAY, MINUTE, minute_columns
+from aerostrata.operators.skew import gathered_if_balanced
+from aerostrata.operators.timelines import in_blocks
 from aerostrata.schemas import MEASURES, READING_KEY
 
 SOURCE_ORDER = ("doc_path", "pos")
@@ -36,21 +38,38 @@ def without_copies(readings: DataFrame, *columns: str) -> DataFrame:
     return readings.select(*SOURCE_ORDER, *columns).distinct()
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
+def by_city_day(readings: DataFrame, back: int = 0) -> DataFrame:
+    """The readings that have a city, with their ``second`` and ``day`` since the epoch, gathered by city and day.
+
+    Deduplication and whatever follows it within a day then share one shuffle. With ``back``, a day
+    also gets copies of the readings of that many seconds before it, for which ``own`` is false.
+    """
+    timed = readings.where("abbr IS NOT NULL").withColumn("second", F.unix_seconds("timestamp_utc"))
+    return gathered_if_balanced(in_blocks(timed, "second", DAY, back, name="day"), ["abbr", "day"])
+
+
+def clean_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One reading per city and second: the last by path, then by position, nulls and all.
 
-    History files sort after hourly ones, so a backfill wins whenever it landed.
+    History files sort after hourly ones, so a backfill wins whenever it landed. ``within`` names
+    columns that follow from the time and by which the rows are gathered, or are wanted in order.
     """
-    return keep_first(readings.where("abbr IS NOT NULL"), READING_KEY, [F.desc(name) for name in SOURCE_ORDER])
+    key = ["abbr", *within, "timestamp_utc"]
+    return keep_first(readings.where("abbr IS NOT NULL"), key, [F.desc(name) for name in SOURCE_ORDER])
+
+
+def clean_timeline(readings: DataFrame, back: int = 0) -> DataFrame:
+    """The clean readings in the form of :func:`by_city_day`, each day in order of time."""
+    return clean_readings(by_city_day(readings, back), ["day", "second"])
 
 
 def clean_readings_with_versions(readings: DataFrame) -> DataFrame:
     """The clean readings with their source and the number of ``versions`` that competed."""
-    winner = F.max_by(F.struct(*SOURCE_ORDER, "ville", *MEASURES), F.struct(*SOURCE_ORDER))
+    key = ["abbr", "day", "timestamp_utc"]
     return (
-        readings.where("abbr IS NOT NULL")
-        .groupBy(*READING_KEY)
-        .agg(winner.alias("winner"), F.count_distinct(*SOURCE_ORDER).alias("versions"))
+        keep_first(by_city_day(readings), [*key, *SOURCE_ORDER], SOURCE_ORDER)
+        .groupBy(*key)
+        .agg(F.max(F.struct(*SOURCE_ORDER, "ville", *MEASURES)).alias("winner"), F.count("*").alias("versions"))
         .select(*READING_KEY, "versions", "winner.*")
         .select(*READING_KEY, *SOURCE_ORDER, "versions", "ville", *MEASURES)
     )
@@ -62,16 +81,18 @@ def loadable_readings(readings: DataFrame) -> DataFrame:
 
 
 def first_per_minute(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """The facts that a rebuild would give: the earliest loadable reading of each city and minute.
+    """The facts that a rebuild would give: the earliest loadable clean reading of each city and minute.
 
-    ``collapsed`` is the number of loadable readings in that minute.
+    ``collapsed`` is the number of loadable clean readings in that minute, 60 at most.
     """
-    earliest = F.min_by(F.struct("timestamp_utc", *columns), "timestamp_utc")
+    gathered = by_city_day(readings.withColumn("loadable", is_loadable()))
+    clean = clean_readings(gathered.withColumn("minute", F.floor(F.col("second") / MINUTE)), ["day", "minute"])
+    in_minute = Window.partitionBy("abbr", "day", "minute").orderBy("timestamp_utc")
+    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        loadable_readings(readings)
-        .groupBy("abbr", periods_since_epoch("timestamp_utc", MINUTE))
-        .agg(earliest.alias("earliest"), F.count("*").alias("collapsed"))
-        .select("abbr", "collapsed", "earliest.*")
+        clean.where("loadable")
+        .withColumns({"place": F.row_number().over(in_minute), "collapsed": F.count("*").over(whole_minute)})
+        .where("place = 1")
         .withColumns(minute_columns())
         .select("abbr", "date_utc", "heure_utc", "timestamp_utc", "collapsed", *columns)
     )

@@ -36,7 +36,7 @@ def with_verdict(files: DataFrame) -> DataFrame:
              WHEN coalesce(array_size(document.entries), 0) = 0 THEN 'no_entries'
              WHEN document.abbr IS NULL THEN 'no_city'
              ELSE 'accepted' END"""
-    parsed = files.withColumn("document", _computed_once(parse_document(F.col("body"))))
+    parsed = files.withColumn("document", _computed_once(parse_document("body")))
     return parsed.withColumn("verdict", F.expr(verdict))
 
 
@@ -68,10 +68,8 @@ def type_csv_rows(rows: DataFrame) -> DataFrame:
     invalid row keeps its original fields in the struct ``text``.
     """
     others = [name for name in rows.columns if name not in CSV_FIELDS]
-    typed = _computed_once(F.struct(*typed_fields())).alias("_typed")
     return (
-        rows.select(*others, F.struct(*CSV_FIELDS).alias("text"), typed)
-        .select(*others, "_typed.*", "text")
+        rows.select(*others, F.struct(*CSV_FIELDS).alias("text"), *typed_fields())
         .withColumn("faults", faulty_fields("text"))
         .withColumn("text", F.expr("if(faults = '', null, text)"))
     )

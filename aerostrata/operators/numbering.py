@@ -9,26 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.operators.joins import lookup
-from aerostrata.session import checkpoint_and_measure
+from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
+from aerostrata.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 # monotonically_increasing_id() keeps the partition above this many bits of row counter.
 _ROW_BITS = 33
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, slices: int | None = None
-) -> tuple[DataFrame, int]:
-    """``rows`` sorted and numbered without gaps from ``start``, and how many they are.
+def with_sequence(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """``rows`` numbered as they lie, without gaps from ``start``, and how many they are.
 
-    The sorted rows are checkpointed, so a number never changes once it is given. Only one count per
-    partition leaves the executors. ``slices`` fixes the number of partitions.
+    They are checkpointed, so a number never changes once it is given. Only one count per partition
+    leaves the executors.
     """
-    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    counted = ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    counted = rows.withColumn(name, F.monotonically_increasing_id())
     marked, (total, greatest) = checkpoint_and_measure(counted, "count(*)", f"max({name})")
     if not total or greatest < total:
         return marked.withColumn(name, F.col(name) + start), total
@@ -36,22 +34,53 @@ def numbered(
     sizes = dict(marked.groupBy(F.expr(slice_no)).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=start)
     first_of_slice = f"array({', '.join(f'{first}L' for first in firsts)})[{slice_no}]"
-    number = F.expr(f"{first_of_slice} + {name} % {2**_ROW_BITS}")
-    return marked.withColumn(name, number), total
+    return marked.withColumn(name, F.expr(f"{first_of_slice} + ({name} & {2**_ROW_BITS - 1})")), total
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """``rows`` sorted and numbered without gaps from ``start``, and how many they are."""
+    return with_sequence(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
 def position_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position in its non-null ``group``, from 1, and the ``group_size``."""
+    """Add each row's position in its non-null ``group``, from 1, however large the groups are."""
     sequenced, _ = numbered(rows, [*group, *order], name)
-    groups = sequenced.groupBy(*group).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    return lookup(sequenced, groups, group, [name]).withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
+    firsts, count = checkpoint_and_count(sequenced.groupBy(*group).agg(F.min(name).alias("_first")))
+    placed = lookup(sequenced, firsts, group, [name], count=count)
+    return placed.withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
 
 
-def rank_within(rows: DataFrame, group: Sequence[str], value: str, member: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows of the group with a smaller ``value``; ties share a rank.
+def value_ranks(rows: DataFrame, group: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """Per non-null group and distinct ``value``: its ``copies``, the ``rank`` of the first, and the ``group_size``.
 
-    ``member`` tells the rows of a group apart, which lets a large tie be cut into slices too.
+    A row counts ``weight`` times. Copies are added up before the sort, so a value that most rows
+    share weighs no more than any other.
     """
-    placed = position_within(rows, group, [value, member], "_position").drop("group_size")
-    ties = placed.groupBy(*group, value).agg(F.min("_position").alias(name))
-    return placed.drop("_position").join(ties, [*group, value])
+    tallies = rows.groupBy(*group, value).agg(F.expr(f"sum({weight}) AS copies"))
+    sliced = checkpoint(tallies.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id()))
+    whole = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.sum("copies").alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_rows"))
+        .withColumn("group_size", F.sum("_rows").over(whole))
+    )
+    so_far = F.sum("copies").over(Window.partitionBy(*group, "_slice").orderBy(value))
+    rank = F.col("_before") + so_far - F.col("copies") + 1
+    return sliced.join(offsets, [*group, "_slice"]).select(*group, value, "copies", rank.alias("rank"), "group_size")
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, limit: int = CROWD_LIMIT) -> DataFrame:
+    """Add 1 plus the number of rows of the group with a smaller ``value``, so that ties share a rank.
+
+    A group of more than ``limit`` rows is ranked across tasks.
+    """
+
+    def in_task(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(value)).cast("bigint"))
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        ranks = value_ranks(part, group, value).select(*group, value, F.col("rank").alias(name))
+        return part.join(ranks, [*group, value])
+
+    return by_group_size(rows, group, in_task, across_tasks, limit)

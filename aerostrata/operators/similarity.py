@@ -101,7 +101,7 @@ def _match_sample(batches: Iterator[pa.RecordBatch], sample: pa.Table) -> Iterat
 def nearly_nearest(
     points: DataFrame, slack: float = 1.25, confidence: float = 0.96, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each ``owner`` and ``item``, the ``match_owner`` and ``match_item`` of a close ``vector``, and its ``distance``.
+    """Per ``owner`` and ``item``: the ``match_owner``, ``match_item`` and ``distance`` of a close ``vector``.
 
     The match belongs to another owner, and there is one whenever another owner exists. In a share
     ``confidence`` of the audited points it is at most ``slack`` times as far as the closest.

@@ -44,7 +44,7 @@ def pairs_within(points: DataFrame, km: float, cell_limit: int = CELL_LIMIT) ->
     radius = chord_of(km)
     housed = points.select(F.struct(*points.columns).alias("other"), cell_of("at", 2 * radius).alias("cell"))
     shards = housed.groupBy("cell").agg(F.ceil(F.count("*") / cell_limit).alias("shards"))
-    residents = housed.join(shards, "cell").select("cell", "other", F.pmod(F.xxhash64("other"), "shards").alias("shard"))
+    residents = housed.join(shards, "cell").selectExpr("cell", "other", "pmod(xxhash64(other), shards) AS shard")
     visitors = _probe(points, radius, 2 * radius).join(shards, "cell")
     return (
         visitors.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))

@@ -74,12 +74,7 @@ class Star:
 
     def with_keys(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the three surrogate keys to rows that have the natural ones."""
-        cities = self.cities.select("abbr", "ville_id")
-        return (
-            lookup(rows, cities, ["abbr"], ["date_utc", "heure_utc"], how)
-            .join(F.broadcast(self.dates.select("date_utc", "date_id")), "date_utc", how)
-            .join(F.broadcast(self.times.select("heure_utc", "heure_id")), "heure_utc", how)
-        )
+        return with_surrogate_keys(rows, self.cities, self.dates, self.times, how)
 
     def view(self) -> DataFrame:
         """The denormalised view: every fact with the attributes of its dimensions."""
@@ -93,6 +88,22 @@ class Star:
         return view
 
 
+def with_surrogate_keys(
+    rows: DataFrame,
+    cities: DataFrame,
+    dates: DataFrame,
+    times: DataFrame,
+    how: str = "inner",
+    city_count: int | None = None,
+) -> DataFrame:
+    """Add to rows with ``abbr``, ``date_utc`` and ``heure_utc`` the ids that the given members have."""
+    return (
+        lookup(rows, cities.select("abbr", "ville_id"), ["abbr"], ["date_utc", "heure_utc"], how, city_count)
+        .join(F.broadcast(dates.select("date_utc", "date_id")), "date_utc", how)
+        .join(F.broadcast(times.select("heure_utc", "heure_id")), "heure_utc", how)
+    )
+
+
 def city_members(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One member per code, with all attributes from its first row in ``order``."""
     return keep_first(rows, ["abbr"], order).select(*CITY_FIELDS)

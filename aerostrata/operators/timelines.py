@@ -2,6 +2,9 @@
 
 Readings can come every second, so they are processed by city and day. A window over a whole city
 only ever sees rows that were first reduced to about one per hour, under nine thousand a year.
+
+A *timeline* has the columns ``second`` and ``day``, both counted from the epoch, and at most one row
+per key, day and second. Where its days overlap, as :func:`in_blocks` makes them, it also has ``own``.
 """
 
 from __future__ import annotations
@@ -29,82 +32,86 @@ def _number_runs(rows: DataFrame, window: WindowSpec, continues: Column) -> Data
     return starts.withColumn("_run", F.count_if("_run").over(_up_to_here(window)))
 
 
-def in_blocks(rows: DataFrame, position: str, size: int, back: int = 0, ahead: int = 0) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, position: str, size: int, back: int = 0, ahead: int = 0, name: str = "block"
+) -> DataFrame:
     """Cut an integer axis into blocks that also see ``back`` steps before and ``ahead`` steps after.
 
-    Adds ``block`` and ``own``, which is false for the copies lent to a neighbouring block.
+    Adds the block's number under ``name``, and ``own``, which is false for the copies lent to a neighbour.
     """
-    first, last = (f"floor(({position} + {shift}) / {size})" for shift in (-ahead, back))
-    lent = rows.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-    return lent.withColumn("own", F.expr(f"block = floor({position} / {size})"))
+    first, home, last = (f"floor(({position} + {shift}) / {size})" for shift in (-ahead, 0, back))
+    lent = rows.withColumn(name, F.expr(f"explode(sequence({first}, {last}))" if back or ahead else home))
+    return lent.withColumn("own", F.expr(f"{name} = {home}"))
 
 
-def trailing_day_totals(rows: DataFrame, key: str, second: str, columns: Sequence[str]) -> DataFrame:
+def trailing_day_totals(timeline: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_sum`` and ``<column>_count`` over the 24 hours up to each row, the start excluded.
 
-    A sliding frame would add up its whole window again for every row. Here a window is today up to
-    now plus yesterday after now: two running sums, linear in time and free of subtraction.
-    ``second`` must be unique within a key.
+    Each day of the timeline must see the whole day before it. A sliding frame would add up its
+    window again for every row. Here a window is today up to now plus yesterday after now: two
+    running sums, linear in time and free of subtraction.
     """
-    day = Window.partitionBy(key, "block")
-    today = _up_to_here(day.orderBy("_clock"))
-    yesterday = _up_to_here(day.orderBy(F.desc("_clock"), F.desc("own")))
+    day = Window.partitionBy(key, "day")
+    today = _up_to_here(day.orderBy("second"))
+    yesterday = _up_to_here(day.orderBy(F.pmod("second", DAY).desc(), F.desc("own")))
     totals = {}
     for name in columns:
         own, lent = F.expr(f"if(own, {name}, null)"), F.expr(f"if(own, null, {name})")
         totals[f"{name}_sum"] = F.zeroifnull(F.sum(own).over(today)) + F.zeroifnull(F.sum(lent).over(yesterday))
         totals[f"{name}_count"] = F.count(own).over(today) + F.count(lent).over(yesterday)
-    blocks = in_blocks(rows, second, DAY, back=DAY).withColumn("_clock", F.pmod(second, DAY))
-    return blocks.withColumns(totals).where("own").drop("block", "own", "_clock")
+    return timeline.withColumns(totals).where("own")
 
 
-def as_of_join(left: DataFrame, right: DataFrame, key: str, second: str, tolerance: int) -> DataFrame:
-    """Add to each left row, as the struct ``match``, the latest right row at most ``tolerance`` before it.
+def with_latest_before(timeline: DataFrame, key: str, offered: Column, tolerance: int) -> DataFrame:
+    """Add as ``match`` the latest non-null ``offered`` value of an earlier row, at most ``tolerance`` seconds back.
 
-    Both sides are merged into one timeline, so no pairs of rows are formed. ``second`` must be
-    unique within a key on the right.
+    This is an as-of join that forms no pairs of rows. Each day of the timeline must see that far back.
     """
-    asked = left.select(key, second, F.struct(*left.columns).alias("_left"))
-    offered = right.select(key, second, F.struct(*right.columns).alias("match"))
-    timeline = in_blocks(asked, second, DAY).unionByName(
-        in_blocks(offered, second, DAY, back=tolerance), allowMissingColumns=True
-    )
-    in_order = Window.partitionBy(key, "block").orderBy(second, F.isnull("match"))
-    return (
-        timeline.withColumn("match", F.last("match", ignorenulls=True).over(_up_to_here(in_order)))
-        .where("_left IS NOT NULL")
-        .select("_left.*", F.expr(f"if({second} - match.{second} <= {tolerance}, match, null) AS match"))
-    )
+    offer = F.when(offered.isNotNull(), F.struct("second", offered.alias("value")))
+    latest = F.last(offer, ignorenulls=True).over(_before_here(Window.partitionBy(key, "day").orderBy("second")))
+    if_recent = F.expr(f"if(second - match.second <= {tolerance}, match.value, null)")
+    return timeline.withColumn("match", latest).where("own").withColumn("match", if_recent)
 
 
-def equal_runs(rows: DataFrame, key: str, second: str, value: str, max_gap: int | None = None) -> DataFrame:
-    """The longest runs of successive rows with an equal, non-null ``value``, at most ``max_gap`` apart.
+def equal_runs(
+    timeline: DataFrame, key: str, value: str, max_gap: int | None = None, min_seconds: int = 0
+) -> DataFrame:
+    """The longest runs of successive rows with an equal ``value``, at most ``max_gap`` apart.
 
-    Gives ``key``, ``value``, the ``first`` and ``last`` second, and ``row_count``. Runs are found
-    day by day; only the first and last of a day can go on in another, and only those are stitched.
+    Gives ``key``, ``value``, the ``first`` and ``last`` second, and ``row_count`` of each run that lasts
+    ``min_seconds``. Runs are found day by day; only the first and last of a day can go on in
+    another, and only those are stitched.
     """
 
     def goes_on(window: WindowSpec, start: str, end: str) -> Column:
         same = F.lag(value).over(window).eqNullSafe(F.col(value))
         return same if max_gap is None else same & (F.col(start) - F.lag(end).over(window) <= max_gap)
 
-    day = Window.partitionBy(key, "_day")
-    in_day = day.orderBy(second)
-    dated = rows.select(key, second, value, F.floor(F.col(second) / DAY).alias("_day"))
+    long_enough = F.col("last") - F.col("first") >= min_seconds
+    in_day = Window.partitionBy(key, "day").orderBy("second")
+    marked = timeline.select(key, "day", "second", value).withColumns(
+        {"_row": F.row_number().over(in_day), "_starts": ~goes_on(in_day, "second", "second").eqNullSafe(True)}
+    )
+    # The last row of a piece stands for it, with the row and second at which the piece began.
+    began = {
+        name: F.max(F.when(F.col("_starts") | (F.col("_row") == 1), F.col(of))).over(_up_to_here(in_day))
+        for name, of in (("_first_row", "_row"), ("first", "second"))
+    }
     pieces = (
-        _number_runs(dated, in_day, goes_on(in_day, second, second))
-        .groupBy(key, "_day", "_run", value)
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("row_count"))
+        marked.withColumns({**began, "last": F.col("second"), "_next_starts": F.lead("_starts").over(in_day)})
+        .where("_next_starts IS NOT FALSE")
+        .withColumn("row_count", F.expr("_row - _first_row + 1"))
     )
     # A piece in the middle of its day is final: it gets a lane of its own, away from the stitching.
-    at_edge = F.col("_run").isin(F.lit(1), F.max("_run").over(day))
-    laned = pieces.withColumn("_lane", F.when(~at_edge, F.col("first")))
+    at_edge = F.expr("_first_row = 1 OR _next_starts IS NULL")
+    laned = pieces.where(at_edge | long_enough).withColumn("_lane", F.when(~at_edge, F.col("first")))
     in_lane = Window.partitionBy(key, "_lane").orderBy("first")
-    next_day = F.lag("_day").over(in_lane) < F.col("_day")
+    next_day = F.lag("day").over(in_lane) < F.col("day")
     return (
         _number_runs(laned, in_lane, next_day & goes_on(in_lane, "first", "last"))
         .groupBy(key, "_lane", "_run", value)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("row_count").alias("row_count"))
+        .where(long_enough)
         .drop("_lane", "_run")
     )
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.operators.numbering import numbered
-from aerostrata.operators.star import city_members, date_members, time_members
+from aerostrata.operators.star import city_members, date_members, time_members, with_surrogate_keys
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint_and_measure, in_parallel
+from aerostrata.session import checkpoint_and_count, checkpoint_and_measure, in_parallel
 from aerostrata.sources.clean_csv import locate_csv, read_csv_text
-from aerostrata.sources.table import Days, distinct_days
 from aerostrata.sources.warehouse import FACTS, Extent, StarTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +37,11 @@ class TableLoad(NamedTuple):
     inserted: int
     total: int
 
+    @classmethod
+    def of(cls, table: StarTable, offered: int, inserted: int) -> TableLoad:
+        """The figures of a load into ``table`` that has just ended."""
+        return cls(table.layout.name, offered, inserted, table.extent().rows)
+
 
 class LoadReport(NamedTuple):
     """What one load did to each table."""
@@ -73,51 +77,83 @@ class Delivery:
         return self.rows.where("faults = ''").drop("text", "faults")
 
 
-def insert_absent(table: StarTable, offered: DataFrame, days: Days | None = None) -> tuple[int, int]:
-    """Add the rows whose key the table lacks. Returns their number and the table's new size.
+def insert_with_ids(table: StarTable, rows: DataFrame) -> DataFrame:
+    """Insert rows whose keys the table lacks, and return them with their ids.
 
     Ids go on without gaps from the greatest stored one, in key order, so they depend on nothing
-    but the data. ``offered`` must have each key once; ``days`` confines the search for stored keys.
+    but the data.
     """
-    layout, before = table.layout, table.extent()
-    absent = offered.join(table.read(days), list(layout.key), "left_anti") if before.rows else offered
-    rows, count = numbered(absent, layout.key, layout.id, before.last_id + 1)
-    if count:
-        table.insert(rows, Extent(before.rows + count, before.last_id + count))
-    return count, before.rows + count
+    before = table.extent()
+    added, count = numbered(rows, table.layout.key, table.layout.id, before.last_id + 1)
+    table.insert(added, Extent(before.rows + count, before.last_id + count))
+    return added
+
+
+class MergedMembers(NamedTuple):
+    """The members that were offered to a dimension, each with its id, and what that did to the table."""
+
+    members: DataFrame
+    load: TableLoad
+
+
+def merge_members(dimension: StarTable, members: DataFrame) -> MergedMembers:
+    """Add the ``members`` whose key the dimension lacks. Stored ones are never changed."""
+    key, id_column = list(dimension.layout.key), dimension.layout.id
+    matched, (offered, unseen) = checkpoint_and_measure(
+        members.join(dimension.read().select(*key, id_column), key, "left"),
+        "count(*)",
+        f"count_if({id_column} IS NULL)",
+    )
+    if unseen:
+        added = insert_with_ids(dimension, matched.where(f"{id_column} IS NULL"))
+        matched = matched.where(f"{id_column} IS NOT NULL").unionByName(added)
+    return MergedMembers(matched, TableLoad.of(dimension, offered, unseen))
+
+
+class MergedDimensions(NamedTuple):
+    """The cities, dates and times of some rows, now that the warehouse has them all."""
 
+    cities: MergedMembers
+    dates: MergedMembers
+    times: MergedMembers
 
-def stored_days(warehouse: Warehouse, rows: DataFrame) -> list[int]:
-    """The ids of the dates of ``rows``: the only days on which they can meet a stored fact."""
-    return distinct_days(rows.select("date_utc").join(F.broadcast(warehouse.dates.read()), "date_utc"), "date_id")
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Those rows with their three surrogate keys."""
+        return with_surrogate_keys(rows, *(merged.members for merged in self), city_count=self.cities.load.offered)
 
+    def date_ids(self) -> list[int]:
+        """The only days on which those rows can meet a stored fact."""
+        return [date_id for (date_id,) in self.dates.members.select("date_id").collect()]
 
-def merge_dimensions(warehouse: Warehouse, rows: DataFrame, order: Sequence[str]) -> list[tuple[int, int]]:
-    """Add the unseen cities, dates and times of ``rows``. Stored members are never changed."""
-    return in_parallel(
+
+def merge_dimensions(warehouse: Warehouse, rows: DataFrame, order: Sequence[str]) -> MergedDimensions:
+    """Add the unseen cities, dates and times of ``rows``. A new city is as its first row in ``order`` has it."""
+    merged = in_parallel(
         warehouse.spark,
-        lambda: insert_absent(warehouse.cities, city_members(rows, order)),
-        lambda: insert_absent(warehouse.dates, date_members(rows)),
-        lambda: insert_absent(warehouse.times, time_members(rows)),
+        lambda: merge_members(warehouse.cities, city_members(rows, order)),
+        lambda: merge_members(warehouse.dates, date_members(rows, warehouse.legacy_weekdays)),
+        lambda: merge_members(warehouse.times, time_members(rows)),
     )
+    return MergedDimensions(*merged)
 
 
-def load_rows(warehouse: Warehouse, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> LoadReport:
-    """Load checkpointed, loadable rows. Of several for one key the first in ``order`` counts.
+def load_rows(
+    warehouse: Warehouse, rows: DataFrame, count: int, order: Sequence[str], carry: Sequence[str] = ()
+) -> LoadReport:
+    """Load ``count`` checkpointed, loadable rows. Of several for one key the first in ``order`` counts.
 
     A stored fact is kept even against a revision. ``carry`` names further columns for the facts.
     """
-    distinct_keys = [F.count_distinct(name) for name in MINUTE_KEY]
-    changes, offered, days = in_parallel(
-        warehouse.spark,
-        lambda: merge_dimensions(warehouse, rows, order),
-        lambda: rows.agg(*distinct_keys, F.count("*")).first(),
-        lambda: stored_days(warehouse, rows),
-    )
-    facts = keep_first(warehouse.star().with_keys(rows), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
-    changes.append(insert_absent(warehouse.facts, facts, days))
-    tables = zip(warehouse.tables, offered, changes, strict=True)
-    report = LoadReport(*(TableLoad(table.layout.name, count, *change) for table, count, change in tables))
+    if not count:
+        return LoadReport(*(TableLoad.of(table, 0, 0) for table in warehouse.tables))
+    dimensions = merge_dimensions(warehouse, rows, order)
+    offered = keep_first(dimensions.with_keys(rows), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
+    stored = warehouse.facts.read(dimensions.date_ids()).select(*FACTS.key, FACTS.id)
+    # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
+    unseen, inserted = checkpoint_and_count(offered.join(stored, list(FACTS.key), "left").where(f"{FACTS.id} IS NULL"))
+    if inserted:
+        insert_with_ids(warehouse.facts, unseen)
+    report = LoadReport(*(merged.load for merged in dimensions), TableLoad.of(warehouse.facts, count, inserted))
     log.info("%s", report)
     return report
 
@@ -132,11 +168,9 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, quarantine: Quaranti
         log.warning("%d invalid rows go to the quarantine", delivery.invalid_count)
         quarantine.add_invalid_rows(delivery.rows)
     warehouse.prepare()
-    if not delivery.valid_count:
-        return LoadReport(*(TableLoad(table.layout.name, 0, 0, table.extent().rows) for table in warehouse.tables))
-    if reset:
+    if reset and delivery.valid_count:
         warehouse.reset()
-    return load_rows(warehouse, delivery.valid, ["position"])
+    return load_rows(warehouse, delivery.valid, delivery.valid_count, ["position"])
 
 
 def load_csv(warehouse: Warehouse, csv_path: str, quarantine: Quarantine, reset: bool = False) -> LoadReport:
@@ -172,23 +206,17 @@ class LoadRefused(ValueError):
         self.conflicts = conflicts
 
 
-def load_strictly(warehouse: Warehouse, csv_path: str) -> LoadReport:
-    """Load a CSV in which every row is valid and every key is new, or raise :class:`LoadRefused`."""
-    delivery = Delivery.read(warehouse.spark, csv_path)
-    warehouse.prepare()
-
-    def known(table: StarTable) -> int:
-        key = list(table.layout.key)
-        return delivery.valid.select(*key).distinct().join(table.read(), key, "left_semi").count()
+def load_strictly(warehouse: Warehouse, delivery: Delivery, reset: bool = False) -> LoadReport:
+    """Load a delivery in which every row is valid and every key is new, or raise :class:`LoadRefused`.
 
-    found = in_parallel(
-        warehouse.spark,
-        lambda: delivery.valid_count - delivery.valid.select(*MINUTE_KEY).distinct().count(),
-        lambda: known(warehouse.cities),
-        lambda: known(warehouse.dates),
-        lambda: known(warehouse.times),
-    )
-    conflicts = Conflicts(delivery.invalid_count, *found)
+    With ``reset`` stored keys are no conflict, and the warehouse is emptied once the delivery is accepted.
+    """
+    warehouse.prepare()
+    keys = warehouse.star().with_keys(delivery.valid.select(*MINUTE_KEY).distinct(), "left")
+    distinct, *known = keys.agg(F.count("*"), *map(F.count_distinct, ("ville_id", "date_id", "heure_id"))).first()
+    conflicts = Conflicts(delivery.invalid_count, delivery.valid_count - distinct, *([] if reset else known))
     if any(conflicts):
         raise LoadRefused(delivery.valid_count + delivery.invalid_count, conflicts)
-    return load_rows(warehouse, delivery.valid, ["position"])
+    if reset and delivery.valid_count:
+        warehouse.reset()
+    return load_rows(warehouse, delivery.valid, delivery.valid_count, ["position"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from aerostrata.analytics.summaries import daily_summary
 from aerostrata.functions.times import as_utc, utc_date
 from aerostrata.operators.dedup import first_per_minute
+from aerostrata.operators.joins import stored_keys
 from aerostrata.operators.star import weekday_columns
-from aerostrata.plans.load import insert_absent, merge_dimensions, stored_days
-from aerostrata.schemas import MEASURES
-from aerostrata.session import checkpoint
+from aerostrata.plans.load import insert_with_ids, merge_dimensions
+from aerostrata.schemas import MEASURES, MINUTE_KEY
+from aerostrata.session import checkpoint_and_measure
 from aerostrata.sources.table import Table
 from aerostrata.sources.warehouse import FACTS, ParquetWarehouse
 
@@ -24,16 +26,22 @@ def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFra
     Changed facts get all nine new measures and keep their id, new ones are inserted, and none is
     deleted. Only the changes are written, each step all or nothing.
     """
-    rebuilt = checkpoint(first_per_minute(readings, ["ville", "pays", "latitude", "longitude", *MEASURES]))
-    days = stored_days(warehouse, rebuilt)
-    merge_dimensions(warehouse, rebuilt, ["timestamp_utc"])
-    offered = warehouse.star().with_keys(rebuilt).select(*FACTS.key, *MEASURES)
-    stored = warehouse.facts.read(days).select(*FACTS.key, "fait_id", F.struct(*MEASURES).alias("stored"))
-    revised = checkpoint(offered.join(stored, list(FACTS.key)).where(F.struct(*MEASURES) != F.col("stored")))
-    insert_absent(warehouse.facts, offered, days)
-    if not revised.isEmpty():
-        warehouse.facts.update(revised)
-    return revised.select("fait_id")
+    star = warehouse.star()
+    rebuilt = first_per_minute(readings, ["ville", "pays", "latitude", "longitude", *MEASURES])
+    stored = star.facts.select(*FACTS.key, "fait_id", F.struct(*MEASURES).alias("stored"))
+    # A member that the warehouse lacks has no id, so the search goes by the natural key.
+    named = replace(star, facts=stored).named_facts().select(*MINUTE_KEY, *stored.columns)
+    differing = rebuilt.join(named, list(MINUTE_KEY), "left").where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
+    changes, (unseen, revised) = checkpoint_and_measure(
+        differing.drop("stored"), "count_if(fait_id IS NULL)", "count(fait_id)"
+    )
+    new, updated = changes.where("fait_id IS NULL").drop(*FACTS.key), changes.where("fait_id IS NOT NULL")
+    if unseen:
+        dimensions = merge_dimensions(warehouse, new, ["timestamp_utc"])
+        insert_with_ids(warehouse.facts, dimensions.with_keys(new).select(*FACTS.key, *MEASURES))
+    if revised:
+        warehouse.facts.update(updated.repartitionByRange(*FACTS.key))
+    return updated.select("fait_id")
 
 
 def mend_weekdays(warehouse: ParquetWarehouse) -> DataFrame:
@@ -63,8 +71,8 @@ class DailySummary(Table):
     def refresh(self, readings: DataFrame, since: datetime) -> None:
         """Recompute, from all their readings, only the city-days on which a row landed at or after ``since``."""
         dated = readings.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
-        touched = dated.where(F.col("landed_at") >= as_utc(since)).select(*self.key).distinct()
-        affected = dated.join(touched, self.key, "left_semi")
+        late = dated.where(F.col("landed_at") >= as_utc(since))
+        affected = dated.join(stored_keys(late.select(*self.key).distinct()), self.key, "left_semi")
         self.upsert(daily_summary(affected).withColumn("refreshed", F.lit(True)))
 
 

@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostrata import schemas
-from aerostrata.sources.clean_csv import POSITION
 from aerostrata.sources.table import Table
 
 _READINGS = (
     f"landing_id bigint, doc_path string, pos int, {schemas.CITY_COLUMNS}, timestamp_utc timestamp, "
     f"aqi int, {schemas.POLLUTANT_COLUMNS}, reason string"
 )
+_ROWS = f"digest string, {schemas.CSV_TEXT}, faults string, copies bigint"
 
 
 class Quarantine:
     """Three keyed tables, so that a job which runs again lists nothing twice.
 
-    ``files`` has raw files with their body and verdict, ``readings`` has entries with a reason, and
-    ``rows`` has CSV rows with their text and the names of their faulty fields.
+    ``files`` has raw files with their body and verdict, and ``readings`` has entries with a reason.
+    ``rows`` has each faulty CSV row with its text, the names of its faulty fields, and how many
+    ``copies`` of it the last CSV that had it held.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.files = Table(spark, f"{folder}/files", f"{schemas.LANDINGS}, verdict string", ["landing_id"])
         self.readings = Table(spark, f"{folder}/readings", _READINGS, ["landing_id", "pos"])
-        self.rows = Table(spark, f"{folder}/rows", f"{POSITION}, {schemas.CSV_TEXT}, faults string", ["position"])
+        self.rows = Table(spark, f"{folder}/rows", _ROWS, ["digest"])
+        self.tables = (self.files, self.readings, self.rows)
 
     def add_invalid_rows(self, typed: DataFrame) -> None:
         """Set aside the typed CSV rows that have faults."""
-        self.rows.upsert(typed.where("faults <> ''").select("position", "text.*", "faults"))
+        faulty = typed.where("faults <> ''").groupBy("text", "faults").agg(F.count("*").alias("copies"))
+        self.rows.upsert(faulty.selectExpr("sha2(to_json(text), 256) AS digest", "text.*", "faults", "copies"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 
 class Site:
-    """The folders of one installation, all under ``root``."""
+    """The folders of one installation, all under ``root`` unless the clean CSV is given a place of its own."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, clean_csv: str | None = None):
         self.raw = f"{root}/raw"
-        self.clean_csv = f"{root}/clean"
+        self.clean_csv = clean_csv or f"{root}/clean"
         self.exports = f"{root}/exports"
         self.quarantine = f"{root}/quarantine"
         self.warehouse = f"{root}/warehouse"

@@ -25,14 +25,15 @@ from aerostrata.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-GROUPS = (reports, collection, cleaning, loading, upkeep, runs, quality, series, statistics, geography, learning, streams)
+_JOBS = (collection, cleaning, loading, upkeep, runs, streams)
+_ANALYSES = (reports, quality, series, statistics, geography, learning)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query groups whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
-        for group in GROUPS
+        for group in (*_JOBS, *_ANALYSES)
         for name, function in vars(group).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

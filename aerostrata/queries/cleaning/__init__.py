@@ -17,7 +17,11 @@ from aerostrata.sources.dataset import Dataset
 
 
 def rebuild_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean CSV from the whole raw folder, and return the rows that it holds."""
+    """Rebuild the clean CSV from the whole raw folder, and return the rows that it holds.
+
+    Only the newest landing of a path is read. There is one row per city and second, from the file whose
+    path sorts last. Bad files and readings without a city go to the quarantine.
+    """
     site = Site(work_folder(spark, "clean"))
     files = flatten.current_files(Dataset(spark, data_dir).landings())
     clean.rebuild_clean(files, site.clean_csv, Quarantine(spark, site.quarantine))
@@ -25,49 +29,77 @@ def rebuild_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_city_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the newest clean CSV into one export per registered city name, and return the exported lines."""
+    """Split the newest clean CSV into one export per registered city name, and return the exported lines.
+
+    A row goes to ``<name in lower case>_qa.csv`` if its ``ville`` is exactly a registered name, valid
+    or not, with its text unchanged. ``line`` is its place in that export.
+    """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "export"))
     export.export_by_city(data.registry(), replay.newest_as_csv(data.deliveries(), site.clean_csv), site.exports)
     return export.read_exports(spark, site.exports)
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the raw folder, and return each archived file with its digest and how often it was overwritten."""
+    """Pack the raw folder, and return each archived file with its digest and how often it was overwritten.
+
+    Many small files slow every job down, so the newest body of each path goes into large Parquet files,
+    byte for byte. ``landings`` counts the writes to the path and ``versions`` their different texts.
+    """
     raw = Dataset(spark, data_dir).raw_zone_copy(work_folder(spark, "compact"))
     overwrites = flatten.landing_counts(raw.landings())
     raw.compact()
     archived = raw.archive().selectExpr(
-        "doc_path", "landing_id", "landed_at", "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS body_sha256"
+        "*", "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS body_sha256"
     )
     columns = ["doc_path", "landing_id", "landed_at", "landings", "versions", "body_bytes", "body_sha256"]
     return archived.join(overwrites, "doc_path").select(*columns)
 
 
 def validate_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every raw file a verdict, and quarantine those that are not accepted."""
+    """Give every raw file a verdict, and quarantine those that are not accepted.
+
+    The first that applies of 'unreadable', 'no_entries', 'no_city' and 'accepted'. ``undated`` counts
+    the entries that cleaning drops for lack of a time; both counts are null for an unreadable file.
+    """
     files = flatten.current_files(Dataset(spark, data_dir).landings())
     return flatten.verdicts(clean.judge_files(files, Quarantine(spark, work_folder(spark, "quarantine"))))
 
 
 def flatten_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per dated entry of every readable raw file, with the place where it was found."""
+    """One typed row per dated entry of every readable raw file, with the place where it was found.
+
+    The city comes from the document's envelope, whatever is absent is null, and nothing is
+    deduplicated. ``pos`` counts from 0 over all entries, undated ones included.
+    """
     judged = flatten.with_verdict(flatten.current_files(Dataset(spark, data_dir).landings()))
     readings = flatten.explode_readings(judged, "doc_path").withColumns(minute_columns())
     return readings.select("doc_path", "pos", *CSV_FIELDS)
 
 
 def dedup_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reading per city and second, with the number of versions that it beat or equalled."""
+    """One reading per city and second, with the number of versions that it beat or equalled.
+
+    Overlapping documents repeat readings, at times with revised values. The one with the greatest path
+    and position wins whole, nulls included, whenever it landed.
+    """
     return dedup.clean_readings_with_versions(Dataset(spark, data_dir).readings())
 
 
 def dedup_first_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings at the grain of the warehouse: the earliest loadable one per city and minute."""
+    """The readings at the grain of the warehouse: the earliest loadable one per city and minute.
+
+    Each second first keeps its last version; those that break the warehouse's constraints then drop
+    out. ``collapsed`` counts what was left in the minute.
+    """
     return dedup.first_per_minute(Dataset(spark, data_dir).readings())
 
 
 def type_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every row of every clean CSV, store the valid ones, quarantine the others, and return all."""
+    """Type every row of every clean CSV, store the valid ones, quarantine the others, and return all.
+
+    A faulty field becomes null and is named in ``faults``, which is empty for a valid row. An empty
+    pollutant is no fault, and no value makes the job fail.
+    """
     folder = work_folder(spark, "typing")
     text = replay.through_csv(Dataset(spark, data_dir).deliveries(), f"{folder}/csv")
     typed = clean.sort_out_rows(text, f"{folder}/typed", Quarantine(spark, f"{folder}/quarantine"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from aerostrata.analytics import feeds
 from aerostrata.functions.documents import entry_count, envelope_fields, list_length, parse_document
-from aerostrata.plans.collect import Collection, Collector, backfill_requests
-from aerostrata.session import work_folder
+from aerostrata.operators.flatten import with_verdict
+from aerostrata.operators.requests import backfill_requests
+from aerostrata.plans.collect import Collection, Collector
+from aerostrata.session import checkpoint, work_folder
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.provider import RecordedProvider
 from aerostrata.sources.raw_zone import RawZone
@@ -28,12 +30,16 @@ def recorded_collector(data: Dataset, raw: RawZone) -> Collector:
 
 def _with_documents(collection: Collection, raw: RawZone) -> DataFrame:
     """Each request of a run with the ``body`` and ``entries`` of the document that it landed, if any."""
-    landed = raw.files(among=collection.outcomes.where("status = 'ok'")).select("doc_path", "body")
+    landed = raw.fresh().select("doc_path", "body")
     return collection.outcomes.join(landed.withColumn("entries", list_length(F.col("body"))), "doc_path", "left")
 
 
 def collect_snapshot(spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT) -> DataFrame:
-    """Land every city's current reading, and show per city how that went and what its document holds."""
+    """Land every city's current reading, and show per city how that went and what its document holds.
+
+    One row per registered city. ``attempts`` is the attempt that answered, or 3 after a failure, in
+    which case nothing is landed and the document's fields are null.
+    """
     raw = RawZone(spark, work_folder(spark, "snapshot"))
     collection = recorded_collector(Dataset(spark, data_dir), raw).snapshot(run_at)
     envelope = envelope_fields(F.col("body"), "ville", "collecte_le")
@@ -41,7 +47,11 @@ def collect_snapshot(spark: SparkSession, data_dir: str, run_at: datetime = SNAP
 
 
 def collect_hourly(spark: SparkSession, data_dir: str, instant: datetime = HOURLY_AT) -> DataFrame:
-    """Land one hour of history for every city, and show per city how that went and what its document holds."""
+    """Land one hour of history for every city, and show per city how that went and what its document holds.
+
+    The window runs from the full hour before ``instant`` to the next, both included, so every instant
+    of an hour names the same documents. There is one row per registered city, failed ones included.
+    """
     raw = RawZone(spark, work_folder(spark, "hourly"))
     collection = recorded_collector(Dataset(spark, data_dir), raw).hour(instant)
     envelope = envelope_fields(F.col("body"), "heure_debut", "heure_fin")
@@ -49,7 +59,11 @@ def collect_hourly(spark: SparkSession, data_dir: str, instant: datetime = HOURL
 
 
 def backfill_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 12) -> DataFrame:
-    """Fetch the months that the raw folder lacks, and show the outcome for every city and month."""
+    """Fetch the months that the raw folder lacks, and show the outcome for every city and month.
+
+    A month whose file exists is 'skipped' whatever the file holds, so a stopped backfill resumes where
+    it was. The others are 'ok', with the number of ``entries`` landed, or 'failed'.
+    """
     data = Dataset(spark, data_dir)
     raw = data.raw_zone_copy(work_folder(spark, "backfill"))
     collection = recorded_collector(data, raw).backfill(as_of, months)
@@ -60,17 +74,26 @@ def backfill_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF, mo
 def backfill_forced(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 6, city: str | None = None
 ) -> DataFrame:
-    """Fetch recent months again, and show which files were replaced, added or kept, or are still missing."""
+    """Fetch recent months again, and show which files were replaced, added or kept, or are still missing.
+
+    This picks up the provider's revisions. A failed request leaves the old file in place. ``entries``
+    describes the file that lies at the path afterwards, and is null if there is none or it is not
+    readable.
+    """
     data = Dataset(spark, data_dir)
     raw = data.raw_zone_copy(work_folder(spark, "backfill"))
     outcomes = recorded_collector(data, raw).backfill(as_of, months, force=True, city=city).outcomes
-    files = raw.files(among=outcomes).select("doc_path", entry_count(parse_document(F.col("body"))).alias("entries"))
+    files = raw.files(among=outcomes).select("doc_path", entry_count(parse_document("body")).alias("entries"))
     outcome = "if(status = 'ok', if(landed, 'replaced', 'added'), if(landed, 'kept', 'missing')) AS outcome"
     return outcomes.join(files, "doc_path", "left").selectExpr("abbr", "doc_path", outcome, "entries")
 
 
 def backfill_plan(spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 1), months: int = 12) -> DataFrame:
-    """List the requests of a backfill, and which of them are landed already, without sending any."""
+    """List the requests of a backfill, and which of them are landed already, without sending any.
+
+    One row per city and calendar month, ``month_no`` 1 being the oldest; the newest ends with the day
+    before ``as_of``. It shows what a backfill will cost before any quota is spent.
+    """
     data = Dataset(spark, data_dir)
     return backfill_requests(data.registry(), data.landings(), as_of, months).selectExpr(
         "abbr",
@@ -85,5 +108,41 @@ def backfill_plan(spark: SparkSession, data_dir: str, as_of: date = date(2024, 3
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per endpoint and place, the requests that succeeded, recovered or failed, and the time spent waiting."""
+    """Per endpoint and place, the requests that succeeded, recovered or failed, and the time spent waiting.
+
+    ``recovered`` counts the successes that needed a second or third attempt. A failed request costs all
+    three attempts and both waits; a fourth call does not count.
+    """
     return feeds.retry_summary(Dataset(spark, data_dir).api_calls())
+
+
+def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the successes and failures of each collection run, to see when the provider had a bad hour.
+
+    A run is one endpoint and one requested range over all places. ``attempts`` adds up what its
+    requests used.
+    """
+    return feeds.run_summary(Dataset(spark, data_dir).api_calls())
+
+
+def refetch_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the raw files that cleaning rejects again, and show which of them that repaired.
+
+    One row per rejected file, with its verdict before and after. The ``status`` is 'not_repeatable' for
+    a snapshot or a city that is not registered, and otherwise 'ok' or 'failed'.
+    """
+    data = Dataset(spark, data_dir)
+    raw = data.raw_zone_copy(work_folder(spark, "refetch"))
+    rejected = checkpoint(with_verdict(raw.files()).where("verdict <> 'accepted'").select("doc_path", "verdict"))
+    outcomes = recorded_collector(data, raw).refetch(rejected).outcomes.select("doc_path", "status")
+    landed = with_verdict(raw.fresh()).selectExpr("doc_path", "verdict AS new_verdict")
+    return (
+        rejected.join(outcomes, "doc_path", "left")
+        .join(landed, "doc_path", "left")
+        .selectExpr(
+            "doc_path",
+            "verdict AS old_verdict",
+            "coalesce(status, 'not_repeatable') AS status",
+            "coalesce(new_verdict, verdict) AS verdict",
+        )
+    )

@@ -9,20 +9,36 @@ from aerostrata.sources.dataset import Dataset
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registered city's three nearest neighbours."""
+    """Each registered city's three nearest neighbours.
+
+    They serve as fallbacks and cross-checks for its feed. Distances are great-circle metres, exact
+    however far, and ties go to the lower code.
+    """
     return geography.nearest_cities(Dataset(spark, data_dir).registry())
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well PM2.5 agrees between cities within 50 km of each other."""
+    """How well PM2.5 agrees between cities within 50 km of each other.
+
+    A correlation near 1 points to a redundant feed and a low one to a faulty feed. One row per pair
+    that shares at least one minute.
+    """
     return geography.neighbour_correlation(Dataset(spark, data_dir).star())
 
 
 def city_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions into which steps of at most 50 km chain the registered cities."""
+    """The regions into which steps of at most 50 km chain the registered cities.
+
+    One row per city. A region is named for its least code, and ``links`` counts the cities within one
+    step.
+    """
     return geography.city_regions(Dataset(spark, data_dir).registry())
 
 
 def regional_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pollution events that spread over neighbouring cities and successive days."""
+    """Pollution events that spread over neighbouring cities and successive days.
+
+    A bad day has a mean index of 3 or more. It is linked to the same city's next date and to bad days
+    within 50 km on its own. One row per bad day, with its episode's first day and size.
+    """
     return geography.regional_episodes(Dataset(spark, data_dir).star())

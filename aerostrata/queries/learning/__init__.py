@@ -19,40 +19,72 @@ def _new_store(spark: SparkSession) -> ModelStore:
 
 
 def learn_aqi_level(spark: SparkSession, data_dir: str, cut: date = TEST_FROM) -> DataFrame:
-    """Learn the level from the pollutants before ``cut``, and predict it for the later facts."""
+    """Learn the level from the pollutants before ``cut``, and predict it for the later facts.
+
+    With it, readings that lack a level could still be loaded. The saved model records its accuracy
+    beside that of always guessing the commonest level.
+    """
     return aqi_bands.backtest(Dataset(spark, data_dir).star(), cut, _new_store(spark))
 
 
 def forecast_pm25(spark: SparkSession, data_dir: str, cut: date = TEST_FROM) -> DataFrame:
-    """Forecast PM2.5 six hours ahead for every hour from ``cut`` on, beside what then happened."""
+    """Forecast PM2.5 six hours ahead for every hour from ``cut`` on, beside what then happened.
+
+    A forecast uses nothing later than its own hour. The saved model records its mean absolute error
+    beside that of repeating the current value.
+    """
     return forecast.backtest(Dataset(spark, data_dir).star(), cut, _new_store(spark))
 
 
 def impute_pm10(spark: SparkSession, data_dir: str, cut: date = TEST_FROM) -> DataFrame:
-    """Estimate PM10 for the facts that lack it and, as a test, for those from ``cut`` on."""
+    """Estimate PM10 for the facts that lack it and, as a test, for those from ``cut`` on.
+
+    The estimate rests on PM2.5 and the combustion gases, and stored facts are not changed. The saved
+    model records its median relative error.
+    """
     return imputation.backtest(Dataset(spark, data_dir).star(), cut, _new_store(spark))
 
 
 def adjusted_city_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's mean index, net of how good or bad its days were for its whole country."""
+    """Each city's mean index, net of how good or bad its days were for its whole country.
+
+    Histories cover different days, so plain means favour a city that was only watched in clean weeks.
+    ``raw_level`` is that plain mean of the daily means.
+    """
     return city_levels.adjusted_levels(Dataset(spark, data_dir).star())
 
 
 def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every complete city-day, a day in another city with nearly the closest PM2.5 curve."""
+    """For every complete city-day, a day in another city with nearly the closest PM2.5 curve.
+
+    A day is complete with all 24 hourly values, and its curve is their ln(1 + value). The match is
+    approximate, but its ``distance`` is exact.
+    """
     return patterns.similar_days(Dataset(spark, data_dir).star())
 
 
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store four typical shapes of a day's PM2.5, and assign every complete day to one."""
+    """Learn and store four typical shapes of a day's PM2.5, and assign every complete day to one.
+
+    A shape is the day's curve less its ``level``, so clean and dirty days of the same rhythm fall
+    together. ``distance`` is to the mean shape of the cluster.
+    """
     return patterns.DailyProfiles(spark, work_folder(spark, "profiles")).learn(Dataset(spark, data_dir).star())
 
 
 def pollutant_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main patterns in which the eight pollutants vary together."""
+    """The three main patterns in which the eight pollutants vary together.
+
+    Principal components of the correlations of ln(1 + value), over the facts that have all eight: one
+    row per component and pollutant.
+    """
     return patterns.principal_components(Dataset(spark, data_dir).star().facts)
 
 
 def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each city's pollution between traffic, heating, dust and the regional background."""
+    """Split each city's pollution between traffic, heating, dust and the regional background.
+
+    One row per city and source, with its ``share``, the UTC hour at which it peaks, and what it adds to
+    each pollutant. Sources are learned from the data and named for the tracers they start from.
+    """
     return apportionment.city_sources(Dataset(spark, data_dir).star(), _new_store(spark))

@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.plans.load import Conflicts, LoadRefused, LoadReport, load_csv, load_strictly
+from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, LoadReport, load_csv, load_delivery, load_strictly
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.plans.sync import sync_csv
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import small_frame, work_folder
+from aerostrata.session import in_parallel, small_frame, work_folder
 from aerostrata.sources import replay
 from aerostrata.sources.database import SqlWarehouse, embedded_database
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 
+_TABLE_LOAD = "table_name string, offered bigint, inserted bigint, total bigint"
 
-def _load_each(data: Dataset, site: Site, warehouse: Warehouse) -> dict[int, LoadReport]:
-    quarantine = Quarantine(data.spark, site.quarantine)
+
+def _read_deliveries(data: Dataset, site: Site) -> dict[int, Delivery]:
+    """Write every delivery as a CSV, then read and type them all side by side, oldest first."""
     paths = replay.as_csv_files(data.deliveries(), site.clean_csv)
-    return {delivery: load_csv(warehouse, path, quarantine) for delivery, path in paths.items()}
+    typed = in_parallel(data.spark, *(partial(Delivery.read, data.spark, path) for path in paths.values()))
+    return dict(zip(paths, typed, strict=True))
+
+
+def _load_each(data: Dataset, site: Site, warehouse: Warehouse) -> dict[int, LoadReport]:
+    quarantine, deliveries = Quarantine(data.spark, site.quarantine), _read_deliveries(data, site)
+    return {number: load_delivery(warehouse, delivery, quarantine) for number, delivery in deliveries.items()}
 
 
 def load_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery into a copy of the warehouse, and return all facts with the delivery that brought them."""
+    """Load every delivery into a copy of the warehouse, and return all facts with the delivery that brought them.
+
+    A city and minute keeps the first fact that it got, even against a revision, so loading anything
+    twice changes nothing. ``loaded_by`` is null for the facts that were there before.
+    """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "load"))
     warehouse = data.warehouse_copy(site.warehouse)
     loaded_by, last_id = F.lit(None).cast("int"), warehouse.facts.extent().last_id
@@ -35,8 +49,24 @@ def load_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().named_facts("ville").select(*MINUTE_KEY, *MEASURES, "ville", loaded_by.alias("loaded_by"))
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest delivery into a copy of the warehouse, and return what that did to each table.
+
+    ``offered`` counts distinct keys for a dimension and valid rows for the facts. ``total`` is the
+    table's size afterwards.
+    """
+    data, site = Dataset(spark, data_dir), Site(work_folder(spark, "load"))
+    csv_path = replay.newest_as_csv(data.deliveries(), site.clean_csv)
+    report = load_csv(data.warehouse_copy(site.warehouse), csv_path, Quarantine(spark, site.quarantine))
+    return small_frame(spark, report, _TABLE_LOAD)
+
+
 def load_warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty a copy of the warehouse, reload it from the newest delivery, and return its facts."""
+    """Empty a copy of the warehouse, reload it from the newest delivery, and return its facts.
+
+    This is how revisions take effect in an insert-only warehouse. Ids start again from 1 in key order.
+    A delivery without a valid row empties nothing.
+    """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "reset"))
     warehouse = data.warehouse_copy(site.warehouse)
     csv_path = replay.newest_as_csv(data.deliveries(), site.clean_csv)
@@ -46,29 +76,41 @@ def load_warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer every delivery to the strict loader of a new warehouse, and return why each was loaded or refused."""
+    """Offer every delivery to the strict loader of a new warehouse, and return why each was loaded or refused.
+
+    An invalid row, a repeated fact key, or any city, date or time that is already stored refuses the
+    whole delivery, and then nothing is written. One row per delivery counts each kind of conflict.
+    """
     site = Site(work_folder(spark, "strict"))
     warehouse, turns = ParquetWarehouse(spark, site.warehouse), []
-    for delivery, path in replay.as_csv_files(Dataset(spark, data_dir).deliveries(), site.clean_csv).items():
+    for number, delivery in _read_deliveries(Dataset(spark, data_dir), site).items():
         try:
-            outcome = ("loaded", load_strictly(warehouse, path).facts.offered, *Conflicts())
+            outcome = ("loaded", load_strictly(warehouse, delivery).facts.offered, *Conflicts())
         except LoadRefused as refusal:
             outcome = ("refused", refusal.offered, *refusal.conflicts)
-        turns.append((delivery, *outcome, warehouse.facts.extent().rows))
+        turns.append((number, *outcome, warehouse.facts.extent().rows))
     counts = ", ".join(f"{name} bigint" for name in ("offered", *Conflicts._fields, "facts_after"))
     return small_frame(spark, turns, f"delivery int, status string, {counts}")
 
 
 def publish_remote_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every delivery to a new embedded SQL database, and return what each did to each table."""
+    """Publish every delivery to a new embedded SQL database, and return what each did to each table.
+
+    Only keys that the database lacks are sent, dimensions first. The embedded database stands in for a
+    remote one and needs a local session; on a cluster, give :class:`SqlWarehouse` a JDBC address.
+    """
     with embedded_database(spark) as database:
         reports = _load_each(Dataset(spark, data_dir), Site(work_folder(spark, "publish")), SqlWarehouse(database))
     rows = [(delivery, *table) for delivery, report in reports.items() for table in report]
-    return small_frame(spark, rows, "delivery int, table_name string, offered bigint, inserted bigint, total bigint")
+    return small_frame(spark, rows, f"delivery int, {_TABLE_LOAD}")
 
 
 def sync_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivery in turn, load it only if its content is new, and return what each check did."""
+    """Check every delivery in turn, load it only if its content is new, and return what each check did.
+
+    Content is compared as a multiset of rows, so a CSV that was merely rewritten in another order
+    causes no load. One row per delivery.
+    """
     site = Site(work_folder(spark, "sync"))
     warehouse, quarantine = ParquetWarehouse(spark, site.warehouse), Quarantine(spark, site.quarantine)
     checks = [

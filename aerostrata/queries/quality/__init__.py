@@ -15,66 +15,122 @@ from aerostrata.sources.dataset import Dataset
 
 
 def check_delivery_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery and rule, the rows that would break or hit a constraint of the warehouse."""
+    """Per delivery and rule, the rows that would break or hit a constraint of the warehouse.
+
+    A dry run of a load: eight rules, from empty required fields to facts that are already stored, each
+    with its count even if that is 0. A row can count under several.
+    """
     data = Dataset(spark, data_dir)
     return audits.delivery_violations(data.deliveries(), data.star())
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and city, the facts that are new, revised or as an earlier delivery had them.
+
+    A delivery's fact is its first valid row for a city and minute. An incremental load ignores the
+    revised ones, so their count tells when a reset or an upsert is due.
+    """
+    return audits.delivery_changes(Dataset(spark, data_dir).deliveries())
+
+
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken keys, implausible measures and unused members of the warehouse, counted by rule."""
+    """Broken keys, implausible measures and unused members of the warehouse, counted by rule.
+
+    Always nine rows, each with the rows ``checked`` and the ``violations`` among them. Parquet enforces
+    no constraints, so this is where they are verified.
+    """
     return audits.warehouse_violations(Dataset(spark, data_dir).star())
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city and day, how the stored facts differ from those that the archive would give."""
+    """Per city and day, how the stored facts differ from those that the archive would give.
+
+    Minutes count as ``same``, ``revised``, ``only_stored`` or ``only_rebuilt``. An insert-only
+    warehouse drifts, and this shows how far.
+    """
     data = Dataset(spark, data_dir)
     return audits.reconcile(data.readings(), data.star())
 
 
 def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per code, the readings whose name, country or place is not that of the registry."""
+    """Per code, the readings whose name, country or place is not that of the registry.
+
+    Exports match on the name, so a renamed city silently loses rows there. The ``status`` is
+    'unregistered', 'no_data', 'drifted' or 'ok'. Exact copies count once.
+    """
     data = Dataset(spark, data_dir)
     return audits.registry_drift(data.readings(), data.registry())
 
 
 def provider_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change that the provider made to a value it had published."""
+    """Every change that the provider made to a value it had published.
+
+    The versions of a reading are numbered in order of landing. There is one row per version and measure
+    that differs from the version before, null being a value like any other.
+    """
     return feeds.provider_revisions(Dataset(spark, data_dir).readings())
 
 
 def city_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive names, countries and coordinates of each city."""
+    """The successive names, countries and coordinates of each city.
+
+    The city dimension keeps only what it saw first. Here each unbroken run of equal attributes is a
+    version, valid until the next one starts.
+    """
     return feeds.city_attribute_history(Dataset(spark, data_dir).readings())
 
 
 def missing_hour_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each city's hourly series."""
+    """The holes in each city's hourly series.
+
+    One row per run of full hours without a reading between two that have one, with both ends included,
+    ready to be requested again.
+    """
     return feeds.missing_hour_ranges(Dataset(spark, data_dir).readings())
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The share of each of the last twelve months for which a registered city has readings."""
+    """The share of each of the last twelve months for which a registered city has readings.
+
+    One row per city and month, also without data. An hour is covered by any reading during it.
+    """
     data = Dataset(spark, data_dir)
     return feeds.monthly_completeness(data.readings(), data.registry(), as_of)
 
 
 def ingest_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late, and how often out of order, readings arrived, by day and kind of document."""
+    """How late, and how often out of order, readings arrived, by day and kind of document.
+
+    The delay runs from the reading's time to its landing. A row is out of order if a newer reading of
+    its city landed before it. Exact copies count once.
+    """
     return feeds.ingest_lateness(Dataset(spark, data_dir).readings())
 
 
 def stuck_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of six hours or more in which a city's feed repeated the same values."""
+    """Spells of six hours or more in which a city's feed repeated the same values.
+
+    All eight pollutants must be equal from one clean reading to the next, with at most an hour between
+    them. A feed that reports no pollutant at all is not stuck.
+    """
     return feeds.stuck_feeds(Dataset(spark, data_dir).readings())
 
 
 def snapshot_asof_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each real-time snapshot beside the last hourly value before it."""
+    """Each real-time snapshot beside the last hourly value before it.
+
+    The match is the city's latest hourly or backfilled reading of the three hours before. A snapshot
+    without one is kept, with nulls.
+    """
     return feeds.snapshots_beside_hourly(Dataset(spark, data_dir).readings())
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches of the archive, and estimate its cities and distinct readings from them."""
+    """Store monthly sketches of the archive, and estimate its cities and distinct readings from them.
+
+    One row per month and one for 'all'. ``row_count`` is exact; the two estimates have a standard error
+    under one percent, and need no deduplication.
+    """
     sketches = CoverageSketches(spark, work_folder(spark, "coverage"))
     sketches.build(Dataset(spark, data_dir).readings())
     return sketches.by_month().unionByName(sketches.over().withColumn("period", F.lit("all")))

@@ -9,65 +9,123 @@ from aerostrata.sources.dataset import Dataset
 
 
 def warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many facts there are, and the period that they cover."""
+    """How many facts there are, and the period that they cover.
+
+    Always one row. Dates without facts do not count, and both dates are null in an empty warehouse.
+    """
     return reports.totals(Dataset(spark, data_dir).star())
 
 
 def readings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of facts of each city."""
+    """The number of facts of each city.
+
+    Ordered by name. Cities that share a name stay apart, and one without facts has no row.
+    """
     return reports.readings_per_city(Dataset(spark, data_dir).star())
 
 
 def latest_per_city(spark: SparkSession, data_dir: str, for_display: bool = False) -> DataFrame:
-    """Each city's most recent fact."""
+    """Each city's most recent fact.
+
+    Real time decides, not ids. ``for_display`` rounds the pollutants to one decimal and shows null as
+    0.
+    """
     return reports.latest_per_city(Dataset(spark, data_dir).star(), for_display)
 
 
 def latest_by_max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy form of the latest-reading report, which goes by ids instead of time."""
+    """The legacy form of the latest-reading report, which goes by ids instead of time.
+
+    It looks for the fact with both the greatest date id and the greatest time id of a city, which may
+    not exist. It is kept to compare with old output during a migration.
+    """
     return reports.latest_by_max_ids(Dataset(spark, data_dir).star())
 
 
 def pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's mean concentration of the eight pollutants."""
+    """Each city's mean concentration of the eight pollutants.
+
+    Means are exact and then rounded to two decimals, halves away from zero. Only nulls are left out;
+    error markers count as stored.
+    """
     return reports.pollutant_means(Dataset(spark, data_dir).star())
 
 
 def aqi_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of facts of each city at each air-quality level."""
+    """The number of facts of each city at each air-quality level.
+
+    Ordered by name and level. A level that does not occur has no row, and one outside 1 to 5 is shown
+    like any other.
+    """
     return reports.aqi_distribution(Dataset(spark, data_dir).star())
 
 
 def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten city-days with the worst mean index."""
+    """The ten city-days with the worst mean index.
+
+    Cities that share a name are pooled. A day qualifies with an exact mean of 3 or more, and is ranked
+    by that mean rounded to one decimal, then by name and date.
+    """
     return reports.worst_days(Dataset(spark, data_dir).star())
 
 
 def aqi_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean index at night and in the morning, afternoon and evening."""
+    """The mean index at night and in the morning, afternoon and evening.
+
+    Parts of the day are in UTC, all cities are pooled, and the worst comes first.
+    """
     return reports.aqi_by_day_part(Dataset(spark, data_dir).star())
 
 
 def pm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely fine and coarse particulates move together, by city name."""
+    """How closely fine and coarse particulates move together, by city name.
+
+    Pearson's coefficient to three decimals over the facts that have both, or null where either is
+    constant.
+    """
     return reports.pm_correlation(Dataset(spark, data_dir).star())
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact with the attributes of its dimensions, also registered as a view for SQL users."""
+    """Every fact with the attributes of its dimensions, also registered as a view for SQL users.
+
+    The 25 columns are as stored, wrong weekday names included. The view is named
+    ``vue_qualite_air_complete``.
+    """
     return Dataset(spark, data_dir).star().register_view()
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air quality by country and city against year, quarter and month, with all subtotals."""
+    """Air quality by country and city against year, quarter and month, with all subtotals.
+
+    One row per place and period that has facts. Means are always over facts, never over the means of
+    the level below.
+    """
     return summaries.calendar_rollup(Dataset(spark, data_dir).star())
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's weekly rhythm of traffic and ozone pollution."""
+    """Each city's weekly rhythm of traffic and ozone pollution.
+
+    One row per city, true weekday (0 is Sunday) and UTC hour that has facts. Negative concentrations
+    count as missing.
+    """
     return summaries.weekday_hour_profile(Dataset(spark, data_dir).star())
 
 
+def aqi_by_local_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's air by part of the local day, which the UTC report blurs across time zones.
+
+    Local time follows from each city's longitude. Nitrogen dioxide and ozone are given beside the index
+    because they peak at different times of day.
+    """
+    return summaries.solar_day_part_profile(Dataset(spark, data_dir).star())
+
+
 def monthly_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's monthly rank in the world and in its country, beside the rank of the month before."""
+    """Each city's monthly rank in the world and in its country, beside the rank of the month before.
+
+    Rank 1 has the worst mean index and equal means share a rank. ``previous_rank`` is null if the city
+    had no facts in that month.
+    """
     return summaries.monthly_city_ranking(Dataset(spark, data_dir).star())

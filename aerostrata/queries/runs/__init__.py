@@ -25,7 +25,11 @@ def _etl(data: Dataset, site: Site, warehouse: Warehouse) -> Etl:
 
 
 def hourly_etl_run(spark: SparkSession, data_dir: str, hour: datetime = HOURLY_AT) -> DataFrame:
-    """Collect an hour, clean, export and load; return all facts, with those of this run marked ``is_new``."""
+    """Collect an hour, clean, export and load; return all facts, with those of this run marked ``is_new``.
+
+    This is the job that a scheduler starts every hour. A stage that fails is tried once more, and
+    running the whole again adds no fact.
+    """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "hourly-run"))
     warehouse = data.warehouse_copy(site.warehouse)
     added = _etl(data, site, warehouse).hourly(hour).facts.inserted
@@ -34,7 +38,11 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, hour: datetime = HOURLY_A
 
 
 def hourly_etl_publish(spark: SparkSession, data_dir: str, hour: datetime = HOURLY_AT) -> DataFrame:
-    """The hourly run into a new embedded SQL database; return its view, summarised by city and day."""
+    """The hourly run into a new embedded SQL database; return its view, summarised by city and day.
+
+    The embedded database stands in for a remote one and needs a local session. ``mean_pm2_5`` covers
+    all stored values, negative ones included.
+    """
     figures = [F.count("*").alias("facts"), F.max("aqi").alias("max_aqi"), F.avg("pm2_5").alias("mean_pm2_5")]
     with embedded_database(spark) as database:
         warehouse = SqlWarehouse(database)
@@ -43,7 +51,11 @@ def hourly_etl_publish(spark: SparkSession, data_dir: str, hour: datetime = HOUR
 
 
 def snapshot_to_reports(spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT) -> DataFrame:
-    """Take a snapshot, clean, load and write the nine reports; return an overview of every city."""
+    """Take a snapshot, clean, load and write the nine reports; return an overview of every city.
+
+    The overview has each city's number of facts, their first date, and the time, index and PM2.5 of the
+    latest.
+    """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "snapshot-run"))
     warehouse = data.warehouse_copy(site.warehouse)
     _etl(data, site, warehouse).snapshot(run_at)
@@ -51,7 +63,10 @@ def snapshot_to_reports(spark: SparkSession, data_dir: str, run_at: datetime = S
 
 
 def warehouse_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the nine reports on the stored warehouse, and return the number of rows in each."""
+    """Write the nine reports on the stored warehouse, and return the number of rows in each.
+
+    All nine see the same state of the warehouse. Nothing is fetched or loaded.
+    """
     reports = write_reports(Dataset(spark, data_dir).star(), work_folder(spark, "reports"))
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in reports.items()
@@ -59,7 +74,11 @@ def warehouse_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Complete a year of raw history and load a new warehouse from it; return its facts by city and month."""
+    """Complete a year of raw history and load a new warehouse from it; return its facts by city and month.
+
+    This bootstraps an installation. Landed months are not fetched again, and an unchanged clean CSV is
+    not loaded again.
+    """
     site = Site(work_folder(spark, "bootstrap"))
     warehouse = ParquetWarehouse(spark, site.warehouse)
     _etl(Dataset(spark, data_dir), site, warehouse).bootstrap(as_of)

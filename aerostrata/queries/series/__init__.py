@@ -10,40 +10,72 @@ from aerostrata.sources.dataset import Dataset
 
 
 def rolling_24h_particulates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean reading with its city's mean particulates over the 24 hours up to it."""
+    """Every clean reading with its city's mean particulates over the 24 hours up to it.
+
+    Elapsed time decides, and a reading exactly 24 hours older is out. Null and negative values count as
+    missing.
+    """
     return series.rolling_particulates(Dataset(spark, data_dir).readings())
 
 
 def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily maximum of the running eight-hour ozone mean."""
+    """Each city's daily maximum of the running eight-hour ozone mean.
+
+    A window needs six of its eight hourly values and belongs to the day of its last hour, as in
+    air-quality regulations. ``windows`` counts those of the day.
+    """
     return series.ozone_daily_maximum(Dataset(spark, data_dir).star())
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's unbroken spells of degraded air."""
+    """Each city's unbroken spells of degraded air.
+
+    A spell is a run of consecutive full hours at level 3 or worse; a missing hour ends it. Each comes
+    with its peak, when that was first reached, and its mean PM2.5.
+    """
     return series.pollution_episodes(Dataset(spark, data_dir).star())
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's hourly PM2.5, with short holes interpolated."""
+    """Each city's hourly PM2.5, with short holes interpolated.
+
+    Holes of up to six hours are filled on a straight line and marked ``filled``. Longer ones stay open,
+    and nothing is extrapolated.
+    """
     return series.fill_hourly_gaps(Dataset(spark, data_dir).star())
 
 
 def pm25_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city and year, the days on which mean PM2.5 was above 25 µg/m³."""
+    """Per city and year, the days on which mean PM2.5 was above 25 µg/m³.
+
+    A day is assessed if it has 18 hourly values. ``longest_streak`` counts consecutive exceeding days
+    within the year.
+    """
     return series.exceedance_days(Dataset(spark, data_dir).star())
 
 
 def pm25_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast PM2.5 is rising or falling in each city."""
+    """How fast PM2.5 is rising or falling in each city.
+
+    The Theil-Sen slope of the daily means, in µg/m³ per day: the median over all pairs of days, which a
+    few spikes cannot move. A city needs two days.
+    """
     return pollutant_trend(Dataset(spark, data_dir).star())
 
 
 def aqi_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's level changes from one hour to the next."""
+    """How each city's level changes from one hour to the next.
+
+    One row per city and pair of levels that occurs exactly an hour apart. The shares of the moves from
+    one level add up to 1.
+    """
     return series.aqi_transitions(Dataset(spark, data_dir).star())
 
 
 def aqi_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's expected level and chance of poor air for the next 24 hours."""
+    """Each city's expected level and chance of poor air for the next 24 hours.
+
+    A Markov chain of the city's own hourly transitions is run forward from its latest level. Poor air
+    is level 4 or 5.
+    """
     return series.aqi_outlook(Dataset(spark, data_dir).star())

@@ -9,25 +9,45 @@ from aerostrata.sources.dataset import Dataset
 
 
 def pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and high percentiles of every pollutant in every city."""
+    """The exact median and high percentiles of every pollutant in every city.
+
+    Each figure is an observed value of the clean readings, taken by nearest rank. Null and negative
+    values count as missing.
+    """
     return statistics.pollutant_percentiles(Dataset(spark, data_dir).readings())
 
 
 def pollutant_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values far from what is usual for their city and pollutant."""
+    """Values far from what is usual for their city and pollutant.
+
+    Far means more than ten median absolute deviations from the median, which catches spikes and error
+    markers alike. One row per flagged value.
+    """
     return statistics.pollutant_outliers(Dataset(spark, data_dir).readings())
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap estimates of the median and high quantiles of every pollutant in every country."""
+    """Cheap estimates of the median and high quantiles of every pollutant in every country.
+
+    One pass with mergeable sketches and no sort. An estimate is an observed value within a thousandth
+    of the wanted rank; ``n`` is exact.
+    """
     return statistics.approximate_quantiles(Dataset(spark, data_dir).star())
 
 
 def pollutant_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two pollutants in each city."""
+    """The correlation of every two pollutants in each city.
+
+    28 rows per city, each over the facts in which both values are present and not negative. The
+    correlation is null where either side is constant.
+    """
     return statistics.correlation_matrix(Dataset(spark, data_dir).star())
 
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small, repeatable, weighted sample that keeps every city and its rare levels."""
+    """A small, repeatable, weighted sample that keeps every city and its rare levels.
+
+    Up to 20 clean readings per city and level, drawn by a SHA-256 digest of their key. The weights of a
+    stratum add up to its size.
+    """
     return statistics.stratified_sample(Dataset(spark, data_dir).readings())

@@ -19,45 +19,80 @@ def _replay(job: type[StreamJob], archive: DataFrame, arrival: str = "landed_at"
 
 
 def stream_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a new warehouse from the landings as they arrive, and return its facts."""
+    """Load a new warehouse from the landings as they arrive, and return its facts.
+
+    The first landing that offers a city and minute makes the fact, and ``landing_id`` names it. Unlike
+    the hourly rebuild, a batch reads only the new documents.
+    """
     return _replay(WarehouseStream, Dataset(spark, data_dir).landings())
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the clean table current under late readings and revisions, and return it."""
+    """Keep the clean table current under late readings and revisions, and return it.
+
+    One row per city and second with the winning version, beside the index and landing time of the
+    version seen first. ``revised`` tells whether the two differ.
+    """
     return _replay(CleanTableStream, Dataset(spark, data_dir).readings())
 
 
 def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a board of each city's most recent reading, and return it."""
+    """Keep a board of each city's most recent reading, and return it.
+
+    A late old reading never displaces a newer one, but a revision of the newest does.
+    """
     return _replay(LatestReadings, Dataset(spark, data_dir).readings())
 
 
 def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each city's daily mean index, and return the days."""
+    """Keep each city's daily mean index, and return the days.
+
+    Only the first version of a reading counts, however late it comes. A ``bad_day`` has a mean of 3 or
+    more.
+    """
     return _replay(DailyAqi, Dataset(spark, data_dir).readings())
 
 
 def stream_sliding_particulates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep overlapping 24-hour means of PM2.5 per city, and return the windows."""
+    """Keep overlapping 24-hour means of PM2.5 per city, and return the windows.
+
+    A window starts every six hours, so a reading falls in four. Only its first version counts, and only
+    if that is not null or negative.
+    """
     return _replay(SlidingParticulates, Dataset(spark, data_dir).readings())
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one alert per city and spell of poor air, and return the alerts."""
+    """Keep one alert per city and spell of poor air, and return the alerts.
+
+    Readings at level 4 or worse belong to one alert while they are at most 90 minutes apart. A late one
+    can join two alerts, which the merged one then replaces.
+    """
     return _replay(AlertSessions, Dataset(spark, data_dir).readings())
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep track of when each city's feed fell silent and came back, and return the outages."""
+    """Keep track of when each city's feed fell silent and came back, and return the outages.
+
+    An outage is more than three hours without a landing. One that still lasts has no ``resumed_at`` and
+    is measured up to the newest landing of all.
+    """
     return _replay(FeedOutages, Dataset(spark, data_dir).readings())
 
 
 def stream_snapshot_hourly_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the real-time feed with the hourly one as both arrive, and return the pairs."""
+    """Pair the real-time feed with the hourly one as both arrive, and return the pairs.
+
+    One row per snapshot and hourly reading of a city at most 30 minutes apart, whichever came first.
+    ``agree`` tells whether their levels are equal.
+    """
     return _replay(FeedMatches, Dataset(spark, data_dir).readings())
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the provider's errors, throttling and response times by hour, and return the hours."""
+    """Keep the provider's errors, throttling and response times by hour, and return the hours.
+
+    One row per endpoint and hour. Calls without a status count as ``no_answer``, and those with 429 as
+    ``throttled``.
+    """
     return _replay(FetchHealth, Dataset(spark, data_dir).api_calls(), "called_at")

@@ -11,7 +11,7 @@ from aerostrata.functions.times import minute_columns
 from aerostrata.operators.dedup import loadable_readings
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import city_members, date_members, time_members
-from aerostrata.plans.load import insert_absent
+from aerostrata.plans.load import merge_members
 from aerostrata.plans.maintenance import DailySummary, apply_revisions, mend_weekdays
 from aerostrata.schemas import MEASURES, MINUTE_KEY
 from aerostrata.session import work_folder
@@ -21,12 +21,16 @@ from aerostrata.sources.warehouse import StarTable
 
 def _extended(dimension: StarTable, members: DataFrame) -> DataFrame:
     """Add the unseen ``members``, and return the dimension with those marked ``is_new``."""
-    added, _ = insert_absent(dimension, members)
+    added = merge_members(dimension, members).load.inserted
     return dimension.read().withColumn("is_new", F.col(dimension.layout.id) > dimension.extent().last_id - added)
 
 
 def merge_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the cities of the archive to the city dimension, each as its earliest loadable reading has it."""
+    """Add the cities of the archive to the city dimension, each as its earliest loadable reading has it.
+
+    New ids follow the greatest stored one in order of code. Stored members stay as they are even where
+    the archive disagrees. Returns the whole dimension, with ``is_new`` on the added members.
+    """
     data = Dataset(spark, data_dir)
     cities = data.warehouse_copy(work_folder(spark, "cities")).cities
     of_unseen_cities = lookup(data.readings(), cities.read().select("abbr"), ["abbr"], ["timestamp_utc"], "left_anti")
@@ -34,21 +38,33 @@ def merge_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_dim_date(spark: SparkSession, data_dir: str, legacy_weekdays: bool = False) -> DataFrame:
-    """Add the dates of the archive to the date dimension."""
+    """Add the dates of the archive to the date dimension.
+
+    Only dates with a reading are added, with ids in date order. Weekdays count from Sunday as 0, unless
+    ``legacy_weekdays`` asks for the old numbering. Returns the whole dimension, with ``is_new``.
+    """
     data = Dataset(spark, data_dir)
     members = date_members(data.readings().withColumns(minute_columns()), legacy_weekdays)
     return _extended(data.warehouse_copy(work_folder(spark, "dates")).dates, members)
 
 
 def merge_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the minutes of the day that occur in the archive to the time dimension."""
+    """Add the minutes of the day that occur in the archive to the time dimension.
+
+    Each gets its hour, minute and part of the UTC day, and an id in order of time. Returns the whole
+    dimension, with ``is_new``.
+    """
     data = Dataset(spark, data_dir)
     members = time_members(data.readings().withColumns(minute_columns()))
     return _extended(data.warehouse_copy(work_folder(spark, "times")).times, members)
 
 
 def repair_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend the weekdays of the date dimension, and return each date with the number of facts that it affects."""
+    """Mend the weekdays of the date dimension, and return each date with the number of facts that it affects.
+
+    An old loader stored every weekday a day early. Ids and facts are not touched, and ``changed`` tells
+    which dates were wrong.
+    """
     warehouse = Dataset(spark, data_dir).warehouse_copy(work_folder(spark, "weekdays"))
     dates = mend_weekdays(warehouse).join(warehouse.facts.read().groupBy("date_id").count(), "date_id", "left")
     facts = F.zeroifnull("count").alias("facts")
@@ -56,7 +72,11 @@ def repair_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_revised_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive's revisions and new readings into the facts, and return each fact with its change."""
+    """Merge the archive's revisions and new readings into the facts, and return each fact with its change.
+
+    ``change`` is 'inserted', 'updated' or 'unchanged'. Unlike a reset this deletes nothing and keeps
+    every id, so references to facts stay good.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy(work_folder(spark, "revisions"))
     is_new = F.col("fait_id") > warehouse.facts.extent().last_id
@@ -77,7 +97,11 @@ def upsert_revised_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 3, 4, tzinfo=UTC)
 ) -> DataFrame:
-    """Summarise what landed before ``cut`` by city and day, refresh that with the rest, and return the summary."""
+    """Summarise what landed before ``cut`` by city and day, refresh that with the rest, and return the summary.
+
+    Only the city-days that a later row touches are computed again, and are marked ``refreshed``. The
+    result equals a summary of the whole archive. Negative concentrations count as missing.
+    """
     readings = Dataset(spark, data_dir).readings()
     summary = DailySummary(spark, work_folder(spark, "summary"))
     summary.build(readings.where(F.col("landed_at") < cut))

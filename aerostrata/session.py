@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +31,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+MOST_PARALLEL_JOBS = 12
+
+_BYTES_FOR_A_CORE = 16 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the one given to ``spark-submit`` is used."""
@@ -76,14 +81,31 @@ def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame
     return stored, [found[str(n)] for n in range(len(figures))]
 
 
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows``, and count them in the same pass."""
+    stored, (count,) = checkpoint_and_measure(rows, "count(*)")
+    return stored, count
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that adaptive execution would wrongly merge, such as opening a file per city."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as the optimizer estimates it, without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to all cores ahead of costly work on each, unless their files are large enough to be already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_FOR_A_CORE else rows
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together. Waits for all, then returns their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(MOST_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
@@ -97,7 +119,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.range(1).where("false").select().to(StructType.fromDDL(schema))
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(null AS struct<{schema}>) AS row) WHERE false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aerostrata.functions.times import iso_instant, minute_columns
-from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, CSV_TEXT, POLLUTANT_COLUMNS, READING_KEY
+from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
 from aerostrata.session import empty_frame
 from aerostrata.sources import files
 from aerostrata.sources.versions import Versions
@@ -23,7 +24,6 @@ CSV_FORMAT = {
 }
 
 # Sorts rows as they stand on disk. Shorter paths come first, so that part 10 follows part 9.
-POSITION = "position struct<path_length int, path string, block bigint, row bigint>"
 _POSITION = """struct(
     length(_metadata.file_path) AS path_length, _metadata.file_path AS path,
     _metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"""
@@ -41,7 +41,7 @@ def write_clean_csv(readings: DataFrame, path: str) -> None:
 
 def locate_csv(spark: SparkSession, path: str) -> str | None:
     """The file or folder that now holds the CSV at ``path``, or None if there is none."""
-    if any(name.startswith("version=") for name in files.list_names(spark, path)):
+    if files.has_match(spark, f"{path}/version=*"):
         return Versions(spark, path).current()
     return path if files.exists(spark, path) else None
 
@@ -55,25 +55,23 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
-    """The 17 fields of any clean CSV as text, picked by header name, and each row's ``position``.
+    """Each row's ``position`` and its ``fields`` as text, picked by header name and in the header's order.
 
     A missing or empty CSV has no rows. An absent column, like an empty field, is null. Parts whose
     headers disagree are an error.
     """
     location = locate_csv(spark, path)
-    lines = spark.read.option("recursiveFileLookup", "true").text(location) if location else None
-    if lines is None or lines.isEmpty():
-        return empty_frame(spark, ", ".join([POSITION, *(f"{name} string" for name in fields)]))
+    lines = spark.read.text(location, recursiveFileLookup=True) if location else None
+    first_line = lines.where("value <> ''").first() if location else None
+    if first_line is None:
+        return empty_frame(spark, ", ".join(["position bigint", *(f"{name} string" for name in fields)]))
+    header = next(csv.reader(first_line))
     # A file with line breaks inside fields cannot be split between tasks. Parts are small anyway,
     # but a single file may be huge, so it is worth a pass to learn that it has none.
     open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     multiline = files.is_folder(spark, location) or not lines.where(open_quote).isEmpty()
     options = {**CSV_FORMAT, "multiLine": multiline, "enforceSchema": False, "recursiveFileLookup": True}
-    rows = spark.read.options(**options).csv(location)
-    return rows.selectExpr(_POSITION, *(f if f in rows.columns else f"string(null) AS {f}" for f in fields))
-
-
-def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_csv_text`, for files that are known to have the 17 fields in their usual order."""
-    reader = spark.read.schema(CSV_TEXT).options(**CSV_FORMAT, multiLine=True, recursiveFileLookup=True)
-    return reader.csv(folder).select(F.expr(_POSITION), *CSV_FIELDS)
+    schema = StructType([StructField(name, StringType()) for name in header])
+    present = [name for name in header if name in fields]
+    absent = [f"string(null) AS {name}" for name in fields if name not in header]
+    return spark.read.schema(schema).options(**options).csv(location).selectExpr(_POSITION, *present, *absent)

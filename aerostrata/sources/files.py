@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob ``pattern``."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is on a file system of the operating system, local or shared."""
     system, _ = _locate(spark, path)
@@ -58,14 +64,20 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path at which nothing lies yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise FileExistsError(target)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, f"{path}.draft", path)

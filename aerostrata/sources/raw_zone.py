@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.flatten import current_files
-from aerostrata.operators.numbering import numbered
+from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
-from aerostrata.session import empty_frame, task_count, union_all
+from aerostrata.session import empty_frame, union_all
 from aerostrata.sources import files
 from aerostrata.sources.table import Table
 
@@ -25,7 +25,7 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     Ids are negative, so they never meet those of :meth:`RawZone.land`. A file that is not UTF-8
     gets a null body; one of zero bytes is not seen by Spark at all.
     """
-    if all(name.startswith(("_", ".")) for name in files.list_names(spark, folder)):
+    if not files.has_match(spark, f"{folder}/[^_.]*"):
         return empty_frame(spark, LANDINGS)
     found = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(folder)
     root = files.absolute_path(spark, folder)
@@ -56,10 +56,14 @@ class RawZone:
 
     def landings(self) -> DataFrame:
         """Every write, overwritten ones included."""
-        parts = [self._packed.read(), read_json_files(self.spark, self.folder)]
-        if by_city := [self.versions.folder(version) for version in self.versions.live() if version.kind == "json"]:
-            parts.append(self.spark.read.schema(LANDINGS).options(**_JSON_LINES).json(by_city))
-        return union_all(parts)
+        return union_all([self.archive(), self.fresh(), read_json_files(self.spark, self.folder)])
+
+    def fresh(self) -> DataFrame:
+        """The landings made by :meth:`land` that are not packed yet."""
+        folders = [self.versions.folder(version) for version in self.versions.live() if version.kind == "json"]
+        if not folders:
+            return empty_frame(self.spark, LANDINGS)
+        return self.spark.read.schema(LANDINGS).options(**_JSON_LINES).json(folders)
 
     def archive(self) -> DataFrame:
         """The landings that are packed."""
@@ -73,12 +77,13 @@ class RawZone:
     def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.
 
-        Documents are sorted by path, so those of a city lie together. Each city has a folder of its own
-        unless the batch has so many that the files would be tiny; then they share large ones.
+        A path begins with its city. Each city also has a folder of its own on disk, unless the batch
+        has so many that it would make a flood of tiny files; then they share large ones, sorted by path.
         """
         last_id, last_micros = self._high_water_mark()
         micros = max(last_micros, time.time_ns() // 1000)
-        rows, count = numbered(documents.select("doc_path", "body"), ["doc_path"], "landing_id", last_id + 1)
+        in_order = documents.select("doc_path", "body").sortWithinPartitions("doc_path")
+        rows, count = with_sequence(in_order, "landing_id", last_id + 1)
         if not count:
             return 0
         city = F.url_encode(F.substring_index("doc_path", "/", 1))

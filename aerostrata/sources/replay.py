@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.times import HOUR, periods_since_epoch
 from aerostrata.schemas import CSV_FIELDS
+from aerostrata.session import across_cores
 from aerostrata.sources import files
 from aerostrata.sources.clean_csv import CSV_FORMAT, read_csv_text
 
 
+def _partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]:
+    """The folder of each value of an integer partition column, in ascending order."""
+    names = [name for name in files.list_names(spark, folder) if name.startswith(f"{column}=")]
+    return dict(sorted((int(name.removeprefix(f"{column}=")), f"{folder}/{name}") for name in names))
+
+
 def as_csv_files(deliveries: DataFrame, folder: str) -> dict[int, str]:
     """Write each delivery as a CSV in ``row_no`` order. Returns their paths, oldest first."""
     ordered = deliveries.orderBy("delivery", "row_no").select("delivery", *CSV_FIELDS)
     ordered.write.partitionBy("delivery").options(**CSV_FORMAT).csv(folder)
-    names = [name for name in files.list_names(deliveries.sparkSession, folder) if name.startswith("delivery=")]
-    return dict(sorted((int(name.removeprefix("delivery=")), f"{folder}/{name}") for name in names))
+    return _partitions(deliveries.sparkSession, folder, "delivery")
 
 
 def newest_as_csv(deliveries: DataFrame, folder: str) -> str:
@@ -28,21 +35,23 @@ def newest_as_csv(deliveries: DataFrame, folder: str) -> str:
 
 def through_csv(deliveries: DataFrame, folder: str) -> DataFrame:
     """All deliveries as read back from one CSV, in which ``row_no`` and ``delivery`` are further columns."""
-    deliveries.write.options(**CSV_FORMAT).csv(folder)
+    across_cores(deliveries).write.options(**CSV_FORMAT).csv(folder)
     text = read_csv_text(deliveries.sparkSession, folder, ["row_no", "delivery", *CSV_FIELDS])
     return text.withColumns({"row_no": F.col("row_no").cast("bigint"), "delivery": F.col("delivery").cast("int")})
 
 
-def in_instalments(rows: DataFrame, arrival: str, inbox: str, instalments: int = 3) -> Iterator[int]:
-    """Add ``rows`` to a Parquet ``inbox`` in order of ``arrival``, pausing after each instalment.
+def in_instalments(rows: DataFrame, arrival: str, inbox: str, instalments: int = 3) -> Iterator[str]:
+    """Add ``rows`` to a new Parquet ``inbox`` in order of ``arrival``, a folder at a time, pausing after each.
 
-    Instalments are about equally large, and rows that arrived at the same instant stay together.
+    Instalments are about equally large, and rows that arrived in the same hour stay together.
     """
-    shares = [n / instalments for n in range(1, instalments)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0] if shares else None
-    cuts = [F.timestamp_micros(F.lit(micros)) for micros in sorted(set(quantiles or []))]
-    for number, (after, until) in enumerate(zip([None, *cuts], [*cuts, None])):
-        part = rows if after is None else rows.where(F.col(arrival) > after)
-        part = part if until is None else part.where(F.col(arrival) <= until)
-        part.write.mode("append").parquet(inbox)
-        yield number
+    spark, waiting = rows.sparkSession, f"{inbox}-waiting"
+    hour = periods_since_epoch(arrival, HOUR)
+    shares = [n / instalments for n in range(1, instalments + 1)]
+    cuts = rows.agg(F.percentile_approx(hour, shares, 100)).first()[0] or []
+    number = sum(((hour > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    rows.withColumn("instalment", number).write.partitionBy("instalment").parquet(waiting)
+    files.create_folder(spark, inbox)
+    for number, folder in _partitions(spark, waiting, "instalment").items():
+        files.move(spark, folder, f"{inbox}/{number}")
+        yield f"{inbox}/{number}"

@@ -1,4 +1,8 @@
-"""A stored Parquet table with all-or-nothing appends, upserts and replacement."""
+"""A stored Parquet table with all-or-nothing appends, upserts and replacement.
+
+Plain Parquet has neither transactions nor MERGE, and the jobs need both to be safe to run again.
+This is the least that provides them; a deployment with a lakehouse format would use that instead.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +19,23 @@ from aerostrata.sources.versions import Version, Versions
 
 Days = Collection[date] | Collection[int]
 
+SPAN_DAYS = 32
+MOST_VERSIONS = 100
+
+_EPOCH = date(1970, 1, 1)
+
 
 def distinct_days(rows: DataFrame, column: str) -> list:
-    """The dates, or date ids, that occur in ``rows``: at most one value per calendar day."""
+    """The dates, day numbers or date ids that occur in ``rows``: at most one value per calendar day."""
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
 class Table:
     """Rows of a declared schema in the :class:`Versions` under ``path``.
 
-    ``key`` names the columns by which :meth:`upsert` replaces rows. ``day`` names a date, or date
-    id, among them: files are then partitioned into spans of 32 days and sorted by day, so that a
-    job which touches a few days reads only those.
+    ``key`` names the columns by which :meth:`upsert` replaces rows. ``day`` names a date, day number
+    or date id among them: files are then partitioned into spans of ``SPAN_DAYS`` and sorted by day,
+    so that a job which touches a few days reads only those.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), day: str | None = None):
@@ -40,22 +49,30 @@ class Table:
     def read(self, days: Days | None = None) -> DataFrame:
         """The present rows, or those of the given days. Later writes do not change the DataFrame."""
         live = self.versions.live() if days is None or days else []
-        plain = [self._linked(version, days) for version in live if version.kind == "link"]
+        parts = [self._linked(version, days) for version in live if version.kind == "link"]
         if written := [version for version in live if version.kind in ("replace", "append")]:
-            plain.append(self._scan(written, days).select(*self._struct.names))
-        rows = union_all(plain) if plain else empty_frame(self.spark, self.schema)
+            parts.append(self._scan(written, days).to(self._struct))
         if upserts := [version for version in live if version.kind == "upsert"]:
             changes = self._scan(upserts, days)
-            newest = keep_first(changes, self.key, [F.desc("version")]).where("_removed IS NULL")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest.select(*self._struct.names))
-        return rows.select(*self._struct.names)
+            untouched = [self._without_keys_of(changes, union_all(parts))] if parts else []
+            newest = keep_first(changes, self.key, [F.desc("version")]) if len(upserts) > 1 else changes
+            parts = [*untouched, newest.where("_removed IS NULL").to(self._struct)]
+        return union_all(parts) if parts else empty_frame(self.spark, self.schema)
+
+    def read_days_of(self, rows: DataFrame, reach: int = 0) -> DataFrame:
+        """The present rows of the numbered days that occur in ``rows``, and of ``reach`` days around them."""
+        days = distinct_days(rows, self.day) if self.versions.live() else []
+        return self.read({day + shift for day in days for shift in range(-reach, reach + 1)})
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Add rows whose keys the table has never held."""
+        """Add rows without looking at their keys."""
         self._write("append", rows.to(self._struct), note)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, note: dict | None = None) -> None:
-        """Add or replace rows by key, and drop the ``removed`` keys. Only the changes are written."""
+        """Add or replace rows by key, and drop the ``removed`` keys. Only the changes are written.
+
+        A key may occur only once in the two together.
+        """
         changes = rows.to(self._struct)
         if removed is not None:
             gone = removed.to(self._struct).withColumn("_removed", F.lit(True))
@@ -74,18 +91,23 @@ class Table:
         """Make this table a working copy of the Parquet data at ``source``, without copying a byte."""
         self.versions.mark("link", {"source": source})
 
-    def compact(self) -> None:
-        """Rewrite the table as one version of well-sized files, ordered by key."""
-        note = {name: value for name, value in self.versions.note().items() if name != "source"}
+    def compact(self, beyond: int = 1) -> bool:
+        """Rewrite the table as well-sized files ordered by key, if it has more than ``beyond`` versions."""
+        if len(self.versions.live()) <= beyond:
+            return False
         order = [name for name in (self.day, *self.key) if name]
-        self.replace(self.read().repartitionByRange(*order) if order else self.read().hint("rebalance"), note)
+        rows = self.read().repartitionByRange(*order) if order else self.read().hint("rebalance")
+        self.replace(rows, self.versions.note())
+        return True
 
-    def _span(self, day: str) -> str:
-        is_date = isinstance(self._struct[self.day].dataType, DateType)
-        return f"shiftright({f'unix_date({day})' if is_date else day}, 5)"
+    def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
 
     def _on_days(self, rows: DataFrame, days: Days | None) -> DataFrame:
-        return rows if days is None else rows.where(f"{self.day} IN ({', '.join(map(_literal, days))})")
+        if days is None:
+            return rows
+        literals = (f"DATE '{day}'" if isinstance(day, date) else f"{day}L" for day in days)
+        return rows.where(f"{self.day} IN ({', '.join(literals)})")
 
     def _linked(self, version: Version, days: Days | None) -> DataFrame:
         return self._on_days(self.spark.read.schema(self.schema).parquet(self.versions.note(version)["source"]), days)
@@ -94,17 +116,15 @@ class Table:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version bigint, span bigint")
         rows = reader.option("basePath", self.versions.path).parquet(*map(self.versions.folder, versions))
         if days is not None:
-            rows = rows.where(f"span IN ({', '.join(self._span(_literal(day)) for day in days)})")
+            spans = {((day - _EPOCH).days if isinstance(day, date) else day) // SPAN_DAYS for day in days}
+            rows = rows.where(f"span IN ({', '.join(f'{span}L' for span in spans)})")
         return self._on_days(rows, days)
 
     def _write(self, kind: str, rows: DataFrame, note: dict | None) -> None:
         writer = rows.write
         if self.day:
-            spanned = rows.withColumn("span", F.expr(self._span(self.day)))
+            number = F.unix_date(self.day) if self._struct[self.day].dataType == DateType() else F.col(self.day)
+            spanned = rows.withColumn("span", F.floor(number / SPAN_DAYS))
             writer = spanned.sortWithinPartitions("span", self.day, *self.key).write.partitionBy("span")
         with self.versions.write(kind, note) as folder:
             writer.parquet(folder)
-
-
-def _literal(day: date | int) -> str:
-    return f"DATE '{day}'" if isinstance(day, date) else f"{day}L"

@@ -63,8 +63,7 @@ class Versions:
     @contextmanager
     def write(self, kind: str = "replace", note: dict | None = None) -> Iterator[str]:
         """Give a new folder to write to, and make it count if the block ends without an error."""
-        taken = filter(None, map(_NUMBERED.match, files.list_names(self.spark, self.path)))
-        version = Version(max((int(name[1]) for name in taken), default=0) + 1, kind)
+        version = Version(max(self._numbered().values(), default=0) + 1, kind)
         yield self.folder(version)
         files.create_text(self.spark, self._marker(version), json.dumps(note or {}))
 
@@ -74,11 +73,15 @@ class Versions:
             pass
 
     def obsolete(self) -> list[str]:
-        """Folders of superseded or abandoned writes, which housekeeping may remove."""
+        """The folders and markers of superseded or abandoned writes, which housekeeping may remove."""
         live = {version.number for version in self.live()}
-        names = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
-        numbers = sorted({int(name.removeprefix("version=")) for name in names} - live)
-        return [f"{self.path}/version={number}" for number in numbers if number < max(live, default=0)]
+        dead = set(range(max(live, default=0))) - live
+        return [f"{self.path}/{name}" for name, number in self._numbered().items() if number in dead]
+
+    def _numbered(self) -> dict[str, int]:
+        """The version number of everything that a write, finished or not, has left."""
+        names = files.list_names(self.spark, self.path)
+        return {name: int(found[1]) for name in names if (found := _NUMBERED.match(name))}
 
     def _marker(self, version: Version) -> str:
         return f"{self.path}/_{version.number}.{version.kind}"

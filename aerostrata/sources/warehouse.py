@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -52,12 +54,16 @@ class StarTable(Protocol):
         """Add rows with new keys and new ids, which bring the table to ``extent``."""
 
 
-class Warehouse:
-    """The four tables of one star schema."""
+class Warehouse(ABC):
+    """The four ``tables`` of one star schema, in the order of ``LAYOUTS``.
 
-    def __init__(self, spark: SparkSession, cities: StarTable, dates: StarTable, times: StarTable, facts: StarTable):
+    With ``legacy_weekdays`` new dates are named a day early, to agree with those that an old loader stored.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Sequence[StarTable], legacy_weekdays: bool = False):
         self.spark = spark
-        self.cities, self.dates, self.times, self.facts = self.tables = cities, dates, times, facts
+        self.cities, self.dates, self.times, self.facts = self.tables = tables
+        self.legacy_weekdays = legacy_weekdays
 
     def star(self) -> Star:
         """The present state. Facts are taken first, so a load in progress cannot leave one without members."""
@@ -66,9 +72,9 @@ class Warehouse:
     def prepare(self) -> None:
         """Create whatever must exist before the first load; folders need nothing."""
 
+    @abstractmethod
     def reset(self) -> None:
         """Empty all tables, facts first, which also restarts the ids."""
-        raise NotImplementedError
 
 
 class ParquetStarTable(Table):
@@ -98,10 +104,10 @@ class ParquetStarTable(Table):
 class ParquetWarehouse(Warehouse):
     """A warehouse in a folder. Facts loaded from a stream also name the ``landing_id`` they came from."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, legacy_weekdays: bool = False):
         dimensions = [ParquetStarTable(spark, folder, layout) for layout in (CITIES, DATES, TIMES)]
         facts = ParquetStarTable(spark, folder, FACTS, extra="landing_id bigint", day="date_id")
-        super().__init__(spark, *dimensions, facts)
+        super().__init__(spark, [*dimensions, facts], legacy_weekdays)
 
     def reset(self) -> None:
         for table in reversed(self.tables):

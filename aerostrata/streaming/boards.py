@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerostrata.analytics.reports import BOARD_POLLUTANTS
 from aerostrata.functions.times import HOUR, periods_since_epoch, start_of_hour
 from aerostrata.operators.dedup import SOURCE_ORDER
-from aerostrata.sources.table import Table
 from aerostrata.streaming.job import StreamJob
 
 TOO_MANY_REQUESTS = 429
@@ -23,7 +22,7 @@ class Board(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.board = Table(spark, f"{folder}/board", self.schema, self.key)
+        self.board = self.own_table("board", self.schema, self.key)
 
     def absorb(self, batch: DataFrame) -> None:
         self.board.upsert(batch)

@@ -10,52 +10,55 @@ from pyspark.sql.types import StructType
 
 from aerostrata.analytics.reports import BAD_DAY_AQI
 from aerostrata.functions.measures import measured
-from aerostrata.functions.times import HOUR, MINUTE, utc_date
+from aerostrata.functions.times import DAY, HOUR, MINUTE, date_of_day, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, keep_first
 from aerostrata.operators.timelines import in_blocks
 from aerostrata.schemas import READING_KEY
-from aerostrata.session import checkpoint
-from aerostrata.sources.table import Table, distinct_days
-from aerostrata.streaming.job import StreamJob
+from aerostrata.session import checkpoint, in_parallel
+from aerostrata.streaming.job import StreamJob, near_readings
 
 
 class FirstVersionStream(StreamJob):
     """Remembers the version of each reading that landed first, and keeps a table derived from those.
 
     A batch is merged with the remembered readings of its own cities and days, and of ``reach_days``
-    around them. The derived rows that a new reading takes part in are then computed afresh, which
-    is right in any order of arrival. They are written before the readings are remembered, so a
-    batch that is cut short is done again and one that was finished changes nothing.
+    around them. The derived rows that one of its readings takes part in are then computed afresh,
+    which is right in any order of arrival. A reading that equals a remembered one counts as new
+    again, so a batch that was cut short is completed, and one that was finished writes the same rows.
     """
 
+    # The columns that are remembered with a reading, and those that tell readings apart.
     values: str
     identity: tuple[str, ...] = READING_KEY
     reach_days = 0
+    # The derived table.
     schema: str
     key: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        reading = "abbr string, timestamp_utc timestamp, date_utc date, landed_at timestamp, doc_path string, pos int"
-        self.seen = Table(spark, f"{folder}/seen", f"{reading}, {self.values}", [*self.identity, "date_utc"], "date_utc")
+        reading = "abbr string, timestamp_utc timestamp, day bigint, landed_at timestamp, doc_path string, pos int"
         self.reads = (*READING_KEY, *ARRIVAL_ORDER, *StructType.fromDDL(self.values).names)
-        self.derived = Table(spark, f"{folder}/derived", self.schema, self.key)
+        self.seen = self.own_table("seen", f"{reading}, {self.values}", self.identity, day="day")
+        self.derived = self.own_table("derived", self.schema, self.key)
 
     @abstractmethod
     def derive(self, readings: DataFrame) -> DataFrame:
         """The derived rows that depend on any of the ``readings`` marked ``is_new``."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("abbr IS NOT NULL").select(*self.reads, utc_date("timestamp_utc").alias("date_utc"))
+        day = periods_since_epoch("timestamp_utc", DAY).alias("day")
+        return stream.where("abbr IS NOT NULL").select(*self.reads, day)
 
     def absorb(self, batch: DataFrame) -> None:
-        around = F.expr(f"explode(sequence(date_utc - {self.reach_days}, date_utc + {self.reach_days})) AS date_utc")
-        touched = batch.select("abbr", "date_utc").distinct().select("abbr", around)
-        known = self.seen.read(distinct_days(touched, "date_utc")).join(touched, ["abbr", "date_utc"], "left_semi")
+        known = near_readings(self.seen, batch, self.reach_days)
         offered = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        readings = checkpoint(keep_first(offered, self.seen.key, [*ARRIVAL_ORDER, "is_new"]))
-        self.derived.upsert(self.derive(readings))
-        self.seen.upsert(readings.where("is_new"))
+        readings = checkpoint(keep_first(offered, self.identity, [*ARRIVAL_ORDER, F.desc("is_new")]))
+        in_parallel(
+            self.spark,
+            lambda: self.derived.upsert(self.derive(readings)),
+            lambda: self.seen.append(readings.where("is_new")),
+        )
 
     def result(self) -> DataFrame:
         return self.derived.read()
@@ -69,7 +72,7 @@ class DailyAqi(FirstVersionStream):
     key = ("abbr", "date_utc")
 
     def derive(self, readings: DataFrame) -> DataFrame:
-        days = readings.groupBy(*self.key).agg(
+        days = readings.groupBy("abbr", date_of_day(F.col("day")).alias("date_utc")).agg(
             F.count("aqi").alias("row_count"),
             F.avg("aqi").alias("mean_aqi"),
             F.max("aqi").alias("max_aqi"),

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import is_loadable
-from aerostrata.functions.times import minute_columns, utc_date
+from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER, keep_first
 from aerostrata.operators.flatten import LANDING_ORDER, explode_readings, with_verdict, without_accepted_bodies
 from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURE_COLUMNS, MEASURES, MINUTE_KEY, READING_KEY
-from aerostrata.session import checkpoint, in_parallel
-from aerostrata.sources.table import Table, distinct_days
-from aerostrata.sources.warehouse import ParquetWarehouse
-from aerostrata.streaming.job import StreamJob
+from aerostrata.session import checkpoint, checkpoint_and_measure, in_parallel
+from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
+from aerostrata.streaming.job import StreamJob, near_readings
 
 
 class WarehouseStream(StreamJob):
@@ -31,12 +30,15 @@ class WarehouseStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        warehouse: ParquetWarehouse | None = None,
+        warehouse: Warehouse | None = None,
         quarantine: Quarantine | None = None,
     ):
         super().__init__(spark, folder)
         self.warehouse = warehouse or ParquetWarehouse(spark, f"{folder}/warehouse")
         self.quarantine = quarantine or Quarantine(spark, f"{folder}/quarantine")
+        self.warehouse.prepare()
+        # The warehouse is too large to rewrite in passing; compacting it is a job of its own.
+        self.tables += self.quarantine.tables
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_accepted_bodies(with_verdict(stream))
@@ -45,15 +47,15 @@ class WarehouseStream(StreamJob):
         judged = checkpoint(batch)
         entries = explode_readings(judged, *LANDING_ORDER, "doc_path")
         winners = keep_first(entries, ["landing_id", "timestamp_utc"], [F.desc("pos")])
-        readings = checkpoint(winners.withColumns({**minute_columns(), "loadable": is_loadable()}))
+        marked = winners.withColumns({**minute_columns(), "loadable": is_loadable()})
+        readings, (loadable,) = checkpoint_and_measure(marked, "count_if(loadable)")
+        unloadable = readings.where("NOT loadable").withColumn("reason", F.lit("not_loadable"))
         order = [*LANDING_ORDER, "timestamp_utc"]
         in_parallel(
             self.spark,
             lambda: self.quarantine.files.upsert(judged.where("verdict <> 'accepted'")),
-            lambda: self.quarantine.readings.upsert(
-                readings.where("NOT loadable").withColumn("reason", F.lit("not_loadable"))
-            ),
-            lambda: load_rows(self.warehouse, readings.where("loadable"), order, carry=["landing_id"]),
+            lambda: self.quarantine.readings.upsert(unloadable),
+            lambda: load_rows(self.warehouse, readings.where("loadable"), loadable, order, carry=["landing_id"]),
         )
 
     def result(self) -> DataFrame:
@@ -69,16 +71,16 @@ class CleanTableStream(StreamJob):
         super().__init__(spark, folder)
         version = f"doc_path string, pos int, {MEASURE_COLUMNS}"
         first_seen = f"first_seen struct<landed_at timestamp, {version}>"
-        schema = f"abbr string, timestamp_utc timestamp, date_utc date, {version}, {first_seen}"
-        self.clean = Table(spark, f"{folder}/clean", schema, [*READING_KEY, "date_utc"], day="date_utc")
+        schema = f"abbr string, timestamp_utc timestamp, day bigint, {version}, {first_seen}"
+        self.clean = self.own_table("clean", schema, ["day", *READING_KEY], day="day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         first_seen = F.struct(*ARRIVAL_ORDER, *MEASURES).alias("first_seen")
-        day = utc_date("timestamp_utc").alias("date_utc")
+        day = periods_since_epoch("timestamp_utc", DAY).alias("day")
         return stream.where("abbr IS NOT NULL").select(*READING_KEY, day, *SOURCE_ORDER, *MEASURES, first_seen)
 
     def absorb(self, batch: DataFrame) -> None:
-        stored = self.clean.read(distinct_days(batch, "date_utc")).withColumn("arrived", F.lit(False))
+        stored = near_readings(self.clean, batch).withColumn("arrived", F.lit(False))
         merged = (
             batch.withColumn("arrived", F.lit(True))
             .unionByName(stored)

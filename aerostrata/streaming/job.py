@@ -8,11 +8,20 @@ reading keep it in tables partitioned by day, and read only the days that a batc
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.sources.replay import in_instalments
+from aerostrata.sources.table import MOST_VERSIONS, Table
+
+
+def near_readings(table: Table, batch: DataFrame, reach: int = 0) -> DataFrame:
+    """The stored rows with the ``abbr`` of a row of the batch and a ``day`` within ``reach`` of that row's."""
+    around = f"explode(sequence(day - {reach}, day + {reach})) AS day"
+    touched = batch.select("abbr", "day").distinct().selectExpr("abbr", around)
+    return table.read_days_of(batch, reach).join(touched, ["abbr", "day"], "left_semi")
 
 
 class StreamJob(ABC):
@@ -25,10 +34,18 @@ class StreamJob(ABC):
     # The columns of its input that the job needs.
     reads: tuple[str, ...]
     output_mode = "append"
+    # Every batch adds a version to the job's tables, which are compacted when they have more than this.
+    most_versions = MOST_VERSIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[Table] = []
+
+    def own_table(self, name: str, schema: str, key: Sequence[str] = (), day: str | None = None) -> Table:
+        """A table in the job's folder, which the job keeps compact."""
+        self.tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key, day))
+        return self.tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before the batches are absorbed."""
@@ -49,7 +66,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, _: self.absorb(batch))
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -62,5 +79,10 @@ class StreamJob(ABC):
         """Stream an archive in order of ``arrival``, stopping and resuming between instalments."""
         inbox, archive = f"{self.folder}/inbox", archive.select(*dict.fromkeys([*self.reads, arrival]))
         for _ in in_instalments(archive, arrival, inbox, instalments):
-            self.catch_up(self.spark.readStream.schema(archive.schema).parquet(inbox))
+            self.catch_up(self.spark.readStream.schema(archive.schema).parquet(inbox, recursiveFileLookup=True))
         return self.result()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.absorb(batch)
+        for table in self.tables:
+            table.compact(beyond=self.most_versions)

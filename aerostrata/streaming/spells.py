@@ -9,7 +9,6 @@ from aerostrata.analytics.series import POOR_AQI
 from aerostrata.functions.times import DAY, HOUR, MINUTE, periods_since_epoch
 from aerostrata.operators.timelines import merge_spans
 from aerostrata.session import checkpoint, in_parallel
-from aerostrata.sources.table import Table, distinct_days
 from aerostrata.streaming.job import StreamJob
 
 
@@ -34,9 +33,10 @@ class AlertSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = Table(spark, f"{folder}/alerts", "abbr string, second bigint, day bigint, aqi smallint", day="day")
+        alert = "abbr string, second bigint, day bigint, aqi smallint"
+        self.alerts = self.own_table("alerts", alert, ["abbr", "second"], day="day")
         schema = "abbr string, first bigint, last bigint, alert_times bigint, peak_aqi smallint"
-        self.sessions = Table(spark, f"{folder}/sessions", schema, ["abbr", "first"])
+        self.sessions = self.own_table("sessions", schema, ["abbr", "first"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         poor = stream.where(F.col("abbr").isNotNull() & (F.col("aqi") >= POOR_AQI))
@@ -53,7 +53,7 @@ class AlertSessions(StreamJob):
         days = f"explode(sequence(floor(first / {DAY}), floor(last / {DAY}))) AS day"
         by_day = touched.selectExpr("abbr", "first", "last", days)
         counted = (
-            self.alerts.read(distinct_days(by_day, "day"))
+            self.alerts.read_days_of(by_day)
             .join(by_day, ["abbr", "day"])
             .where("second BETWEEN first AND last")
             .groupBy("abbr", "first", "last")
@@ -79,7 +79,7 @@ class FeedOutages(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "abbr string, first bigint, last bigint, resumed bigint"
-        self.spells = Table(spark, f"{folder}/outages", schema, ["abbr", "first"])
+        self.spells = self.own_table("outages", schema, ["abbr", "first"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("abbr", F.unix_seconds("landed_at").alias("second"))
