@@ -38,28 +38,30 @@ def _given(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), expression)[0]
 
 
-def _one_object(body: Column, fields: str) -> Column:
+def _one_object(body: Column, *fields: str) -> Column:
     """``body`` as a struct of ``fields``; null unless it is exactly one JSON object that fits them.
 
     ``from_json`` stops reading after the first value and would accept trailing text. So the body is
-    parsed inside a wrapper that ends in the body's own hash, which the parser only reaches, in its
-    proper place, if the body closes everything it opens and nothing else.
+    parsed as the middle of an array, between two seals that hold its own hash. The parser only finds
+    both in their places if the body closes everything that it opens, and nothing else.
     """
-    seal = F.xxhash64(body)
-    wrapped = F.concat(F.lit('{"found":['), body, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, f"found array<struct<{fields}>>, seal bigint, bad string", _STRICT)
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    schema = f"parts array<struct<{', '.join(['_seal string', *fields])}>>, bad string"
 
     def unwrap(wrapper: Column) -> Column:
-        intact = wrapper["bad"].isNull() & (wrapper["seal"] == seal) & (F.size(wrapper["found"]) == 1)
-        return F.when(intact, F.get(wrapper["found"], 0))
+        seals = wrapper["parts"]["_seal"]
+        sealed = (F.size(seals) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == F.get(seals, 0))
+        return F.when(wrapper["bad"].isNull() & sealed, F.get(wrapper["parts"], 1))
 
-    return _given(parsed, unwrap)
+    return _given(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
 @cache
 def is_json_object(body: str) -> Column:
     """Whether the column ``body`` is exactly one well-formed JSON object, whatever it holds."""
-    return _one_object(F.col(body), "").isNotNull()
+    return _one_object(F.col(body)).isNotNull()
 
 
 @cache

@@ -78,9 +78,12 @@ class DailyProfiles(Table):
 
 def _assign_clusters(days: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add ``cluster``. The search ends when the centres move by under half a percent of the shapes' spread."""
-    (spread,) = days.selectExpr(f"sqrt({' + '.join(f'var_pop(shape[{hour}])' for hour in range(24))})").first()
-    if not spread:
+    variance = " + ".join(f"var_pop(shape[{hour}])" for hour in range(24))
+    distinct = "hll_sketch_estimate(hll_sketch_agg(xxhash64(shape)))"
+    spread, shapes = days.selectExpr(f"sqrt({variance})", distinct).first()
+    # k-means fails when asked for more clusters than there are shapes. The sketch counts so few exactly.
+    if min(clusters, shapes) < 2:
         return days.withColumn("cluster", F.lit(0))
     vectors = days.withColumn("features", array_to_vector("shape"))
-    search = KMeans(k=clusters, initSteps=clusters - 1, tol=spread / 200, maxIter=100, seed=seed)
+    search = KMeans(k=min(clusters, shapes), initSteps=clusters - 1, tol=spread / 200, maxIter=100, seed=seed)
     return search.setPredictionCol("cluster").fit(vectors).transform(vectors)

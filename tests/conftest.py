@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from aerostrata.plans.quarantine import Quarantine
 from aerostrata.session import build_session
+from aerostrata.sources.dataset import Dataset
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +34,44 @@ def data_dir() -> str:
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Dataset:
+    return Dataset(spark, write_tables(awkward_tables(), tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture
+def quarantine(spark, folder) -> Quarantine:
+    return Quarantine(spark, f"{folder}/quarantine")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the next ``times`` calls of a method fail, as if the job were stopped just before."""
+
+    def arm(owner: object, method: str, times: int = 1) -> None:
+        real, failures = getattr(owner, method), iter(range(times))
+
+        def failing(*args, **kwargs):
+            if next(failures, None) is not None:
+                raise InterruptedError("stopped for the test")
+            return real(*args, **kwargs)
+
+        monkeypatch.setattr(owner, method, failing)
+
+    return arm

@@ -1,0 +1,75 @@
+"""Properties of the physical plans that decide whether a query survives a large input."""
+
+import re
+from datetime import date
+
+import pytest
+
+from aerostrata.analytics import geography, reports
+from aerostrata.operators.dedup import clean_readings
+from aerostrata.queries.catalogue import all_queries
+from aerostrata.session import small_frame
+from aerostrata.sources.table import Table
+
+ANALYSES = ("reports", "quality", "series", "statistics")
+QUERIES = {name: query for name, query in all_queries().items() if query.__module__.endswith(ANALYSES)}
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+
+    def explain(result) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_analysis_pairs_all_rows_windows_them_in_one_task_or_must_broadcast_cities(
+    spark, data_dir, configure, plan_of, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window.*\n.*Sort.*\n.*Exchange SinglePartition", plan)
+    for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan):
+        assert re.fullmatch(r"(date_id|heure_id|date_utc|heure_utc)#\d+L?", keys)
+
+
+def test_the_neighbour_search_uses_equi_joins_only(awkward, plan_of):
+    for result in (geography.nearest_cities(awkward.registry()), geography.neighbour_correlation(awkward.star())):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+
+
+def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(awkward, plan_of):
+    (scan,) = [line for line in plan_of(reports.pm_correlation(awkward.star())).split("\n") if "fait_qualite" in line]
+    assert "struct<ville_id:bigint,pm2_5:double,pm10:double>" in scan and "IsNotNull(pm10)" in scan
+
+
+def test_copies_collapse_before_they_are_shuffled(awkward, plan_of):
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(clean_readings(awkward.readings())))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_last_wins",
+        "dedup_first_per_minute",
+        "rolling_24h_particulates",
+        "snapshot_asof_hourly",
+        "provider_revisions",
+        "pollutant_percentiles",
+        "pollutant_outliers",
+    ],
+)
+def test_balanced_readings_are_shuffled_once(spark, data_dir, plan_of, name):
+    assert plan_of(all_queries()[name](spark, data_dir)).count("Exchange") == 1
+
+
+def test_reading_a_day_prunes_partitions_and_row_groups(spark, folder, plan_of):
+    table = Table(spark, folder, "day date, value int", day="day")
+    table.append(small_frame(spark, [(date(2024, month, 1), 0) for month in (1, 6)], table.schema))
+    plan = plan_of(table.read([date(2024, 6, 1)]))
+    assert re.search(r"PartitionFilters: \[[^\]]*span#\d+L = 621", plan) and "EqualTo(day,2024-06-01)" in plan

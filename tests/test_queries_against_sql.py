@@ -1,14 +1,42 @@
-"""Every query that has a statement beside it returns what DuckDB computes from that statement."""
+"""Every query that has a statement beside it returns what DuckDB computes from that statement.
+
+Each is tried on the sample tables, on awkward ones and on empty ones. The others must at least run.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from aerostrata.queries.catalogue import all_queries, equivalent_sql
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, awkward, tmp_path_factory):
+    """The selected checks, started side by side because on small tables Spark mostly waits."""
+    folders = {
+        "sample": data_dir,
+        "awkward": awkward.folder,
+        "empty": write_tables({}, tmp_path_factory.mktemp("empty")),
+    }
+
+    def check(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables]).toArrow()
+        if sql := equivalent_sql(QUERIES[name]):
+            assert_same_rows(result, run_sql(sql, folders[tables]))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    in_thread = inheritable_thread_target(spark)
+    yield {(case["name"], case["tables"]): pool.submit(in_thread(check), **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(equivalent_sql(query), data_dir))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
