@@ -20,10 +20,10 @@ from aerostrata.functions.times import (
 )
 from aerostrata.operators.dedup import ARRIVAL_ORDER, clean_timeline, without_copies
 from aerostrata.operators.numbering import position_within
-from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
-from aerostrata.operators.timelines import equal_runs, in_succession, maximum_before, with_latest_before
+from aerostrata.operators.skew import CROWD_LIMIT, by_group_size, with_group_figures
+from aerostrata.operators.timelines import equal_runs, in_blocks, in_succession, maximum_before, with_latest_before
 from aerostrata.schemas import MEASURES, POLLUTANTS, READING_KEY
-from aerostrata.session import checkpoint
+from aerostrata.session import checkpoint, task_count
 from aerostrata.sources.provider import RETRY_WAITS, recorded_outcomes
 
 
@@ -73,8 +73,10 @@ def _successive_versions(readings: DataFrame, crowd_limit: int) -> DataFrame:
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         placed = position_within(versions(rows), key, ARRIVAL_ORDER, "version_no")
-        before = placed.selectExpr(*key, "version_no + 1 AS version_no", "measures AS previous")
-        return placed.join(before, [*key, "version_no"], "left")
+        blocks = in_blocks(placed, "version_no", crowd_limit // 10 + 1, back=1)
+        previous = F.lag("measures").over(Window.partitionBy(*key, "block").orderBy("version_no"))
+        dealt = blocks.repartition(task_count(rows.sparkSession), *key, "block")
+        return dealt.withColumn("previous", previous).where("own").drop("block", "own")
 
     dated = readings.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
     return by_group_size(dated, ["abbr", "date_utc"], in_task, across_tasks, crowd_limit)
@@ -172,13 +174,13 @@ def monthly_completeness(readings: DataFrame, registry: DataFrame, as_of: date,
     )
 
 
-def ingest_lateness(readings: DataFrame) -> DataFrame:
+def ingest_lateness(readings: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Per day of arrival and kind of document: how late rows came, and how many after a newer one of their city."""
     rows = without_copies(readings, "abbr", "doc_kind", "landed_at", "timestamp_utc")
     newest_before = maximum_before(readings.where("abbr IS NOT NULL"), "abbr", "landed_at", "timestamp_utc", DAY)
     delay = F.unix_seconds("landed_at") - F.unix_seconds("timestamp_utc")
     return (
-        rows.join(newest_before, ["abbr", "landed_at"], "left")
+        with_group_figures(rows, newest_before, ["abbr", "landed_at"], "row_count", crowd_limit)
         .groupBy(utc_date("landed_at").alias("landed_date"), F.coalesce("doc_kind", F.lit("unknown")).alias("doc_kind"))
         .agg(
             F.count("*").alias("row_count"),

@@ -9,6 +9,7 @@ from aerostrata.analytics.reports import BAD_DAY_AQI
 from aerostrata.functions.globe import point
 from aerostrata.functions.measures import pearson
 from aerostrata.operators.components import connected_components
+from aerostrata.operators.skew import with_group_figures
 from aerostrata.operators.spatial import CELL_LIMIT, nearest_others, pairs_within, patch_of, weight_in_reach
 from aerostrata.operators.star import Star
 from aerostrata.session import checkpoint
@@ -61,7 +62,8 @@ def city_regions(registry: DataFrame, km: float = NEIGHBOUR_KM, cell_limit: int
     linked = reach.groupBy("at", "node").agg((F.sum("weight") - 1).alias("links"))
     members = checkpoint(cities.join(linked.join(components, "node"), "at"))
     regions = members.groupBy("component").agg(F.min("abbr").alias("region"), F.count("*").alias("region_size"))
-    return members.join(regions, "component").select("abbr", "region", "region_size", "links")
+    named = with_group_figures(members, regions, ["component"], "region_size")
+    return named.select("abbr", "region", "region_size", "links")
 
 
 def regional_episodes(star: Star, km: float = NEIGHBOUR_KM, cell_limit: int = CELL_LIMIT) -> DataFrame:
@@ -82,4 +84,5 @@ def regional_episodes(star: Star, km: float = NEIGHBOUR_KM, cell_limit: int = CE
         F.count("*").alias("city_days"),
         F.count_distinct("abbr").alias("cities"),
     )
-    return members.join(episodes, "component").select("abbr", "date_utc", "origin.*", "city_days", "cities")
+    named = with_group_figures(members, episodes, ["component"], "city_days")
+    return named.select("abbr", "date_utc", "origin.*", "city_days", "cities")

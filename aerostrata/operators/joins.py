@@ -7,42 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import checkpoint_and_count, estimated_bytes
+from aerostrata.session import estimated_bytes
 
 SALTS = 32
 
+# So many counted rows of keys and figures take some kilobytes, and are broadcast whatever the threshold.
+FEW_ROWS = 1_000
+
 
 def fits_broadcast(table: DataFrame, count: int | None = None) -> bool:
     """Whether the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size follows from the ``count`` of its rows where that is known, and is else the optimizer's estimate.
     """
+    if count is not None and count <= FEW_ROWS:
+        return True
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return (estimated_bytes(table) if count is None else count * table._jdf.schema().defaultSize()) <= limit
 
 
-def stored_keys(keys: DataFrame) -> DataFrame:
-    """Checkpoint the right side of a semi or anti join, and have it broadcast if its counted size allows."""
-    stored, count = checkpoint_and_count(keys)
-    return F.broadcast(stored) if fits_broadcast(stored, count) else stored
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    spread: Sequence[str],
+    spread: Sequence[str] = (),
     how: str = "inner",
     count: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a much smaller ``table``, of ``count`` rows if known: inner, left, left_semi or left_anti.
 
-    The table is broadcast if its size allows. Otherwise the rows of each key are dealt over
-    ``SALTS`` tasks by their ``spread`` columns, and the table is repeated for each. Adaptive
-    execution alone would leave a hot key whole whenever the next step groups by that key.
+    The table is broadcast if its size allows. Otherwise the rows of each key are dealt over ``SALTS``
+    tasks and the table is repeated for each; adaptive execution alone would leave a hot key whole
+    whenever the next step groups by that key. Rows are dealt by the ``spread`` columns, which tell
+    those of a key apart. If there are none, as among exact copies, they go by their input partition.
+    Either way a task that is run again deals them the same.
     """
     if fits_broadcast(table, count):
         return rows.join(F.broadcast(table), list(on), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread), SALTS))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread) if spread else F.spark_partition_id(), SALTS))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

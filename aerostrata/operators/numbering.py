@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.operators.joins import lookup
-from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
+from aerostrata.operators.skew import CROWD_LIMIT, by_group_size, with_group_figures
 from aerostrata.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 # monotonically_increasing_id() keeps the partition above this many bits of row counter.
@@ -80,7 +80,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, limi
         return part.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(value)).cast("bigint"))
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        ranks = value_ranks(part, group, value).select(*group, value, F.col("rank").alias(name))
-        return part.join(ranks, [*group, value])
+        ranked = with_group_figures(part, value_ranks(part, group, value), [*group, value], "copies", limit)
+        return ranked.select(*part.columns, F.col("rank").alias(name))
 
     return by_group_size(rows, group, in_task, across_tasks, limit)

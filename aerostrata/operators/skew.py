@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.joins import fits_broadcast
-from aerostrata.session import checkpoint_and_count, task_count
+from aerostrata.operators.joins import lookup
+from aerostrata.session import checkpoint_and_count, checkpoint_and_measure, task_count
 
 CROWD_LIMIT = 50_000
 
@@ -45,6 +45,20 @@ def by_group_size(
     crowds, count = checkpoint_and_count(rows.groupBy(*key).count().where(f"count > {limit}").drop("count"))
     if not count:
         return ordinary(rows)
-    crowds = F.broadcast(crowds) if fits_broadcast(crowds, count) else crowds
-    small, large = (rows.join(crowds, list(key), how) for how in ("left_anti", "left_semi"))
+    small, large = (lookup(rows, crowds, key, how=how, count=count) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(crowded(large))
+
+
+def with_group_figures(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str, limit: int = CROWD_LIMIT
+) -> DataFrame:
+    """Left join ``rows`` to a summary of their own ``groups``, whose column ``size`` counts the rows of each.
+
+    The figures of a group of more than ``limit`` rows go to its rows; the other rows go to their figures.
+    """
+    groups, (count,) = checkpoint_and_measure(groups, f"count_if({size} > {limit})")
+    if not count:
+        return rows.join(groups, list(key), "left")
+    crowds = groups.where(f"{size} > {limit}")
+    small, large = (lookup(rows, crowds, key, how=how, count=count) for how in ("left_anti", "inner"))
+    return small.join(groups, list(key), "left").unionByName(large)

@@ -94,11 +94,15 @@ def with_surrogate_keys(
     dates: DataFrame,
     times: DataFrame,
     how: str = "inner",
+    spread: Sequence[str] = ("date_utc", "heure_utc"),
     city_count: int | None = None,
 ) -> DataFrame:
-    """Add to rows with ``abbr``, ``date_utc`` and ``heure_utc`` the ids that the given members have."""
+    """Add to rows with ``abbr``, ``date_utc`` and ``heure_utc`` the ids that the given members have.
+
+    ``spread`` and ``city_count`` are for the :func:`lookup` of the cities.
+    """
     return (
-        lookup(rows, cities.select("abbr", "ville_id"), ["abbr"], ["date_utc", "heure_utc"], how, city_count)
+        lookup(rows, cities.select("abbr", "ville_id"), ["abbr"], spread, how, city_count)
         .join(F.broadcast(dates.select("date_utc", "date_id")), "date_utc", how)
         .join(F.broadcast(times.select("heure_utc", "heure_id")), "heure_utc", how)
     )

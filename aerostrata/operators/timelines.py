@@ -139,11 +139,11 @@ def in_succession(rows: DataFrame, key: str, second: str) -> DataFrame:
 
 
 def maximum_before(rows: DataFrame, key: str, instant: str, value: str, block: int) -> DataFrame:
-    """Per key and instant, ``maximum_before``: the greatest ``value`` at any strictly earlier instant.
+    """Per key and instant, its ``row_count`` and ``maximum_before``: the greatest ``value`` at any earlier instant.
 
     The running maximum is taken within blocks of ``block`` seconds and carried from one to the next.
     """
-    peaks = rows.groupBy(key, instant).agg(F.max(value).alias("_peak"))
+    peaks = rows.groupBy(key, instant).agg(F.max(value).alias("_peak"), F.count("*").alias("row_count"))
     peaks = peaks.withColumn("_block", F.floor(F.unix_seconds(instant) / block))
     earlier_blocks = _before_here(Window.partitionBy(key).orderBy("_block"))
     carried = (
@@ -153,7 +153,7 @@ def maximum_before(rows: DataFrame, key: str, instant: str, value: str, block: i
     )
     earlier_in_block = F.max("_peak").over(_before_here(Window.partitionBy(key, "_block").orderBy(instant)))
     joined = peaks.join(carried, [key, "_block"])
-    return joined.select(key, instant, F.greatest("_carried", earlier_in_block).alias("maximum_before"))
+    return joined.select(key, instant, "row_count", F.greatest("_carried", earlier_in_block).alias("maximum_before"))
 
 
 def merge_spans(

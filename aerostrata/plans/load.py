@@ -117,9 +117,10 @@ class MergedDimensions(NamedTuple):
     dates: MergedMembers
     times: MergedMembers
 
-    def with_keys(self, rows: DataFrame) -> DataFrame:
-        """Those rows with their three surrogate keys."""
-        return with_surrogate_keys(rows, *(merged.members for merged in self), city_count=self.cities.load.offered)
+    def with_keys(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+        """Those rows, which differ in their ``spread`` columns, with their three surrogate keys."""
+        members = (merged.members for merged in self)
+        return with_surrogate_keys(rows, *members, spread=spread, city_count=self.cities.load.offered)
 
     def date_ids(self) -> list[int]:
         """The only days on which those rows can meet a stored fact."""
@@ -147,7 +148,7 @@ def load_rows(
     if not count:
         return LoadReport(*(TableLoad.of(table, 0, 0) for table in warehouse.tables))
     dimensions = merge_dimensions(warehouse, rows, order)
-    offered = keep_first(dimensions.with_keys(rows), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
+    offered = keep_first(dimensions.with_keys(rows, order), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
     stored = warehouse.facts.read(dimensions.date_ids()).select(*FACTS.key, FACTS.id)
     # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
     unseen, inserted = checkpoint_and_count(offered.join(stored, list(FACTS.key), "left").where(f"{FACTS.id} IS NULL"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from aerostrata.analytics.summaries import daily_summary
 from aerostrata.functions.times import as_utc, utc_date
 from aerostrata.operators.dedup import first_per_minute
-from aerostrata.operators.joins import stored_keys
+from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import weekday_columns
 from aerostrata.plans.load import insert_with_ids, merge_dimensions
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint_and_measure
+from aerostrata.session import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.sources.table import Table
 from aerostrata.sources.warehouse import FACTS, ParquetWarehouse
 
@@ -38,7 +38,7 @@ def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFra
     new, updated = changes.where("fait_id IS NULL").drop(*FACTS.key), changes.where("fait_id IS NOT NULL")
     if unseen:
         dimensions = merge_dimensions(warehouse, new, ["timestamp_utc"])
-        insert_with_ids(warehouse.facts, dimensions.with_keys(new).select(*FACTS.key, *MEASURES))
+        insert_with_ids(warehouse.facts, dimensions.with_keys(new, ["timestamp_utc"]).select(*FACTS.key, *MEASURES))
     if revised:
         warehouse.facts.update(updated.repartitionByRange(*FACTS.key))
     return updated.select("fait_id")
@@ -72,7 +72,8 @@ class DailySummary(Table):
         """Recompute, from all their readings, only the city-days on which a row landed at or after ``since``."""
         dated = readings.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
         late = dated.where(F.col("landed_at") >= as_utc(since))
-        affected = dated.join(stored_keys(late.select(*self.key).distinct()), self.key, "left_semi")
+        touched, count = checkpoint_and_count(late.select(*self.key).distinct())
+        affected = lookup(dated, touched, self.key, how="left_semi", count=count)
         self.upsert(daily_summary(affected).withColumn("refreshed", F.lit(True)))
 
 

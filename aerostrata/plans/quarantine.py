@@ -29,6 +29,10 @@ class Quarantine:
         self.rows = Table(spark, f"{folder}/rows", _ROWS, ["digest"])
         self.tables = (self.files, self.readings, self.rows)
 
+    def list_rejected_files(self, judged: DataFrame) -> None:
+        """Replace the list of files by the rejected ones among all raw files."""
+        self.files.replace(judged.where("verdict <> 'accepted'").hint("rebalance"))
+
     def add_invalid_rows(self, typed: DataFrame) -> None:
         """Set aside the typed CSV rows that have faults."""
         faulty = typed.where("faults <> ''").groupBy("text", "faults").agg(F.count("*").alias("copies"))

@@ -62,7 +62,7 @@ def validate_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     the entries that cleaning drops for lack of a time; both counts are null for an unreadable file.
     """
     files = flatten.current_files(Dataset(spark, data_dir).landings())
-    return flatten.verdicts(clean.judge_files(files, Quarantine(spark, work_folder(spark, "quarantine"))))
+    return clean.validate_files(files, Quarantine(spark, work_folder(spark, "quarantine")))
 
 
 def flatten_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def merge_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     cities = data.warehouse_copy(work_folder(spark, "cities")).cities
-    of_unseen_cities = lookup(data.readings(), cities.read().select("abbr"), ["abbr"], ["timestamp_utc"], "left_anti")
+    of_unseen_cities = lookup(data.readings(), cities.read().select("abbr"), ["abbr"], how="left_anti")
     return _extended(cities, city_members(loadable_readings(of_unseen_cities), ["timestamp_utc"]))
 
 

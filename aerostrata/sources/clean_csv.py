@@ -10,12 +10,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from aerostrata.functions.times import iso_instant, minute_columns
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
-from aerostrata.session import empty_frame
+from aerostrata.session import empty_frame, task_count
 from aerostrata.sources import files
 from aerostrata.sources.versions import Versions
 
-# RFC 4180 quoting, with white space kept and null as an empty field.
+# RFC 4180 quoting, with white space kept and null as an empty field. A part is read by a single
+# task, because a field may hold line breaks, so parts are kept to about 60 MB.
 CSV_FORMAT = {
+    "maxRecordsPerFile": "500000",
     "header": "true",
     "escape": '"',
     "emptyValue": "",
@@ -31,9 +33,14 @@ _POSITION = """struct(
 _AS_WRITTEN = f"{CITY_COLUMNS}, timestamp_utc timestamp, date_utc date, heure_utc string, aqi int, {POLLUTANT_COLUMNS}"
 
 
+def in_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` sorted into parts with equally many each, since parsing a CSV costs by the row."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def write_clean_csv(readings: DataFrame, path: str) -> None:
     """Replace the CSV at ``path`` by clean readings, ordered by city and time across its parts."""
-    ordered = readings.orderBy(*READING_KEY).withColumns(minute_columns())
+    ordered = in_parts(readings, READING_KEY).withColumns(minute_columns())
     text = ordered.withColumn("timestamp_utc", iso_instant("timestamp_utc")).select(*CSV_FIELDS)
     with Versions(readings.sparkSession, path).write() as folder:
         text.write.options(**CSV_FORMAT).csv(folder)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.flatten import current_files
+from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
-from aerostrata.session import empty_frame, union_all
+from aerostrata.session import checkpoint_and_count, empty_frame, union_all
 from aerostrata.sources import files
 from aerostrata.sources.table import Table
 
@@ -71,8 +72,10 @@ class RawZone:
 
     def files(self, among: DataFrame | None = None) -> DataFrame:
         """The present file at every path, or at each ``doc_path`` of ``among``."""
-        landings = self.landings()
-        return current_files(landings if among is None else landings.join(among, "doc_path", "left_semi"))
+        if among is None:
+            return current_files(self.landings())
+        paths, count = checkpoint_and_count(among.select("doc_path"))
+        return current_files(lookup(self.landings(), paths, ["doc_path"], ["landing_id"], "left_semi", count))
 
     def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.

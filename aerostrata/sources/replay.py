@@ -11,7 +11,7 @@ from aerostrata.functions.times import HOUR, periods_since_epoch
 from aerostrata.schemas import CSV_FIELDS
 from aerostrata.session import across_cores
 from aerostrata.sources import files
-from aerostrata.sources.clean_csv import CSV_FORMAT, read_csv_text
+from aerostrata.sources.clean_csv import CSV_FORMAT, in_parts, read_csv_text
 
 
 def _partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]:
@@ -22,7 +22,7 @@ def _partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]
 
 def as_csv_files(deliveries: DataFrame, folder: str) -> dict[int, str]:
     """Write each delivery as a CSV in ``row_no`` order. Returns their paths, oldest first."""
-    ordered = deliveries.orderBy("delivery", "row_no").select("delivery", *CSV_FIELDS)
+    ordered = in_parts(deliveries, ["delivery", "row_no"]).select("delivery", *CSV_FIELDS)
     ordered.write.partitionBy("delivery").options(**CSV_FORMAT).csv(folder)
     return _partitions(deliveries.sparkSession, folder, "delivery")
 

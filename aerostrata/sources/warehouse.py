@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerostrata import schemas
 from aerostrata.operators.star import Star
 from aerostrata.sources.table import Days, Table
+from aerostrata.sources.versions import Version
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,17 @@ class ParquetStarTable(Table):
         schema = f"{layout.schema}, {extra}" if extra else layout.schema
         super().__init__(spark, f"{folder}/{layout.name}", schema, layout.key, day)
         self.layout = layout
+        self._extents: dict[Version, Extent] = {}
 
     def extent(self) -> Extent:
         live = self.versions.live()
         if not live or live[-1].kind == "clear":
             return Extent(0, 0)
-        if recorded := self.versions.note(live[-1]).get("extent"):
-            return Extent(*recorded)
-        return Extent(*self.read().agg(F.count("*"), F.zeroifnull(F.max(self.layout.id))).first())
+        if live[-1] not in self._extents:
+            recorded = self.versions.note(live[-1]).get("extent")
+            figures = recorded or self.read().agg(F.count("*"), F.zeroifnull(F.max(self.layout.id))).first()
+            self._extents = {live[-1]: Extent(*figures)}
+        return self._extents[live[-1]]
 
     def insert(self, rows: DataFrame, extent: Extent) -> None:
         self.append(rows, {"extent": extent})

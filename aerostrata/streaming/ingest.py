@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from aerostrata.functions.measures import is_loadable
 from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER, keep_first
-from aerostrata.operators.flatten import LANDING_ORDER, explode_readings, with_verdict, without_accepted_bodies
+from aerostrata.operators.flatten import LANDING_ORDER, explode_readings
+from aerostrata.plans.clean import judge_files
 from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURE_COLUMNS, MEASURES, MINUTE_KEY, READING_KEY
-from aerostrata.session import checkpoint, checkpoint_and_measure, in_parallel
+from aerostrata.session import checkpoint_and_measure, in_parallel
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 from aerostrata.streaming.job import StreamJob, near_readings
 
@@ -40,11 +41,8 @@ class WarehouseStream(StreamJob):
         # The warehouse is too large to rewrite in passing; compacting it is a job of its own.
         self.tables += self.quarantine.tables
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_accepted_bodies(with_verdict(stream))
-
     def absorb(self, batch: DataFrame) -> None:
-        judged = checkpoint(batch)
+        judged = judge_files(batch)
         entries = explode_readings(judged, *LANDING_ORDER, "doc_path")
         winners = keep_first(entries, ["landing_id", "timestamp_utc"], [F.desc("pos")])
         marked = winners.withColumns({**minute_columns(), "loadable": is_loadable()})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.analytics import feeds, geography, statistics, summaries
-from aerostrata.operators import skew
+from aerostrata.operators import joins, skew
 from aerostrata.operators.joins import SALTS, lookup
 from aerostrata.operators.numbering import numbered, value_ranks
 from aerostrata.queries.catalogue import all_queries, equivalent_sql
@@ -29,6 +29,7 @@ CROWDED = {
     "pollutant_percentiles": lambda data: statistics.pollutant_percentiles(data.readings(), crowd_limit=200),
     "pollutant_outliers": lambda data: statistics.pollutant_outliers(data.readings(), crowd_limit=200),
     "provider_revisions": lambda data: feeds.provider_revisions(data.readings(), crowd_limit=45),
+    "ingest_lateness": lambda data: feeds.ingest_lateness(data.readings(), crowd_limit=2),
     "monthly_city_ranking": lambda data: summaries.monthly_city_ranking(data.star(), crowd_limit=2),
     "neighbour_correlation": lambda data: geography.neighbour_correlation(data.star(), cell_limit=1),
     "regional_episodes": lambda data: geography.regional_episodes(data.star(), cell_limit=1),
@@ -50,8 +51,9 @@ def test_readings_that_are_not_gathered_give_the_same_result(spark, awkward, mon
 
 
 @pytest.mark.parametrize("name", ["star_view", "audit_warehouse", "load_warehouse_reset", "export_city_csvs"])
-def test_salted_joins_give_the_same_result_as_broadcast_ones(spark, awkward, configure, name):
+def test_salted_joins_give_the_same_result_as_broadcast_ones(spark, awkward, configure, monkeypatch, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
     assert_matches_sql(all_queries()[name](spark, awkward.folder), name, awkward)
 
 
@@ -62,13 +64,23 @@ def test_rows_are_not_gathered_when_one_group_holds_a_third(spark):
     assert skew.gathered_if_balanced(skewed, ["key"]) is skewed
 
 
-def test_a_lookup_without_broadcast_spreads_one_key_over_all_tasks(spark, configure):
+@pytest.mark.parametrize("spread", [["id"], []])
+def test_a_lookup_without_broadcast_spreads_one_key_over_all_tasks(spark, configure, spread):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    many = spark.range(100 * SALTS).selectExpr("id", "id div 1000000 AS key")
-    sizes = partition_sizes(lookup(many, spark.range(3).toDF("key"), ["key"], ["id"]))
+    many = spark.range(100 * SALTS, numPartitions=SALTS).selectExpr("id", "id div 1000000 AS key")
+    sizes = partition_sizes(lookup(many, spark.range(3).toDF("key"), ["key"], spread))
     assert sum(sizes) == 100 * SALTS and max(sizes) < 50 * SALTS
 
 
+@pytest.mark.parametrize("few_rows", [0, 10])
+def test_setting_a_crowd_apart_does_not_gather_it(spark, configure, monkeypatch, few_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "FEW_ROWS", few_rows)
+    skewed = spark.range(3000, numPartitions=SALTS).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    crowd = skew.by_group_size(skewed, ["key"], lambda part: part.where("false"), lambda part: part, limit=10)
+    assert sum(partition_sizes(crowd)) == 1000 and max(partition_sizes(crowd)) < 500
+
+
 def test_numbers_run_on_across_partitions(spark):
     placed, count = numbered(spark.range(1000).selectExpr("id * 7 % 1000 AS value"), ["value"], "n", start=2**40)
     assert count == 1000 and len(partition_sizes(placed)) > 1
