@@ -21,7 +21,7 @@ def delivery_violations(deliveries: DataFrame, star: Star) -> DataFrame:
     """Per ``delivery`` of CSV text and rule, the rows that would break or hit a constraint of the warehouse."""
     valid = F.col("faults") == ""
     keys = (
-        type_csv_rows(across_cores(deliveries))
+        type_csv_rows(across_cores(deliveries, "row_no"))
         .groupBy("delivery", valid.alias("valid"), *(F.when(valid, F.col(name)).alias(name) for name in MINUTE_KEY))
         .agg(
             F.count("*").alias("rows"),
@@ -49,8 +49,9 @@ def delivery_changes(deliveries: DataFrame) -> DataFrame:
 
     An incremental load takes the ``added`` ones and ignores the ``revised``, which need a reset.
     """
+    typed = type_csv_rows(across_cores(deliveries, "row_no"))
     # Invalid rows lose their key instead of being filtered out first, which would type every row twice.
-    keyed = type_csv_rows(across_cores(deliveries)).withColumn("abbr", F.expr("if(faults = '', abbr, null)"))
+    keyed = typed.withColumn("abbr", F.expr("if(faults = '', abbr, null)"))
     first = F.min_by(F.struct(*MEASURES), "row_no").alias("measures")
     facts = keyed.groupBy(*MINUTE_KEY, "delivery").agg(first, F.count("abbr").alias("valid")).where("valid > 0")
     before = F.lag("measures").over(Window.partitionBy(*MINUTE_KEY).orderBy("delivery"))

@@ -1,72 +1,76 @@
 """Learning the provider's air-quality level from the pollutants.
 
 An index of this kind is the worst band that any pollutant reaches, so the model is a table of band
-limits. They are read off one histogram of the training facts, whose size the range of a double
-bounds, and a prediction is a plain expression that skips whichever pollutants are missing.
+limits in µg/m³. They are read off one histogram of the training facts, whose size the range of a
+double bounds, and a prediction is a plain expression that skips whichever pollutants are missing.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.measures import measured
 from aerostrata.models.store import ModelStore
 from aerostrata.operators.star import Star
 from aerostrata.schemas import AQI_LEVELS, POLLUTANTS
 
-# Per pollutant and level, the step of ln(1 + value) from which the index is at least that level.
-Bands = dict[str, list[tuple[int, int]]]
+# For each level above the first: per pollutant, the concentration from which the index is at least that level.
+Limits = list[dict[str, float]]
 
+# The histogram has this many steps per unit of ln(1 + value), so a limit is found to within 1.6 percent.
 STEPS_PER_LOG = 64
 CONFIDENCES = (0.8, 0.9, 0.95, 0.98)
 
 
-def _steps() -> dict[str, Column]:
-    return {f"{name}_step": F.floor(F.log1p(measured(name)) * STEPS_PER_LOG) for name in POLLUTANTS}
+def _histogram(facts: DataFrame) -> pd.DataFrame:
+    """The ``count`` of facts per ``pollutant`` (by number), ``step`` of its value and ``aqi``."""
+    values = facts.select("aqi", F.posexplode(F.array(*POLLUTANTS)).alias("pollutant", "value")).where("value >= 0")
+    step = F.floor(F.log1p("value") * STEPS_PER_LOG).alias("step")
+    return values.groupBy("pollutant", step, "aqi").count().toArrow().to_pandas().sort_values(["step", "aqi"])
 
 
-def _bands(histogram: pd.DataFrame, confidence: float) -> Bands:
-    """The limits above which the most facts reach a level, less a charge for each one that does not.
+def _limits_of_level(histogram: pd.DataFrame, level: int, confidence: float) -> dict[str, float]:
+    """The limits above which the most facts reach ``level``, less a charge for each one that does not.
 
     A step is worth including if more than ``confidence`` of its facts reach the level.
     """
-    bands: Bands = {}
-    for name, cells in histogram.groupby("pollutant"):
-        for level in AQI_LEVELS[1:]:
-            gains = cells["count"] * ((cells["aqi"] >= level) - confidence)
-            from_the_top = gains.groupby(cells["step"]).sum().sort_index(ascending=False).cumsum()
-            if from_the_top.max() > 0:
-                bands.setdefault(name, []).append((level, int(from_the_top.idxmax())))
-    return bands
+    limits = {}
+    for number, cells in histogram.groupby("pollutant"):
+        gains = cells["count"] * ((cells["aqi"] >= level) - confidence)
+        from_the_top = gains.groupby(cells["step"]).sum().sort_index(ascending=False).cumsum()
+        if from_the_top.max() > 0:
+            limits[POLLUTANTS[number]] = math.expm1(from_the_top.idxmax() / STEPS_PER_LOG)
+    return limits
 
 
-def _level(bands: Bands) -> Column:
-    reached = [f"if({name} >= {step}, {level}, 1)" for name, limits in bands.items() for level, step in limits]
-    return F.expr(f"CAST(greatest({', '.join(['1', '1', *reached])}) AS smallint)")
+def _level(limits: Limits) -> Column:
+    """The worst level of which any pollutant reaches its limit."""
+    reached = [" OR ".join(f"{name} >= {limit!r}D" for name, limit in band.items()) or "false" for band in limits]
+    cases = [f"WHEN {test} THEN {level}" for level, test in zip(AQI_LEVELS[1:], reached, strict=True)]
+    return F.expr(f"CASE {' '.join(reversed(cases))} ELSE {AQI_LEVELS[0]} END")
 
 
 def train(facts: DataFrame, store: ModelStore) -> None:
     """Learn band limits at several confidences, and save those that fit ``facts`` best."""
-    steps = _steps()
-    rated = facts.where(F.col("aqi").isin(*AQI_LEVELS)).withColumns(steps)
-    cells = rated.unpivot("aqi", list(steps), "pollutant", "step").where("step IS NOT NULL")
-    histogram = cells.groupBy("pollutant", "step", "aqi").count().toArrow().to_pandas()
-    candidates = [_bands(histogram.sort_values(["step", "aqi"]), confidence) for confidence in CONFIDENCES]
-    hits = F.array(*(F.count_if(_level(bands) == F.col("aqi")) for bands in candidates))
-    levels = F.array(*(F.count_if(F.col("aqi") == level) for level in AQI_LEVELS))
-    right, seen = rated.agg(hits.alias("right"), levels.alias("seen")).first()
-    store.save({"bands": candidates[right.index(max(right))], "commonest": AQI_LEVELS[seen.index(max(seen))]})
+    rated = facts.where(F.col("aqi").isin(*AQI_LEVELS))
+    histogram = _histogram(rated)
+    candidates = [[_limits_of_level(histogram, level, share) for level in AQI_LEVELS[1:]] for share in CONFIDENCES]
+    hits = F.array(*(F.sum((_level(limits) == F.col("aqi")).cast("int")) for limits in candidates)).alias("hits")
+    levels = rated.groupBy("aqi").agg(F.count("*").alias("facts"), hits).collect()
+    best = max(range(len(candidates)), key=lambda n: sum(level.hits[n] for level in levels))
+    _, commonest = max(((level.facts, level.aqi) for level in levels), default=(0, AQI_LEVELS[0]))
+    store.save({"limits": candidates[best], "commonest": commonest})
 
 
 def predict(readings: DataFrame, store: ModelStore) -> DataFrame:
     """Add ``predicted_aqi`` from the saved model; without any pollutant it is the commonest level."""
-    model, steps = store.load(), _steps()
-    level = F.when(F.coalesce(*steps).isNotNull(), _level(model["bands"])).otherwise(model["commonest"])
-    return readings.withColumns(steps).withColumn("predicted_aqi", level.cast("smallint")).drop(*steps)
+    model = store.load()
+    level = F.when(F.greatest(*POLLUTANTS) >= 0, _level(model["limits"])).otherwise(model["commonest"])
+    return readings.withColumn("predicted_aqi", level.cast("smallint"))
 
 
 def backtest(star: Star, cut: date, store: ModelStore) -> DataFrame:

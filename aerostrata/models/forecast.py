@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from aerostrata.functions.times import start_of_hour, utc_date
 from aerostrata.models.linear import apply_linear, concentration, fit_linear
@@ -22,24 +23,31 @@ RHYTHM_DAYS = 14
 FEATURES = ("below_recent_mean", "below_daily_mean", "usual_change")
 
 
+def _over_hours(total: Column, series: WindowSpec, first: int, last: int) -> Column:
+    """A sum or count from ``first`` to ``last`` hours on, as the difference of two running ones, which is linear."""
+    up_to = [F.zeroifnull(total.over(series.rangeBetween(Window.unboundedPreceding, end))) for end in (last, first - 1)]
+    return up_to[0] - up_to[1]
+
+
 def hourly_features(star: Star) -> DataFrame:
     """Each observed hour with its features and, where that is known, the ``actual_pm2_5`` at the horizon.
 
     ``usual_change`` is what followed the same hour on earlier days, shrunk while there are few.
     """
     city = Window.partitionBy("ville_id").orderBy("hour")
-    same_hour = Window.partitionBy("ville_id", F.pmod("hour", 24)).orderBy("hour").rangeBetween(-24 * RHYTHM_DAYS, -24)
+    same_hour = Window.partitionBy("ville_id", F.pmod("hour", 24)).orderBy("hour")
     observed = star.hourly("pm2_5").where("pm2_5 >= 0").withColumn("level", F.log1p("pm2_5"))
+    day_total, day_count = (_over_hours(total("level"), city, -23, 0) for total in (F.sum, F.count))
     along_the_series = {
         "actual_pm2_5": F.max("pm2_5").over(city.rangeBetween(HORIZON_HOURS, HORIZON_HOURS)),
         "below_recent_mean": F.avg("level").over(city.rangeBetween(-2, 0)) - F.col("level"),
-        "below_daily_mean": F.avg("level").over(city.rangeBetween(-23, 0)) - F.col("level"),
+        "below_daily_mean": day_total / day_count - F.col("level"),
     }
-    usual_change = F.zeroifnull(F.sum("change").over(same_hour)) / (F.count("change").over(same_hour) + 1)
+    changes, days = (_over_hours(total("change"), same_hour, -24 * RHYTHM_DAYS, -24) for total in (F.sum, F.count))
     return (
         observed.withColumns(along_the_series)
         .withColumn("change", F.log1p("actual_pm2_5") - F.col("level"))
-        .withColumn("usual_change", usual_change)
+        .withColumn("usual_change", changes / (days + 1))
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import date_of_day
 from aerostrata.models.linear import moments
 from aerostrata.operators.similarity import nearly_nearest
 from aerostrata.operators.star import Star
@@ -38,14 +37,15 @@ def principal_components(facts: DataFrame, count: int = 3) -> DataFrame:
 
 def complete_days(star: Star) -> DataFrame:
     """Each city and date that has PM2.5 at all 24 full hours, with its ``curve`` of ln(1 + value) by hour."""
+    curve = ", ".join(f"log1p(max(pm2_5) FILTER (WHERE heure = {hour}))" for hour in range(24))
     days = (
-        star.hourly("pm2_5")
-        .where("pm2_5 >= 0")
-        .groupBy("ville_id", date_of_day(F.floor(F.col("hour") / 24)).alias("date_utc"))
-        .agg(F.sort_array(F.collect_list(F.struct("hour", F.log1p("pm2_5").alias("value")))).alias("hours"))
-        .where("size(hours) = 24")
+        star.with_time(star.facts, "heure", "minute")
+        .where("minute = 0 AND pm2_5 >= 0")
+        .groupBy("ville_id", "date_id")
+        .agg(F.count("*").alias("hours"), F.expr(f"array({curve}) AS curve"))
+        .where("hours = 24")
     )
-    return star.by_code(days.selectExpr("ville_id", "date_utc", "hours.value AS curve"))
+    return star.by_code(star.with_date(days).select("ville_id", "date_utc", "curve"))
 
 
 def similar_days(star: Star, **search) -> DataFrame:

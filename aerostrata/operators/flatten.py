@@ -8,16 +8,33 @@ from pyspark.sql import functions as F
 from aerostrata.functions.csv_fields import faulty_fields, typed_fields
 from aerostrata.functions.documents import entry_count, parse_document
 from aerostrata.operators.dedup import keep_first
+from aerostrata.operators.joins import fits_broadcast
 from aerostrata.schemas import CITY_FIELDS, CSV_FIELDS
+from aerostrata.session import across_cores, checkpoint_and_count
 
 LANDING_ORDER = ("landed_at", "landing_id")
 
 
-def current_files(landings: DataFrame) -> DataFrame:
-    """The file at each path: its newest landing, even if an older one was in better shape."""
+def newest_landings(landings: DataFrame) -> DataFrame:
+    """The newest landing of each path, gathered into large partitions in order of path."""
     return keep_first(landings, ["doc_path"], [F.desc(name) for name in LANDING_ORDER])
 
 
+def current_files(landings: DataFrame) -> DataFrame:
+    """The file at each path: its newest landing, even if an older one was in better shape.
+
+    The overwritten paths are found from the narrow columns. If they are few enough to broadcast, as
+    in a compacted raw folder, the bodies are filtered where they lie instead of being shuffled.
+    """
+    newest = F.max(F.struct(*LANDING_ORDER))["landing_id"].alias("_newest")
+    paths = landings.groupBy("doc_path").agg(newest, F.count("*").alias("_landings"))
+    overwritten, count = checkpoint_and_count(paths.where("_landings > 1").drop("_landings"))
+    if not fits_broadcast(overwritten, count):
+        return newest_landings(landings)
+    marked = across_cores(landings, "landing_id").join(F.broadcast(overwritten), "doc_path", "left")
+    return marked.where("_newest IS NULL OR _newest = landing_id").drop("_newest")
+
+
 def landing_counts(landings: DataFrame) -> DataFrame:
     """Per path, its number of ``landings`` and of different ``versions`` of its text. Only digests are shuffled."""
     versions = F.count_distinct(F.unhex(F.sha2("body", 256))).alias("versions")

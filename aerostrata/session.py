@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,7 +34,7 @@ SETTINGS = {
 
 MOST_PARALLEL_JOBS = 12
 
-_BYTES_FOR_A_CORE = 16 * 2**20
+_BYTES_FOR_A_CORE = 4 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,7 +67,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where the loss of an executor cannot harm them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns afresh keeps a later join back to the rows' own source unambiguous.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
@@ -97,10 +99,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt to all cores ahead of costly work on each, unless their files are large enough to be already."""
+def across_cores(rows: DataFrame, unique: str) -> DataFrame:
+    """``rows`` dealt to all cores by a ``unique`` column, ahead of costly work on each.
+
+    Files that are large enough to occupy all cores anyway are not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_FOR_A_CORE else rows
+    return rows.repartition(cores, unique) if estimated_bytes(rows) < cores * _BYTES_FOR_A_CORE else rows
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

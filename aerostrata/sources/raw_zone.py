@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.operators.flatten import current_files
+from aerostrata.operators.flatten import current_files, newest_landings
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
@@ -17,19 +17,14 @@ from aerostrata.sources.table import Table
 
 MOST_CITY_FOLDERS = 100
 
-_JSON_LINES = {"recursiveFileLookup": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_JSON_LINES = {**_JSON_FILES, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<city>/*.json``, one document each, as landings. A missing folder has none.
-
-    Ids are negative, so they never meet those of :meth:`RawZone.land`. A file that is not UTF-8
-    gets a null body; one of zero bytes is not seen by Spark at all.
-    """
-    if not files.has_match(spark, f"{folder}/[^_.]*"):
-        return empty_frame(spark, LANDINGS)
-    found = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(folder)
-    root = files.absolute_path(spark, folder)
+def _as_landings(found: DataFrame, folder: str) -> DataFrame:
+    """Binary files ``<folder>/<city>/*.json`` as landings, with negative ids that never meet those of a log."""
+    root = files.absolute_path(found.sparkSession, folder)
     return found.selectExpr(
         "xxhash64(path, modificationTime) | shiftleft(1L, 63) AS landing_id",
         f"substring(regexp_replace(path, '^[^/]*(//[^/]*)?', ''), {len(root) + 2}) AS doc_path",
@@ -38,6 +33,16 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     ).where("doc_path RLIKE '^[^/]+/[^/]+$'")
 
 
+def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<city>/*.json``, one document each, as landings. A missing folder has none.
+
+    A file that is not UTF-8 gets a null body; one of zero bytes is not seen by Spark at all.
+    """
+    if not files.has_match(spark, f"{folder}/[^_.]*"):
+        return empty_frame(spark, LANDINGS)
+    return _as_landings(spark.read.load(folder, "binaryFile", **_JSON_FILES), folder)
+
+
 class RawZone:
     """A log of landings, in which a document replaces an earlier one of the same path.
 
@@ -57,7 +62,7 @@ class RawZone:
 
     def landings(self) -> DataFrame:
         """Every write, overwritten ones included."""
-        return union_all([self.archive(), self.fresh(), read_json_files(self.spark, self.folder)])
+        return union_all([self.archive(), self.fresh(), self._loose()])
 
     def fresh(self) -> DataFrame:
         """The landings made by :meth:`land` that are not packed yet."""
@@ -75,7 +80,7 @@ class RawZone:
         if among is None:
             return current_files(self.landings())
         paths, count = checkpoint_and_count(among.select("doc_path"))
-        return current_files(lookup(self.landings(), paths, ["doc_path"], ["landing_id"], "left_semi", count))
+        return newest_landings(lookup(self.landings(), paths, ["doc_path"], ["landing_id"], "left_semi", count))
 
     def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.
@@ -97,21 +102,26 @@ class RawZone:
         return count
 
     def stream(self) -> DataFrame:
-        """The landings made by :meth:`land`, as a stream."""
-        reader = self.spark.readStream.schema(LANDINGS).options(**_JSON_LINES, pathGlobFilter="*.json")
-        return reader.json(f"{self.versions.path}/version=*")
+        """The landings made by :meth:`land` and the loose files, as a stream. A loose path is only read once."""
+        files.create_folder(self.spark, self.folder)
+        landed = self.spark.readStream.load(f"{self.versions.path}/version=*", "json", LANDINGS, **_JSON_LINES)
+        loose = self.spark.readStream.load(self.folder, "binaryFile", _BINARY_FILES, **_JSON_FILES)
+        return landed.unionByName(_as_landings(loose, self.folder))
 
     def compact(self) -> bool:
         """Pack the newest body of each path into large Parquet files. False if there was nothing to do."""
         last_id, last_micros = self._high_water_mark()
-        if [version.kind for version in self.versions.live()] == ["replace"]:
-            loose = read_json_files(self.spark, self.folder).select("doc_path", F.col("landed_at").alias("written_at"))
-            compared = loose.join(self._packed.read(), "doc_path", "left")
-            if compared.where("landed_at IS NULL OR landed_at < written_at").isEmpty():
-                return False
-        self._packed.replace(self.files(), {"newest": [last_id, last_micros]})
+        if [version.kind for version in self.versions.live()] == ["replace"] and self._loose().isEmpty():
+            return False
+        self._packed.replace(newest_landings(self.landings()), {"newest": [last_id, last_micros]})
         return True
 
+    def _loose(self) -> DataFrame:
+        """The loose files that were written after whatever is packed for their path."""
+        packed = self.archive().selectExpr("doc_path AS packed_path", "landed_at AS packed_at")
+        is_packed = F.expr("doc_path = packed_path AND landed_at <= packed_at")
+        return read_json_files(self.spark, self.folder).join(packed, is_packed, "left_anti")
+
     def _high_water_mark(self) -> tuple[int, int]:
         """The greatest id and time so far, which a new landing must pass to replace its namesake."""
         if recorded := self.versions.note().get("newest"):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.times import HOUR, periods_since_epoch
 from aerostrata.schemas import CSV_FIELDS
-from aerostrata.session import across_cores
+from aerostrata.session import across_cores, task_count
 from aerostrata.sources import files
-from aerostrata.sources.clean_csv import CSV_FORMAT, in_parts, read_csv_text
+from aerostrata.sources.clean_csv import CSV_FORMAT, read_csv_text
 
 
 def _partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]:
@@ -22,7 +22,8 @@ def _partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]
 
 def as_csv_files(deliveries: DataFrame, folder: str) -> dict[int, str]:
     """Write each delivery as a CSV in ``row_no`` order. Returns their paths, oldest first."""
-    ordered = in_parts(deliveries, ["delivery", "row_no"]).select("delivery", *CSV_FIELDS)
+    parts = deliveries.repartitionByRange(task_count(deliveries.sparkSession), "delivery", "row_no")
+    ordered = parts.sortWithinPartitions("delivery", "row_no").select("delivery", *CSV_FIELDS)
     ordered.write.partitionBy("delivery").options(**CSV_FORMAT).csv(folder)
     return _partitions(deliveries.sparkSession, folder, "delivery")
 
@@ -35,7 +36,7 @@ def newest_as_csv(deliveries: DataFrame, folder: str) -> str:
 
 def through_csv(deliveries: DataFrame, folder: str) -> DataFrame:
     """All deliveries as read back from one CSV, in which ``row_no`` and ``delivery`` are further columns."""
-    across_cores(deliveries).write.options(**CSV_FORMAT).csv(folder)
+    across_cores(deliveries, "row_no").write.options(**CSV_FORMAT).csv(folder)
     text = read_csv_text(deliveries.sparkSession, folder, ["row_no", "delivery", *CSV_FIELDS])
     return text.withColumns({"row_no": F.col("row_no").cast("bigint"), "delivery": F.col("delivery").cast("int")})
 

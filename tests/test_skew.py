@@ -50,13 +50,21 @@ def test_readings_that_are_not_gathered_give_the_same_result(spark, awkward, mon
     assert_matches_sql(all_queries()[name](spark, awkward.folder), name, awkward)
 
 
-@pytest.mark.parametrize("name", ["star_view", "audit_warehouse", "load_warehouse_reset", "export_city_csvs"])
-def test_salted_joins_give_the_same_result_as_broadcast_ones(spark, awkward, configure, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["star_view", "audit_warehouse", "load_warehouse_reset", "export_city_csvs", "flatten_raw_documents"]
+)
+def test_tables_too_large_to_broadcast_give_the_same_result(spark, awkward, configure, monkeypatch, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "FEW_ROWS", 0)
     assert_matches_sql(all_queries()[name](spark, awkward.folder), name, awkward)
 
 
+@pytest.mark.parametrize("name", ["city_regions", "ingest_lateness"])
+def test_checkpoints_join_back_to_their_source_without_adaptive_execution(spark, awkward, configure, name):
+    configure("spark.sql.adaptive.enabled", False)
+    assert_matches_sql(all_queries()[name](spark, awkward.folder), name, awkward)
+
+
 def test_rows_are_not_gathered_when_one_group_holds_a_third(spark):
     even = spark.range(60_000).selectExpr("id % 1000 AS key")
     skewed = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key")

@@ -109,3 +109,11 @@ def test_landed_documents_flow_into_the_warehouse_and_the_first_one_makes_the_fa
     assert rows(job.result(), "heure_utc", "aqi", "landing_id") == [("00:00", 1, 3), ("13:00", 5, 1)]
     assert rows(job.quarantine.files.read(), "doc_path", "body") == [("A/2.json", "{")]
     assert rows(job.quarantine.readings.read(), "pos", "reason") == [(1, "not_loadable")]
+
+
+def test_files_that_another_tool_drops_in_the_raw_folder_are_streamed_too(spark, tmp_path):
+    (tmp_path / "raw/A").mkdir(parents=True)
+    (tmp_path / "raw/A/A_1.json").write_text(document("A", entry("2024-03-07 13:00", 5)))
+    job = WarehouseStream(spark, f"{tmp_path}/job")
+    job.catch_up(RawZone(spark, f"{tmp_path}/raw").stream())
+    assert rows(job.result(), "abbr", "aqi") == [("A", 5)]
