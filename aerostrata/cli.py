@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from aerostrata.operators.requests import DEFAULT_MONTHS
 from aerostrata.plans.collect import Collector
 from aerostrata.plans.etl import RETRY_DELAY_SECONDS, Etl
+from aerostrata.plans.extract import extract_tables
 from aerostrata.plans.load import Delivery, LoadRefused, load_delivery, load_strictly
 from aerostrata.plans.site import Site
 from aerostrata.queries.catalogue import all_queries
@@ -24,7 +25,8 @@ from aerostrata.schemas import API_CALLS
 from aerostrata.session import build_session
 from aerostrata.sources.clean_csv import locate_csv
 from aerostrata.sources.database import Database, SqlWarehouse
-from aerostrata.sources.provider import LiveProvider, Provider, RecordedProvider
+from aerostrata.sources.live import ApiClient, LiveProvider
+from aerostrata.sources.provider import Provider, RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.registry import UnknownCity, read_registry
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
@@ -37,11 +39,11 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _provider(spark: SparkSession, options: Namespace) -> Provider:
+def _provider(spark: SparkSession, site: Site, options: Namespace) -> Provider:
     if options.recorded_calls:
         return RecordedProvider(spark.read.schema(API_CALLS).parquet(options.recorded_calls))
     url, key = (os.environ.get(name, "") for name in ("AEROSTRATA_PROVIDER_URL", "AEROSTRATA_ACCESS_KEY"))
-    return LiveProvider(url, key, options.calls_per_second, options.workers)
+    return LiveProvider(ApiClient(url, key, options.calls_per_second, options.workers), call_log(spark, site.calls))
 
 
 def _warehouse(spark: SparkSession, site: Site, options: Namespace) -> Warehouse:
@@ -54,7 +56,8 @@ def _warehouse(spark: SparkSession, site: Site, options: Namespace) -> Warehouse
 
 def _etl(options: Namespace) -> Etl:
     spark, site = _session(), Site(options.root, options.csv)
-    collector = Collector(read_registry(spark, options.registry), _provider(spark, options), RawZone(spark, site.raw))
+    registry = read_registry(spark, options.registry)
+    collector = Collector(registry, _provider(spark, site, options), RawZone(spark, site.raw))
     return Etl(site, collector, _warehouse(spark, site, options), options.retry_delay)
 
 
@@ -132,6 +135,11 @@ def compact(options: Namespace) -> None:
         print(path)
 
 
+def extract(options: Namespace) -> None:
+    """Copy all layers to a folder of plain Parquet tables, on which the ready-made queries run."""
+    extract_tables(_etl(options), options.data_dir)
+
+
 def query(options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[options.name](_session(), options.data_dir)
@@ -171,8 +179,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    jobs = (hourly, snapshot, bootstrap, collect, backfill, refetch, clean, export, load, sync, stream, compact)
-    of = {run: add(run, installation) for run in jobs} | {query: add(query), queries: add(queries)}
+    whole_runs = (hourly, snapshot, bootstrap)
+    steps = (collect, backfill, refetch, clean, export, load, sync, stream, compact, extract)
+    of = {run: add(run, installation) for run in (*whole_runs, *steps)} | {query: add(query), queries: add(queries)}
     instant, last_hour = datetime.fromisoformat, now - timedelta(hours=1)
     of[hourly].add_argument("--hour", type=instant, default=last_hour, help="any instant in it (default: the last)")
     of[collect].add_argument("--hour", type=instant, help="fetch the hour that holds this instant")
@@ -187,6 +196,7 @@ def build_parser() -> ArgumentParser:
     of[load].add_argument("--reset", action="store_true", help="empty the warehouse first, so revisions take effect")
     of[load].add_argument("--strict", action="store_true", help="refuse a CSV with any invalid row or known key")
     of[stream].add_argument("--every", help='keep running, with a batch at this interval, such as "1 hour"')
+    of[extract].add_argument("data_dir", help="the new folder of tables")
     of[query].add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'queries' lists")
     of[query].add_argument("data_dir", help="the folder of tables")
     of[query].add_argument("--output", help="write all rows to this new folder instead of showing the first")

@@ -22,6 +22,9 @@ META_TEXT = (
     "plage_debut",
     "plage_fin",
 )
+# Each kind of document, by a field that only its envelope has.
+KINDS = {"snapshot": "collecte_le", "hourly": "heure_debut", "backfill": "plage_debut"}
+
 LAST_SECOND_OF_9999 = 253_402_300_799
 
 # Text is declared as variant because a string field would silently accept numbers and objects too.
@@ -66,7 +69,7 @@ def is_json_object(body: str) -> Column:
 
 @cache
 def parse_document(body: str) -> Column:
-    """A struct of the city's fields and the ``entries``, or null if the column ``body`` is not readable.
+    """A struct of the city's fields, the ``kind`` and the ``entries``; null if the column ``body`` is not readable.
 
     A readable body is one JSON object in which every known field is absent, null or of its
     declared type, and whose times lie between 1970 and 9999. Unknown fields are ignored. The city
@@ -78,10 +81,12 @@ def parse_document(body: str) -> Column:
         texts = F.array(*(meta[field] for field in META_TEXT))
         mistyped = F.exists(texts, lambda text: ~F.schema_of_variant(text).isin("STRING", "VOID"))
         misdated = F.exists(entries["dt"], lambda second: ~second.between(0, LAST_SECOND_OF_9999))
+        kind = F.coalesce(*(F.when(meta[field].cast("string").isNotNull(), name) for name, field in KINDS.items()))
         content = F.struct(
             *(meta[field].cast("string").alias(field) for field in ("ville", "abbr", "pays")),
             meta["lat"].alias("latitude"),
             meta["lon"].alias("longitude"),
+            kind.alias("kind"),
             entries.alias("entries"),
         )
         return F.when(document.isNotNull() & ~(mistyped | misdated).eqNullSafe(True), content)

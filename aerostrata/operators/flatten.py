@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerostrata.functions.csv_fields import faulty_fields, typed_fields
 from aerostrata.functions.documents import entry_count, parse_document
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.joins import fits_broadcast
-from aerostrata.schemas import CITY_FIELDS, CSV_FIELDS
+from aerostrata.schemas import CITY_FIELDS, CSV_FIELDS, READINGS
 from aerostrata.session import across_cores, checkpoint_and_count
 
 LANDING_ORDER = ("landed_at", "landing_id")
@@ -78,6 +79,13 @@ def explode_readings(judged: DataFrame, *source: str) -> DataFrame:
     return dated.select(*source, "pos", *CITY_FIELDS, instant, "entry.main.aqi", "entry.components.*")
 
 
+def archive_readings(files: DataFrame) -> DataFrame:
+    """The entries of raw files, or of a stream of them, with the columns that the analyses of readings take."""
+    judged = with_verdict(files).withColumn("doc_kind", F.col("document.kind"))
+    readings = explode_readings(judged, "doc_path", "doc_kind", "landed_at")
+    return readings.withColumn("aqi", F.col("aqi").try_cast("smallint")).to(StructType.fromDDL(READINGS))
+
+
 def type_csv_rows(rows: DataFrame) -> DataFrame:
     """Replace the CSV fields by typed values; other columns pass through.
 

@@ -7,6 +7,7 @@ class Site:
     """The folders of one installation, all under ``root`` unless the clean CSV is given a place of its own."""
 
     def __init__(self, root: str, clean_csv: str | None = None):
+        self.calls = f"{root}/calls"
         self.raw = f"{root}/raw"
         self.clean_csv = clean_csv or f"{root}/clean"
         self.exports = f"{root}/exports"

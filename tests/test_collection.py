@@ -15,14 +15,15 @@ from aerostrata.operators.requests import hourly_requests, repeated_requests
 from aerostrata.plans.collect import Collector
 from aerostrata.session import small_frame
 from aerostrata.sources import raw_zone
-from aerostrata.sources.provider import LiveProvider, http_get
+from aerostrata.sources.live import ApiClient, LiveProvider, http_get
+from aerostrata.sources.provider import RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.registry import UnknownCity, read_registry
 from tests.builders import registry, rows, utc
 
 KEY = "made-up-key"
-PROVIDER = LiveProvider("https://provider.invalid/air", KEY, calls_per_second=1000, workers=2, retry_waits=(0, 0))
-HISTORY = {"endpoint": "history", "lat": 1.0, "lon": 2.0, "start": 10, "end": 20}
+CLIENT = ApiClient("https://provider.invalid/air", KEY, calls_per_second=1000, workers=2, retry_waits=(0, 0))
+FIRST_MINUTE = {"range_start": utc("1970-01-01 00:00"), "range_end": utc("1970-01-01 00:01")}
 AS_OF = date(2024, 3, 15)
 
 
@@ -30,9 +31,11 @@ def answering(edition: int = 1, down_at: float | None = None) -> LiveProvider:
     """A provider that answers with its ``edition`` everywhere but at the latitude ``down_at``."""
 
     def transport(url, parameters, timeout):
-        return (503, "") if parameters["lat"] == down_at else (200, json.dumps({"edition": edition}))
+        if parameters["lat"] == down_at:
+            return 401, f"bad key {parameters['appid']}"
+        return 200, json.dumps({"edition": edition})
 
-    return replace(PROVIDER, transport=transport)
+    return LiveProvider(replace(CLIENT, transport=transport))
 
 
 def landed(raw: RawZone) -> dict[str, dict]:
@@ -50,14 +53,14 @@ def collector(spark, raw):
 
 
 @pytest.mark.parametrize(
-    ("replies", "outcome", "waits"),
+    ("replies", "outcomes", "waits"),
     [
-        ([(200, "{}")], (1, "{}"), []),
-        ([TimeoutError(), (200, '{"cut": '), (200, "{}")], (3, "{}"), [2, 4]),
-        ([(429, "{}"), (200, "[]"), (200, '{"a": NaN}'), (200, "{}")], (3, None), [2, 4]),
+        ([(200, "{}")], [(200, "{}")], []),
+        ([TimeoutError(), (200, '{"cut": '), (200, "{}")], [(None, None), (200, None), (200, "{}")], [2, 4]),
+        ([(429, "{}"), (200, "[]"), (200, '{"a": NaN}'), (200, "{}")], [(429, None), (200, None), (200, None)], [2, 4]),
     ],
 )
-def test_a_request_gets_three_attempts_with_growing_waits(monkeypatch, replies, outcome, waits):
+def test_a_request_gets_three_attempts_with_growing_waits(monkeypatch, replies, outcomes, waits):
     slept, calls = [], []
     monkeypatch.setattr(time, "sleep", slept.append)
 
@@ -67,10 +70,12 @@ def test_a_request_gets_three_attempts_with_growing_waits(monkeypatch, replies,
             raise reply
         return reply
 
-    assert LiveProvider(PROVIDER.base_url, KEY, calls_per_second=1000, transport=transport).send(HISTORY) == outcome
+    client = ApiClient(CLIENT.base_url, KEY, calls_per_second=1000, transport=transport)
+    made = client.send({"endpoint": "history", "lat": 1.0, "lon": 2.0} | FIRST_MINUTE)
+    assert [(call.http_status, call.body) for call in made] == outcomes
     assert [seconds for seconds in slept if seconds >= 1] == waits
-    parameters = {"lat": 1.0, "lon": 2.0, "start": 10, "end": 20, "appid": KEY}
-    assert calls == [(f"{PROVIDER.base_url}/history", parameters, 15)] * outcome[0]
+    parameters = {"lat": 1.0, "lon": 2.0, "start": 0, "end": 60, "appid": KEY}
+    assert calls == [(f"{CLIENT.base_url}/history", parameters, 15)] * len(outcomes)
 
 
 def test_a_refusal_is_a_status_and_not_an_error(monkeypatch):
@@ -79,14 +84,14 @@ def test_a_refusal_is_a_status_and_not_an_error(monkeypatch):
         raise urllib.error.HTTPError(url, 401, "no", {}, io.BytesIO())
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
-    assert http_get(PROVIDER.base_url, {"lat": 1.5, "appid": "a b"}, 15) == (401, "")
+    assert http_get(CLIENT.base_url, {"lat": 1.5, "appid": "a b"}, 15) == (401, "")
 
 
 def test_all_workers_together_keep_to_the_rate_limit(spark, raw):
     def transport(url, parameters, timeout):
         return 200, json.dumps({"at": time.time(), "worker": TaskContext.get().partitionId()})
 
-    provider = replace(PROVIDER, calls_per_second=20, workers=4, transport=transport)
+    provider = LiveProvider(replace(CLIENT, calls_per_second=20, workers=4, transport=transport))
     Collector(registry(spark, *map(str, range(60))), provider, raw).snapshot(utc("2024-03-08"))
     calls = landed(raw).values()
     instants = sorted(call["at"] for call in calls)
@@ -106,8 +111,21 @@ def test_each_answer_lands_as_json_under_its_city_and_the_key_is_nowhere(collect
     assert KEY not in file.read_text() + caplog.text + repr(collector) + repr(rows(run.outcomes))
 
 
+def test_calls_are_logged_without_the_key_and_a_run_can_be_replayed_from_the_log(spark, collector, raw, folder):
+    log, replayed = call_log(spark, f"{folder}/calls"), RawZone(spark, f"{folder}/replayed")
+    twins = collector.registry.union(registry(spark, "TWIN"))
+    hours = [utc("2024-03-08 01:00"), utc("2024-03-08 02:00")]
+    for hour in hours:
+        Collector(twins, replace(answering(down_at=1.0), call_log=log), raw).hour(hour)
+    for hour in hours:
+        Collector(twins, RecordedProvider(log.read()), replayed).hour(hour)
+    assert rows(log.read(), "http_status") == [(200,)] * 2 + [(401,)] * 6
+    assert len(set(rows(log.read(), "call_id"))) == 8 and KEY not in repr(rows(log.read()))
+    assert landed(replayed) == landed(raw) and len(landed(raw)) == 4
+
+
 def test_without_a_key_nothing_is_sent_or_written(collector, folder):
-    run = replace(collector, provider=replace(answering(), access_key="")).hour(utc("2024-03-08"))
+    run = replace(collector, provider=LiveProvider(replace(CLIENT, access_key=""))).hour(utc("2024-03-08"))
     assert (run.succeeded, run.failed, list(Path(folder).iterdir())) == (0, 0, [])
 
 
@@ -157,7 +175,7 @@ def test_a_lost_task_is_run_again_and_its_answers_land_once(collector, raw):
             raise RuntimeError("lost for the test")
         return 200, "{}"
 
-    replace(collector, provider=replace(PROVIDER, transport=transport)).backfill(AS_OF, 3)
+    replace(collector, provider=LiveProvider(replace(CLIENT, transport=transport))).backfill(AS_OF, 3)
     assert len(rows(raw.landings())) == len(landed(raw)) == 6
 
 

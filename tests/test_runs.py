@@ -8,7 +8,9 @@ import pytest
 from aerostrata import schemas
 from aerostrata.cli import main
 from aerostrata.plans import etl
+from aerostrata.queries.quality import reconcile_warehouse
 from aerostrata.sources.database import SqlWarehouse, embedded_database
+from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.warehouse import ParquetWarehouse
 from tests.builders import csv_file, csv_row, entry, frame, registry, rows, utc
 
@@ -88,6 +90,19 @@ def test_collected_documents_are_streamed_into_a_database(spark, run):
         assert rows(SqlWarehouse(database).view(), "heure_utc", "aqi") == [("00:00", 5), ("23:00", 4)]
 
 
+def test_an_extract_has_every_table_that_the_queries_read(spark, run, folder):
+    run("backfill", "--as-of", "2024-03-08", "--months", "1")
+    run("collect", "--at", "2024-03-08T00:10")
+    run("hourly", *HOUR)
+    run("extract", f"{folder}/tables")
+    data = Dataset(spark, f"{folder}/tables")
+    kinds = rows(data.readings(), "aqi", "doc_kind")
+    assert kinds == [(1, "backfill"), (2, "snapshot"), (3, "backfill"), (4, "hourly"), (5, "hourly")]
+    assert rows(data.deliveries(), "row_no", "aqi") == [(1, "1"), (2, "3"), (3, "5"), (4, "2")]
+    assert [table.count() for table in (data.registry(), data.api_calls(), data.landings())] == [2, 0, 3]
+    assert rows(reconcile_warehouse(spark, data.folder).groupBy().sum()) == [(4, 0, 0, 0)]
+
+
 def test_a_mistake_of_the_user_is_a_message_and_a_status(run, tmp_path, caplog):
     twice = csv_file(tmp_path / "twice.csv", *[csv_row("2024-03-07")] * 2)
     assert [run("load"), run("load", "--strict", "--csv", twice), run("backfill", "--city", "Z")] == [1, 1, 1]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aerostrata.operators.flatten import archive_readings
 from aerostrata.queries import streams
 from aerostrata.queries.catalogue import equivalent_sql
 from aerostrata.schemas import READINGS
@@ -111,9 +112,9 @@ def test_landed_documents_flow_into_the_warehouse_and_the_first_one_makes_the_fa
     assert rows(job.quarantine.readings.read(), "pos", "reason") == [(1, "not_loadable")]
 
 
-def test_files_that_another_tool_drops_in_the_raw_folder_are_streamed_too(spark, tmp_path):
+def test_files_that_another_tool_drops_in_the_raw_folder_reach_the_live_board(spark, tmp_path):
     (tmp_path / "raw/A").mkdir(parents=True)
     (tmp_path / "raw/A/A_1.json").write_text(document("A", entry("2024-03-07 13:00", 5)))
-    job = WarehouseStream(spark, f"{tmp_path}/job")
-    job.catch_up(RawZone(spark, f"{tmp_path}/raw").stream())
+    job = LatestReadings(spark, f"{tmp_path}/job")
+    job.catch_up(archive_readings(RawZone(spark, f"{tmp_path}/raw").stream()))
     assert rows(job.result(), "abbr", "aqi") == [("A", 5)]
