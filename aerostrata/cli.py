@@ -35,6 +35,10 @@ from aerostrata.streaming.ingest import WarehouseStream
 log = logging.getLogger(__name__)
 
 
+class NotConfigured(RuntimeError):
+    """A command lacks a setting that it needs."""
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -54,44 +58,48 @@ def _warehouse(spark: SparkSession, site: Site, options: Namespace) -> Warehouse
     return SqlWarehouse(Database(spark, options.jdbc_url, login), options.legacy_weekdays)
 
 
-def _etl(options: Namespace) -> Etl:
+def _etl(options: Namespace, fetching: bool = False) -> Etl:
     spark, site = _session(), Site(options.root, options.csv)
     registry = read_registry(spark, options.registry)
     collector = Collector(registry, _provider(spark, site, options), RawZone(spark, site.raw))
+    if fetching and not collector.provider.ready:
+        raise NotConfigured("set AEROSTRATA_PROVIDER_URL and AEROSTRATA_ACCESS_KEY, or give --recorded-calls")
     return Etl(site, collector, _warehouse(spark, site, options), options.retry_delay)
 
 
 def hourly(options: Namespace) -> None:
     """Collect an hour, rebuild the clean CSV, export it by city and load what is new."""
-    print(*_etl(options).hourly(options.hour), sep="\n")
+    print(*_etl(options, fetching=True).hourly(options.hour), sep="\n")
 
 
 def snapshot(options: Namespace) -> None:
     """Collect the current readings, clean, load, and write the nine reports."""
-    for name, report in _etl(options).snapshot(options.at, options.reports_only).items():
+    etl = _etl(options, fetching=not options.reports_only)
+    for name, report in etl.snapshot(options.at, options.reports_only).items():
         print(name)
         report.show(truncate=False)
 
 
 def bootstrap(options: Namespace) -> None:
     """Complete the raw history, rebuild the clean CSV, and load it if it has changed."""
-    print(_etl(options).bootstrap(options.as_of, options.months))
+    print(_etl(options, fetching=True).bootstrap(options.as_of, options.months))
 
 
 def collect(options: Namespace) -> None:
     """Only fetch and land: the current readings, or those of an hour."""
-    collector = _etl(options).collector
+    collector = _etl(options, fetching=True).collector
     print(collector.hour(options.hour) if options.hour else collector.snapshot(options.at))
 
 
 def backfill(options: Namespace) -> None:
     """Only fetch and land: whole months of history."""
-    print(_etl(options).collector.backfill(options.as_of, options.months, options.force, options.city))
+    collector = _etl(options, fetching=True).collector
+    print(collector.backfill(options.as_of, options.months, options.force, options.city))
 
 
 def refetch(options: Namespace) -> None:
     """Fetch the files that the last cleaning rejected again."""
-    etl = _etl(options)
+    etl = _etl(options, fetching=True)
     print(etl.collector.refetch(etl.quarantine.files.read().select("doc_path").distinct()))
 
 
@@ -172,7 +180,8 @@ def _installation_options() -> ArgumentParser:
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="aerostrata", description=__doc__)
-    commands, installation, now = parser.add_subparsers(required=True), _installation_options(), datetime.now(UTC)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    installation, now = _installation_options(), datetime.now(UTC)
 
     def add(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, parents=parents)
@@ -210,7 +219,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("aerostrata").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (UnknownCity, LoadRefused, FileNotFoundError) as error:
+    except (NotConfigured, UnknownCity, LoadRefused, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

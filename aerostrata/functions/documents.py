@@ -67,6 +67,20 @@ def is_json_object(body: str) -> Column:
     return _one_object(F.col(body)).isNotNull()
 
 
+def _envelope(body: Column, *fields: str) -> Column:
+    return F.from_json(body, f"_meta struct<{', '.join(f'{field} string' for field in fields)}>")["_meta"]
+
+
+def _envelope_text(body: Column, meta: Column, field: str) -> Column:
+    """A text field of the parsed envelope ``meta``.
+
+    Spark decodes a variant's text with the JVM's default charset, which need not be UTF-8. So text
+    that is not plain ASCII is read again from the body.
+    """
+    text = meta[field].cast("string")
+    return F.when(F.octet_length(text) > F.length(text), _envelope(body, field)[field]).otherwise(text)
+
+
 @cache
 def parse_document(body: str) -> Column:
     """A struct of the city's fields, the ``kind`` and the ``entries``; null if the column ``body`` is not readable.
@@ -83,7 +97,7 @@ def parse_document(body: str) -> Column:
         misdated = F.exists(entries["dt"], lambda second: ~second.between(0, LAST_SECOND_OF_9999))
         kind = F.coalesce(*(F.when(meta[field].cast("string").isNotNull(), name) for name, field in KINDS.items()))
         content = F.struct(
-            *(meta[field].cast("string").alias(field) for field in ("ville", "abbr", "pays")),
+            *(_envelope_text(F.col(body), meta, field).alias(field) for field in ("ville", "abbr", "pays")),
             meta["lat"].alias("latitude"),
             meta["lon"].alias("longitude"),
             kind.alias("kind"),
@@ -107,7 +121,7 @@ def list_length(body: Column) -> Column:
 
 def envelope_fields(body: Column, *fields: str) -> list[Column]:
     """The given text fields of a body's ``_meta``."""
-    meta = F.from_json(body, f"_meta struct<{', '.join(f'{field} string' for field in fields)}>")["_meta"]
+    meta = _envelope(body, *fields)
     return [meta[field].alias(field) for field in fields]
 
 

@@ -18,11 +18,19 @@ from aerostrata.session import task_count
 from aerostrata.sources import files
 from aerostrata.sources.clean_csv import CSV_FORMAT
 
+_LONGEST_NAME = 200
+
 
 def safe_file_name(name: Column) -> Column:
-    """``name`` if every file system takes it and Spark would not hide it; otherwise a digest and its plain parts."""
-    plain = F.right(F.regexp_replace(name, "^[._]|[^a-z0-9_.-]+", "-"), F.lit(120))
-    return F.when(plain == name, name).otherwise(F.concat_ws("~", F.sha1(name), plain))
+    """``name`` escaped as in a URL, so that every file system takes it and Spark does not hide it.
+
+    Spaces stay. A name that this makes too long is shortened, and a digest keeps it apart from others.
+    """
+    escaped = F.url_encode(name)
+    for pattern, replacement in (("[+]", " "), ("[*]", "%2A"), ("^[.]", "%2E"), ("^_", "%5F")):
+        escaped = F.regexp_replace(escaped, pattern, replacement)
+    shortened = F.concat_ws("~", F.sha1(name), F.right(escaped, F.lit(_LONGEST_NAME // 2)))
+    return F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(shortened)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:

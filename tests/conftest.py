@@ -12,13 +12,14 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that retries a failed task once. Its time zone is far from UTC, which must not matter."""
+    """A local session that retries a failed task once. Its odd time zone and charset must not matter."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -109,6 +109,11 @@ def test_a_mistake_of_the_user_is_a_message_and_a_status(run, tmp_path, caplog):
     assert all(message in caplog.text for message in ("there is no CSV", "1 duplicate facts", "no city has the code"))
 
 
+def test_a_run_without_an_access_key_fails_so_that_its_scheduler_notices(spark, root, monkeypatch):
+    monkeypatch.delenv("AEROSTRATA_ACCESS_KEY", raising=False)
+    assert main(["hourly", root]) == 1 and not Path(root).exists()
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward, folder, capsys):
     assert main(["queries"]) == 0 and "worst_days: The ten" in capsys.readouterr().out
     assert main(["query", "audit_warehouse", awkward.folder, "--output", f"{folder}/audit"]) == 0
