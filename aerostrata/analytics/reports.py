@@ -6,7 +6,7 @@ only partial aggregates are shuffled, however many facts one city has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import MILLION, normalised, rounded_ratio, sum_of_millionths
@@ -79,12 +79,15 @@ def latest_by_max_ids(star: Star) -> DataFrame:
 
 def pollutant_means(star: Star) -> DataFrame:
     """Each city's exact mean of every pollutant, to two decimals. Only nulls are left out."""
+    sums = [F.struct(sum_of_millionths(name), F.count(name), F.avg(name)) for name in POLLUTANTS]
+    named = [total.cast("struct<millionths bigint, n bigint, inexact double>") for total in sums]
+    cities = star.facts.groupBy("ville_id").agg(F.array(*named).alias("sums"))
 
-    def mean(name: str):
-        exact = rounded_ratio(sum_of_millionths(name), F.count(name) * MILLION, 2)
-        return F.coalesce(exact, F.round(F.avg(name), 2)).alias(f"avg_{name}")
+    def mean(of: Column) -> Column:
+        return F.coalesce(rounded_ratio(of["millionths"], of["n"] * MILLION, 2), F.round(of["inexact"], 2))
 
-    return _by_city_name(star, star.facts.groupBy("ville_id").agg(*map(mean, POLLUTANTS)))
+    columns = [f"means[{n}] AS avg_{name}" for n, name in enumerate(POLLUTANTS)]
+    return _by_city_name(star, cities.withColumn("means", F.transform("sums", mean)).selectExpr("ville_id", *columns))
 
 
 def aqi_distribution(star: Star) -> DataFrame:

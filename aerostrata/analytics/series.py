@@ -109,7 +109,7 @@ def exceedance_days(star: Star, limit: float = 25, min_hours: int = 18) -> DataF
     return star.by_code(years)
 
 
-def _hourly_moves(star: Star) -> DataFrame:
+def hourly_moves(star: Star) -> DataFrame:
     """Each hourly level as ``from_aqi``, with ``to_aqi`` one hour later or null where that hour is missing."""
     levels = star.hourly("aqi").where(F.col("aqi").isin(*AQI_LEVELS))
     next_hour, next_level = (F.lead(name).over(_hour_by_hour()) for name in ("hour", "aqi"))
@@ -119,42 +119,7 @@ def _hourly_moves(star: Star) -> DataFrame:
 
 def aqi_transitions(star: Star) -> DataFrame:
     """How often each city goes from one level to another within an hour, and the share of that level's moves."""
-    moves = _hourly_moves(star).where("to_aqi IS NOT NULL")
+    moves = hourly_moves(star).where("to_aqi IS NOT NULL")
     counts = moves.groupBy("ville_id", "from_aqi", "to_aqi").agg(F.count("*").alias("transitions"))
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("ville_id", "from_aqi"))
     return star.by_code(counts.withColumn("share", share))
-
-
-def aqi_outlook(star: Star, hours: int = 24) -> DataFrame:
-    """Each city's expected level and chance of poor air for the hours after its latest hourly fact.
-
-    The city's own transitions form a Markov chain; a level that was never left stays as it is.
-    """
-    levels = f"array{AQI_LEVELS}"
-    counts = [", ".join(f"count_if(from_aqi = {i} AND to_aqi = {j})" for j in AQI_LEVELS) for i in AQI_LEVELS]
-    chances = f"""
-        transform(moves, (row, index) -> transform({levels}, level -> coalesce(
-            try_divide(row[level - 1], aggregate(row, 0L, (total, n) -> total + n)), double(level = index + 1))))"""
-    one_hour_on = f"""
-        transform({levels}, to -> aggregate({levels}, 0D,
-            (chance, level) -> chance + path[hour - 1][level - 1] * chances[level - 1][to - 1]))"""
-    path = f"""
-        aggregate(sequence(1, {hours}), array(transform({levels}, level -> double(level = start_aqi))),
-                  (path, hour) -> array_append(path, {one_hour_on}))"""
-    expected = " + ".join(f"{level} * state[{level - 1}]" for level in AQI_LEVELS)
-    poor = " + ".join(f"state[{level - 1}]" for level in AQI_LEVELS if level >= POOR_AQI)
-    chains = (
-        _hourly_moves(star)
-        .groupBy("ville_id")
-        .agg(
-            F.max_by("from_aqi", "hour").alias("start_aqi"),
-            F.array(*(F.expr(f"array({row})") for row in counts)).alias("moves"),
-        )
-    )
-    return (
-        star.by_code(chains)
-        .withColumn("chances", F.expr(chances))
-        .selectExpr("abbr", "start_aqi", f"posexplode({path}) AS (hours_ahead, state)")
-        .where("hours_ahead > 0")
-        .selectExpr("abbr", "hours_ahead", "start_aqi", f"{expected} AS expected_aqi", f"{poor} AS chance_poor")
-    )

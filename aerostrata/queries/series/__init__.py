@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.analytics import series
-from aerostrata.models.trend import pollutant_trend
+from aerostrata.models import outlook, trend
 from aerostrata.sources.dataset import Dataset
 
 
@@ -60,7 +60,7 @@ def pm25_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     The Theil-Sen slope of the daily means, in µg/m³ per day: the median over all pairs of days, which a
     few spikes cannot move. A city needs two days.
     """
-    return pollutant_trend(Dataset(spark, data_dir).star())
+    return trend.pollutant_trend(Dataset(spark, data_dir).star())
 
 
 def aqi_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def aqi_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     A Markov chain of the city's own hourly transitions is run forward from its latest level. Poor air
     is level 4 or 5.
     """
-    return series.aqi_outlook(Dataset(spark, data_dir).star())
+    return outlook.aqi_outlook(Dataset(spark, data_dir).star())

@@ -25,9 +25,18 @@ MOST_VERSIONS = 100
 _EPOCH = date(1970, 1, 1)
 
 
-def distinct_days(rows: DataFrame, column: str) -> list:
-    """The dates, day numbers or date ids that occur in ``rows``: at most one value per calendar day."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
+def _is_among(column: str, days: Days) -> str:
+    """A filter that the scan can apply. It is SQL text because hundreds of literal columns are slow to build."""
+    if isinstance(days, range):
+        return f"{column} BETWEEN {days[0]}L AND {days[-1]}L"
+    literals = (f"DATE '{day}'" if isinstance(day, date) else f"{day}L" for day in days)
+    return f"{column} IN ({', '.join(literals)})"
+
+
+def _spans_of(days: Days) -> Collection[int]:
+    if isinstance(days, range):
+        return range(days[0] // SPAN_DAYS, days[-1] // SPAN_DAYS + 1)
+    return {((day - _EPOCH).days if isinstance(day, date) else day) // SPAN_DAYS for day in days}
 
 
 class Table:
@@ -59,11 +68,6 @@ class Table:
             parts = [*untouched, newest.where("_removed IS NULL").to(self._struct)]
         return union_all(parts) if parts else empty_frame(self.spark, self.schema)
 
-    def read_days_of(self, rows: DataFrame, reach: int = 0) -> DataFrame:
-        """The present rows of the numbered days that occur in ``rows``, and of ``reach`` days around them."""
-        days = distinct_days(rows, self.day) if self.versions.live() else []
-        return self.read({day + shift for day in days for shift in range(-reach, reach + 1)})
-
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without looking at their keys."""
         self._write("append", rows.to(self._struct), note)
@@ -104,10 +108,7 @@ class Table:
         return rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
 
     def _on_days(self, rows: DataFrame, days: Days | None) -> DataFrame:
-        if days is None:
-            return rows
-        literals = (f"DATE '{day}'" if isinstance(day, date) else f"{day}L" for day in days)
-        return rows.where(f"{self.day} IN ({', '.join(literals)})")
+        return rows if days is None else rows.where(_is_among(self.day, days))
 
     def _linked(self, version: Version, days: Days | None) -> DataFrame:
         return self._on_days(self.spark.read.schema(self.schema).parquet(self.versions.note(version)["source"]), days)
@@ -115,10 +116,7 @@ class Table:
     def _scan(self, versions: Sequence[Version], days: Days | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version bigint, span bigint")
         rows = reader.option("basePath", self.versions.path).parquet(*map(self.versions.folder, versions))
-        if days is not None:
-            spans = {((day - _EPOCH).days if isinstance(day, date) else day) // SPAN_DAYS for day in days}
-            rows = rows.where(f"span IN ({', '.join(f'{span}L' for span in spans)})")
-        return self._on_days(rows, days)
+        return rows if days is None else self._on_days(rows.where(_is_among("span", _spans_of(days))), days)
 
     def _write(self, kind: str, rows: DataFrame, note: dict | None) -> None:
         writer = rows.write

@@ -24,7 +24,7 @@ class Board(StreamJob):
         super().__init__(spark, folder)
         self.board = self.own_table("board", self.schema, self.key)
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.board.upsert(batch)
 
     def result(self) -> DataFrame:

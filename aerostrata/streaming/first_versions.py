@@ -50,7 +50,7 @@ class FirstVersionStream(StreamJob):
         day = periods_since_epoch("timestamp_utc", DAY).alias("day")
         return stream.where("abbr IS NOT NULL").select(*self.reads, day)
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         known = near_readings(self.seen, batch, self.reach_days)
         offered = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         readings = checkpoint(keep_first(offered, self.identity, [*ARRIVAL_ORDER, F.desc("is_new")]))

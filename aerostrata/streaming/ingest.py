@@ -41,7 +41,7 @@ class WarehouseStream(StreamJob):
         # The warehouse is too large to rewrite in passing; compacting it is a job of its own.
         self.tables += self.quarantine.tables
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         judged = judge_files(batch)
         entries = explode_readings(judged, *LANDING_ORDER, "doc_path")
         winners = keep_first(entries, ["landing_id", "timestamp_utc"], [F.desc("pos")])
@@ -77,7 +77,7 @@ class CleanTableStream(StreamJob):
         day = periods_since_epoch("timestamp_utc", DAY).alias("day")
         return stream.where("abbr IS NOT NULL").select(*READING_KEY, day, *SOURCE_ORDER, *MEASURES, first_seen)
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stored = near_readings(self.clean, batch).withColumn("arrived", F.lit(False))
         merged = (
             batch.withColumn("arrived", F.lit(True))

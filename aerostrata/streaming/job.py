@@ -11,17 +11,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerostrata.operators.joins import fits_broadcast
+from aerostrata.session import checkpoint_and_measure
 from aerostrata.sources.replay import in_instalments
 from aerostrata.sources.table import MOST_VERSIONS, Table
 
 
 def near_readings(table: Table, batch: DataFrame, reach: int = 0) -> DataFrame:
-    """The stored rows with the ``abbr`` of a row of the batch and a ``day`` within ``reach`` of that row's."""
+    """The stored rows with the ``abbr`` of a row of the batch and a ``day`` within ``reach`` of that row's.
+
+    The list of those days, which the calendar bounds, prunes the table's files.
+    """
+    if not table.versions.live():
+        return table.read()
     around = f"explode(sequence(day - {reach}, day + {reach})) AS day"
-    touched = batch.select("abbr", "day").distinct().selectExpr("abbr", around)
-    return table.read_days_of(batch, reach).join(touched, ["abbr", "day"], "left_semi")
+    city_days = batch.select("abbr", "day").distinct().selectExpr("abbr", around)
+    touched, (count, days) = checkpoint_and_measure(city_days, "count(*)", "collect_set(day)")
+    touched = F.broadcast(touched) if fits_broadcast(touched, count) else touched
+    return table.read(days).join(touched, ["abbr", "day"], "left_semi")
 
 
 class StreamJob(ABC):
@@ -52,7 +62,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Bring one batch into the stored tables."""
 
     @abstractmethod
@@ -83,6 +93,6 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.absorb(batch)
+        self.absorb(batch, batch_id)
         for table in self.tables:
             table.compact(beyond=self.most_versions)

@@ -2,71 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.series import POOR_AQI
 from aerostrata.functions.times import DAY, HOUR, MINUTE, periods_since_epoch
 from aerostrata.operators.timelines import merge_spans
-from aerostrata.session import checkpoint, in_parallel
-from aerostrata.streaming.job import StreamJob
+from aerostrata.session import checkpoint, checkpoint_and_measure
+from aerostrata.streaming.job import StreamJob, near_readings
+
+# A day after all others, under which spells are filed that any later row may still change.
+_OPEN_DAY = 10**7
+
+
+class SpellStream(StreamJob):
+    """Keeps a table of spells: runs of a city's seconds, from ``first`` to ``last``, at most ``max_gap`` apart.
+
+    A spell is filed under the last ``day`` on which a new second could change it. So a batch reads
+    only the days from its own earliest on, which for punctual data are just the newest.
+    """
 
+    max_gap: int
 
-def _grown(stored: DataFrame, seconds: DataFrame, max_gap: int) -> DataFrame:
-    """Stored spells merged with new seconds. ``is_new`` marks those with one; ``pieces`` lists the old starts."""
-    old = stored.selectExpr("abbr", "first", "last", "false AS is_new", "array(first) AS pieces")
-    new = seconds.selectExpr("abbr", "second AS first", "second AS last", "true AS is_new")
-    totals = {"is_new": F.max, "pieces": lambda name: F.flatten(F.collect_list(name))}
-    return merge_spans(new.unionByName(old, allowMissingColumns=True), "abbr", max_gap, totals)
+    def __init__(self, spark: SparkSession, folder: str, name: str, figures: str):
+        super().__init__(spark, folder)
+        schema = f"abbr string, day bigint, first bigint, last bigint, {figures}"
+        self.spells = self.own_table(name, schema, ["abbr", "day", "first"], day="day")
+
+    def grown(self, seconds: DataFrame, first_day: int, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+        """The spells within reach, merged with new ``seconds``. ``is_new`` marks those that got any."""
+        stored = self.spells.read(range(first_day, _OPEN_DAY + 1))
+        old = stored.selectExpr("*", "false AS is_new", "array(struct(day, first)) AS pieces")
+        new = seconds.selectExpr("*", "second AS first", "second AS last", "true AS is_new")
+        totals = {**totals, "is_new": F.max, "pieces": lambda name: F.flatten(F.collect_list(name))}
+        return merge_spans(new.unionByName(old, allowMissingColumns=True), "abbr", self.max_gap, totals)
 
+    def store(self, spells: DataFrame, day: Column, note: dict | None = None) -> None:
+        """File grown spells under ``day``, in place of the stored pieces that they were made of."""
+        filed = checkpoint(spells.withColumn("day", day))
+        pieces = filed.selectExpr("abbr", "inline(array_remove(pieces, struct(day, first)))")
+        self.spells.upsert(filed, removed=pieces, note=note)
 
-def _swallowed(spells: DataFrame) -> DataFrame:
-    """The keys of stored spells that now lie inside a spell with an earlier start."""
-    return spells.selectExpr("abbr", "explode(array_remove(pieces, first)) AS first")
 
+class AlertSessions(SpellStream):
+    """Groups a city's readings of poor air into one alert while they are at most 90 minutes apart.
 
-class AlertSessions(StreamJob):
-    """Groups a city's readings of poor air into one alert while they are at most 90 minutes apart."""
+    A log of the alert times tells which are new. Sessions are written before the log, with the
+    batch's id, so a batch that is offered again neither misses a time nor counts one twice.
+    """
 
     reads = ("abbr", "timestamp_utc", "aqi")
     max_gap = 90 * MINUTE
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        alert = "abbr string, second bigint, day bigint, aqi smallint"
-        self.alerts = self.own_table("alerts", alert, ["abbr", "second"], day="day")
-        schema = "abbr string, first bigint, last bigint, alert_times bigint, peak_aqi smallint"
-        self.sessions = self.own_table("sessions", schema, ["abbr", "first"])
+        super().__init__(spark, folder, "sessions", "alert_times bigint, peak_aqi smallint")
+        self.log = self.own_table("alerts", "abbr string, day bigint, second bigint", ["abbr", "second"], day="day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         poor = stream.where(F.col("abbr").isNotNull() & (F.col("aqi") >= POOR_AQI))
         day = periods_since_epoch("timestamp_utc", DAY).alias("day")
-        return poor.select("abbr", F.unix_seconds("timestamp_utc").alias("second"), day, "aqi")
-
-    def absorb(self, batch: DataFrame) -> None:
-        """Find the sessions that the batch touches, then count their distinct times in the log of alerts."""
-        touched, _ = in_parallel(
-            self.spark,
-            lambda: checkpoint(_grown(self.sessions.read(), batch, self.max_gap).where("is_new")),
-            lambda: self.alerts.append(batch.distinct()),
-        )
-        days = f"explode(sequence(floor(first / {DAY}), floor(last / {DAY}))) AS day"
-        by_day = touched.selectExpr("abbr", "first", "last", days)
-        counted = (
-            self.alerts.read_days_of(by_day)
-            .join(by_day, ["abbr", "day"])
-            .where("second BETWEEN first AND last")
-            .groupBy("abbr", "first", "last")
-            .agg(F.count_distinct("second").alias("alert_times"), F.max("aqi").alias("peak_aqi"))
+        return poor.select("abbr", day, F.unix_seconds("timestamp_utc").alias("second"), "aqi")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        # A logged time has no level, which is how it shows among the batch's rows for that time.
+        compared = (
+            batch.unionByName(near_readings(self.log, batch), allowMissingColumns=True)
+            .groupBy("abbr", "day", "second")
+            .agg(F.max("aqi").alias("peak_aqi"), F.expr("bigint(every(aqi IS NOT NULL)) AS alert_times"))
         )
-        self.sessions.upsert(counted, removed=_swallowed(touched))
+        times, (first_day,) = checkpoint_and_measure(compared.where("peak_aqi IS NOT NULL"), "min(day)")
+        if first_day is None:
+            return
+        if self.spells.versions.note().get("batch") != batch_id:
+            sessions = self.grown(times, first_day, {"alert_times": F.sum, "peak_aqi": F.max}).where("is_new")
+            self.store(sessions, F.floor((F.col("last") + self.max_gap) / DAY), {"batch": batch_id})
+        self.log.append(times.where("alert_times = 1"))
 
     def result(self) -> DataFrame:
         ends = ["timestamp_seconds(first) AS first_at", "timestamp_seconds(last) AS last_at"]
-        return self.sessions.read().selectExpr("abbr", *ends, "alert_times", "peak_aqi")
+        return self.spells.read().selectExpr("abbr", *ends, "alert_times", "peak_aqi")
 
 
-class FeedOutages(StreamJob):
+class FeedOutages(SpellStream):
     """Notices when nothing has landed for a city for more than three hours, and when it comes back.
 
     A stored row is a spell of life with the second at which the silence after it ended, if it has.
@@ -74,27 +93,28 @@ class FeedOutages(StreamJob):
     """
 
     reads = ("abbr", "landed_at")
-    max_silence = 3 * HOUR
+    max_gap = 3 * HOUR
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "abbr string, first bigint, last bigint, resumed bigint"
-        self.spells = self.own_table("outages", schema, ["abbr", "first"])
+        super().__init__(spark, folder, "outages", "resumed bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("abbr", F.unix_seconds("landed_at").alias("second"))
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        (earliest,) = batch.agg(F.min("second")).first()
+        if earliest is None:
+            return
         in_order = Window.partitionBy("abbr").orderBy("first")
         following = {"resumed": F.lead("first").over(in_order), "ends_now": F.lead("is_new").over(in_order)}
-        spells = _grown(self.spells.read(), batch, self.max_silence).withColumns(following)
-        changed = checkpoint(spells.where("is_new OR ends_now"))
-        self.spells.upsert(changed, removed=_swallowed(changed))
+        changed = self.grown(batch, earliest // DAY, {}).withColumns(following).where("is_new OR ends_now")
+        self.store(changed, F.coalesce(F.floor(F.col("resumed") / DAY), F.lit(_OPEN_DAY)))
 
     def result(self) -> DataFrame:
-        spells = self.spells.read()
-        silence = F.coalesce("resumed", spells.agg(F.max("last")).scalar()) - F.col("last")
-        return spells.where(F.col("abbr").isNotNull() & (silence > self.max_silence)).select(
+        now = self.spells.read([_OPEN_DAY]).agg(F.max("last")).scalar()
+        silence = F.coalesce("resumed", now) - F.col("last")
+        outages = self.spells.read().where(F.col("abbr").isNotNull() & (silence > self.max_gap))
+        return outages.select(
             "abbr",
             F.timestamp_seconds("last").alias("silent_from"),
             F.timestamp_seconds("resumed").alias("resumed_at"),

@@ -69,15 +69,28 @@ def test_a_batch_of_which_half_was_written_is_completed(spark, folder, deliver,
     assert rows(job.result(), "row_count", "mean_aqi", "bad_day") == [(3, 3.0, True)]
 
 
-def test_a_late_reading_joins_two_alerts_into_one(spark, folder, deliver):
+def test_a_late_reading_joins_two_alerts_into_one_and_counts_once_after_a_stop(spark, folder, deliver, stop_at):
     job = AlertSessions(spark, folder)
     poor = [reading("2024-03-06 23:00", aqi=4), reading("2024-03-07 02:00", aqi=5), reading("2024-03-07 00:30", aqi=4)]
     job.catch_up(deliver(frame(spark, poor[:2], READINGS)))
     assert len(rows(job.result())) == 2
-    job.catch_up(deliver(frame(spark, poor[2:], READINGS)))
+    stream = deliver(frame(spark, poor[1:], READINGS))
+    stop_at(job.log, "append")
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(stream)
+    job.catch_up(stream)
     assert rows(job.result()) == [("AAA", utc("2024-03-06 23:00"), utc("2024-03-07 02:00"), 3, 5)]
 
 
+@pytest.mark.parametrize("query", [streams.stream_alert_sessions, streams.stream_feed_outages])
+def test_spells_are_found_again_when_batches_are_single_days_in_any_order(spark, awkward, folder, query):
+    job, readings = JOBS[query](spark, folder), awkward.readings()
+    day = F.expr(f"unix_seconds({job.reads[1]}) div 86400 - unix_date(DATE '2024-02-28')")
+    for batch_id, number in enumerate([0, 1, 3, 5, 2, 4]):
+        job.absorb(job.prepare(readings.where(F.least(F.greatest(day, F.lit(0)), F.lit(5)) == number)), batch_id)
+    assert_same_rows(job.result().toArrow(), run_sql(equivalent_sql(query), awkward.folder))
+
+
 def test_an_outage_is_open_until_its_city_is_heard_again(spark, folder, deliver):
     job = FeedOutages(spark, folder)
     stream = deliver(frame(spark, [reading("2024-03-07 00:00"), reading("2024-03-07 03:00:01", None)], READINGS))

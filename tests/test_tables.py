@@ -37,7 +37,7 @@ def test_upserts_replace_and_remove_by_key_before_and_after_compaction(table, va
 def test_reading_some_days_gives_just_those(spark, table, values, folder):
     table.append(values(*(("a", day, 0) for day in (-1, 0, 31, 32, 33, 500))))
     assert rows(table.read([-1, 32]), "day") == [(-1,), (32,)]
-    assert rows(table.read_days_of(values(("z", 32, 0)), reach=1), "day") == [(31,), (32,), (33,)]
+    assert rows(table.read(range(31, 34)), "day") == [(31,), (32,), (33,)]
     assert rows(table.read([])) == []
     dated, days = Table(spark, f"{folder}/dated", "day date", day="day"), [date(1969, 12, 31), date(2024, 2, 29)]
     dated.append(small_frame(spark, zip([*days, date(2024, 3, 1)]), "day date"))
