@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import across_cores, union_all
 from aerostrata.functions.csv_fields import exceeds_text_limit, lacks_required_field
 from aerostrata.functions.measures import labelled_rows
 from aerostrata.operators.dedup import first_per_minute, without_copies
@@ -12,7 +13,6 @@ from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import Star
 from aerostrata.schemas import AQI_LEVELS, CITY_FIELDS, MEASURES, MINUTE_KEY, POLLUTANTS
-from aerostrata.session import across_cores, union_all
 
 _FACT_KEY = ["ville_id", "date_id", "heure_id"]
 

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint
 from aerostrata.functions.measures import labelled_rows
 from aerostrata.functions.times import (
     DAY,
@@ -23,7 +24,7 @@ from aerostrata.operators.numbering import position_within
 from aerostrata.operators.skew import CROWD_LIMIT, by_group_size, with_group_figures
 from aerostrata.operators.timelines import equal_runs, in_blocks, in_succession, maximum_before, with_latest_before
 from aerostrata.schemas import MEASURES, POLLUTANTS, READING_KEY
-from aerostrata.session import checkpoint, task_count
+from aerostrata.session import task_count
 from aerostrata.sources.provider import RETRY_WAITS, recorded_outcomes
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.reports import BAD_DAY_AQI
+from aerostrata.frames import checkpoint
 from aerostrata.functions.globe import point
 from aerostrata.functions.measures import pearson
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.skew import with_group_figures
 from aerostrata.operators.spatial import CELL_LIMIT, nearest_others, pairs_within, patch_of, weight_in_reach
 from aerostrata.operators.star import Star
-from aerostrata.session import checkpoint
 
 NEIGHBOUR_KM = 50.0
 

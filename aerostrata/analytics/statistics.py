@@ -8,13 +8,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint
 from aerostrata.functions.measures import labelled_rows, measured, pearson
 from aerostrata.operators.dedup import clean_readings, keep_first
 from aerostrata.operators.quantiles import AcrossTasks, WithinTask
 from aerostrata.operators.skew import CROWD_LIMIT, by_group_size
 from aerostrata.operators.star import Star
 from aerostrata.schemas import POLLUTANTS, READING_KEY
-from aerostrata.session import checkpoint
 
 
 def _city_by_city(

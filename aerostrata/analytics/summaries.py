@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint
 from aerostrata.functions.measures import labelled_rows, measured
 from aerostrata.functions.times import date_of_day, day_part, instant_of, weekday_number
 from aerostrata.operators.dedup import clean_timeline
 from aerostrata.operators.numbering import with_rank
 from aerostrata.operators.skew import CROWD_LIMIT
 from aerostrata.operators.star import Star
-from aerostrata.session import checkpoint
 
 
 def _means(*pollutants: str) -> list[Column]:

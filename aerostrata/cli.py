@@ -14,11 +14,14 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from aerostrata.frames import checkpoint
+from aerostrata.operators.flatten import archive_readings
 from aerostrata.operators.requests import DEFAULT_MONTHS
 from aerostrata.plans.collect import Collector
 from aerostrata.plans.etl import RETRY_DELAY_SECONDS, Etl
 from aerostrata.plans.extract import extract_tables
 from aerostrata.plans.load import Delivery, LoadRefused, load_delivery, load_strictly
+from aerostrata.plans.maintenance import apply_revisions
 from aerostrata.plans.site import Site
 from aerostrata.queries.catalogue import all_queries
 from aerostrata.schemas import API_CALLS
@@ -130,6 +133,15 @@ def sync(options: Namespace) -> None:
     print(_etl(options).sync())
 
 
+def revise(options: Namespace) -> None:
+    """Update the stored facts that the provider has revised, keeping all ids."""
+    if options.jdbc_url:
+        raise NotConfigured("revisions need a warehouse in Parquet; reload a database with load --reset")
+    etl = _etl(options)
+    updated = apply_revisions(etl.warehouse, checkpoint(archive_readings(etl.collector.raw.files())))
+    print(f"{updated.count()} facts were updated")
+
+
 def stream(options: Namespace) -> None:
     """Clean and load only the documents that have landed since the last time."""
     etl = _etl(options)
@@ -189,7 +201,7 @@ def build_parser() -> ArgumentParser:
         return command
 
     whole_runs = (hourly, snapshot, bootstrap)
-    steps = (collect, backfill, refetch, clean, export, load, sync, stream, compact, extract)
+    steps = (collect, backfill, refetch, clean, export, load, sync, revise, stream, compact, extract)
     of = {run: add(run, installation) for run in (*whole_runs, *steps)} | {query: add(query), queries: add(queries)}
     instant, last_hour = datetime.fromisoformat, now - timedelta(hours=1)
     of[hourly].add_argument("--hour", type=instant, default=last_hour, help="any instant in it (default: the last)")

@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint
 from aerostrata.functions.measures import measured
 from aerostrata.models.store import ModelStore
 from aerostrata.operators.star import Star
 from aerostrata.schemas import POLLUTANTS
-from aerostrata.session import checkpoint
 
 # Each source starts from its usual tracers and is named for them; the data shapes it from there.
 TRACERS = {

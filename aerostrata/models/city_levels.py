@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import Star
-from aerostrata.session import checkpoint
 
 _EQUATIONS = "pays string, days array<int>, matrix array<double>, right array<double>"
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from aerostrata.frames import checkpoint
 from aerostrata.functions.times import start_of_hour, utc_date
 from aerostrata.models.linear import apply_linear, concentration, fit_linear
 from aerostrata.models.store import ModelStore
 from aerostrata.operators.star import Star
-from aerostrata.session import checkpoint
 
 HORIZON_HOURS = 6
 RHYTHM_DAYS = 14

@@ -8,11 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint, small_frame
 from aerostrata.models.linear import moments
 from aerostrata.operators.similarity import nearly_nearest
 from aerostrata.operators.star import Star
 from aerostrata.schemas import POLLUTANTS
-from aerostrata.session import checkpoint, small_frame
 from aerostrata.sources.table import Table
 
 

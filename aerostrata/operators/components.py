@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import checkpoint
+from aerostrata.frames import checkpoint
 
 
 def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerostrata.frames import across_cores, checkpoint_and_count
 from aerostrata.functions.csv_fields import faulty_fields, typed_fields
 from aerostrata.functions.documents import entry_count, parse_document
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.joins import fits_broadcast
 from aerostrata.schemas import CITY_FIELDS, CSV_FIELDS, READINGS
-from aerostrata.session import across_cores, checkpoint_and_count
 
 LANDING_ORDER = ("landed_at", "landing_id")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import estimated_bytes
+from aerostrata.frames import estimated_bytes
 
 SALTS = 32
 

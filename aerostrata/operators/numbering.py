@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.skew import CROWD_LIMIT, by_group_size, with_group_figures
-from aerostrata.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 # monotonically_increasing_id() keeps the partition above this many bits of row counter.
 _ROW_BITS = 33

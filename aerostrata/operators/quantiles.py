@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint, checkpoint_and_count
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import value_ranks
-from aerostrata.session import checkpoint, checkpoint_and_count
 
 
 def _rank(count: str, percent: int) -> str:
@@ -68,7 +68,8 @@ class WithinTask(_Statistics):
 
     @staticmethod
     def _pick(ascending: str, percent: int) -> str:
-        return f"get({ascending}, CAST({_rank('n', percent)} AS int) - 1)"
+        """Never null, or a later filter on it would be pushed down and sort the array once more."""
+        return f"coalesce(get({ascending}, CAST({_rank('n', percent)} AS int) - 1), 0)"
 
 
 class AcrossTasks(_Statistics):

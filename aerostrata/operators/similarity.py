@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint, union_all
 from aerostrata.operators.dedup import keep_first
-from aerostrata.session import checkpoint, union_all
 
 log = logging.getLogger(__name__)
 

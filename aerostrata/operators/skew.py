@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.operators.joins import lookup
-from aerostrata.session import checkpoint_and_count, checkpoint_and_measure, task_count
+from aerostrata.session import task_count
 
 CROWD_LIMIT = 50_000
 

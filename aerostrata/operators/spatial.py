@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint, union_all
 from aerostrata.functions.globe import AXES, cell_of, chord, chord_of, distance_km, norm, z_order
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import numbered
 from aerostrata.operators.timelines import in_blocks
-from aerostrata.session import checkpoint, union_all
 
 CELL_LIMIT = 256
 

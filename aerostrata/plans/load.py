@@ -14,13 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.operators.numbering import numbered
 from aerostrata.operators.star import city_members, date_members, time_members, with_surrogate_keys
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint_and_count, checkpoint_and_measure, in_parallel
+from aerostrata.session import in_parallel
 from aerostrata.sources.clean_csv import locate_csv, read_csv_text
 from aerostrata.sources.warehouse import FACTS, Extent, StarTable, Warehouse
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.summaries import daily_summary
+from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.functions.times import as_utc, utc_date
 from aerostrata.operators.dedup import first_per_minute
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.star import weekday_columns
 from aerostrata.plans.load import insert_with_ids, merge_dimensions
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.sources.table import Table
 from aerostrata.sources.warehouse import FACTS, ParquetWarehouse
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.analytics import feeds
+from aerostrata.frames import checkpoint
 from aerostrata.functions.documents import entry_count, envelope_fields, list_length, parse_document
 from aerostrata.operators.flatten import with_verdict
 from aerostrata.operators.requests import backfill_requests
 from aerostrata.plans.collect import Collection, Collector
-from aerostrata.session import checkpoint, work_folder
+from aerostrata.session import work_folder
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.provider import RecordedProvider
 from aerostrata.sources.raw_zone import RawZone

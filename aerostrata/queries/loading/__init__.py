@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import small_frame
 from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, LoadReport, load_csv, load_delivery, load_strictly
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.plans.sync import sync_csv
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import in_parallel, small_frame, work_folder
+from aerostrata.session import in_parallel, work_folder
 from aerostrata.sources import replay
 from aerostrata.sources.database import SqlWarehouse, embedded_database
 from aerostrata.sources.dataset import Dataset

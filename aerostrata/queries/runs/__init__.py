@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.summaries import city_overview, monthly_summary
+from aerostrata.frames import checkpoint, union_all
 from aerostrata.plans.etl import Etl
 from aerostrata.plans.reporting import write_reports
 from aerostrata.plans.site import Site
 from aerostrata.queries.collection import AS_OF, HOURLY_AT, SNAPSHOT_AT, recorded_collector
 from aerostrata.schemas import MEASURES, MINUTE_KEY
-from aerostrata.session import checkpoint, union_all, work_folder
+from aerostrata.session import work_folder
 from aerostrata.sources.database import SqlWarehouse, embedded_database
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse

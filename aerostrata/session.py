@@ -1,20 +1,15 @@
-"""The Spark session, its shared folder, and small helpers for running jobs on it."""
+"""The Spark session, its shared folder, and running jobs on it side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 # Good settings for these jobs. No result depends on them.
 SETTINGS = {
@@ -34,8 +29,6 @@ SETTINGS = {
 
 MOST_PARALLEL_JOBS = 12
 
-_BYTES_FOR_A_CORE = 4 * 2**20
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the one given to ``spark-submit`` is used."""
@@ -64,69 +57,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where the loss of an executor cannot harm them."""
-    shared_folder(rows.sparkSession)
-    # Naming the columns afresh keeps a later join back to the rows' own source unambiguous.
-    return rows.toDF(*rows.columns).checkpoint()
-
-
-def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """Checkpoint ``rows``, and take SQL ``aggregates`` of them in the same pass.
-
-    They are taken in the job's last stage, where Spark counts a task once however often it is run.
-    """
-    observation = Observation()
-    figures = [F.expr(aggregate).alias(str(n)) for n, aggregate in enumerate(aggregates)]
-    stored = checkpoint(rows.observe(observation, *figures))
-    found = observation.get
-    return stored, [found[str(n)] for n in range(len(figures))]
-
-
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows``, and count them in the same pass."""
-    stored, (count,) = checkpoint_and_measure(rows, "count(*)")
-    return stored, count
-
-
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that adaptive execution would wrongly merge, such as opening a file per city."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` as the optimizer estimates it, without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def across_cores(rows: DataFrame, unique: str) -> DataFrame:
-    """``rows`` dealt to all cores by a ``unique`` column, ahead of costly work on each.
-
-    Files that are large enough to occupy all cores anyway are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique) if estimated_bytes(rows) < cores * _BYTES_FOR_A_CORE else rows
-
-
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together. Waits for all, then returns their results in order."""
     with ThreadPoolExecutor(MOST_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few literal rows, built without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(null AS struct<{schema}>) AS row) WHERE false")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)

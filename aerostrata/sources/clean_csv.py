@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from aerostrata.frames import empty_frame
 from aerostrata.functions.times import iso_instant, minute_columns
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
-from aerostrata.session import empty_frame
 from aerostrata.sources import files
 from aerostrata.sources.versions import Versions
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aerostrata.frames import checkpoint
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import API_CALLS
-from aerostrata.session import checkpoint
 from aerostrata.sources.provider import MAX_ATTEMPTS, REQUEST, RETRY_WAITS, TIMEOUT_SECONDS, with_answers
 from aerostrata.sources.table import Table
 

@@ -7,11 +7,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint_and_count, empty_frame, union_all
 from aerostrata.operators.flatten import current_files, newest_landings
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
-from aerostrata.session import checkpoint_and_count, empty_frame, union_all
 from aerostrata.sources import files
 from aerostrata.sources.table import Table
 

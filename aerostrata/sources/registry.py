@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import small_frame
 from aerostrata.schemas import REGISTRY
-from aerostrata.session import small_frame
 
 # The cities monitored when no registry is given: code, name, latitude, longitude, country.
 DEFAULT_CITIES = (

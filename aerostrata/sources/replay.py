@@ -7,9 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import across_cores
 from aerostrata.functions.times import HOUR, periods_since_epoch
 from aerostrata.schemas import CSV_FIELDS
-from aerostrata.session import across_cores, task_count
+from aerostrata.session import task_count
 from aerostrata.sources import files
 from aerostrata.sources.clean_csv import CSV_FORMAT, read_csv_text
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from aerostrata.frames import empty_frame, union_all
 from aerostrata.operators.dedup import keep_first
-from aerostrata.session import empty_frame, union_all
 from aerostrata.sources.versions import Version, Versions
 
 Days = Collection[date] | Collection[int]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerostrata.analytics.reports import BAD_DAY_AQI
+from aerostrata.frames import checkpoint
 from aerostrata.functions.measures import measured
 from aerostrata.functions.times import DAY, HOUR, MINUTE, date_of_day, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, keep_first
 from aerostrata.operators.timelines import in_blocks
 from aerostrata.schemas import READING_KEY
-from aerostrata.session import checkpoint, in_parallel
+from aerostrata.session import in_parallel
 from aerostrata.streaming.job import StreamJob, near_readings
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import checkpoint_and_measure
 from aerostrata.functions.measures import is_loadable
 from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER, keep_first
@@ -13,7 +14,7 @@ from aerostrata.plans.clean import judge_files
 from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURE_COLUMNS, MEASURES, MINUTE_KEY, READING_KEY
-from aerostrata.session import checkpoint_and_measure, in_parallel
+from aerostrata.session import in_parallel
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 from aerostrata.streaming.job import StreamJob, near_readings
 

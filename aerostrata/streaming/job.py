@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerostrata.frames import checkpoint_and_measure
 from aerostrata.operators.joins import fits_broadcast
-from aerostrata.session import checkpoint_and_measure
 from aerostrata.sources.replay import in_instalments
 from aerostrata.sources.table import MOST_VERSIONS, Table
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.series import POOR_AQI
+from aerostrata.frames import checkpoint, checkpoint_and_measure
 from aerostrata.functions.times import DAY, HOUR, MINUTE, periods_since_epoch
 from aerostrata.operators.timelines import merge_spans
-from aerostrata.session import checkpoint, checkpoint_and_measure
 from aerostrata.streaming.job import StreamJob, near_readings
 
 # A day after all others, under which spells are filed that any later row may still change.

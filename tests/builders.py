@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aerostrata import schemas
+from aerostrata.frames import small_frame
 from aerostrata.functions.times import DAY_NAMES, DAY_PARTS, MONTH_NAMES
 from aerostrata.operators.star import Star
-from aerostrata.session import small_frame
 
 
 def utc(text: str) -> datetime:

@@ -11,9 +11,9 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from aerostrata.frames import small_frame
 from aerostrata.operators.requests import hourly_requests, repeated_requests
 from aerostrata.plans.collect import Collector
-from aerostrata.session import small_frame
 from aerostrata.sources import raw_zone
 from aerostrata.sources.live import ApiClient, LiveProvider, http_get
 from aerostrata.sources.provider import RecordedProvider, call_log

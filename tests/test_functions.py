@@ -10,11 +10,11 @@ from itertools import pairwise, product
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
+from aerostrata.frames import small_frame
 from aerostrata.functions import documents, times
 from aerostrata.functions.measures import rounded_ratio
 from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.schemas import CSV_TEXT
-from aerostrata.session import small_frame
 from tests.builders import csv_row, frame, rows, utc
 
 

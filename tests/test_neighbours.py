@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from aerostrata.analytics import geography
+from aerostrata.frames import small_frame
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.similarity import nearly_nearest
 from aerostrata.schemas import REGISTRY
-from aerostrata.session import small_frame
 from tests.builders import registry, rows
 
 

@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 
 from aerostrata.analytics import geography, reports
+from aerostrata.frames import small_frame
 from aerostrata.operators.dedup import clean_readings
 from aerostrata.queries.catalogue import all_queries
-from aerostrata.session import small_frame
 from aerostrata.sources.table import Table
 
 ANALYSES = ("reports", "quality", "series", "statistics")
@@ -68,6 +68,10 @@ def test_balanced_readings_are_shuffled_once(spark, data_dir, plan_of, name):
     assert plan_of(all_queries()[name](spark, data_dir)).count("Exchange") == 1
 
 
+def test_outliers_sort_each_series_once_for_the_median_and_once_for_the_deviation(spark, data_dir, plan_of):
+    assert plan_of(all_queries()["pollutant_outliers"](spark, data_dir)).count("sort_array") == 2
+
+
 def test_reading_a_day_prunes_partitions_and_row_groups(spark, folder, plan_of):
     table = Table(spark, folder, "day date, value int", day="day")
     table.append(small_frame(spark, [(date(2024, month, 1), 0) for month in (1, 6)], table.schema))

@@ -83,6 +83,14 @@ def test_a_broken_month_is_skipped_by_a_backfill_and_repaired_by_a_refetch(run,
     assert levels() == [1, 3]
 
 
+def test_a_revision_reaches_a_stored_fact_only_when_asked_for(run, levels):
+    run("hourly", *HOUR)
+    run("bootstrap", "--as-of", "2024-03-08", "--months", "1")
+    assert levels() == [4, 5, 1]
+    run("revise")
+    assert levels() == [3, 5, 1]
+
+
 def test_collected_documents_are_streamed_into_a_database(spark, run):
     with embedded_database(spark) as database:
         run("collect", *HOUR)

@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aerostrata.frames import small_frame
 from aerostrata.operators.flatten import archive_readings
 from aerostrata.queries import streams
 from aerostrata.queries.catalogue import equivalent_sql
 from aerostrata.schemas import READINGS
-from aerostrata.session import small_frame
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.streaming.boards import FetchHealth, LatestReadings
 from aerostrata.streaming.first_versions import DailyAqi, FeedMatches, SlidingParticulates

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from aerostrata.session import small_frame
+from aerostrata.frames import small_frame
 from aerostrata.sources.table import Table
 from tests.builders import rows
 
