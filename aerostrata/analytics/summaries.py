@@ -96,13 +96,18 @@ def weekday_hour_profile(star: Star) -> DataFrame:
 def solar_day_part_profile(star: Star) -> DataFrame:
     """Each country's index, nitrogen dioxide and ozone by part of the local day.
 
-    Local time is UTC plus one hour for every 15 degrees east, to the nearest hour.
+    Local time is UTC plus one hour for every 15 degrees east, to the nearest hour. Facts are reduced
+    to 24 rows per city before the city's place is looked up.
     """
+    values = {"aqi": F.col("aqi"), "no2": measured("no2"), "o3": measured("o3")}
+    totals = [F.struct(F.sum(of).alias("total"), F.count(of).alias("n")).alias(name) for name, of in values.items()]
+    hours = star.with_time(star.facts, "heure").groupBy("ville_id", "heure").agg(F.count("*").alias("facts"), *totals)
     local_hour = F.expr("pmod(heure + floor(longitude / 15 + 0.5), 24)")
+    means = [F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.n")).alias(f"mean_{name}") for name in values]
     return (
-        star.with_time(star.facts_with_city("pays", "longitude"), "heure")
+        star.with_city(hours, "pays", "longitude")
         .groupBy("pays", day_part(local_hour).alias("periode_journee"))
-        .agg(F.count("*").alias("facts"), F.avg("aqi").alias("mean_aqi"), *_means("no2", "o3"))
+        .agg(F.sum("facts").alias("facts"), *means)
     )
 
 

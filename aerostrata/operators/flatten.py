@@ -70,6 +70,18 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("doc_path", "verdict", entries.alias("entries"), (entries - dated).alias("undated"))
 
 
+def without_repeated_entries(judged: DataFrame) -> DataFrame:
+    """Blank each entry whose time comes again later in its own document. Needs no shuffle, and keeps positions."""
+    entries, times = F.col("document.entries"), F.col("document.entries.dt")
+
+    def unless_repeated(entry: Column, index: Column) -> Column:
+        later = F.slice(times, index + 2, F.size(times))
+        return F.when(F.array_contains(later, entry["dt"]), None).otherwise(entry)
+
+    last = F.when(F.size(F.array_distinct(times)) < F.size(times), F.transform(entries, unless_repeated))
+    return judged.withColumn("document", F.col("document").withField("entries", last.otherwise(entries)))
+
+
 def explode_readings(judged: DataFrame, *source: str) -> DataFrame:
     """One row per dated entry: the ``source`` columns, its ``pos`` in the list, city, time and measures."""
     city = [f"document.{field}" for field in CITY_FIELDS]

@@ -23,19 +23,29 @@ POLLUTANT_COLUMNS = ", ".join(f"{name} double" for name in POLLUTANTS)
 MEASURE_COLUMNS = f"aqi smallint, {POLLUTANT_COLUMNS}"
 CITY_COLUMNS = "ville string, abbr string, pays string, latitude double, longitude double"
 
+# A monitored city.
 REGISTRY = "abbr string, nom string, lat double, lon double, pays string"
+
+# A call to the provider. The status is null if no reply came.
 API_CALLS = (
     "call_id bigint, endpoint string, lat double, lon double, range_start timestamp, "
     "range_end timestamp, called_at timestamp, elapsed_ms int, http_status int, body string"
 )
+
+# A write to the raw folder. The file at a path is its newest landing.
 LANDINGS = "landing_id bigint, doc_path string, landed_at timestamp, body string"
+
+# An entry of a raw document, at position pos of its list. The kind is snapshot, hourly or backfill.
 READINGS = (
     f"doc_path string, pos int, doc_kind string, landed_at timestamp, {CITY_COLUMNS}, "
     f"timestamp_utc timestamp, {MEASURE_COLUMNS}"
 )
+
+# A row of the clean CSV, as text; a delivery is one of its successive versions.
 CSV_TEXT = ", ".join(f"{name} string" for name in CSV_FIELDS)
 DELIVERIES = f"row_no bigint, delivery int, {CSV_TEXT}"
 
+# The star schema, which has one fact per city and minute. Only pollutants may be null.
 DIM_CITY = f"ville_id bigint, {CITY_COLUMNS}"
 DIM_DATE = (
     "date_id bigint, date_utc date, jour smallint, mois smallint, trimestre smallint, "

@@ -25,9 +25,10 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Sorts rows as they stand on disk. Shorter paths come first, so that part 10 follows part 9.
+# Sorts rows as they stand on disk. Shorter paths come first, so that part 10 follows part 9. Every row
+# carries its position through the shuffles, so the start that all paths share is left out.
 _POSITION = """struct(
-    length(_metadata.file_path) AS path_length, _metadata.file_path AS path,
+    length(_metadata.file_path) AS path_length, substring(_metadata.file_path, {shared}) AS path,
     _metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"""
 
 _AS_WRITTEN = f"{CITY_COLUMNS}, timestamp_utc timestamp, date_utc date, heure_utc string, aqi int, {POLLUTANT_COLUMNS}"
@@ -76,4 +77,5 @@ def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FI
     schema = StructType([StructField(name, StringType()) for name in header])
     present = [name for name in header if name in fields]
     absent = [f"string(null) AS {name}" for name in fields if name not in header]
-    return spark.read.schema(schema).options(**options).csv(location).selectExpr(_POSITION, *present, *absent)
+    position = _POSITION.format(shared=len(files.absolute_path(spark, location)))
+    return spark.read.schema(schema).options(**options).csv(location).selectExpr(position, *present, *absent)

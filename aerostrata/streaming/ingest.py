@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from aerostrata.frames import checkpoint_and_measure
 from aerostrata.functions.measures import is_loadable
 from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
-from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER, keep_first
-from aerostrata.operators.flatten import LANDING_ORDER, explode_readings
+from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER
+from aerostrata.operators.flatten import LANDING_ORDER, explode_readings, without_repeated_entries
 from aerostrata.plans.clean import judge_files
 from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
@@ -44,8 +44,7 @@ class WarehouseStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         judged = judge_files(batch)
-        entries = explode_readings(judged, *LANDING_ORDER, "doc_path")
-        winners = keep_first(entries, ["landing_id", "timestamp_utc"], [F.desc("pos")])
+        winners = explode_readings(without_repeated_entries(judged), *LANDING_ORDER, "doc_path")
         marked = winners.withColumns({**minute_columns(), "loadable": is_loadable()})
         readings, (loadable,) = checkpoint_and_measure(marked, "count_if(loadable)")
         unloadable = readings.where("NOT loadable").withColumn("reason", F.lit("not_loadable"))

@@ -7,7 +7,10 @@ from aerostrata.analytics import feeds, geography, statistics, summaries
 from aerostrata.operators import joins, skew
 from aerostrata.operators.joins import SALTS, lookup
 from aerostrata.operators.numbering import numbered, value_ranks
+from aerostrata.operators.requests import backfill_requests
 from aerostrata.queries.catalogue import all_queries, equivalent_sql
+from aerostrata.queries.collection import AS_OF
+from aerostrata.sources.provider import with_answers
 from tests.builders import rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -65,6 +68,12 @@ def test_checkpoints_join_back_to_their_source_without_adaptive_execution(spark,
     assert_matches_sql(all_queries()[name](spark, awkward.folder), name, awkward)
 
 
+def test_cities_that_crowd_one_place_get_the_same_answers(awkward):
+    requests = backfill_requests(awkward.registry(), awkward.landings(), AS_OF)
+    usual, apart = (with_answers(requests, awkward.api_calls(), "left", limit) for limit in (1000, 1))
+    assert rows(apart, *usual.columns) == rows(usual)
+
+
 def test_rows_are_not_gathered_when_one_group_holds_a_third(spark):
     even = spark.range(60_000).selectExpr("id % 1000 AS key")
     skewed = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
