@@ -43,9 +43,14 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
+    found = system.listStatus(location) if system.isDirectory(location) else None
+    if not found:
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths come over as one text, "{a,b}", because a call for each takes seconds once there are thousands.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{text[1:-1]}".split(f",{parent}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from aerostrata.frames import small_frame
+from aerostrata.sources import files
 from aerostrata.sources.table import Table
 from tests.builders import rows
 
@@ -55,6 +56,22 @@ def test_a_failed_write_is_not_seen_and_nothing_is_ever_deleted(table, values):
     assert all(Path(path).exists() for path in table.versions.obsolete())
 
 
+def test_versions_are_ordered_by_number_however_many_there_are(table, values):
+    Path(table.versions.path).mkdir()
+    for number in range(1, 10_000):
+        Path(table.versions.path, f"_{number}.clear").write_text("{}")
+    table.append(values(("a", 1, 1)))
+    assert table.versions.live() == [(9999, "clear"), (10_000, "append")] and rows(table.read()) == [("a", 1, 1)]
+
+
+def test_a_listing_keeps_every_character_of_the_names(spark, tmp_path):
+    names = [" a,b", "c}", "{d, e"]
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, f"{tmp_path}/absent") == []
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, table, values, folder):
     values(("a", 1, 1)).write.parquet(f"{folder}/source")
     table.start_from(f"{folder}/source")
