@@ -9,6 +9,9 @@ from aerostrata.session import build_session
 from aerostrata.sources.dataset import Dataset
 from tests.awkward_tables import awkward_tables, write_tables
 
+# On tables this small the optimising compiler costs more than it saves.
+LIGHT_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII {LIGHT_JVM}",
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
