@@ -23,10 +23,13 @@ from aerostrata.session import in_parallel
 
 SAMPLE_DOCUMENTS = 10_000
 
-_STEPS = 600
-_BATCH = 256
+_STEPS = 400
+_BATCH = 1024
 _RATE = 0.05
-_WEIGHT_DECAY = 0.003
+_WEIGHT_DECAY = 0.0005
+
+# The estimate of the prior is an upper bound, and too high a prior lets bad text through, so a little less is used.
+_PRIOR_CAUTION = 0.965
 
 # There are many vocabulary buckets and each is noisy, so each must earn its weight against a higher penalty.
 _VOCABULARY_SCALE = 0.05
@@ -37,18 +40,26 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> np.ndarray:
-    """Linear weights with the least non-negative logistic risk. The last feature is a constant without penalty."""
+    """Linear weights with the least non-negative risk under the sigmoid loss.
+
+    The last feature is a constant. The others are held back by a penalty, which is stronger for a small sample.
+    """
     random, weights = np.random.default_rng(seed), np.zeros(positive.shape[1], np.float32)
-    optimiser, decay = Adam([weights], _RATE, _STEPS), np.append(np.full(len(weights) - 1, _WEIGHT_DECAY), 0)
+    decay = np.append(np.full(len(weights) - 1, _WEIGHT_DECAY + 0.2 / len(positive)), 0)
+    optimiser = Adam([weights], _RATE, _STEPS)
+
+    def accepted(rows: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score of a batch of rows, which is their loss if they are bad, and its gradient."""
+        batch = rows if len(rows) <= _BATCH else rows[random.integers(len(rows), size=_BATCH)]
+        scores = _sigmoid(batch @ weights)
+        return scores.mean(), (scores * (1 - scores)) @ batch / len(batch)
+
     for _ in range(_STEPS):
-        good, mixed = (rows[random.integers(len(rows), size=_BATCH)] for rows in (positive, unlabelled))
-        good_margins, mixed_margins = good @ weights, mixed @ weights
-        bad_risk = np.logaddexp(0, mixed_margins).mean() - prior * np.logaddexp(0, good_margins).mean()
-        bad_slope = _sigmoid(mixed_margins) @ mixed - prior * _sigmoid(good_margins) @ good
-        good_slope = -prior * _sigmoid(-good_margins) @ good
+        (good, good_slope), (mixed, mixed_slope) = accepted(positive), accepted(unlabelled)
+        bad_risk, bad_slope = mixed - prior * good, mixed_slope - prior * good_slope
         # A negative risk can only come from overfitting, so that step is spent on undoing it.
-        slope = good_slope + bad_slope if bad_risk >= 0 else -bad_slope
-        optimiser.step([slope / _BATCH + decay * weights])
+        slope = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
+        optimiser.step([slope + decay * weights])
     return weights
 
 
@@ -135,7 +146,7 @@ def train_quality_model(
     centre, scale = mixed.mean(axis=0), 1 / (mixed.std(axis=0) + 0.02)
     scale[-VOCABULARY_BUCKETS:] *= _VOCABULARY_SCALE
     good, mixed = _standardised(good, centre, scale), _standardised(mixed, centre, scale)
-    prior = estimate_prior(good, mixed, seed) if prior is None else prior
+    prior = _PRIOR_CAUTION * estimate_prior(good, mixed, seed) if prior is None else prior
     return QualityModel(centre, scale, minimise_risk(good, mixed, prior, seed), prior)
 
 
