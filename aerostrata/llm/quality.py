@@ -28,6 +28,9 @@ _BATCH = 1024
 _RATE = 0.05
 _WEIGHT_DECAY = 0.0005
 
+# The chance that the confidence bound on the prior does not hold.
+_BOUND_FAILS = 0.01
+
 # The estimate of the prior is an upper bound, and too high a prior lets bad text through, so a little less is used.
 _PRIOR_CAUTION = 0.965
 
@@ -77,7 +80,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
         weights = minimise_risk(positive[half::2], unlabelled[half::2], 0.5, seed)
         good, mixed = (np.sort(rows[1 - half :: 2] @ weights) for rows in (positive, unlabelled))
         good_above, mixed_above = (1 - np.searchsorted(margins, good) / len(margins) for margins in (good, mixed))
-        doubt = len(good) ** -0.5 + len(mixed) ** -0.5
+        doubt = np.sqrt(np.log(4 / _BOUND_FAILS) / 2) * (len(good) ** -0.5 + len(mixed) ** -0.5)
         best = np.argmin((mixed_above + doubt) / good_above)
         estimates.append(mixed_above[best] / good_above[best])
     return float(np.clip(np.mean(estimates), 0.01, 0.99))
