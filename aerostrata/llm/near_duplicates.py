@@ -192,13 +192,22 @@ def _tile_links(members: DataFrame, suspects: DataFrame, scheme: MinHash) -> Dat
     return heavy.mapInArrow(partial(_links_in_tiles, scheme), _LINKS)
 
 
-def _components(texts: DataFrame, representatives: DataFrame, scheme: MinHash, block_members: int) -> DataFrame:
+def _shared_key_links(copies: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links from each key that comes with several sets to the representatives of them all."""
+    digest = F.xxhash64("digest")
+    keys = sketches.groupBy("id").agg((F.min(digest) < F.max(digest)).alias("varies")).where("varies")
+    return copies.join(keys, "id", "left_semi").select("id", "original")
+
+
+def _components(
+    texts: DataFrame, representatives: DataFrame, given_links: DataFrame, scheme: MinHash, block_members: int
+) -> DataFrame:
     buckets = _shared_buckets(representatives, scheme)
     ids = stored_for_join(buckets.selectExpr("explode(array(id, pivot)) AS id").distinct(), "suspect-ids")
     shingles = per_text(scheme.shingle_sets, "binary", "text").alias("shingles")
     sets = texts.join(ids, "id", "left_semi").select("id", shingles)
     suspects = stored(sets.join(representatives.select("id", "signature"), "id").distinct(), "suspects")
-    labels = connected_components(_pivot_links(buckets, suspects, scheme))
+    labels = connected_components(_pivot_links(buckets, suspects, scheme).union(given_links))
     members = _open_tiles(buckets, labels, block_members)
     if members is None:
         return labels
@@ -226,8 +235,8 @@ def duplicate_groups(
     sketches = stored(sketched.select("id", "sketch.*"), "sketches")
     equal_sets = sketches.dropna(subset=["id", "digest"]).groupBy("digest", "n_shingles", "signature")
     representatives = stored(equal_sets.agg(F.min("id").alias("id")), "representatives")
-    labels = _components(texts, representatives, scheme, block_members)
     copies = sketches.join(representatives.selectExpr("digest", "id AS original"), "digest", "left")
+    labels = _components(texts, representatives, _shared_key_links(copies, sketches), scheme, block_members)
     original = F.when(F.col("id").isNotNull(), F.coalesce("original", "id"))
     return _labelled(copies.withColumn("original", original), labels, "original").select(
         F.col("id").alias(key),
