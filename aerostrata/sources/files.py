@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import UTC, datetime
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,22 +19,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    system, location = _locate(spark, path)
-    return system.isDirectory(location)
-
-
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob ``pattern``."""
     system, location = _locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is on a file system of the operating system, local or shared."""
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``scan``. Nothing is listed again or leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
+
+
+def path_and_time(spark: SparkSession, uri: str) -> tuple[str, datetime]:
+    """The unescaped path of a listed file, and when it was last changed."""
+    system, location = _locate(spark, unquote(uri))
+    status = system.getFileStatus(location)
+    return status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, from the root of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint_and_count, empty_frame, union_all
+from aerostrata.frames import checkpoint_and_count, empty_frame, small_frame, union_all
 from aerostrata.operators.flatten import current_files, newest_landings
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
+from aerostrata.session import task_count
 from aerostrata.sources import files
 from aerostrata.sources.table import Table
 
-MOST_CITY_FOLDERS = 100
-
 _JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _JSON_LINES = {**_JSON_FILES, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -33,14 +33,31 @@ def _as_landings(found: DataFrame, folder: str) -> DataFrame:
     ).where("doc_path RLIKE '^[^/]+/[^/]+$'")
 
 
+def _zero_byte_files(found: DataFrame) -> DataFrame:
+    """The files that Spark listed for the scan ``found`` but gives no row for. Only these are looked at singly."""
+    spark, without_host = found.sparkSession, "regexp_replace({}, '^[^/]*(//[^/]*)?', '') AS place"
+    listed = files.listing_of(found).selectExpr("uri", without_host.format("uri"))
+    unread = listed.join(found.selectExpr(without_host.format("_metadata.file_path")), "place", "left_anti")
+    described = [(*files.path_and_time(spark, row.uri), 0, b"") for row in unread.collect()]
+    return small_frame(spark, described, _BINARY_FILES)
+
+
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<city>/*.json``, one document each, as landings. A missing folder has none.
 
-    A file that is not UTF-8 gets a null body; one of zero bytes is not seen by Spark at all.
+    A file that is not UTF-8 gets a null body, and one of zero bytes an empty one.
     """
     if not files.has_match(spark, f"{folder}/[^_.]*"):
         return empty_frame(spark, LANDINGS)
-    return _as_landings(spark.read.load(folder, "binaryFile", **_JSON_FILES), folder)
+    found = spark.read.load(folder, "binaryFile", **_JSON_FILES)
+    return _as_landings(found.union(_zero_byte_files(found)), folder)
+
+
+def zero_byte_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Just those of :func:`read_json_files` that have zero bytes. No file's content is read."""
+    if not files.has_match(spark, f"{folder}/[^_.]*"):
+        return empty_frame(spark, LANDINGS)
+    return _as_landings(_zero_byte_files(spark.read.load(folder, "binaryFile", **_JSON_FILES)), folder)
 
 
 class RawZone:
@@ -85,37 +102,71 @@ class RawZone:
     def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.
 
-        A path begins with its city. Each city also has a folder of its own on disk, unless the batch
-        has so many that it would make a flood of tiny files; then they share large ones, sorted by path.
+        A path begins with its city, and each city gets a folder of its own. A stream cannot consult the
+        markers of :class:`Versions`, so the files come into its sight only after their write has finished.
         """
+        self._release()
         last_id, last_micros = self._high_water_mark()
         micros = max(last_micros, time.time_ns() // 1000)
-        in_order = documents.select("doc_path", "body").sortWithinPartitions("doc_path")
-        rows, count = with_sequence(in_order, "landing_id", last_id + 1)
+        city = F.url_encode(F.substring_index("doc_path", "/", 1)).alias("city")
+        by_city = documents.select("doc_path", "body", city).repartition(task_count(self.spark), "city")
+        rows, count = with_sequence(by_city.sortWithinPartitions("city", "doc_path"), "landing_id", last_id + 1)
         if not count:
             return 0
-        city = F.url_encode(F.substring_index("doc_path", "/", 1))
-        rows = rows.withColumns({"landed_at": F.timestamp_micros(F.lit(micros)), "city": city})
-        few = count <= MOST_CITY_FOLDERS or rows.agg(F.approx_count_distinct("city")).first()[0] <= MOST_CITY_FOLDERS
+        stamped = rows.withColumn("landed_at", F.timestamp_micros(F.lit(micros)))
         with self.versions.write("json", {"newest": [last_id + count, micros]}) as folder:
-            rows.write.partitionBy(["city"] if few else []).options(**_JSON_LINES).json(folder)
+            stamped.write.partitionBy("city").options(**_JSON_LINES).json(f"{folder}/staged")
+        self._release()
         return count
 
-    def stream(self) -> DataFrame:
-        """The landings made by :meth:`land` and the loose files, as a stream. A loose path is only read once."""
+    def stream(self, bookmark: str | None = None) -> DataFrame:
+        """All landings as a stream: the packed ones, the finished writes of :meth:`land`, and the loose files.
+
+        A loose path is read only once, and not at all if it has zero bytes. A stream that is resumed after a
+        compaction gets the packed landings again, unless the file ``bookmark`` recalls how it began.
+        """
+        self._release()
         files.create_folder(self.spark, self.folder)
-        landed = self.spark.readStream.load(f"{self.versions.path}/version=*", "json", LANDINGS, **_JSON_LINES)
-        loose = self.spark.readStream.load(self.folder, "binaryFile", _BINARY_FILES, **_JSON_FILES)
-        return landed.unionByName(_as_landings(loose, self.folder))
+        archive, packed_ids = self._origin(bookmark)
+        parent, _, name = (archive or f"{self.versions.path}/nothing").rpartition("/")
+        # As a pattern, the path may name a folder, a single file or nothing at all.
+        packed = self.spark.readStream.load(f"{parent}/{{{name}}}", "parquet", LANDINGS)
+        landed = self.spark.readStream.load(f"{self.versions.path}/version=*/released", "json", LANDINGS, **_JSON_LINES)
+        found = self.spark.readStream.load(self.folder, "binaryFile", _BINARY_FILES, **_JSON_FILES)
+        loose = _as_landings(found, self.folder)
+        if archive:
+            once_loose = self.spark.read.schema(LANDINGS).parquet(archive).where("landing_id < 0")
+            loose = loose.join(once_loose.select("landing_id"), "landing_id", "left_anti")
+        return union_all([landed.where(F.col("landing_id") > packed_ids), loose, packed])
 
     def compact(self) -> bool:
         """Pack the newest body of each path into large Parquet files. False if there was nothing to do."""
+        self._release()
         last_id, last_micros = self._high_water_mark()
         if [version.kind for version in self.versions.live()] == ["replace"] and self._loose().isEmpty():
             return False
         self._packed.replace(newest_landings(self.landings()), {"newest": [last_id, last_micros]})
         return True
 
+    def _release(self) -> None:
+        """Show the newest finished write to the streams, also if its writer was stopped before it could."""
+        for version in [version for version in self.versions.live() if version.kind == "json"][-1:]:
+            folder = self.versions.folder(version)
+            if files.exists(self.spark, f"{folder}/staged"):
+                files.move(self.spark, f"{folder}/staged", f"{folder}/released")
+
+    def _origin(self, bookmark: str | None) -> list:
+        """The archive with which a stream begins, if there is one, and the greatest id that was packed into it."""
+        if bookmark and files.exists(self.spark, bookmark):
+            return json.loads(files.read_text(self.spark, bookmark))
+        origin = [None, 0]
+        for base in (version for version in self.versions.live() if version.kind != "json"):
+            note = self.versions.note(base)
+            origin = [note["source"], 0] if base.kind == "link" else [self.versions.folder(base), note["newest"][0]]
+        if bookmark:
+            files.create_text(self.spark, bookmark, json.dumps(origin))
+        return origin
+
     def _loose(self) -> DataFrame:
         """The loose files that were written after whatever is packed for their path."""
         packed = self.archive().selectExpr("doc_path AS packed_path", "landed_at AS packed_at")

@@ -22,12 +22,27 @@ class UnknownCity(ValueError):
     """A city code that is not in the registry."""
 
 
+class InvalidRegistry(ValueError):
+    """A registry from which no sound requests can be made."""
+
+
 def read_registry(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The registry in a Parquet table or a ``.json`` array of cities; without a path, the default one."""
+    """The registry in a Parquet table or a ``.json`` array of cities; without a path, the default one.
+
+    It is refused if any field is missing, a place is not on the globe, or a code is repeated.
+    """
     if path is None:
         return small_frame(spark, DEFAULT_CITIES, REGISTRY)
     reader = spark.read.schema(REGISTRY)
-    return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+    registry = reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+    faults = {f"without {name}": f"count_if(coalesce(string({name}), '') = '')" for name in registry.columns}
+    faults["not on the globe"] = "count_if(abs(lat) > 90 OR abs(lon) > 180)"
+    faults["with a repeated abbr"] = "count(abbr) - count(DISTINCT abbr)"
+    counts = registry.selectExpr(*faults.values()).first()
+    if any(counts):
+        found = ", ".join(f"{count} {fault}" for fault, count in zip(faults, counts, strict=True) if count)
+        raise InvalidRegistry(f"the registry at {path} has faulty cities: {found}")
+    return registry
 
 
 def select_city(registry: DataFrame, code: str | None) -> DataFrame:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.frames import checkpoint_and_measure
 from aerostrata.functions.measures import is_loadable
 from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
 from aerostrata.operators.dedup import ARRIVAL_ORDER, SOURCE_ORDER
-from aerostrata.operators.flatten import LANDING_ORDER, explode_readings, without_repeated_entries
-from aerostrata.plans.clean import judge_files
+from aerostrata.operators.flatten import (
+    LANDING_ORDER,
+    explode_readings,
+    with_verdict,
+    without_accepted_bodies,
+    without_repeated_entries,
+)
 from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURE_COLUMNS, MEASURES, MINUTE_KEY, READING_KEY
 from aerostrata.session import in_parallel
+from aerostrata.sources.raw_zone import RawZone, zero_byte_landings
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 from aerostrata.streaming.job import StreamJob, near_readings
 
@@ -43,18 +52,26 @@ class WarehouseStream(StreamJob):
         self.tables += self.quarantine.tables
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_files(batch)
-        winners = explode_readings(without_repeated_entries(judged), *LANDING_ORDER, "doc_path")
-        marked = winners.withColumns({**minute_columns(), "loadable": is_loadable()})
-        readings, (loadable,) = checkpoint_and_measure(marked, "count_if(loadable)")
-        unloadable = readings.where("NOT loadable").withColumn("reason", F.lit("not_loadable"))
+        parsed = without_repeated_entries(without_accepted_bodies(with_verdict(batch)))
+        judged, (rejected,) = checkpoint_and_measure(parsed, "count_if(verdict <> 'accepted')")
+        winners = explode_readings(judged, *LANDING_ORDER, "doc_path")
+        readings = winners.withColumns({**minute_columns(), "loadable": is_loadable()})
+        loadable, unloadable = readings.selectExpr("count_if(loadable)", "count_if(NOT loadable)").first()
         order = [*LANDING_ORDER, "timestamp_utc"]
-        in_parallel(
-            self.spark,
-            lambda: self.quarantine.files.upsert(judged.where("verdict <> 'accepted'")),
-            lambda: self.quarantine.readings.upsert(unloadable),
-            lambda: load_rows(self.warehouse, readings.where("loadable"), loadable, order, carry=["landing_id"]),
-        )
+        writes = [partial(load_rows, self.warehouse, readings.where("loadable"), loadable, order, ["landing_id"])]
+        if rejected:
+            writes.append(partial(self.quarantine.files.upsert, judged.where("verdict <> 'accepted'")))
+        if unloadable:
+            set_aside = readings.where("NOT loadable").withColumn("reason", F.lit("not_loadable"))
+            writes.append(partial(self.quarantine.readings.upsert, set_aside))
+        in_parallel(self.spark, *writes)
+
+    def follow(self, raw: RawZone, every: str | None = None) -> StreamingQuery:
+        """Start on a raw folder, history included. Its zero-byte files, which no stream sees, are quarantined first."""
+        blank = zero_byte_landings(self.spark, raw.folder)
+        if not blank.isEmpty():
+            self.quarantine.files.upsert(with_verdict(blank))
+        return self.start(raw.stream(f"{self.folder}/origin"), every)
 
     def result(self) -> DataFrame:
         return self.warehouse.star().named_facts().select(*MINUTE_KEY, "landing_id", *MEASURES)
