@@ -5,17 +5,18 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aerostrata.frames import empty_frame
+from aerostrata.frames import empty_frame, estimated_bytes
 from aerostrata.functions.times import iso_instant, minute_columns
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
 from aerostrata.sources import files
 from aerostrata.sources.versions import Versions
 
-# RFC 4180 quoting, with white space kept and null as an empty field. A part is read by a single
-# task, because a field may hold line breaks, so parts are kept to about 60 MB.
+# RFC 4180 quoting, with white space kept and null as an empty field. A part in which a field holds
+# a line break is read by a single task, so parts are kept to about 60 MB.
 CSV_FORMAT = {
     "maxRecordsPerFile": "500000",
     "header": "true",
@@ -34,12 +35,13 @@ _POSITION = """struct(
 _AS_WRITTEN = f"{CITY_COLUMNS}, timestamp_utc timestamp, date_utc date, heure_utc string, aqi int, {POLLUTANT_COLUMNS}"
 
 
-def write_clean_csv(readings: DataFrame, path: str) -> None:
-    """Replace the CSV at ``path`` by clean readings, ordered by city and time across its parts."""
+def write_clean_csv(readings: DataFrame, path: str) -> str:
+    """Replace the CSV at ``path`` by clean readings, ordered by city and time. Returns the folder of its parts."""
     ordered = readings.orderBy(*READING_KEY).withColumns(minute_columns())
     text = ordered.withColumn("timestamp_utc", iso_instant("timestamp_utc")).select(*CSV_FIELDS)
     with Versions(readings.sparkSession, path).write() as folder:
         text.write.options(**CSV_FORMAT).csv(folder)
+    return folder
 
 
 def locate_csv(spark: SparkSession, path: str) -> str | None:
@@ -57,6 +59,21 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_AS_WRITTEN).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(location)
 
 
+def _splittable(lines: DataFrame) -> Column | None:
+    """A condition for the files of a scan that are worth splitting between tasks and allow it; None if all are small.
+
+    A file with a line break inside a field does not. Only the large files are searched for one.
+    """
+    settings = lines.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    if estimated_bytes(lines) <= smallest_split:
+        return None
+    is_large, path = F.col("_metadata.file_size") > smallest_split, F.col("_metadata.file_path")
+    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    broken = lines.where(is_large).where(open_quote).select(path).distinct().collect()
+    return is_large & ~path.isin([file for (file,) in broken])
+
+
 def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
     """Each row's ``position`` and its ``fields`` as text, picked by header name and in the header's order.
 
@@ -69,13 +86,17 @@ def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FI
     if first_line is None:
         return empty_frame(spark, ", ".join(["position bigint", *(f"{name} string" for name in fields)]))
     header = next(csv.reader(first_line))
-    # A file with line breaks inside fields cannot be split between tasks. Parts are small anyway,
-    # but a single file may be huge, so it is worth a pass to learn that it has none.
-    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    multiline = files.is_folder(spark, location) or not lines.where(open_quote).isEmpty()
-    options = {**CSV_FORMAT, "multiLine": multiline, "enforceSchema": False, "recursiveFileLookup": True}
+    options = {**CSV_FORMAT, "enforceSchema": False, "recursiveFileLookup": True}
     schema = StructType([StructField(name, StringType()) for name in header])
     present = [name for name in header if name in fields]
     absent = [f"string(null) AS {name}" for name in fields if name not in header]
     position = _POSITION.format(shared=len(files.absolute_path(spark, location)))
-    return spark.read.schema(schema).options(**options).csv(location).selectExpr(position, *present, *absent)
+
+    def read(chosen_files: Column, whole: bool) -> DataFrame:
+        rows = spark.read.schema(schema).options(**options, multiLine=whole).csv(location)
+        return rows.where(chosen_files).selectExpr(position, *present, *absent)
+
+    splittable = _splittable(lines)
+    if splittable is None:
+        return read(F.lit(True), whole=True)
+    return read(splittable, whole=False).union(read(~splittable, whole=True))
