@@ -80,7 +80,7 @@ def latest_by_max_ids(star: Star) -> DataFrame:
 def pollutant_means(star: Star) -> DataFrame:
     """Each city's exact mean of every pollutant, to two decimals. Only nulls are left out."""
     sums = [F.struct(sum_of_millionths(name), F.count(name), F.avg(name)) for name in POLLUTANTS]
-    named = [total.cast("struct<millionths bigint, n bigint, inexact double>") for total in sums]
+    named = [total.cast("struct<millionths decimal(38, 0), n bigint, inexact double>") for total in sums]
     cities = star.facts.groupBy("ville_id").agg(F.array(*named).alias("sums"))
 
     def mean(of: Column) -> Column:

@@ -84,7 +84,7 @@ def fill_hourly_gaps(star: Star, max_hours: int = 6) -> DataFrame:
 def exceedance_days(star: Star, limit: float = 25, min_hours: int = 18) -> DataFrame:
     """Per city and year, the days with ``min_hours`` hourly values whose exact mean PM2.5 is above ``limit``."""
     exactly_above = sum_of_millionths("pm2_5") > F.count("*") * round(limit * MILLION)
-    mean = F.coalesce(sum_of_millionths("pm2_5") / (F.count("*") * MILLION), F.avg("pm2_5"))
+    mean = F.coalesce(sum_of_millionths("pm2_5").cast("double") / (F.count("*") * MILLION), F.avg("pm2_5"))
     assessed = (
         star.hourly("pm2_5")
         .where("pm2_5 >= 0")

@@ -27,23 +27,24 @@ def is_loadable() -> Column:
 def sum_of_millionths(column: str) -> Column:
     """Aggregate: the exact sum, in millionths, of values taken as decimals of six places.
 
-    Integer sums do not depend on the order of rows, and cost a fraction of decimal ones. Only a
-    value near a tie in the seventh place needs the decimal cast. Null if the sum outgrows 64 bits.
+    The sum is a decimal of 38 digits, which no number of a city's facts outgrows. Casting to decimal is
+    slow, and only a huge value or one near a tie in the seventh place needs it. Null if a value has more
+    than 22 digits before the point, and so none after it.
     """
     scaled = f"{column} * 1e6"
     millionths = f"""
         CASE WHEN abs({column}) < 1e8 AND abs({scaled} - rint({scaled})) < 0.4D
              THEN CAST(rint({scaled}) AS bigint)
-             ELSE try_cast(try_cast({column} AS decimal(19, 6)) * {MILLION} AS bigint) END"""
-    return F.expr(f"if(max(abs({column})) < 9e12, try_sum({millionths}), null)")
+             ELSE CAST(try_cast({column} AS decimal(28, 6)) * {MILLION} AS decimal(28, 0)) END"""
+    return F.expr(f"if(max(abs({column})) < 1e22, sum({millionths}), null)")
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     """The exact quotient of two integers, rounded to ``places`` with halves away from zero."""
     scale = 10**places
-    twice = total.cast("decimal(20, 0)") * (2 * scale)
-    nudged = F.when(total < 0, twice - count).otherwise(twice + count)
-    return F.when(count > 0, F.call_function("div", nudged, count * 2) / float(scale))
+    twice = total.cast("decimal(38, 0)") * (2 * scale)
+    nudged, divisor = F.when(total < 0, twice - count).otherwise(twice + count), count * 2
+    return F.when(count > 0, ((nudged - nudged % divisor) / divisor / scale).cast("double"))
 
 
 def varies(column: str) -> Column:

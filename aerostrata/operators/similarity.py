@@ -2,8 +2,8 @@
 
 A pass sorts all vectors along a space-filling curve and compares each with a fixed number of others
 around it. Sorting by range keeps tasks equal even where many vectors coincide, and the work grows
-linearly. Passes along differently cut curves are added until an audit, an exact search for a small
-sample of the vectors, finds the matches good enough.
+linearly. Passes along differently cut curves, with ever wider windows, are added until an audit, an
+exact search for a small sample of the vectors, finds the matches good enough.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ MAX_PASSES = 32
 
 _KEY = ["owner", "item"]
 _CODE_BITS = 48
+_PASSES_PER_WIDTH = 4
+_SCORES_AT_ONCE = 2**22
+
+
+class AuditFailed(RuntimeError):
+    """Even the widest window did not give matches as close as were asked for."""
 
 
 def _vectors(points: pa.Table) -> np.ndarray:
@@ -89,7 +95,10 @@ def _match_along_curve(batches: Iterator[pa.RecordBatch], anchors: pa.Table, siz
     while current is not None:
         following = next(blocks, None)
         after = [following[: size // 2]] if following is not None else []
-        yield from _closest(current, pa.concat_tables([*before, current, *after, anchors.cast(current.schema)]))
+        around = pa.concat_tables([*before, current, *after, anchors.cast(current.schema)]).combine_chunks()
+        step = max(_SCORES_AT_ONCE // len(around), 1)
+        for start in range(0, len(current), step):
+            yield from _closest(current.slice(start, step), around)
         before, current = [current[size // 2 :]], following
 
 
@@ -104,7 +113,8 @@ def nearly_nearest(
     """Per ``owner`` and ``item``: the ``match_owner``, ``match_item`` and ``distance`` of a close ``vector``.
 
     The match belongs to another owner, and there is one whenever another owner exists. In a share
-    ``confidence`` of the audited points it is at most ``slack`` times as far as the closest.
+    ``confidence`` of the audited points it is at most ``slack`` times as far as the closest. If that is
+    not so after ``MAX_PASSES``, when blocks are 128 times ``block_size``, :class:`AuditFailed` is raised.
     """
     points = checkpoint(points.select(*_KEY, "vector"))
     layout = points.selectExpr(*_KEY, "owner AS match_owner", "item AS match_item", "double(null) AS distance")
@@ -119,12 +129,13 @@ def nearly_nearest(
     for seed in range(MAX_PASSES):
         coded = points.mapInArrow(partial(_with_curve_code, sample=_vectors(sample), seed=seed), coded_schema)
         in_order = coded.orderBy("code", F.xxhash64("vector"), F.xxhash64(*_KEY)).drop("code")
-        matches = in_order.mapInArrow(partial(_match_along_curve, anchors=ends, size=block_size), layout.schema)
+        size = block_size * 2 ** (seed // _PASSES_PER_WIDTH)
+        matches = in_order.mapInArrow(partial(_match_along_curve, anchors=ends, size=size), layout.schema)
         passes.append(checkpoint(matches))
         good = union_all(passes).join(allowed, _KEY).where("distance <= allowed").select(*_KEY).distinct().count()
         log.info("after pass %d, %d of %d audited matches are close enough", len(passes), good, len(sample))
         if good >= confidence * len(sample):
             break
     else:
-        log.warning("the matches fall short of the confidence asked for; a greater block size would help")
+        raise AuditFailed(f"only {good} of {len(sample)} audited matches are close enough")
     return keep_first(union_all(passes), _KEY, ["distance", "match_owner", "match_item"]) if seed else passes[0]

@@ -5,8 +5,9 @@ import pytest
 
 from aerostrata.analytics import geography
 from aerostrata.frames import small_frame
+from aerostrata.operators import similarity
 from aerostrata.operators.components import connected_components
-from aerostrata.operators.similarity import nearly_nearest
+from aerostrata.operators.similarity import AuditFailed, nearly_nearest
 from aerostrata.schemas import REGISTRY
 from tests.builders import registry, rows
 
@@ -81,5 +82,15 @@ def test_nine_in_ten_matches_are_nearly_the_nearest(spark):
     assert np.mean(distances <= 1.25 * np.array(least)) >= 0.9
 
 
+def test_the_window_widens_until_the_audit_passes_and_a_failed_audit_gives_no_result(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(400, 24)).tolist()
+    points = small_frame(spark, [(str(n), n, vector) for n, vector in enumerate(vectors)], VECTORS)
+    monkeypatch.setattr(similarity, "MAX_PASSES", 4)
+    with pytest.raises(AuditFailed):
+        nearly_nearest(points, slack=1.0001, confidence=1, block_size=50)
+    monkeypatch.setattr(similarity, "_PASSES_PER_WIDTH", 1)
+    assert nearly_nearest(points, slack=1.0001, confidence=1, block_size=50).count() == 400
+
+
 def test_a_single_owner_has_no_match(spark):
     assert rows(nearly_nearest(small_frame(spark, [("A", 1, [0.0]), ("A", 2, [1.0])], VECTORS))) == []
