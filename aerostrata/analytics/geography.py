@@ -13,6 +13,7 @@ from aerostrata.operators.components import connected_components
 from aerostrata.operators.skew import with_group_figures
 from aerostrata.operators.spatial import CELL_LIMIT, nearest_others, pairs_within, patch_of, weight_in_reach
 from aerostrata.operators.star import Star
+from aerostrata.session import task_count
 
 NEIGHBOUR_KM = 50.0
 
@@ -28,7 +29,8 @@ def neighbour_correlation(star: Star, km: float = NEIGHBOUR_KM, cell_limit: int
     """For cities at most ``km`` apart, the correlation of their PM2.5 at the minutes that both have.
 
     A city's day travels as one map of at most 1,440 values, so the joins move a row per day, not
-    per fact, and a busy city weighs no more in them than any other.
+    per fact, and a busy city weighs no more in them than any other. The pairs take few bytes but
+    stand for much work, so they are dealt to a stated number of tasks before they meet the days.
     """
     points = star.cities.select("ville_id", "abbr", point("latitude", "longitude").alias("at"))
     pairs = (
@@ -40,7 +42,8 @@ def neighbour_correlation(star: Star, km: float = NEIGHBOUR_KM, cell_limit: int
     days = star.facts.where("pm2_5 >= 0").groupBy("ville_id", "date_id").agg(values)
     pair = ["abbr_a", "abbr_b", "distance_km"]
     return (
-        pairs.join(days.toDF("a", "date_id", "day_a"), "a")
+        pairs.repartition(task_count(pairs.sparkSession), "a")
+        .join(days.toDF("a", "date_id", "day_a").hint("merge"), "a")
         .join(days.toDF("b", "date_id", "day_b"), ["b", "date_id"])
         .select(*pair, "day_b", F.explode("day_a").alias("heure_id", "x"))
         .select(*pair, "x", F.try_element_at("day_b", "heure_id").alias("y"))

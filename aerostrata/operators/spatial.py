@@ -8,22 +8,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise, starmap
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint, union_all
+from aerostrata.frames import checkpoint
 from aerostrata.functions.globe import AXES, cell_of, chord, chord_of, distance_km, norm, z_order
 from aerostrata.operators.dedup import keep_first
-from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import numbered
 from aerostrata.operators.timelines import in_blocks
+from aerostrata.session import task_count
 
 CELL_LIMIT = 256
 
-# Cells shrink by this factor from one depth to the next. At the last depth they are millimetres wide.
+# The grids in which nearest neighbours are sought differ by this factor.
 _ZOOM = 4
-_DEPTHS = 14
 _CURVE_BLOCK = 4096
 
 
@@ -35,76 +37,95 @@ def _probe(points: DataFrame, radius: Column | float, side: Column | float) -> D
     return points.withColumn("cell", F.struct(*AXES)).drop(*AXES)
 
 
-def pairs_within(points: DataFrame, km: float, cell_limit: int = CELL_LIMIT) -> DataFrame:
-    """Each point with every point at most ``km`` away, itself included, as ``other`` and ``distance_km``.
+def _near_pairs(points: DataFrame, radius: float, cell_limit: int, layer: Sequence[str] = ()) -> DataFrame:
+    """Each point with at least all those of its ``layer``, as ``other``, that are within ``radius`` on every axis.
 
-    The work is proportional to the result. A crowded cell is dealt into shards of about
-    ``cell_limit`` points, which go to different tasks.
+    A crowded cell is dealt into shards of about ``cell_limit`` points. The number of tasks is stated,
+    because adaptive execution would merge them by the size of their input, not of their output.
     """
-    radius = chord_of(km)
-    housed = points.select(F.struct(*points.columns).alias("other"), cell_of("at", 2 * radius).alias("cell"))
-    shards = housed.groupBy("cell").agg(F.ceil(F.count("*") / cell_limit).alias("shards"))
-    residents = housed.join(shards, "cell").selectExpr("cell", "other", "pmod(xxhash64(other), shards) AS shard")
-    visitors = _probe(points, radius, 2 * radius).join(shards, "cell")
+    key = [*layer, "cell"]
+    housed = points.select(*layer, F.struct(*points.columns).alias("other"), cell_of("at", 2 * radius).alias("cell"))
+    shards = housed.groupBy(*key).agg(F.ceil(F.count("*") / cell_limit).alias("shards"))
+    residents = housed.join(shards, key).selectExpr(*key, "other", "pmod(xxhash64(other), shards) AS shard")
+    visitors = _probe(points, radius, 2 * radius).join(shards, key)
     return (
         visitors.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        .join(residents, ["cell", "shard"])
-        .select(*points.columns, "other", distance_km("at", "other.at").alias("distance_km"))
-        .where(F.col("distance_km") <= km)
+        .repartition(task_count(points.sparkSession), *key, "shard")
+        .join(residents.hint("shuffle_hash"), [*key, "shard"])
+        .select(*points.columns, "other")
     )
 
 
+def pairs_within(points: DataFrame, km: float, cell_limit: int = CELL_LIMIT) -> DataFrame:
+    """Each point with every point at most ``km`` away, itself included, as ``other`` and ``distance_km``.
+
+    The work is proportional to the result.
+    """
+    pairs = _near_pairs(points, chord_of(km), cell_limit)
+    return pairs.withColumn("distance_km", distance_km("at", "other.at")).where(F.col("distance_km") <= km)
+
+
+def _patch_side(km: float) -> float:
+    return chord_of(km) / math.sqrt(3)
+
+
 def patch_of(at: str, km: float, layer: Sequence[str] = ()) -> Column:
     """The name of a point's patch: a cube so small that any two points in it are within ``km``."""
-    cell = cell_of(at, chord_of(km) / math.sqrt(3))
+    cell = cell_of(at, _patch_side(km))
     return F.concat_ws(":", *(cell[axis] for axis in AXES), *layer)
 
 
+def _boxes(places: DataFrame, km: float, layer: Sequence[str], size: int) -> DataFrame:
+    """Each patch cut along a space-filling curve into boxes of up to ``size`` places, from ``at`` to ``high``."""
+    coded = places.withColumns({"patch": patch_of("at", km, layer), "code": z_order("at")})
+    curve, _ = numbered(coded, ["patch", "code", "at"], "step")
+    corners = [
+        F.struct(*(extreme(f"at.{axis}").alias(axis) for axis in AXES)).alias(name)
+        for name, extreme in (("at", F.min), ("high", F.max))
+    ]
+    contents = [F.sum("weight").alias("weight"), F.collect_list(F.struct("at", "weight")).alias("places")]
+    stretches = curve.groupBy(*layer, "patch", F.expr(f"step div {size} AS stretch"))
+    return checkpoint(stretches.agg(F.min("step").alias("box"), *corners, *contents).drop("stretch"))
+
+
+def _weights_within(radius: float, places: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """For each place of each box, the weight of those places of the other box that are within ``radius``."""
+    here, there = ([axis.to_numpy() for axis in side.values.field("at").flatten()] for side in (places, others))
+    weights, found = others.values.field("weight").to_numpy(), np.zeros(len(places.values), np.int64)
+    extents = (starmap(slice, pairwise(side.offsets.to_pylist())) for side in (places, others))
+    for own, other in zip(*extents, strict=True):
+        squares = sum(np.square(a[own, None] - b[other]) for a, b in zip(here, there, strict=True))
+        found[own] = (np.sqrt(squares) <= radius) @ weights[other]
+    return pa.ListArray.from_arrays(places.offsets, found)
+
+
 def weight_in_reach(places: DataFrame, km: float, layer: Sequence[str] = (), cell_limit: int = CELL_LIMIT) -> DataFrame:
     """Per place and ``patch``, the total ``weight`` of the patch's places within ``km``, where there are any.
 
-    ``places`` has one row per ``layer`` and point; layers do not see each other. Pairs are formed
-    only with cells of up to ``cell_limit`` places. A fuller cell counts whole if its bounding box is
-    in reach, not at all if the box is out of reach, and is otherwise looked at in smaller cells.
+    ``places`` has one row per ``layer`` and point; layers do not see each other. Places are gathered into
+    boxes of up to ``cell_limit``. Most pairs of boxes are wholly in or out of reach and are settled as a
+    pair. Only the others are compared place by place, in units of bounded size that are dealt to all tasks.
     """
-    radius, key = chord_of(km), [*layer, "cell"]
-    side = radius / math.sqrt(3) * _ZOOM
-    targets = places.select(*layer, F.col("at").alias("to"), patch_of("at", km, layer).alias("patch"), "weight")
-    probes, found = _probe(places.select(*layer, "at"), radius, side), []
-    corners = [
-        F.struct(*(extreme(f"to.{axis}").alias(axis) for axis in AXES)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
-    nearest = norm("greatest(low.{0} - at.{0}, at.{0} - high.{0}, 0D)")
-    farthest = norm("greatest(at.{0} - low.{0}, high.{0} - at.{0})")
-    for depth in range(_DEPTHS):
-        targets = targets.withColumn("cell", cell_of("to", side))
-        side /= _ZOOM
-        full = checkpoint(
-            targets.groupBy(*key)
-            .agg(
-                F.count("*").alias("places"),
-                F.sum("weight").alias("weight"),
-                F.when(F.min("patch") == F.max("patch"), F.min("patch")).alias("patch"),
-                F.collect_set(cell_of("to", side)).alias("parts"),
-                *corners,
-            )
-            .where((F.col("places") > cell_limit) & F.lit(depth < _DEPTHS - 1))
-        )
-        settled = full.isEmpty()
-        sparse = targets if settled else lookup(targets, full.select(*key), key, ["to"], "left_anti")
-        found.append(probes.join(sparse, key).where(chord("at", "to") <= radius))
-        if settled:
-            break
-        boxed = checkpoint(lookup(probes, full, key, ["at"]).where(nearest <= radius))
-        whole = F.col("patch").isNotNull() & (farthest <= radius)
-        found.append(boxed.where(whole))
-        probes = boxed.where(~whole).select(*layer, "at", F.explode("parts").alias("cell"))
-        if probes.isEmpty():
-            break
-        targets = checkpoint(lookup(targets, full.select(*key), key, ["to"], "left_semi"))
-    credits = union_all(part.select(*layer, "at", "patch", "weight") for part in found)
-    return credits.groupBy(*layer, "at", "patch").agg(F.sum("weight").alias("weight"))
+    radius, tasks = chord_of(km), task_count(places.sparkSession)
+    boxes = _boxes(places, km, layer, cell_limit)
+    nearest = norm("greatest(other.at.{0} - high.{0}, at.{0} - other.high.{0}, 0D)")
+    farthest = norm("greatest(other.high.{0} - at.{0}, high.{0} - other.at.{0})")
+    candidates = _near_pairs(boxes.drop("places"), radius + _patch_side(km), cell_limit, layer).where(nearest <= radius)
+    pair = ["box", F.col("other.box").alias("other_box"), "other.patch", "other.weight"]
+    pairs = checkpoint(candidates.select(*pair, (farthest <= radius).alias("whole")))
+    contents = boxes.select(*layer, "box", "places")
+    settled = pairs.where("whole").groupBy("box", "patch").agg(F.sum("weight").alias("weight")).join(contents, "box")
+    weights = F.arrow_udf(lambda own, other: _weights_within(radius, own, other), "array<bigint>").asNondeterministic()
+    compared = (
+        pairs.where("NOT whole")
+        .join(contents.selectExpr("box AS other_box", "places AS others"), "other_box")
+        .repartition(tasks, "box")
+        .join(contents.hint("shuffle_hash"), "box")
+        .select(*layer, "patch", "places.at", weights("places", "others").alias("weight"))
+        .select(*layer, "patch", F.inline(F.arrays_zip("at", "weight")))
+    )
+    credits = compared.union(settled.select(*layer, "patch", F.explode("places.at"), "weight"))
+    return credits.groupBy(*layer, "at", "patch").agg(F.sum("weight").alias("weight")).where("weight > 0")
 
 
 def _search_radii(points: DataFrame, name: str, count: int) -> DataFrame:
