@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -41,16 +41,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def _observed(rows: DataFrame, aggregates: Sequence[str]) -> tuple[DataFrame, Callable[[], list]]:
+    observation, names = Observation(), [str(n) for n in range(len(aggregates))]
+    figures = [F.expr(aggregate).alias(name) for name, aggregate in zip(names, aggregates, strict=True)]
+    return rows.observe(observation, *figures) if figures else rows, lambda: [observation.get[name] for name in names]
+
+
 def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
     """Checkpoint ``rows``, and take SQL ``aggregates`` of them in the same pass.
 
     They are taken in the job's last stage, where Spark counts a task once however often it is run.
     """
-    observation = Observation()
-    figures = [F.expr(aggregate).alias(str(n)) for n, aggregate in enumerate(aggregates)]
-    stored = checkpoint(rows.observe(observation, *figures))
-    found = observation.get
-    return stored, [found[str(n)] for n in range(len(figures))]
+    observed, figures = _observed(rows, aggregates)
+    return checkpoint(observed), figures()
+
+
+def write_and_measure(rows: DataFrame, path: str, *aggregates: str) -> list:
+    """Write ``rows`` to a new Parquet folder, and take SQL ``aggregates`` of them in the same pass."""
+    observed, figures = _observed(rows, aggregates)
+    observed.write.parquet(path)
+    return figures()
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -29,6 +29,7 @@ def extract_tables(etl: Etl, folder: str) -> Dataset:
     tables = {
         "villes": etl.collector.registry,
         "api_calls": call_log(spark, etl.site.calls).read(),
+        "repair_calls": call_log(spark, etl.site.calls).read().where("endpoint = 'history'"),
         "raw_documents": raw.landings(),
         "readings": archive_readings(raw.files()),
         "clean_rows": _as_delivery(read_csv_text(spark, etl.site.clean_csv)),

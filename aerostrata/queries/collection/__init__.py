@@ -13,6 +13,7 @@ from aerostrata.functions.documents import entry_count, envelope_fields, list_le
 from aerostrata.operators.flatten import with_verdict
 from aerostrata.operators.requests import backfill_requests
 from aerostrata.plans.collect import Collection, Collector
+from aerostrata.plans.repair import fill_holes
 from aerostrata.session import work_folder
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.provider import RecordedProvider
@@ -147,3 +148,14 @@ def refetch_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
             "coalesce(new_verdict, verdict) AS verdict",
         )
     )
+
+
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request every hole in the cities' hourly series, land the answers, and show which holes closed.
+
+    One row per hole. An answered one is 'closed', 'partial' or 'open' by how many of its hours its file
+    has an entry for. The others have 'failed', or belong to a city that is 'unregistered'.
+    """
+    data = Dataset(spark, data_dir)
+    raw = RawZone(spark, work_folder(spark, "repair"))
+    return fill_holes(Collector(data.registry(), RecordedProvider(data.repair_calls()), raw), data.readings()).holes

@@ -122,7 +122,7 @@ requests AS (
     FROM (FROM villes, periods) LEFT JOIN answers USING (endpoint, lat, lon, range_start, range_end)
 ),
 
--- The raw folder as stored, as each run leaves it, and as the log of all landings.
+-- The raw folder as stored, as each run leaves it, and as the log of all landings; then the replies to repairs.
 stored_files AS (
     SELECT * FROM raw_documents
     QUALIFY row_number() OVER (PARTITION BY doc_path ORDER BY landed_at DESC, landing_id DESC) = 1
@@ -140,6 +140,8 @@ raw_files AS (
     SELECT * FROM new_files
     UNION ALL BY NAME
     SELECT *, 'log' AS run FROM raw_documents
+    UNION ALL BY NAME
+    SELECT call_id AS landing_id, body, 'repair' AS run FROM repair_calls
 ),
 parsed_files AS (
     SELECT *, try_cast(body AS JSON) AS doc, json_extract(doc, '$.list[*]') AS list,

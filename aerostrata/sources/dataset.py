@@ -34,6 +34,10 @@ class Dataset:
         """The log of calls to the provider."""
         return self._read("api_calls", schemas.API_CALLS)
 
+    def repair_calls(self) -> DataFrame:
+        """The log of calls from which holes in the hourly series are filled."""
+        return self._read("repair_calls", schemas.API_CALLS)
+
     def landings(self) -> DataFrame:
         """Every write to the raw folder."""
         return self._read("raw_documents", schemas.LANDINGS)

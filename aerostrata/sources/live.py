@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerostrata.frames import checkpoint
-from aerostrata.operators.numbering import with_sequence
+from aerostrata.operators.numbering import numbered
 from aerostrata.schemas import API_CALLS
-from aerostrata.sources.provider import MAX_ATTEMPTS, REQUEST, RETRY_WAITS, TIMEOUT_SECONDS, with_answers
+from aerostrata.session import work_folder
+from aerostrata.sources.provider import MAX_ATTEMPTS, REQUEST, RETRY_WAITS, TIMEOUT_SECONDS, recorded_outcomes
 from aerostrata.sources.table import Table
 
 # What each endpoint adds to the provider's base address.
@@ -115,9 +116,10 @@ def _make_calls(batches: Iterator[pa.RecordBatch], client: ApiClient, schema: pa
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Answers requests by calling the API, once for all cities that share a place.
+    """Answers requests by calling the API, once for all cities of a wave that share a place.
 
     Requests go out in waves that take about ``wave_seconds``, so a stop loses that much work at most.
+    They are written once, with a folder for each wave, and a wave reads no other.
     Every call is added to the ``call_log``, if there is one, from which a run can be examined or replayed.
     """
 
@@ -133,13 +135,17 @@ class LiveProvider:
         if not self.ready:
             return
         start = self.call_log.versions.note().get("next_ticket", 0) if self.call_log else 0
-        queue, count = with_sequence(requests.select(*REQUEST).distinct(), "ticket", start)
-        wave_size = math.ceil(self.client.calls_per_second * self.wave_seconds)
-        for first in range(start, start + count, wave_size):
-            calls = self._send(queue.where(F.col("ticket").between(first, first + wave_size - 1)))
+        # In this order the cities of a place are neighbours, and yet a crowd of them can be cut.
+        queue, count = numbered(requests, [*REQUEST, "doc_path"], "ticket", start)
+        spark, wave_size = requests.sparkSession, math.ceil(self.client.calls_per_second * self.wave_seconds)
+        folder = work_folder(spark, "requests")
+        queue.selectExpr("*", f"(ticket - {start}) div {wave_size} AS wave").write.parquet(folder, partitionBy="wave")
+        for number in range(math.ceil(count / wave_size)):
+            wave = spark.read.schema(queue.schema).parquet(f"{folder}/wave={number}")
+            calls = self._send(wave.groupBy(*REQUEST).agg(F.min("ticket").alias("ticket")))
             if self.call_log:
                 self.call_log.append(calls, {"next_ticket": start + count})
-            yield with_answers(requests, calls, "inner")
+            yield wave.drop("ticket").join(recorded_outcomes(calls).drop("answered").hint("merge"), list(REQUEST))
 
     def _send(self, wave: DataFrame) -> DataFrame:
         """Make the calls of a wave, and checkpoint them so that no later step can make them again."""

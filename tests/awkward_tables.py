@@ -23,6 +23,7 @@ from tests.builders import csv_row, reading, star_records, utc
 SCHEMAS = {
     "villes": schemas.REGISTRY,
     "api_calls": schemas.API_CALLS,
+    "repair_calls": schemas.API_CALLS,
     "raw_documents": schemas.LANDINGS,
     "readings": schemas.READINGS,
     "clean_rows": schemas.DELIVERIES,
@@ -109,9 +110,7 @@ def _raw_documents(chance: Random) -> list[dict]:
     return made
 
 
-def _api_calls(chance: Random) -> list[dict]:
-    ranges = [("current", SNAPSHOT_AT, SNAPSHOT_AT), ("history", utc("2024-03-07 23:00"), utc("2024-03-08"))]
-    ranges += [("history", *month) for month in month_ranges(AS_OF, 3)]
+def _calls(chance: Random, ranges: list[tuple]) -> list[dict]:
     made = [
         {
             **dict(zip(("lat", "lon", "endpoint", "range_start", "range_end"), (*place, *asked), strict=True)),
@@ -152,12 +151,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     readings = _readings(chance)
     required = (*schemas.CITY_FIELDS, "aqi")
     storable = [r for r in readings if all(r[name] not in (None, "", "TOOLONG") for name in required)]
+    runs = [("current", SNAPSHOT_AT, SNAPSHOT_AT), ("history", utc("2024-03-07 23:00"), utc("2024-03-08"))]
+    runs += [("history", *month) for month in month_ranges(AS_OF, 3)]
+    hours = [FIRST_HOUR + timedelta(hours=n) for n in range(60)]
     return {
         "villes": [dict(zip(("abbr", "nom", "lat", "lon", "pays"), fields, strict=True)) for fields in CITIES],
-        "api_calls": _api_calls(chance),
+        "api_calls": _calls(chance, runs),
         "raw_documents": _raw_documents(chance),
         "readings": readings,
         "clean_rows": _clean_rows(chance),
+        "repair_calls": _calls(chance, [("history", hour, hour) for hour in hours]),
         **star_records([r for r in storable if r["abbr"] != "#1" and r["timestamp_utc"] < utc("2024-03-04")]),
     }
 

@@ -12,14 +12,16 @@ import pytest
 from pyspark import TaskContext
 
 from aerostrata.frames import small_frame
+from aerostrata.operators.flatten import archive_readings
 from aerostrata.operators.requests import hourly_requests, repeated_requests
 from aerostrata.plans.collect import Collector
-from aerostrata.sources import raw_zone
+from aerostrata.plans.repair import fill_holes
+from aerostrata.schemas import READINGS
 from aerostrata.sources.live import ApiClient, LiveProvider, http_get
 from aerostrata.sources.provider import RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
-from aerostrata.sources.registry import UnknownCity, read_registry
-from tests.builders import registry, rows, utc
+from aerostrata.sources.registry import InvalidRegistry, UnknownCity, read_registry
+from tests.builders import frame, reading, registry, rows, utc
 
 KEY = "made-up-key"
 CLIENT = ApiClient("https://provider.invalid/air", KEY, calls_per_second=1000, workers=2, retry_waits=(0, 0))
@@ -179,11 +181,33 @@ def test_a_lost_task_is_run_again_and_its_answers_land_once(collector, raw):
     assert len(rows(raw.landings())) == len(landed(raw)) == 6
 
 
-def test_many_cities_share_files_instead_of_getting_a_tiny_one_each(collector, raw, folder, monkeypatch):
-    monkeypatch.setattr(raw_zone, "MOST_CITY_FOLDERS", 1)
-    collector.hour(utc("2024-03-08"))
-    assert not list(Path(folder).rglob("city=*"))
-    assert list(landed(raw)) == ["AAA/AAA_20240308T000000Z.json", "BBB/BBB_20240308T000000Z.json"]
+def test_every_city_has_its_folder_however_many_there_are(spark, collector, folder):
+    codes = [f"C{n}" for n in range(150)]
+    replace(collector, registry=registry(spark, *codes)).hour(utc("2024-03-08"))
+    found = {file.parent.name: json.loads(file.read_text())["doc_path"] for file in Path(folder).rglob("part-*.json")}
+    assert found == {f"city={code}": f"{code}/{code}_20240308T000000Z.json" for code in codes}
+
+
+def test_a_wave_reads_only_its_own_requests(spark):
+    requests = hourly_requests(registry(spark, *"ABCDEFG"), utc("2024-03-08"))
+    waves = list(replace(answering(), wave_seconds=0.003).answers(requests))
+    assert [spark.read.parquet(*wave.inputFiles()).count() for wave in waves] == [3, 3, 1]
+    assert [code for wave in waves for (code,) in rows(wave, "abbr")] == list("ABCDEFG")
+
+
+def test_filled_holes_are_found_by_cleaning_and_are_not_fetched_again(spark, collector, raw):
+    def transport(url, parameters, timeout):
+        return 200 + 300 * int(parameters["lat"]), json.dumps({"list": [{"dt": parameters["start"]}]})
+
+    collector = replace(collector, provider=LiveProvider(replace(CLIENT, transport=transport)))
+    known = [reading(f"2024-03-07 0{hour}:00", code) for code in ("AAA", "BBB") for hour in (1, 3)]
+    for attempts in (1, 0):
+        counts, holes = fill_holes(collector, frame(spark, known, READINGS))
+        assert rows(holes, "status", "attempts") == [("closed", attempts), ("failed", 3)]
+    assert counts == {"closed": 1, "partial": 0, "open": 0, "failed": 1, "unregistered": 0}
+    assert rows(archive_readings(raw.landings()), "doc_path", "doc_kind", "timestamp_utc") == [
+        ("AAA/AAA_gap_20240307T020000Z_20240307T020000Z.json", "backfill", utc("2024-03-07 02:00"))
+    ]
 
 
 def test_only_hours_and_months_of_registered_cities_can_be_requested_again(spark):
@@ -201,3 +225,14 @@ def test_the_registry_is_built_in_or_read_from_json(spark, tmp_path):
     (tmp_path / "cities.json").write_text(json.dumps(cities, indent=2))
     assert rows(read_registry(spark, f"{tmp_path}/cities.json")) == [("A", "Å", 1.0, 2.5, "XA")]
     assert rows(read_registry(spark), "abbr") == [("AMS",), ("BJS",), ("LON",), ("PAR",), ("TNR",)]
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [({"abbr": None}, "1 without abbr"), ({"nom": ""}, "1 without nom"), ({"lat": 91}, "globe"), ({}, "repeated")],
+)
+def test_a_faulty_registry_is_refused(spark, tmp_path, change, complaint):
+    city = {"abbr": "A", "nom": "a", "lat": 90, "lon": -180, "pays": "XA"}
+    (tmp_path / "cities.json").write_text(json.dumps([city, city | change]))
+    with pytest.raises(InvalidRegistry, match=complaint):
+        read_registry(spark, f"{tmp_path}/cities.json")
