@@ -22,6 +22,7 @@ from aerostrata.plans.etl import RETRY_DELAY_SECONDS, Etl
 from aerostrata.plans.extract import extract_tables
 from aerostrata.plans.load import Delivery, LoadRefused, load_delivery, load_strictly
 from aerostrata.plans.maintenance import apply_revisions
+from aerostrata.plans.repair import fill_holes
 from aerostrata.plans.site import Site
 from aerostrata.queries.catalogue import all_queries
 from aerostrata.schemas import API_CALLS
@@ -31,7 +32,7 @@ from aerostrata.sources.database import Database, SqlWarehouse
 from aerostrata.sources.live import ApiClient, LiveProvider
 from aerostrata.sources.provider import Provider, RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
-from aerostrata.sources.registry import UnknownCity, read_registry
+from aerostrata.sources.registry import InvalidRegistry, UnknownCity, read_registry
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 from aerostrata.streaming.ingest import WarehouseStream
 
@@ -70,22 +71,32 @@ def _etl(options: Namespace, fetching: bool = False) -> Etl:
     return Etl(site, collector, _warehouse(spark, site, options), options.retry_delay)
 
 
+def _print_outputs(etl: Etl) -> None:
+    for name, location in etl.outputs().items():
+        print(f"{name}: {location}")
+
+
 def hourly(options: Namespace) -> None:
     """Collect an hour, rebuild the clean CSV, export it by city and load what is new."""
-    print(*_etl(options, fetching=True).hourly(options.hour), sep="\n")
+    etl = _etl(options, fetching=True)
+    print(*etl.hourly(options.hour), sep="\n")
+    _print_outputs(etl)
 
 
 def snapshot(options: Namespace) -> None:
     """Collect the current readings, clean, load, and write the nine reports."""
     etl = _etl(options, fetching=not options.reports_only)
-    for name, report in etl.snapshot(options.at, options.reports_only).items():
+    for name, report in etl.snapshot(options.at, options.reports_only).tables.items():
         print(name)
         report.show(truncate=False)
+    _print_outputs(etl)
 
 
 def bootstrap(options: Namespace) -> None:
     """Complete the raw history, rebuild the clean CSV, and load it if it has changed."""
-    print(_etl(options, fetching=True).bootstrap(options.as_of, options.months))
+    etl = _etl(options, fetching=True)
+    print(etl.bootstrap(options.as_of, options.months))
+    _print_outputs(etl)
 
 
 def collect(options: Namespace) -> None:
@@ -106,9 +117,15 @@ def refetch(options: Namespace) -> None:
     print(etl.collector.refetch(etl.quarantine.files.read().select("doc_path").distinct()))
 
 
+def fill(options: Namespace) -> None:
+    """Fetch the hours that are missing between each city's readings."""
+    collector = _etl(options, fetching=True).collector
+    print(fill_holes(collector, archive_readings(collector.raw.files())).counts)
+
+
 def clean(options: Namespace) -> None:
-    """Rebuild the clean CSV from the whole raw folder."""
-    _etl(options).clean()
+    """Rebuild the clean CSV from the whole raw folder, and print where it lies."""
+    print(_etl(options).clean())
 
 
 def export(options: Namespace) -> None:
@@ -145,8 +162,14 @@ def revise(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Clean and load only the documents that have landed since the last time."""
     etl = _etl(options)
-    job = WarehouseStream(etl.warehouse.spark, f"{etl.site.streams}/warehouse", etl.warehouse, etl.quarantine)
-    job.start(etl.collector.raw.stream(), options.every).awaitTermination()
+    folder = f"{etl.site.streams}/{etl.warehouse.target}"
+    job = WarehouseStream(etl.warehouse.spark, folder, etl.warehouse, etl.quarantine)
+    job.follow(etl.collector.raw, options.every).awaitTermination()
+
+
+def outputs(options: Namespace) -> None:
+    """Print where the present clean CSV, exports and reports lie."""
+    _print_outputs(_etl(options))
 
 
 def compact(options: Namespace) -> None:
@@ -201,7 +224,7 @@ def build_parser() -> ArgumentParser:
         return command
 
     whole_runs = (hourly, snapshot, bootstrap)
-    steps = (collect, backfill, refetch, clean, export, load, sync, revise, stream, compact, extract)
+    steps = (collect, backfill, refetch, fill, clean, export, load, sync, revise, stream, outputs, compact, extract)
     of = {run: add(run, installation) for run in (*whole_runs, *steps)} | {query: add(query), queries: add(queries)}
     instant, last_hour = datetime.fromisoformat, now - timedelta(hours=1)
     of[hourly].add_argument("--hour", type=instant, default=last_hour, help="any instant in it (default: the last)")
@@ -231,7 +254,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("aerostrata").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (NotConfigured, UnknownCity, LoadRefused, FileNotFoundError) as error:
+    except (NotConfigured, InvalidRegistry, UnknownCity, LoadRefused, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

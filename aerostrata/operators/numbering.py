@@ -37,8 +37,16 @@ def with_sequence(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame
     return marked.withColumn(name, F.expr(f"{first_of_slice} + ({name} & {2**_ROW_BITS - 1})")), total
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """``rows`` sorted and numbered without gaps from ``start``, and how many they are."""
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, count: int | None = None
+) -> tuple[DataFrame, int]:
+    """``rows`` sorted and numbered without gaps from ``start``, and how many they are.
+
+    For checkpointed rows that all differ in ``order``, give their ``count``: a few need no job of their own.
+    """
+    if count is not None and count <= CROWD_LIMIT:
+        in_one_task = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_one_task.withColumn(name, F.monotonically_increasing_id() + start), count
     return with_sequence(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 

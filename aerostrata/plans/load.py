@@ -14,16 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
+from aerostrata.frames import checkpoint_and_measure
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.flatten import type_csv_rows
-from aerostrata.operators.numbering import numbered
 from aerostrata.operators.star import city_members, date_members, time_members, with_surrogate_keys
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURES, MINUTE_KEY
 from aerostrata.session import in_parallel
 from aerostrata.sources.clean_csv import locate_csv, read_csv_text
-from aerostrata.sources.warehouse import FACTS, Extent, StarTable, Warehouse
+from aerostrata.sources.warehouse import FACTS, StarTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ class TableLoad(NamedTuple):
     @classmethod
     def of(cls, table: StarTable, offered: int, inserted: int) -> TableLoad:
         """The figures of a load into ``table`` that has just ended."""
-        return cls(table.layout.name, offered, inserted, table.extent().rows)
+        return cls(table.layout.name, offered, inserted, table.row_count())
 
 
 class LoadReport(NamedTuple):
@@ -78,18 +77,6 @@ class Delivery:
         return self.rows.where("faults = ''").drop("text", "faults")
 
 
-def insert_with_ids(table: StarTable, rows: DataFrame) -> DataFrame:
-    """Insert rows whose keys the table lacks, and return them with their ids.
-
-    Ids go on without gaps from the greatest stored one, in key order, so they depend on nothing
-    but the data.
-    """
-    before = table.extent()
-    added, count = numbered(rows, table.layout.key, table.layout.id, before.last_id + 1)
-    table.insert(added, Extent(before.rows + count, before.last_id + count))
-    return added
-
-
 class MergedMembers(NamedTuple):
     """The members that were offered to a dimension, each with its id, and what that did to the table."""
 
@@ -106,7 +93,7 @@ def merge_members(dimension: StarTable, members: DataFrame) -> MergedMembers:
         f"count_if({id_column} IS NULL)",
     )
     if unseen:
-        added = insert_with_ids(dimension, matched.where(f"{id_column} IS NULL"))
+        added, _ = dimension.insert(matched.where(f"{id_column} IS NULL"), unseen)
         matched = matched.where(f"{id_column} IS NOT NULL").unionByName(added)
     return MergedMembers(matched, TableLoad.of(dimension, offered, unseen))
 
@@ -152,9 +139,7 @@ def load_rows(
     offered = keep_first(dimensions.with_keys(rows, order), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
     stored = warehouse.facts.read(dimensions.date_ids()).select(*FACTS.key, FACTS.id)
     # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
-    unseen, inserted = checkpoint_and_count(offered.join(stored, list(FACTS.key), "left").where(f"{FACTS.id} IS NULL"))
-    if inserted:
-        insert_with_ids(warehouse.facts, unseen)
+    _, inserted = warehouse.facts.insert(offered.join(stored, list(FACTS.key), "left").where(f"{FACTS.id} IS NULL"))
     report = LoadReport(*(merged.load for merged in dimensions), TableLoad.of(warehouse.facts, count, inserted))
     log.info("%s", report)
     return report

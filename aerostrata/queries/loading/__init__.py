@@ -65,7 +65,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a copy of the warehouse, reload it from the newest delivery, and return its facts.
 
-    This is how revisions take effect in an insert-only warehouse. Ids start again from 1 in key order.
+    This is how revisions take effect in an insert-only warehouse. Members are numbered from 1 in key order.
     A delivery without a valid row empties nothing.
     """
     data, site = Dataset(spark, data_dir), Site(work_folder(spark, "reset"))
@@ -89,7 +89,7 @@ def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             outcome = ("loaded", load_strictly(warehouse, delivery).facts.offered, *Conflicts())
         except LoadRefused as refusal:
             outcome = ("refused", refusal.offered, *refusal.conflicts)
-        turns.append((number, *outcome, warehouse.facts.extent().rows))
+        turns.append((number, *outcome, warehouse.facts.row_count()))
     counts = ", ".join(f"{name} bigint" for name in ("offered", *Conflicts._fields, "facts_after"))
     return small_frame(spark, turns, f"delivery int, status string, {counts}")
 
@@ -115,8 +115,28 @@ def sync_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(work_folder(spark, "sync"))
     warehouse, quarantine = ParquetWarehouse(spark, site.warehouse), Quarantine(spark, site.quarantine)
     checks = [
-        (delivery, *sync_csv(warehouse, path, site.sync_state, quarantine), warehouse.facts.extent().rows)
+        (delivery, *sync_csv(warehouse, path, site.sync_state, quarantine), warehouse.facts.row_count())
         for delivery, path in replay.as_csv_files(Dataset(spark, data_dir).deliveries(), site.clean_csv).items()
     ]
     schema = "delivery int, synced boolean, rows_seen bigint, inserted bigint, facts_after bigint"
     return small_frame(spark, checks, schema)
+
+
+def sync_remote_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every delivery for a copy of the warehouse and for a new embedded SQL database, and return each check.
+
+    Each ``target`` is loaded when the content differs from what it was last loaded with, whatever the other
+    has seen. ``facts_after`` and ``aqi_sum`` describe it afterwards. The embedded database needs a local session.
+    """
+    data, site = Dataset(spark, data_dir), Site(work_folder(spark, "sync"))
+    quarantine, totals, checks = Quarantine(spark, site.quarantine), {}, []
+    with embedded_database(spark) as database:
+        targets = {"local": data.warehouse_copy(site.warehouse), "remote": SqlWarehouse(database)}
+        for delivery, path in replay.as_csv_files(data.deliveries(), site.clean_csv).items():
+            for name, warehouse in targets.items():
+                report = sync_csv(warehouse, path, site.sync_state, quarantine)
+                if report.synced:
+                    totals[name] = warehouse.facts.read().selectExpr("count(*)", "zeroifnull(sum(aqi))").first()
+                checks.append((delivery, name, report.synced, report.inserted, *totals[name]))
+    schema = "delivery int, target string, synced boolean, inserted bigint, facts_after bigint, aqi_sum bigint"
+    return small_frame(spark, checks, schema)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from aerostrata.analytics.summaries import city_overview, monthly_summary
 from aerostrata.frames import checkpoint, union_all
 from aerostrata.plans.etl import Etl
-from aerostrata.plans.reporting import write_reports
+from aerostrata.plans.load import load_csv
+from aerostrata.plans.quarantine import Quarantine
+from aerostrata.plans.reporting import report_on, write_reports
 from aerostrata.plans.site import Site
 from aerostrata.queries.collection import AS_OF, HOURLY_AT, SNAPSHOT_AT, recorded_collector
 from aerostrata.schemas import MEASURES, MINUTE_KEY
 from aerostrata.session import work_folder
+from aerostrata.sources import replay
 from aerostrata.sources.database import SqlWarehouse, embedded_database
 from aerostrata.sources.dataset import Dataset
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
@@ -68,12 +71,25 @@ def warehouse_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All nine see the same state of the warehouse. Nothing is fetched or loaded.
     """
-    reports = write_reports(Dataset(spark, data_dir).star(), work_folder(spark, "reports"))
+    reports = write_reports(Dataset(spark, data_dir).star(), work_folder(spark, "reports")).tables
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in reports.items()
     )
 
 
+def remote_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest delivery to a new embedded SQL database, report from that alone, and return every figure.
+
+    One row per report, row and column outside the report's key. A number is in ``number_value`` and
+    anything else in ``text_value``. The embedded database needs a local session.
+    """
+    site = Site(work_folder(spark, "remote-reports"))
+    csv_path = replay.newest_as_csv(Dataset(spark, data_dir).deliveries(), site.clean_csv)
+    with embedded_database(spark) as database:
+        load_csv(SqlWarehouse(database), csv_path, Quarantine(spark, site.quarantine))
+        return report_on(SqlWarehouse(database), site.reports).cells()
+
+
 def backfill_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Complete a year of raw history and load a new warehouse from it; return its facts by city and month.
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata import schemas
+from aerostrata.operators.numbering import numbered, with_sequence
 from aerostrata.operators.star import Star
 from aerostrata.sources.table import Days, Table
 from aerostrata.sources.versions import Version
@@ -48,21 +50,26 @@ class StarTable(Protocol):
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows; for facts, optionally those of some date ids only."""
 
-    def extent(self) -> Extent:
+    def row_count(self) -> int:
         """The present size of the table."""
 
-    def insert(self, rows: DataFrame, extent: Extent) -> None:
-        """Add rows with new keys and new ids, which bring the table to ``extent``."""
+    def insert(self, rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int]:
+        """Add rows with new keys under new ids. Returns them with those ids, and how many they are.
+
+        ``count`` may be given for rows that are checkpointed already.
+        """
 
 
 class Warehouse(ABC):
     """The four ``tables`` of one star schema, in the order of ``LAYOUTS``.
 
+    Jobs keep what they know of its progress under the name ``target``, which follows from its ``address``.
     With ``legacy_weekdays`` new dates are named a day early, to agree with those that an old loader stored.
     """
 
-    def __init__(self, spark: SparkSession, tables: Sequence[StarTable], legacy_weekdays: bool = False):
+    def __init__(self, spark: SparkSession, address: str, tables: Sequence[StarTable], legacy_weekdays: bool = False):
         self.spark = spark
+        self.target = sha256(address.encode()).hexdigest()[:16]
         self.cities, self.dates, self.times, self.facts = self.tables = tables
         self.legacy_weekdays = legacy_weekdays
 
@@ -70,6 +77,10 @@ class Warehouse(ABC):
         """The present state. Facts are taken first, so a load in progress cannot leave one without members."""
         return Star(self.facts.read(), self.cities.read(), self.dates.read(), self.times.read())
 
+    def snapshot(self) -> Star:
+        """The present state, for many reads that must all see the same. Files never change, so they need no copy."""
+        return self.star()
+
     def prepare(self) -> None:
         """Create whatever must exist before the first load; folders need nothing."""
 
@@ -97,8 +108,19 @@ class ParquetStarTable(Table):
             self._extents = {live[-1]: Extent(*figures)}
         return self._extents[live[-1]]
 
-    def insert(self, rows: DataFrame, extent: Extent) -> None:
-        self.append(rows, {"extent": extent})
+    def row_count(self) -> int:
+        return self.extent().rows
+
+    def insert(self, rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int]:
+        """Ids go on without gaps from the greatest stored one: members in key order, and facts as they lie."""
+        before, layout = self.extent(), self.layout
+        if layout is FACTS:
+            added, count = with_sequence(rows, layout.id, before.last_id + 1)
+        else:
+            added, count = numbered(rows, layout.key, layout.id, before.last_id + 1, count)
+        if count:
+            self.append(added, {"extent": Extent(before.rows + count, before.last_id + count)})
+        return added, count
 
     def update(self, rows: DataFrame) -> None:
         """Replace stored rows by rows with the same key and id."""
@@ -111,7 +133,7 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, folder: str, legacy_weekdays: bool = False):
         dimensions = [ParquetStarTable(spark, folder, layout) for layout in (CITIES, DATES, TIMES)]
         facts = ParquetStarTable(spark, folder, FACTS, extra="landing_id bigint", day="date_id")
-        super().__init__(spark, [*dimensions, facts], legacy_weekdays)
+        super().__init__(spark, folder.rstrip("/"), [*dimensions, facts], legacy_weekdays)
 
     def reset(self) -> None:
         for table in reversed(self.tables):

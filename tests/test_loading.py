@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, load_csv, load_strictly, publish_csv
+from aerostrata.plans.reporting import report_on
 from aerostrata.plans.sync import sync_csv
 from aerostrata.schemas import VIEW_FIELDS
 from aerostrata.sources.database import SqlWarehouse, embedded_database
@@ -128,3 +129,50 @@ def test_an_insert_that_broke_off_after_a_commit_sends_only_the_missing_rows(sql
 
     monkeypatch.setattr(sql.database, "append", first_row_twice)
     assert [table.total for table in load_csv(sql, second, quarantine)] == [2] * 4
+
+
+def test_one_csv_is_synced_to_each_target_whatever_the_other_has_seen(parquet, sql, second, quarantine, folder):
+    reports = [sync_csv(target, second, f"{folder}/state", quarantine) for target in (parquet, sql, parquet, sql)]
+    assert reports == [(True, 2, 2)] * 2 + [(False, 2, 0)] * 2
+    assert facts(sql) == facts(parquet)
+
+
+def test_another_writer_may_insert_with_or_without_ids(sql, first, second, quarantine):
+    def add_city(code: str, ville_id: int | str) -> None:
+        columns = '"ville_id", "ville", "abbr", "pays", "latitude", "longitude"'
+        sql.database.execute(f"""INSERT INTO "dim_ville" ({columns}) VALUES ({ville_id}, 'x', '{code}', 'XA', 0, 0)""")
+
+    load_csv(sql, first, quarantine)
+    add_city("X", "DEFAULT")
+    add_city("Y", 3)
+    load_csv(sql, second, quarantine)
+    add_city("Z", "DEFAULT")
+    assert rows(sql.cities.read(), "ville_id", "abbr") == list(enumerate("BXYAZ", start=1))
+
+
+def test_a_load_counts_the_facts_once(sql, second, quarantine, monkeypatch):
+    asked, integer = [], sql.database.integer
+    monkeypatch.setattr(sql.database, "integer", lambda query: asked.append(query) or integer(query))
+    load_csv(sql, second, quarantine)
+    assert asked.count('SELECT COUNT(*) FROM "fait_qualite_air"') == 1
+
+
+def test_the_reports_read_a_database_once_and_equal_those_from_parquet(
+    parquet, sql, second, quarantine, folder, monkeypatch
+):
+    snapshot = sql.snapshot
+
+    def snapshot_and_empty():
+        star = snapshot()
+        sql.reset()
+        return star
+
+    for target in (parquet, sql):
+        load_csv(target, second, quarantine)
+    monkeypatch.setattr(sql, "snapshot", snapshot_and_empty)
+    local, remote = (report_on(target, f"{folder}/reports") for target in (parquet, sql))
+    assert remote.location == f"{folder}/reports/version=2" and len(remote.tables) == 9
+    assert rows(remote.cells()) == rows(local.cells())
+    assert {("aqi_distribution", "B|4", "nb", 1.0, None), ("date_coverage", "", "last_date", None, "2024-03-07")} < {
+        *rows(remote.cells())
+    }

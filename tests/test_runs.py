@@ -74,9 +74,10 @@ def test_a_second_bootstrap_loads_nothing_and_compaction_lists_what_is_obsolete(
     assert f"{root}/clean/version=2" not in obsolete and levels() == [1, 3]
 
 
-def test_a_broken_month_is_skipped_by_a_backfill_and_repaired_by_a_refetch(run, root, levels, capsys):
+@pytest.mark.parametrize("content", ["cut short on purpose", ""])
+def test_a_broken_month_is_skipped_by_a_backfill_and_repaired_by_a_refetch(run, root, levels, capsys, content):
     Path(root, "raw/A").mkdir(parents=True)
-    Path(root, "raw/A/A_history_20240301_20240307.json").write_text("cut short on purpose")
+    Path(root, "raw/A/A_history_20240301_20240307.json").write_text(content)
     run("backfill", "--as-of", "2024-03-08", "--months", "1")
     assert "succeeded=0, failed=1, skipped=1" in capsys.readouterr().out
     assert [run(command) for command in ("clean", "refetch", "clean", "sync")] == [0] * 4
@@ -91,9 +92,17 @@ def test_a_revision_reaches_a_stored_fact_only_when_asked_for(run, levels):
     assert levels() == [3, 5, 1]
 
 
-def test_collected_documents_are_streamed_into_a_database(spark, run):
+def test_the_places_of_the_present_outputs_are_printed(run, root, capsys):
+    for command in ("clean", "clean", "export", "outputs"):
+        run(command)
+    assert capsys.readouterr().out.endswith(f"clean: {root}/clean/version=2\nexports: {root}/exports/version=1\n")
+
+
+def test_collected_documents_are_streamed_into_each_warehouse(spark, run, levels):
+    run("collect", *HOUR)
+    run("stream")
+    assert levels() == [4, 5]
     with embedded_database(spark) as database:
-        run("collect", *HOUR)
         run("stream", "--jdbc-url", database.url)
         assert rows(SqlWarehouse(database).view(), "heure_utc", "aqi") == [("00:00", 5), ("23:00", 4)]
 
