@@ -6,6 +6,7 @@ in any session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cache
 from typing import NamedTuple
@@ -121,6 +122,15 @@ class TimeRange(NamedTuple):
     end: datetime
 
 
+def is_on_days(instant: str, days: Collection[int]) -> Column:
+    """Whether an instant is on one of some UTC days, counted from the epoch, as ranges that a scan can apply."""
+    chosen = set(days)
+    starts = sorted(day for day in chosen if day - 1 not in chosen)
+    stops = sorted(day + 1 for day in chosen if day + 1 not in chosen)
+    within = f"{instant} >= timestamp_seconds({{}}L) AND {instant} < timestamp_seconds({{}}L)"
+    return F.expr(" OR ".join(within.format(a * DAY, b * DAY) for a, b in zip(starts, stops, strict=True)) or "false")
+
+
 def month_ranges(as_of: date, months: int) -> list[TimeRange]:
     """The last ``months`` calendar months, oldest first; the newest stops at the end of yesterday."""
     midnight = datetime.combine(as_of, time(), UTC)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.summaries import daily_summary
-from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
-from aerostrata.functions.times import as_utc, utc_date
+from aerostrata.frames import checkpoint_and_measure
+from aerostrata.functions.times import as_utc, is_on_days, utc_date
 from aerostrata.operators.dedup import first_per_minute
-from aerostrata.operators.joins import lookup
+from aerostrata.operators.joins import fits_broadcast
 from aerostrata.operators.star import weekday_columns
-from aerostrata.plans.load import insert_with_ids, merge_dimensions
+from aerostrata.plans.load import merge_dimensions
 from aerostrata.schemas import MEASURES, MINUTE_KEY
 from aerostrata.sources.table import Table
 from aerostrata.sources.warehouse import FACTS, ParquetWarehouse
@@ -38,7 +38,7 @@ def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFra
     new, updated = changes.where("fait_id IS NULL").drop(*FACTS.key), changes.where("fait_id IS NOT NULL")
     if unseen:
         dimensions = merge_dimensions(warehouse, new, ["timestamp_utc"])
-        insert_with_ids(warehouse.facts, dimensions.with_keys(new, ["timestamp_utc"]).select(*FACTS.key, *MEASURES))
+        warehouse.facts.insert(dimensions.with_keys(new, ["timestamp_utc"]).select(*FACTS.key, *MEASURES))
     if revised:
         warehouse.facts.update(updated.repartitionByRange(*FACTS.key))
     return updated.select("fait_id")
@@ -69,11 +69,17 @@ class DailySummary(Table):
         self.replace(daily_summary(readings).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, readings: DataFrame, since: datetime) -> None:
-        """Recompute, from all their readings, only the city-days on which a row landed at or after ``since``."""
+        """Recompute, from all their readings, only the city-days on which a row landed at or after ``since``.
+
+        The scan gets those days as ranges of time, so it skips the files and row groups of all others.
+        """
         dated = readings.where("abbr IS NOT NULL").withColumn("date_utc", utc_date("timestamp_utc"))
-        late = dated.where(F.col("landed_at") >= as_utc(since))
-        touched, count = checkpoint_and_count(late.select(*self.key).distinct())
-        affected = lookup(dated, touched, self.key, how="left_semi", count=count)
+        late = dated.where(F.col("landed_at") >= as_utc(since)).select(*self.key).distinct()
+        touched, (count, days) = checkpoint_and_measure(late, "count(*)", "collect_set(unix_date(date_utc))")
+        if not count:
+            return
+        touched = F.broadcast(touched) if fits_broadcast(touched, count) else touched
+        affected = dated.where(is_on_days("timestamp_utc", days)).join(touched, self.key, "left_semi")
         self.upsert(daily_summary(affected).withColumn("refreshed", F.lit(True)))
 
 

@@ -7,7 +7,7 @@ This is the least that provides them; a deployment with a lakehouse format would
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, StructType
 
 from aerostrata.frames import empty_frame, union_all
 from aerostrata.operators.dedup import keep_first
+from aerostrata.sources import files
 from aerostrata.sources.versions import Version, Versions
 
 Days = Collection[date] | Collection[int]
@@ -39,6 +40,10 @@ def _spans_of(days: Days) -> Collection[int]:
     return {((day - _EPOCH).days if isinstance(day, date) else day) // SPAN_DAYS for day in days}
 
 
+def _span_at(folder: str) -> int:
+    return int(folder.rpartition("span=")[2])
+
+
 class Table:
     """Rows of a declared schema in the :class:`Versions` under ``path``.
 
@@ -54,6 +59,7 @@ class Table:
         self.key = list(key)
         self.day = day
         self._struct = StructType.fromDDL(schema)
+        self._is_dated = bool(day) and self._struct[day].dataType == DateType()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The present rows, or those of the given days. Later writes do not change the DataFrame."""
@@ -96,14 +102,29 @@ class Table:
         self.versions.mark("link", {"source": source})
 
     def compact(self, beyond: int = 1) -> bool:
-        """Rewrite the table as well-sized files ordered by key, if it has more than ``beyond`` versions."""
-        if len(self.versions.live()) <= beyond:
+        """Merge the versions into well-sized files ordered by key, if there are more than ``beyond``.
+
+        Spans of days to which nothing was written since the last time stay where they are.
+        """
+        live = self.versions.live()
+        if len(live) <= beyond:
             return False
+        days, kept = None, []
+        if self.day and live[0].kind == "replace":
+            changed = {_span_at(folder) for version in live[1:] for folder in self._span_folders(version)}
+            kept = [folder for folder in self._span_folders(live[0]) if _span_at(folder) not in changed]
+            numbers = [span * SPAN_DAYS + day for span in changed for day in range(SPAN_DAYS)]
+            days = [_EPOCH + timedelta(day) for day in numbers] if self._is_dated else numbers
         order = [name for name in (self.day, *self.key) if name]
-        rows = self.read().repartitionByRange(*order) if order else self.read().hint("rebalance")
-        self.replace(rows, self.versions.note())
+        rows = self.read(days).repartitionByRange(*order) if order else self.read().hint("rebalance")
+        self.replace(rows, self.versions.note() | {"kept": kept})
         return True
 
+    def _span_folders(self, version: Version) -> list[str]:
+        names = files.list_names(self.spark, self.versions.folder(version))
+        own = [f"version={version.number}/{name}" for name in names if name.startswith("span=")]
+        return own + self.versions.kept(version)
+
     def _without_keys_of(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
 
@@ -115,13 +136,14 @@ class Table:
 
     def _scan(self, versions: Sequence[Version], days: Days | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version bigint, span bigint")
-        rows = reader.option("basePath", self.versions.path).parquet(*map(self.versions.folder, versions))
+        kept = [f"{self.versions.path}/{folder}" for folder in self.versions.kept(versions[0])]
+        rows = reader.option("basePath", self.versions.path).parquet(*map(self.versions.folder, versions), *kept)
         return rows if days is None else self._on_days(rows.where(_is_among("span", _spans_of(days))), days)
 
     def _write(self, kind: str, rows: DataFrame, note: dict | None) -> None:
         writer = rows.write
         if self.day:
-            number = F.unix_date(self.day) if self._struct[self.day].dataType == DateType() else F.col(self.day)
+            number = F.unix_date(self.day) if self._is_dated else F.col(self.day)
             spanned = rows.withColumn("span", F.floor(number / SPAN_DAYS))
             writer = spanned.sortWithinPartitions("span", self.day, *self.key).write.partitionBy("span")
         with self.versions.write(kind, note) as folder:

@@ -72,11 +72,20 @@ class Versions:
         with self.write(kind, note):
             pass
 
+    def kept(self, version: Version) -> list[str]:
+        """The subfolders of earlier versions that a replacement has taken over instead of writing them again."""
+        return self.note(version).get("kept", []) if version.kind == "replace" else []
+
     def obsolete(self) -> list[str]:
         """The folders and markers of superseded or abandoned writes, which housekeeping may remove."""
-        live = {version.number for version in self.live()}
-        dead = set(range(max(live, default=0))) - live
-        return [f"{self.path}/{name}" for name, number in self._numbered().items() if number in dead]
+        live = self.live()
+        if not live:
+            return []
+        dead, kept = set(range(live[-1].number)) - {version.number for version in live}, set(self.kept(live[0]))
+        partly_kept = {folder.partition("/")[0] for folder in kept}
+        whole = {name for name, number in self._numbered().items() if number in dead} - partly_kept
+        parts = {f"{top}/{name}" for top in partly_kept for name in files.list_names(self.spark, f"{self.path}/{top}")}
+        return [f"{self.path}/{name}" for name in sorted(whole | parts - kept)]
 
     def _numbered(self) -> dict[str, int]:
         """The version number of everything that a write, finished or not, has left."""

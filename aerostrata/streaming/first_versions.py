@@ -32,16 +32,17 @@ class FirstVersionStream(StreamJob):
     values: str
     identity: tuple[str, ...] = READING_KEY
     reach_days = 0
-    # The derived table.
+    # The derived table, and SQL over its key for the day under which a row is filed.
     schema: str
     key: tuple[str, ...]
+    day: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         reading = "abbr string, timestamp_utc timestamp, day bigint, landed_at timestamp, doc_path string, pos int"
         self.reads = (*READING_KEY, *ARRIVAL_ORDER, *StructType.fromDDL(self.values).names)
         self.seen = self.own_table("seen", f"{reading}, {self.values}", self.identity, day="day")
-        self.derived = self.own_table("derived", self.schema, self.key)
+        self.derived = self.own_table("derived", f"{self.schema}, day bigint", self.key, day="day")
 
     @abstractmethod
     def derive(self, readings: DataFrame) -> DataFrame:
@@ -57,12 +58,12 @@ class FirstVersionStream(StreamJob):
         readings = checkpoint(keep_first(offered, self.identity, [*ARRIVAL_ORDER, F.desc("is_new")]))
         in_parallel(
             self.spark,
-            lambda: self.derived.upsert(self.derive(readings)),
+            lambda: self.derived.upsert(self.derive(readings).withColumn("day", F.expr(self.day))),
             lambda: self.seen.append(readings.where("is_new")),
         )
 
     def result(self) -> DataFrame:
-        return self.derived.read()
+        return self.derived.read().drop("day")
 
 
 class DailyAqi(FirstVersionStream):
@@ -71,6 +72,7 @@ class DailyAqi(FirstVersionStream):
     values = "aqi smallint"
     schema = "abbr string, date_utc date, row_count bigint, mean_aqi double, max_aqi smallint, bad_day boolean"
     key = ("abbr", "date_utc")
+    day = "unix_date(date_utc)"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         days = readings.groupBy("abbr", date_of_day(F.col("day")).alias("date_utc")).agg(
@@ -93,6 +95,7 @@ class SlidingParticulates(FirstVersionStream):
     reach_days = 1
     schema = "abbr string, window_start timestamp, row_count bigint, mean_pm2_5 double, max_pm2_5 double"
     key = ("abbr", "window_start")
+    day = f"unix_seconds(window_start) div {DAY}"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         value = measured("pm2_5")
@@ -119,6 +122,7 @@ class FeedMatches(FirstVersionStream):
         "agree boolean"
     )
     key = ("abbr", "snapshot_at", "hourly_at")
+    day = f"unix_seconds(snapshot_at) div {DAY}"
     tolerance = 30 * MINUTE
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ import pytest
 from aerostrata.analytics import geography, reports
 from aerostrata.frames import small_frame
 from aerostrata.operators.dedup import clean_readings
+from aerostrata.plans.maintenance import DailySummary
 from aerostrata.queries.catalogue import all_queries
+from aerostrata.schemas import READINGS
 from aerostrata.sources.table import Table
+from tests.builders import frame, reading, utc
 
 ANALYSES = ("reports", "quality", "series", "statistics")
 QUERIES = {name: query for name, query in all_queries().items() if query.__module__.endswith(ANALYSES)}
@@ -77,3 +80,13 @@ def test_reading_a_day_prunes_partitions_and_row_groups(spark, folder, plan_of):
     table.append(small_frame(spark, [(date(2024, month, 1), 0) for month in (1, 6)], table.schema))
     plan = plan_of(table.read([date(2024, 6, 1)]))
     assert re.search(r"PartitionFilters: \[[^\]]*span#\d+L = 621", plan) and "EqualTo(day,2024-06-01)" in plan
+
+
+def test_a_refresh_pushes_the_touched_days_to_the_scan_as_ranges(spark, folder, plan_of, monkeypatch):
+    late = [reading(f"2024-01-0{day} 12:00", landed_at=utc("2024-03-04")) for day in (1, 2, 5)]
+    frame(spark, [*late, reading("2024-01-03")], READINGS).write.parquet(f"{folder}/archive")
+    summary, plans = DailySummary(spark, f"{folder}/summary"), []
+    monkeypatch.setattr(summary, "upsert", lambda rows: plans.append(plan_of(rows)))
+    summary.refresh(spark.read.parquet(f"{folder}/archive"), since=utc("2024-03-04"))
+    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plans[0])
+    assert pushed.count("GreaterThanOrEqual(timestamp_utc") == pushed.count("LessThan(timestamp_utc") == 2

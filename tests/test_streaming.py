@@ -9,6 +9,7 @@ from aerostrata.operators.flatten import archive_readings
 from aerostrata.queries import streams
 from aerostrata.queries.catalogue import equivalent_sql
 from aerostrata.schemas import READINGS
+from aerostrata.sources import files
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.streaming.boards import FetchHealth, LatestReadings
 from aerostrata.streaming.first_versions import DailyAqi, FeedMatches, SlidingParticulates
@@ -108,8 +109,8 @@ def test_an_outage_is_open_until_its_city_is_heard_again(spark, folder, deliver)
 def test_landed_documents_flow_into_the_warehouse_and_the_first_one_makes_the_fact(spark, folder, stop_at):
     raw, job = RawZone(spark, f"{folder}/raw"), WarehouseStream(spark, f"{folder}/job")
 
-    def land(*files):
-        raw.land(small_frame(spark, files, "doc_path string, body string"))
+    def land(*documents):
+        raw.land(small_frame(spark, documents, "doc_path string, body string"))
 
     job.catch_up(raw.stream())
     # The second file is cut short on purpose.
@@ -131,3 +132,59 @@ def test_files_that_another_tool_drops_in_the_raw_folder_reach_the_live_board(sp
     job = LatestReadings(spark, f"{tmp_path}/job")
     job.catch_up(archive_readings(RawZone(spark, f"{tmp_path}/raw").stream()))
     assert rows(job.result(), "abbr", "aqi") == [("A", 5)]
+
+
+@pytest.fixture
+def raw(spark, folder):
+    return RawZone(spark, f"{folder}/raw")
+
+
+@pytest.fixture
+def land(spark, raw):
+    def one(hour: int) -> None:
+        body = document("A", entry(f"2024-03-07 0{hour}:00"))
+        raw.land(small_frame(spark, [(f"A/{hour}.json", body)], "doc_path string, body string"))
+
+    return one
+
+
+def streamed(stream, progress: str) -> list[str]:
+    """The paths that a stream offers until it has caught up."""
+    paths = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: paths.extend(path for (path,) in rows(batch, "doc_path")))
+    writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+    return sorted(paths)
+
+
+def test_a_write_is_streamed_if_and_only_if_it_was_finished(raw, land, folder, stop_at, monkeypatch):
+    stop_at(files, "create_text")
+    with pytest.raises(InterruptedError):
+        land(1)
+    assert streamed(raw.stream(), f"{folder}/progress") == []
+    with monkeypatch.context() as stopped_after_the_marker:
+        stopped_after_the_marker.setattr(raw, "_release", lambda: None)
+        land(2)
+    assert streamed(raw.stream(), f"{folder}/progress") == ["A/2.json"]
+    assert rows(raw.landings(), "doc_path") == [("A/2.json",)]
+
+
+def test_a_new_stream_gets_packed_history_once_and_later_compactions_add_nothing(raw, land, tmp_path):
+    land(1)
+    (tmp_path / "raw/A").mkdir()
+    (tmp_path / "raw/A/loose.json").write_text("{}")
+    raw.compact()
+    for hour, expected in ((2, ["A/1.json", "A/2.json", "A/loose.json"]), (3, ["A/3.json"])):
+        land(hour)
+        assert streamed(raw.stream(f"{tmp_path}/origin"), f"{tmp_path}/progress") == expected
+        raw.compact()
+
+
+def test_a_stream_on_a_packed_folder_loads_its_history_and_lists_zero_byte_files(spark, raw, land, tmp_path):
+    land(1)
+    raw.compact()
+    (tmp_path / "raw/A").mkdir()
+    (tmp_path / "raw/A/blank.json").touch()
+    job = WarehouseStream(spark, f"{tmp_path}/job")
+    job.follow(raw).awaitTermination()
+    assert rows(job.result(), "heure_utc", "landing_id") == [("01:00", 1)]
+    assert rows(job.quarantine.files.read(), "doc_path", "verdict") == [("A/blank.json", "unreadable")]

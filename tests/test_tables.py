@@ -35,6 +35,23 @@ def test_upserts_replace_and_remove_by_key_before_and_after_compaction(table, va
     assert rows(earlier) == [(None, 100, 2), ("a", 1, 2), ("b", 1, 1), ("c", -1, 2)]
 
 
+def test_compaction_leaves_untouched_spans_alone_and_never_calls_them_obsolete(table, values):
+    def files_of(day: int) -> set[str]:
+        return {path for (path,) in rows(table.read([day]).selectExpr("input_file_name()"))}
+
+    table.append(values(("a", 1, 1), ("a", 100, 1), ("a", 200, 1)))
+    table.compact(beyond=0)
+    untouched = files_of(1)
+    for value in (2, 3):
+        table.upsert(values(("a", 100, value)), removed=values(("a", 200, None)))
+        assert table.compact() and files_of(1) == untouched
+        assert rows(table.read()) == [("a", 1, 1), ("a", 100, value)]
+    assert [path.name for path in Path(table.versions.current()).glob("span=*")] == ["span=3"]
+    obsolete = [Path(path) for path in table.versions.obsolete()]
+    needed = [file for file in Path(table.versions.path).rglob("*.parquet") if not {*file.parents} & {*obsolete}]
+    assert {file.as_uri().replace("%3D", "=") for file in needed} == untouched | files_of(100)
+
+
 def test_reading_some_days_gives_just_those(spark, table, values, folder):
     table.append(values(*(("a", day, 0) for day in (-1, 0, 31, 32, 33, 500))))
     assert rows(table.read([-1, 32]), "day") == [(-1,), (32,)]
