@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import minute_columns
 from aerostrata.operators import dedup, flatten
-from aerostrata.plans import clean, export
+from aerostrata.plans import clean, export, trace
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.schemas import CSV_FIELDS
@@ -65,6 +65,16 @@ def validate_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.validate_files(files, Quarantine(spark, work_folder(spark, "quarantine")))
 
 
+def trace_raw_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every raw file the entries that a rebuild turns into facts, and those lost at each step.
+
+    An entry is lost if it is undated, has no city, is superseded by a later version of its second, breaks
+    the warehouse's constraints, or collapses into an earlier reading of its minute. The counts add up.
+    """
+    files = flatten.current_files(Dataset(spark, data_dir).landings())
+    return trace.trace_files(files, work_folder(spark, "trace"))
+
+
 def flatten_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per dated entry of every readable raw file, with the place where it was found.
 
