@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.frames import write_and_measure
 from aerostrata.session import work_folder
 
 # So many rows of a few numbers take some tens of megabytes as a hash table.
@@ -28,25 +29,21 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written to a new Parquet table in the shared folder, where they survive the loss of executors.
-
-    Unlike a checkpoint, the table is read by column and tells the optimizer its true size.
-    """
+def stored_with_figures(rows: DataFrame, purpose: str, *aggregates: str) -> tuple[DataFrame, list[int]]:
+    """Store ``rows``, and take SQL ``aggregates`` of them in the same pass; null counts as 0."""
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
     with releasing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        figures = write_and_measure(rows, path, *aggregates)
+    return spark.read.schema(rows.schema).parquet(path), [figure or 0 for figure in figures]
 
 
-def stored_with_figures(rows: DataFrame, purpose: str, *aggregates: str) -> tuple[DataFrame, list[int]]:
-    """Store ``rows``, and take SQL ``aggregates`` of them in the same pass; null counts as 0."""
-    observation = Observation()
-    figures = [F.expr(aggregate).alias(str(n)) for n, aggregate in enumerate(aggregates)]
-    table = stored(rows.observe(observation, *figures), purpose)
-    found = observation.get
-    return table, [found[str(n)] or 0 for n in range(len(figures))]
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a new Parquet table in the shared folder, where they survive the loss of executors.
+
+    Unlike a checkpoint, the table is read by column and tells the optimizer its true size.
+    """
+    return stored_with_figures(rows, purpose)[0]
 
 
 def broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
@@ -82,5 +79,5 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
-    """The ``docs`` that meet a ``condition`` on what ``judge`` adds to their ``text``, with their own columns intact."""
+    """The ``docs`` that meet a ``condition`` on what ``judge`` adds to their ``text``, each as it was."""
     return judge(docs.select("text", F.struct("*").alias("document"))).where(condition).select("document.*")
