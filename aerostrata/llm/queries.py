@@ -73,12 +73,13 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle, with the size and checksum of the text that lies there.
 
     The shards are even in rows, which ``law`` says. One more shard would reshuffle all, so ``grown_shard`` is null.
+    A null text has no bytes.
     """
     sharded = assign_shards(table(spark, data_dir, "documents"), SHARDS, ["doc_id", F.xxhash64("text")])
     return sharded.select(
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("bigint") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
