@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm.decontamination import find_contamination
-from aerostrata.llm.language import identify_language, train_language_model
+from aerostrata.llm.language import UNDETERMINED, identify_language, train_language_model
 from aerostrata.llm.near_duplicates import drop_near_duplicates
 from aerostrata.llm.packing import Packer
 from aerostrata.llm.quality import score_quality, train_quality_model, trusted_sample
 from aerostrata.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, document_pieces, table
 from aerostrata.llm.tables import keep_where, stored
 
-# A text in two languages still passes; one in which the windows agree on none does not.
-LANGUAGE_THRESHOLD = 0.45
+# One language must get half of a text's votes.
+LANGUAGE_THRESHOLD = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in any language that the documents' labels name.
 
-    If no document has both a label and a letter, no language is known and none stays.
+    If the labels name none, there is nothing to go by, and every text with a letter stays.
     """
     model = train_language_model(docs)
+    if model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return keep_where(docs, lambda texts: identify_language(texts, model), F.col("score") >= LANGUAGE_THRESHOLD)
 
 
