@@ -50,11 +50,13 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, limit: int = PORTION_BYTES
+) -> Column:
     """A column computed by ``function`` from portions of ``text``. No other column leaves the JVM."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[portion]) for portion in portions(texts)])
+        return pa.concat_arrays([function(texts[portion]) for portion in portions(texts, limit)])
 
     # Marked so that the optimizer does not run the function a second time for a filter on its result.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(text)

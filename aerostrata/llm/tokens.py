@@ -2,80 +2,98 @@
 
 from __future__ import annotations
 
-from itertools import chain, filterfalse, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from aerostrata.frames import across_cores
-from aerostrata.llm.texts import as_bytes, per_text, resident
+from aerostrata.llm.arrays import bounds_of
+from aerostrata.llm.texts import per_text, portions, resident
 
 ID_BYTES = 4
 
-# A worker remembers the ids of this many words of up to this length, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 256
+# The more text is taken at once, the more often each distinct word is reused.
+_SHARED_BYTES = 32 * 2**20
 
-_PROBE = "It's  a probe,\n\tof 12 ÉTÉ words. \r\nend"
+# Latin letters in lower case, then marks other than the apostrophe and the bracket that opens a special token.
+_PLAIN_WORD = r"^(?P<letters>[a-zß-öø-ÿ]*)(?P<marks>[!-&(-/:;=-@\[-`{-~]*)$"
+_PROBE = "It's  a Probe,\n\tof 12 ÉTÉ été... words?! \r\n(end)"
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _binaries(content: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 class Encoder:
-    """Encodes texts with a ``tokenizers`` definition, and appends ``end_id`` to each.
+    """Encodes texts with any ``tokenizers`` definition, and appends ``end_id`` to each."""
 
-    If the tokenizer drops white space and never looks across it, ``by_word`` gives the same ids several
-    times faster, because a word is then tokenized only the first time that a worker meets it.
-    """
-
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self.tokenizer, self.end, self.by_word = Tokenizer.from_str(definition), _packed([end_id]), by_word
+    def __init__(self, definition: str, end_id: int):
+        self.tokenizer, self.end = Tokenizer.from_str(definition), end_id.to_bytes(ID_BYTES, "little")
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[bytes, bytes] = {}
-        if by_word:
-            whole = self._encode([_PROBE])
-            # No word holds a line break, so as a token of its own it can mark where the ids of a word end.
-            self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            if self._encode_by_word([_PROBE.encode()]) != [_packed(whole[0])]:
-                raise ValueError("this tokenizer does not treat words one by one")
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        lines = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        encoded = self._encode([b"\n".join([*line, b""]).decode() for line in lines])
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        breaks = ID_BYTES * np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
-        packed = ids.tobytes()
-        return [packed[before + ID_BYTES : after] for before, after in pairwise([-ID_BYTES, *breaks.tolist()])]
-
-    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        known, split = self.remembered, [text.split() for text in texts]
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode_words(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        is_full = len(known) > REMEMBERED_WORDS
-        for word in new:
-            if is_full or len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.large_binary())]
+        for portion in portions(texts):
+            encodings = self.tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+            encoded.append(_binaries(ids, ID_BYTES * bounds_of(list(map(len, encodings)))))
+        return pa.concat_arrays(encoded)
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers; null is the empty text."""
-        if self.by_word:
-            encoded = self._encode_by_word(as_bytes(texts))
-        else:
-            encoded = map(_packed, self._encode(texts.fill_null("").to_pylist()))
-        return pa.array([ids + self.end for ids in encoded], pa.binary())
+        return pc.binary_join_element_wise(self._encode(texts.fill_null("")).cast(pa.binary()), self.end, b"")
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, for a BPE that lower-cases, drops white space and marks word ends.
+
+    Each distinct word is tokenized once. Most are plain letters with perhaps some marks behind; those two
+    parts go straight to the tokenizer's merges, past its costly normalising and splitting.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        super().__init__(definition, end_id)
+        self.merger = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[n for token, n in self.tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
+        probe = pa.array([_PROBE])
+        if not mark or self._encode(probe) != super()._encode(probe):
+            raise ValueError("this tokenizer does not treat words one by one")
+
+    def _merge(self, parts: pa.Array) -> pa.Array:
+        """The ids of parts that the tokenizer would neither change nor split. An empty one has none."""
+        coded = parts.dictionary_encode()
+        distinct, found = coded.dictionary, [np.empty(0, "<u4")]
+        for portion in portions(distinct):
+            (encoding,) = self.merger.encode_batch_fast([" ".join(distinct[portion].to_pylist())])
+            found.append(np.array(encoding.ids, "<u4"))
+        ids = np.concatenate(found)
+        word_bounds = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        bounds = word_bounds[bounds_of(pc.binary_length(distinct).to_numpy() > 0)]
+        return _binaries(ids, ID_BYTES * bounds).take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(pc.ascii_lower(words), _PLAIN_WORD).flatten()
+        plain = pc.binary_join_element_wise(self._merge(letters), self._merge(marks), pa.scalar(b"", pa.large_binary()))
+        return pc.replace_with_mask(plain, plain.is_null(), super()._encode(words.filter(plain.is_null())))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        _, word_bounds, content = ids.buffers()
+        return _binaries(content, np.frombuffer(word_bounds, np.int64)[split.offsets])
 
 
 def token_pieces(
@@ -94,11 +112,12 @@ def token_pieces(
     ids before the piece, and ``ids`` holds the piece's as little-endian unsigned 32-bit numbers. Repeated
     rows and null keys are encoded like any other, and other columns are ignored.
 
-    ``tokenizer_file`` is read where the job is submitted. See ``Encoder`` for ``by_word``.
+    ``tokenizer_file`` is read where the job is submitted. ``by_word`` chooses the :class:`WordEncoder`.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"), end_id, by_word)
+    encoder = (WordEncoder if by_word else Encoder)(Path(tokenizer_file).read_text("utf-8"), end_id)
     texts = across_cores(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")
-    encoded = texts.select("key", per_text(resident(docs.sparkSession, encoder.ids), "binary", "text").alias("all"))
+    ids = per_text(resident(docs.sparkSession, encoder.ids), "binary", "text", _SHARED_BYTES)
+    encoded = texts.select("key", ids.alias("all"))
     step = ID_BYTES * capacity
     cuts = F.transform(F.sequence(F.lit(1), F.length("all"), F.lit(step)), lambda at: F.substring("all", at, step))
     return encoded.select("key", F.posexplode(cuts).alias("piece", "ids")).select(
