@@ -66,6 +66,12 @@ def common_licences(spark: SparkSession) -> DataFrame:
     return small_frame(spark, [(name, text) for name, texts in named for text in texts.split("\n--\n")], KNOWN)
 
 
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences from a folder with a text file for each, named after it, as the SPDX list is published."""
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("licence", "text")
+
+
 def _variant(spelling: str) -> str:
     return spelling.replace(" ", r"[^\p{L}\p{N}]+")
 

@@ -122,9 +122,9 @@ def trusted_sample(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", sample_documents: int = SAMPLE_DOCUMENTS
 ) -> DataFrame:
     """The ``docs`` with one of at most ``sample_documents`` keys of ``trusted``, drawn by hash. No text is shuffled."""
-    drawn = trusted.select(key).where(is_drawn(F.xxhash64(key), sample_documents / max(trusted.count(), 1)))
-    keys = drawn.distinct().orderBy(F.xxhash64(key)).limit(sample_documents)
-    return docs.join(F.broadcast(stored(keys, "trusted")), key, "left_semi")
+    keys, lot = trusted.select(key).distinct(), F.xxhash64(key)
+    drawn = keys.where(is_drawn(lot, 2 * sample_documents / max(keys.count(), 1))).orderBy(lot).limit(sample_documents)
+    return docs.join(F.broadcast(stored(drawn, "trusted")), key, "left_semi")
 
 
 def train_quality_model(

@@ -4,7 +4,7 @@ import textwrap
 import pytest
 
 from aerostrata.frames import small_frame
-from aerostrata.llm.licences import KNOWN, common_licences, scan_licences
+from aerostrata.llm.licences import KNOWN, common_licences, read_licences, scan_licences
 from tests.llm.corpus import cluttered, documents, prose
 
 
@@ -38,6 +38,12 @@ def test_case_punctuation_wrapping_copyright_lines_and_spelling_do_not_matter(sp
     assert all(row.notices == [] for row in result)
 
 
+def test_further_licences_come_from_a_folder(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text("Copyright <year> <owner>\n\nDo as\nyou like.")
+    (row,) = scanned(spark, ["(c) 2020 Nobody\nDo as you like"], read_licences(spark, str(tmp_path)))
+    assert row.licence == "Made-Up-1.0"
+
+
 def test_any_other_change_makes_another_licence(spark, longest):
     mit = longest["MIT"]
     changed = [mit + "For good, not evil.", mit.replace("hereby", "not"), mit[:-30], prose(0, 20) + "\n" + mit]
