@@ -61,7 +61,7 @@ def test_the_nine_reports_are_written_in_their_order(awkward, folder, configure)
         parts = sorted(Path(folder).glob(f"version=1/{report}/*.parquet"))
         return [value for part in parts for value in pq.read_table(part)[name].to_pylist()]
 
-    assert len(write_reports(awkward.star(), folder)) == 9
+    assert len(write_reports(awkward.star(), folder).tables) == 9
     for report in ("readings_per_city", "latest_per_city", "pollutant_means", "aqi_distribution", "pm_correlation"):
         assert column(report, "ville") == sorted(column(report, "ville")) != []
     for report, name in (("worst_days", "aqi_moyen"), ("aqi_by_day_part", "aqi_moy")):

@@ -7,7 +7,9 @@ import pytest
 
 from aerostrata.analytics import geography, reports
 from aerostrata.frames import small_frame
+from aerostrata.functions.globe import point
 from aerostrata.operators.dedup import clean_readings
+from aerostrata.operators.spatial import weight_in_reach
 from aerostrata.plans.maintenance import DailySummary
 from aerostrata.queries.catalogue import all_queries
 from aerostrata.schemas import READINGS
@@ -90,3 +92,10 @@ def test_a_refresh_pushes_the_touched_days_to_the_scan_as_ranges(spark, folder,
     summary.refresh(spark.read.parquet(f"{folder}/archive"), since=utc("2024-03-04"))
     (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plans[0])
     assert pushed.count("GreaterThanOrEqual(timestamp_utc") == pushed.count("LessThan(timestamp_utc") == 2
+
+
+def test_work_that_grows_out_of_small_tables_of_pairs_is_dealt_to_a_stated_number_of_tasks(awkward, plan_of):
+    places = awkward.registry().groupBy(point("lat", "lon").alias("at")).count().withColumnRenamed("count", "weight")
+    results = {"a": geography.neighbour_correlation(awkward.star()), "box": weight_in_reach(places, 50)}
+    for key, result in results.items():
+        assert re.search(rf"hashpartitioning\({key}#\d+L, 4\), REPARTITION_BY_NUM", plan_of(result))
