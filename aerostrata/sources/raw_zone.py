@@ -134,8 +134,10 @@ class RawZone:
         landed = self.spark.readStream.load(f"{self.versions.path}/version=*/released", "json", LANDINGS, **_JSON_LINES)
         found = self.spark.readStream.load(self.folder, "binaryFile", _BINARY_FILES, **_JSON_FILES)
         loose = _as_landings(found, self.folder)
-        if archive:
-            once_loose = self.spark.read.schema(LANDINGS).parquet(archive).where("landing_id < 0")
+        # Housekeeping may remove that archive, once a later one has replaced it and the stream has caught up.
+        if archive and files.exists(self.spark, archive):
+            reader = self.spark.read.schema(LANDINGS).option("ignoreMissingFiles", True)
+            once_loose = reader.parquet(archive).where("landing_id < 0")
             loose = loose.join(once_loose.select("landing_id"), "landing_id", "left_anti")
         return union_all([landed.where(F.col("landing_id") > packed_ids), loose, packed])
 

@@ -1,5 +1,7 @@
 """Streaming jobs end with the same tables whatever the batches are and wherever they were stopped."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -179,6 +181,12 @@ def test_a_new_stream_gets_packed_history_once_and_later_compactions_add_nothing
         raw.compact()
 
 
+def test_a_stream_goes_on_when_the_archive_it_began_with_is_gone(raw, land, tmp_path):
+    (tmp_path / "origin").write_text(json.dumps([f"{raw.versions.path}/version=0", 0]))
+    land(1)
+    assert streamed(raw.stream(f"{tmp_path}/origin"), f"{tmp_path}/progress") == ["A/1.json"]
+
+
 def test_a_stream_on_a_packed_folder_loads_its_history_and_lists_zero_byte_files(spark, raw, land, tmp_path):
     land(1)
     raw.compact()
