@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.arrays import bounds_of, members, mix, runs
 
+BATCH_BYTES = 2**21
+
 # Working arrays for this much text stay in a core's cache.
 PORTION_BYTES = 2**19
 
@@ -50,14 +53,50 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy allocate apart, so a worker would otherwise keep the peaks of both."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches to ``BATCH_BYTES``. No result depends on it.
+
+    Spark's default suits narrow rows. Batches of whole texts take hundreds of megabytes outside an executor's heap.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def _grouped(batches: Iterator[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
+    """Consecutive batches, as many at a time as make one portion."""
+    group, room = [], limit
+    for batch in batches:
+        size = batch.nbytes + _ROW_BYTES * len(batch)
+        if group and size > room:
+            yield group
+            group, room = [], limit
+        group.append(batch)
+        room -= size
+    if group:
+        yield group
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, limit: int = PORTION_BYTES
 ) -> Column:
     """A column computed by ``function`` from portions of ``text``. No other column leaves the JVM."""
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[portion]) for portion in portions(texts, limit)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in _grouped(batches, limit):
+            texts, bounds = pa.concat_arrays(group), bounds_of(list(map(len, group))).tolist()
+            group.clear()
+            results = pa.concat_arrays([function(texts[portion]) for portion in portions(texts, limit)])
+            yield from (results[start:stop] for start, stop in pairwise(bounds))
+            del texts, results
+        release_memory()
 
+    limit_batches(SparkSession.active())
     # Marked so that the optimizer does not run the function a second time for a filter on its result.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(text)
 

@@ -14,12 +14,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from aerostrata.frames import across_cores
 from aerostrata.llm.arrays import bounds_of
-from aerostrata.llm.texts import per_text, portions, resident
+from aerostrata.llm.texts import per_text, portions, release_memory, resident
 
 ID_BYTES = 4
 
 # The more text is taken at once, the more often each distinct word is reused.
-_SHARED_BYTES = 32 * 2**20
+_SHARED_BYTES = 16 * 2**20
 
 # Latin letters in lower case, then marks other than the apostrophe and the bracket that opens a special token.
 _PLAIN_WORD = r"^(?P<letters>[a-zß-öø-ÿ]*)(?P<marks>[!-&(-/:;=-@\[-`{-~]*)$"
@@ -31,14 +31,24 @@ def _binaries(content: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """The words of each portion of ``texts``, coded by one dictionary, and where each text's words begin there."""
+    splits = [pc.ascii_split_whitespace(texts[portion]) for portion in portions(texts)]
+    words = pa.chunked_array([split.values for split in splits]).dictionary_encode()
+    return words, [split.offsets.to_numpy() for split in splits]
+
+
 class Encoder:
     """Encodes texts with any ``tokenizers`` definition, and appends ``end_id`` to each."""
 
     def __init__(self, definition: str, end_id: int):
-        self.tokenizer, self.end = Tokenizer.from_str(definition), end_id.to_bytes(ID_BYTES, "little")
+        self.definition, self.end_id, self.tokenizer = definition, end_id, Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.definition, self.end_id)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.large_binary())]
         for portion in portions(texts):
@@ -49,7 +59,8 @@ class Encoder:
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers; null is the empty text."""
-        return pc.binary_join_element_wise(self._encode(texts.fill_null("")).cast(pa.binary()), self.end, b"")
+        encoded = self._encode(texts.fill_null("") if texts.null_count else texts).cast(pa.binary())
+        return pc.binary_join_element_wise(encoded, self.end_id.to_bytes(ID_BYTES, "little"), b"")
 
 
 class WordEncoder(Encoder):
@@ -76,7 +87,7 @@ class WordEncoder(Encoder):
         coded = parts.dictionary_encode()
         distinct, found = coded.dictionary, [np.empty(0, "<u4")]
         for portion in portions(distinct):
-            (encoding,) = self.merger.encode_batch_fast([" ".join(distinct[portion].to_pylist())])
+            (encoding,) = self.merger.encode_batch_fast([" ".join(distinct[portion].to_numpy(zero_copy_only=False))])
             found.append(np.array(encoding.ids, "<u4"))
         ids = np.concatenate(found)
         word_bounds = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
@@ -89,11 +100,14 @@ class WordEncoder(Encoder):
         return pc.replace_with_mask(plain, plain.is_null(), super()._encode(words.filter(plain.is_null())))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        _, word_bounds, content = ids.buffers()
-        return _binaries(content, np.frombuffer(word_bounds, np.int64)[split.offsets])
+        words, text_bounds = _coded_words(texts)
+        release_memory()
+        ids_of_word, encoded = self._encode_words(words.chunk(0).dictionary), []
+        release_memory()
+        for portion, bounds in zip(words.chunks, text_bounds, strict=True):
+            _, word_bounds, content = ids_of_word.take(portion.indices).buffers()
+            encoded.append(_binaries(content, np.frombuffer(word_bounds, np.int64)[bounds]))
+        return pa.concat_arrays(encoded)
 
 
 def token_pieces(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import releasing_shuffles, stored
-from aerostrata.llm.texts import as_bytes, per_text, portions
+from aerostrata.llm.texts import as_bytes, limit_batches, per_text, portions
 from aerostrata.sources import files
 
 PARTS = ("warc_header", "http_header", "payload")
@@ -161,6 +161,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Spark would otherwise split it within a record. A damaged file fails the job and is named in the
     error. An empty folder or file has no records.
     """
+    limit_batches(spark)
     file = F.col("_metadata.file_path").alias("file")
     lines = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     streamed = lines.select(file, F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("chunk"))
