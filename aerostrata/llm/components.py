@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.tables import broadcast_if_few, stored, stored_with_figures
+from aerostrata.llm.tables import stored, stored_with_figures
 
 # In a forest of stars, a node is either a centre or has its centre as its only neighbour.
 _OUTSIDE_A_STAR = "count_if(least < node AND degree > 1)"
@@ -42,13 +42,11 @@ def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected ``links`` between ids ``a`` and ``b``, the least id it can reach.
 
-    That id is its ``component``. Loops, repeats and links with a null end are ignored. The result is a
-    stored table, marked for broadcast if it is small.
+    That id is its ``component``. Loops, repeats and links with a null end are ignored.
     """
     edges, steps = _edges(links), cycle((_large_star, _small_star))
     while True:
-        nodes, (count, unsettled) = stored_with_figures(_neighbourhoods(edges), "nodes", "count(*)", _OUTSIDE_A_STAR)
-        nodes = broadcast_if_few(nodes, count)
+        nodes, (unsettled,) = stored_with_figures(_neighbourhoods(edges), "nodes", _OUTSIDE_A_STAR)
         if not unsettled:
             return nodes.selectExpr("node", "least AS component")
         edges = _edges(next(steps)(edges, nodes))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from aerostrata.frames import across_cores
 from aerostrata.llm.components import connected_components
 from aerostrata.llm.minhash import SKETCH, MinHash
-from aerostrata.llm.tables import broadcast_if_few, spare_name, stored, stored_for_join, stored_with_figures
+from aerostrata.llm.tables import spare_name, stored, stored_with_figures
 from aerostrata.llm.texts import per_text
 from aerostrata.session import task_count
 
@@ -119,7 +119,7 @@ def _shared_buckets(representatives: DataFrame, scheme: MinHash) -> DataFrame:
     bucket = F.pmod(F.xxhash64(minima), F.lit(2**63 // scheme.bands - 1)) * scheme.bands + F.col("band")
     banded = representatives.withColumn("band", band).select(bucket.alias("bucket"), "id", "n_shingles")
     sized = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-    pivots = stored_for_join(sized.where("size > 1"), "pivots")
+    pivots = stored(sized.where("size > 1"), "pivots")
     return stored(banded.join(pivots, "bucket").where("id <> pivot"), "buckets")
 
 
@@ -163,7 +163,7 @@ def _open_tiles(buckets: DataFrame, labels: DataFrame, block_members: int) -> Da
         return None
     block = "if(component = largest, mixed_blocks + pmod(hash(id), pure_blocks), pmod(hash(id), mixed_blocks))"
     partner = "explode(sequence(0, mixed_blocks + if(component = largest, 0, pure_blocks) - 1))"
-    dealt = members.join(broadcast_if_few(layouts, count), "bucket").withColumn("block", F.expr(block))
+    dealt = members.join(layouts, "bucket").withColumn("block", F.expr(block))
     return dealt.withColumn("partner", F.expr(partner)).selectExpr(
         "bucket",
         "least(block, partner) AS left_block",
@@ -203,7 +203,7 @@ def _components(
     texts: DataFrame, representatives: DataFrame, given_links: DataFrame, scheme: MinHash, block_members: int
 ) -> DataFrame:
     buckets = _shared_buckets(representatives, scheme)
-    ids = stored_for_join(buckets.selectExpr("explode(array(id, pivot)) AS id").distinct(), "suspect-ids")
+    ids = stored(buckets.selectExpr("explode(array(id, pivot)) AS id").distinct(), "suspect-ids")
     shingles = per_text(scheme.shingle_sets, "binary", "text").alias("shingles")
     sets = texts.join(ids, "id", "left_semi").select("id", shingles)
     suspects = stored(sets.join(representatives.select("id", "signature"), "id").distinct(), "suspects")
@@ -254,10 +254,10 @@ def drop_near_duplicates(
     groups = duplicate_groups(docs, scheme, key, text).groupBy(F.col(key).alias(name))
     fates = groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = fates.where(f"{name} IS NOT NULL AND (NOT kept OR rows > 1)")
-    doubtful, (count, repeated) = stored_with_figures(doubtful, "duplicates", "count(*)", "count_if(kept)")
+    doubtful, (repeated,) = stored_with_figures(doubtful, "duplicates", "count_if(kept)")
     is_listed = F.col(key) == F.col(name)
-    singles = docs.join(broadcast_if_few(doubtful.select(name), count), is_listed, "left_anti")
+    singles = docs.join(doubtful.select(name), is_listed, "left_anti")
     if not repeated:
         return singles
-    repeats = docs.join(broadcast_if_few(doubtful.where("kept").select(name), repeated), is_listed, "left_semi")
+    repeats = docs.join(doubtful.where("kept").select(name), is_listed, "left_semi")
     return singles.union(repeats.dropDuplicates([key, text]))

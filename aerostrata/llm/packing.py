@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.tables import broadcast_if_few, spare_name, stored_with_figures
+from aerostrata.llm.tables import spare_name, stored, stored_with_figures
 
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
 
@@ -82,11 +82,11 @@ class Packer:
         packed = grouped.applyInArrow(lambda group: self._pack_group(group), _PLACES)
         if groups == 1:
             return packed.select("item", "bin", "offset")
-        packed, (count,) = stored_with_figures(packed, "bins", "count(residual)")
+        packed = stored(packed, "bins")
         residuals = packed.where("residual IS NOT NULL")
         merging = residuals.selectExpr("item", "residual AS length", f"group div {self.fan_in} AS group")
         moves = self._places(merging, -(-groups // self.fan_in)).toDF("bin", "merged", "shift")
-        moved = packed.join(broadcast_if_few(moves, count), "bin", "left")
+        moved = packed.join(moves, "bin", "left")
         return moved.selectExpr("item", "coalesce(merged, bin) AS bin", "offset + zeroifnull(shift) AS offset")
 
     def pack(self, pieces: DataFrame, length: str = "length") -> DataFrame:
@@ -107,7 +107,7 @@ class Packer:
         groups = max(-(-count // self.group_items), 1)
         items = numbered.select(item, size, F.pmod(F.xxhash64(item), F.lit(groups))).toDF("item", "length", "group")
         places = self._places(items, groups).toDF(item, "sequence_id", "offset")
-        return numbered.drop("sequence_id", "offset").join(broadcast_if_few(places, count), item).drop(item, size)
+        return numbered.drop("sequence_id", "offset").join(stored(places, "places"), item).drop(item, size)
 
 
 def sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:

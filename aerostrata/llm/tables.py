@@ -1,4 +1,4 @@
-"""Intermediate tables, checked broadcasts, bounded samples and added columns."""
+"""Intermediate tables, bounded samples and added columns."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from aerostrata.frames import write_and_measure
 from aerostrata.session import work_folder
 
-# So many rows of a few numbers take some tens of megabytes as a hash table.
-BROADCAST_ROWS = 500_000
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOTS = 2**53
 
@@ -41,22 +38,12 @@ def stored_with_figures(rows: DataFrame, purpose: str, *aggregates: str) -> tupl
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` written to a new Parquet table in the shared folder, where they survive the loss of executors.
 
-    Unlike a checkpoint, the table is read by column and tells the optimizer its true size.
+    Unlike a checkpoint, the table is read by column and tells the optimizer its true size. In a join, Spark
+    therefore broadcasts it only within its threshold, and can otherwise split the other side's hot keys.
     """
     return stored_with_figures(rows, purpose)[0]
 
 
-def broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
-    """A ``table`` of at most ``count`` narrow rows, marked for broadcast only if that is within the bound."""
-    return F.broadcast(table) if count <= BROADCAST_ROWS else table
-
-
-def stored_for_join(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store narrow ``rows``, and mark them for broadcast if they turn out to be few."""
-    table, (count,) = stored_with_figures(rows, purpose, "count(*)")
-    return broadcast_if_few(table, count)
-
-
 def is_drawn(lot: Column, share: Column | float) -> Column:
     """Whether the hash ``lot`` is among the ``share`` of all hashes that a repeatable sample takes."""
     return F.pmod(lot, F.lit(_LOTS)) < share * float(_LOTS)
@@ -78,6 +65,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
-    """The ``docs`` that meet a ``condition`` on what ``judge`` adds to their ``text``, each as it was."""
-    return judge(docs.select("text", F.struct("*").alias("document"))).where(condition).select("document.*")
+def keep_where(docs: DataFrame, assess: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The ``docs`` that meet a ``condition`` on what ``assess`` adds to their ``text``, each as it was."""
+    return assess(docs.select("text", F.struct("*").alias("document"))).where(condition).select("document.*")

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aerostrata.frames import small_frame
-from aerostrata.llm import tables
 from aerostrata.llm.components import connected_components
 from aerostrata.llm.minhash import MinHash
 from aerostrata.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -72,9 +71,8 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     assert [row[2] for row in brute_force(rows, 1)] == [1, 2, 3, 4, 4, 4]
 
 
-def test_no_link_is_lost_in_crowded_buckets_whose_members_are_mostly_not_linked(spark, configure, monkeypatch):
+def test_no_link_is_lost_in_crowded_buckets_whose_members_are_mostly_not_linked(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     template = prose(0, 200)
     strangers = [mutated(template, 10, seed) for seed in range(250)]
     rows = list(enumerate([*strangers, *(mutated(template, 6, seed) for seed in range(300, 400))]))
