@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets collapse into one representative.
 2. Representatives that share a band of their signatures meet in a bucket.
-3. Each member of a bucket is tested against the bucket's least id. That joins most groups at a cost
-   that is linear in their size, however large they are.
+3. Each member of a bucket is tested against the bucket's most central one. That joins most groups at a
+   cost that is linear in their size, however large they are.
 4. Where a bucket still spans several components, the remaining pairs between them are tested too. Such
    a bucket is cut into tiles of bounded size for different tasks, and only new links leave a tile.
 
@@ -30,7 +30,7 @@ from aerostrata.llm.texts import per_text
 from aerostrata.session import task_count
 
 # A tile has up to two blocks. A block has about so many members, or fewer if they hold so many shingles.
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 128
 BLOCK_SHINGLES = 1_000_000
 
 _LINKS = "a bigint, b bigint"
@@ -112,15 +112,24 @@ def _links_in_tiles(scheme: MinHash, batches: Batches) -> Batches:
 
 
 def _shared_buckets(representatives: DataFrame, scheme: MinHash) -> DataFrame:
-    """The members of all buckets that have several, apart from each bucket's least id, which is their ``pivot``."""
+    """The members of all buckets that have several, with the bucket's ``size``."""
     band = F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1)))
     minima = F.substring("signature", F.col("band") * scheme.band_rows + 1, scheme.band_rows)
     # A bucket's number leaves its band as the remainder.
     bucket = F.pmod(F.xxhash64(minima), F.lit(2**63 // scheme.bands - 1)) * scheme.bands + F.col("band")
     banded = representatives.withColumn("band", band).select(bucket.alias("bucket"), "id", "n_shingles")
-    sized = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-    pivots = stored(sized.where("size > 1"), "pivots")
-    return stored(banded.join(pivots, "bucket").where("id <> pivot"), "buckets")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(banded.join(stored(sizes, "bucket-sizes"), "bucket"), "buckets")
+
+
+def _around_pivots(shared: DataFrame, centrality: DataFrame) -> DataFrame:
+    """The members of each bucket apart from the most central one, which is their ``pivot``.
+
+    Edited copies may resemble their original and not one another. It shares the most buckets, so it is chosen.
+    """
+    pivot = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
+    pivots = stored(shared.join(centrality, "id").groupBy("bucket").agg(pivot), "pivots")
+    return stored(shared.join(pivots, "bucket").where("id <> pivot"), "members")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -202,10 +211,11 @@ def _shared_key_links(copies: DataFrame, sketches: DataFrame) -> DataFrame:
 def _components(
     texts: DataFrame, representatives: DataFrame, given_links: DataFrame, scheme: MinHash, block_members: int
 ) -> DataFrame:
-    buckets = _shared_buckets(representatives, scheme)
-    ids = stored(buckets.selectExpr("explode(array(id, pivot)) AS id").distinct(), "suspect-ids")
+    shared = _shared_buckets(representatives, scheme)
+    centrality = stored(shared.groupBy("id").agg(F.sum("size").alias("centrality")), "centrality")
+    buckets = _around_pivots(shared, centrality)
     shingles = per_text(scheme.shingle_sets, "binary", "text").alias("shingles")
-    sets = texts.join(ids, "id", "left_semi").select("id", shingles)
+    sets = texts.join(centrality, "id", "left_semi").select("id", shingles)
     suspects = stored(sets.join(representatives.select("id", "signature"), "id").distinct(), "suspects")
     labels = connected_components(_pivot_links(buckets, suspects, scheme).union(given_links))
     members = _open_tiles(buckets, labels, block_members)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aerostrata.frames import small_frame
+from aerostrata.llm import near_duplicates
 from aerostrata.llm.components import connected_components
 from aerostrata.llm.minhash import MinHash
 from aerostrata.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -82,6 +83,13 @@ def test_no_link_is_lost_in_crowded_buckets_whose_members_are_mostly_not_linked(
     assert groups(spark, rows, 2, block_members=16) == expected
 
 
+def test_copies_that_resemble_only_their_original_are_joined_without_comparing_their_pairs(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tile_links")
+    original = prose(4, 200)
+    rows = [(n, original if n == 700 else mutated(original, 10, n)) for n in range(2000)]
+    assert {component for _, _, component, _ in groups(spark, rows, 2)} == {0}
+
+
 def test_odd_texts_null_keys_and_repeated_keys(spark):
     long = prose(2, 300_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "one"), (6, "ONE "), (7, long), (8, long + " more")]
