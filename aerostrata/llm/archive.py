@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +13,13 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import releasing_shuffles, spare_name, stored
 from aerostrata.llm.warc import PARTS, header_field, revisit_header
+from aerostrata.operators.dedup import keep_first
+from aerostrata.sources import files
 
 ADDRESS = "payload_sha256"
 
+_PAYLOADS = f"{ADDRESS} binary, payload binary"
+
 
 def _address() -> Column:
     return F.unhex(F.sha2("payload", 256))
@@ -23,29 +30,42 @@ def _verified_payload() -> Column:
     return F.when(_address() == F.col(ADDRESS), F.col("payload")).otherwise(F.raise_error(complaint))
 
 
+def _restored(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    # Payloads compress so well that the size of their files must not decide on a broadcast.
+    joined = headers.join(payloads.hint("merge"), ADDRESS, "left")
+    return joined.withColumn("payload", _verified_payload()).drop(ADDRESS)
+
+
 @dataclass(frozen=True)
 class Archive:
     """Two Parquet tables under ``path``, joined by the SHA-256 of the payload.
 
-    ``payloads`` has each distinct payload once. ``headers`` has a row for each record, with the bytes of its
-    headers and whatever other columns it came with. SHA-1, which the headers quote, has known collisions
-    and is never used as an address.
+    ``payloads`` has each distinct payload once, in as many buckets as the first writer had shuffle partitions.
+    ``headers`` has a row for each record, with the bytes of its headers and whatever other columns it came
+    with. SHA-1, which the headers quote, has known collisions and is never used as an address.
     """
 
     spark: SparkSession
     path: str
 
     def store(self, records: DataFrame) -> None:
-        """Fill a new archive. A null part of a record is empty, and repeated records are all remembered.
+        """Add records. A null part of one is empty, and repeated records are all remembered.
 
-        ``records`` are read once for each table. Payloads go first, so a stop never leaves a header
-        without its payload. Copies of a payload collapse in each task before they are shuffled.
+        ``records`` are read once for each table. Payloads go first, so a stop never leaves a header without
+        its payload. Their copies collapse in each task before the shuffle, and stored ones are not written again.
         """
         filled = records.withColumns({part: F.coalesce(part, F.lit(b"")) for part in PARTS})
         addressed = filled.withColumn(ADDRESS, _address())
-        with releasing_shuffles(self.spark):
-            addressed.select(ADDRESS, "payload").distinct().write.parquet(f"{self.path}/payloads", compression="zstd")
-        addressed.drop("payload").write.parquet(f"{self.path}/headers", compression="zstd")
+        if not files.exists(self.spark, f"{self.path}/buckets"):
+            files.create_folder(self.spark, f"{self.path}/payloads")
+            files.create_text(self.spark, f"{self.path}/buckets", self.spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = keep_first(addressed.select(ADDRESS, "payload"), [ADDRESS], [ADDRESS])
+        known = self.payloads().select(F.col(ADDRESS).alias("known"))
+        # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
+        unseen = distinct.join(known, F.col(ADDRESS) == F.col("known"), "left").where("known IS NULL").drop("known")
+        with releasing_shuffles(self.spark), self._bucketed_table() as name:
+            unseen.write.insertInto(name)
+        addressed.drop("payload").write.parquet(f"{self.path}/headers", "append", compression="zstd")
 
     def headers(self) -> DataFrame:
         """A row per record, without its payload."""
@@ -53,23 +73,35 @@ class Archive:
 
     def payloads(self) -> DataFrame:
         """A row per distinct payload."""
-        return self.spark.read.schema(f"{ADDRESS} binary, payload binary").parquet(f"{self.path}/payloads")
-
-    def _restored(self, headers: DataFrame) -> DataFrame:
-        return headers.join(self.payloads(), ADDRESS, "left").withColumn("payload", _verified_payload()).drop(ADDRESS)
+        return self.spark.read.schema(_PAYLOADS).parquet(f"{self.path}/payloads")
+
+    @contextmanager
+    def _bucketed_table(self) -> Iterator[str]:
+        """A passing name for the payloads as an external table, since Spark knows of buckets only from its catalog."""
+        name = f"warc_payloads_{uuid.uuid4().hex}"
+        buckets = int(files.read_text(self.spark, f"{self.path}/buckets"))
+        location = re.sub(r"['\\]", r"\\\g<0>", files.qualified_path(self.spark, f"{self.path}/payloads"))
+        self.spark.sql(
+            f"CREATE TABLE {name} ({_PAYLOADS}) USING parquet OPTIONS (compression 'zstd') "
+            f"CLUSTERED BY ({ADDRESS}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def records(self) -> DataFrame:
         """The original records, byte for byte. A payload that is missing or fails its digest fails the job.
 
-        Both sides of the join are plain tables, so Spark splits the headers of a very common payload.
+        The buckets are not used here, so that Spark can split the headers of a very common payload.
         """
-        return self._restored(self.headers())
+        return _restored(self.headers(), self.payloads())
 
     def deduplicated(self, order: Sequence[str] = ()) -> DataFrame:
         """The records, but of the responses with one payload only the first keeps it, and the others revisit that.
 
         First is by the ``order`` columns, nulls last, then by date and record id; of equal responses, one is
-        first. Other types of record are left as they are. No payload is joined to a revisit.
+        first. Other types of record are left as they are. Headers go to their buckets; payloads do not move.
         """
         headers = self.headers()
         own, first = spare_name(headers, "_own"), spare_name(headers, "_first")
@@ -86,4 +118,6 @@ class Archive:
         is_revisit = F.coalesce(original["row"] != F.col(own)["row"], F.lit(False))
         referring = revisit_header(original["WARC-Record-ID"], original["WARC-Target-URI"], original["WARC-Date"])
         revisits = judged.where(is_revisit).withColumns({"warc_header": referring, "payload": F.lit(b"")})
-        return self._restored(judged.where(~is_revisit)).unionByName(revisits.drop(ADDRESS)).drop(own, first)
+        with self._bucketed_table() as name:
+            whole = _restored(judged.where(~is_revisit), self.spark.table(name))
+        return whole.unionByName(revisits.drop(ADDRESS)).drop(own, first)

@@ -83,8 +83,10 @@ def test_a_damaged_file_is_named(spark, folder, damage, complaint):
 
 
 def test_the_archive_holds_each_payload_once_and_restores_every_byte(spark, folder, originals):
-    archive = Archive(spark, folder)
-    archive.store(small_frame(spark, [*originals, (None, None, None)], RECORDS))
+    archive = Archive(spark, f"{folder}/the crawl's archive")
+    for crawl in (originals[:4], [*originals[4:], (None, None, None)]):
+        archive.store(small_frame(spark, crawl, RECORDS))
+    assert not spark.catalog.listTables(pattern="warc*")
     assert archive.payloads().count() == len({payload for *_, payload in originals})
     assert parts_of(archive.records()) == Counter([*originals, (b"", b"", b"")])
 
