@@ -11,7 +11,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.tables import stored, stored_with_figures
+from aerostrata.frames import checkpoint
+from aerostrata.llm.tables import stored_with_figures
 
 # In a forest of stars, a node is either a centre or has its centre as its only neighbour.
 _OUTSIDE_A_STAR = "count_if(least < node AND degree > 1)"
@@ -19,7 +20,7 @@ _OUTSIDE_A_STAR = "count_if(least < node AND degree > 1)"
 
 def _edges(pairs: DataFrame) -> DataFrame:
     ordered = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    return stored(ordered.where("high > low").distinct(), "edges")
+    return checkpoint(ordered.where("high > low").distinct())
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -43,12 +43,6 @@ def _as_sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value, np.uint64) for value in column.to_pylist()]
 
 
-def _plausible_pairs(scheme: MinHash, batches: Batches) -> Batches:
-    for pairs in batches:
-        equal_minima = scheme.as_matrix(pairs["signature_a"]) == scheme.as_matrix(pairs["signature_b"])
-        yield pairs.select(["a", "b"]).filter(scheme.plausible(equal_minima))
-
-
 def _confirmed_pairs(scheme: MinHash, batches: Batches) -> Batches:
     for pairs in batches:
         sets = zip(_as_sets(pairs["shingles_a"]), _as_sets(pairs["shingles_b"]), strict=True)
@@ -60,7 +54,6 @@ class _Tile:
 
     def __init__(self, scheme: MinHash, bucket: int, members: pa.StructArray):
         self.scheme, self.band, self.members = scheme, bucket % scheme.bands, members
-        self.ids = members.field("id").to_numpy()
         self.components = members.field("component").to_numpy().copy()
 
     def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
@@ -78,14 +71,15 @@ class _Tile:
             if len(partners):
                 yield member, partners
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Confirmed links, just enough of them to connect what can be connected."""
-        sets = _as_sets(self.members.field("shingles"))
+    def links(self) -> set[tuple[int, int]]:
+        """Confirmed links between components, just enough of them to connect what can be connected."""
+        sets, before = _as_sets(self.members.field("shingles")), self.components.tolist()
         for member, partners in self.candidates():
-            for partner in partners[self.scheme.confirmed(sets[member], [sets[other] for other in partners])]:
-                if self.components[partner] != self.components[member]:
-                    self.components[self.components == self.components[partner]] = self.components[member]
-                    yield self.ids[member], self.ids[partner]
+            linked = partners[self.scheme.confirmed(sets[member], [sets[other] for other in partners])]
+            if len(linked):
+                joined = self.components[[member, *linked]]
+                self.components[np.isin(self.components, joined)] = joined.min()
+        return {(old, new) for old, new in zip(before, self.components.tolist(), strict=True) if old != new}
 
 
 def _tiles_of(scheme: MinHash, batch: pa.RecordBatch) -> Iterator[_Tile]:
@@ -98,7 +92,7 @@ def _members_with_candidates(scheme: MinHash, batches: Batches) -> Batches:
     for batch in batches:
         involved = []
         for tile in _tiles_of(scheme, batch):
-            involved.append(np.zeros(len(tile.ids), bool))
+            involved.append(np.zeros(len(tile.members), bool))
             for member, partners in tile.candidates():
                 involved[-1][member] = involved[-1][partners] = True
         flat = batch.select(_TILE).take(batch["members"].value_parent_indices())
@@ -132,17 +126,22 @@ def _around_pivots(shared: DataFrame, centrality: DataFrame) -> DataFrame:
     return stored(shared.join(pivots, "bucket").where("id <> pivot"), "members")
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    # The pivot joins last, so that its value is shuffled once and not with each of its pairs.
-    for end in "ba":
-        pairs = pairs.join(table.selectExpr(f"id AS {end}", f"{column} AS {column}_{end}"), end)
-    return pairs
-
-
 def _pivot_links(buckets: DataFrame, suspects: DataFrame, scheme: MinHash) -> DataFrame:
-    pairs = buckets.selectExpr("pivot AS a", "id AS b").distinct()
-    plausible = _with_both(pairs, suspects, "signature").mapInArrow(partial(_plausible_pairs, scheme), _LINKS)
-    return _with_both(plausible, suspects, "shingles").mapInArrow(partial(_confirmed_pairs, scheme), _LINKS)
+    """A member's set moves only if its signature passes, and a pivot's once, not with each of its pairs."""
+
+    def plausible(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(scheme.plausible(scheme.as_matrix(one) == scheme.as_matrix(other)))
+
+    return (
+        buckets.selectExpr("pivot AS a", "id AS b")
+        .distinct()
+        .join(suspects.selectExpr("id AS a", "signature AS signature_a"), "a")
+        .join(suspects.selectExpr("id AS b", "signature AS signature_b", "shingles AS shingles_b"), "b")
+        .where(F.arrow_udf(plausible, "boolean").asNondeterministic()("signature_a", "signature_b"))
+        .select("a", "b", "shingles_b")
+        .join(suspects.selectExpr("id AS a", "shingles AS shingles_a"), "a")
+        .mapInArrow(partial(_confirmed_pairs, scheme), _LINKS)
+    )
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
@@ -222,7 +221,11 @@ def _components(
     if members is None:
         return labels
     further, (count,) = stored_with_figures(_tile_links(members, suspects, scheme), "links", "count(*)")
-    return connected_components(further.union(labels)) if count else labels
+    if not count:
+        return labels
+    merged = connected_components(further)
+    relabelled = _labelled(labels.toDF("id", "earlier"), merged, "earlier").select("id", "component")
+    return stored(merged.union(relabelled).distinct(), "labels")
 
 
 def duplicate_groups(
