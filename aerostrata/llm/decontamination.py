@@ -27,42 +27,56 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FINDINGS = "struct<n_words: bigint, hits: array<int>, item_ids: array<string>>"
 
 
+def _run_hashes(words: Words, firsts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each of ``firsts``."""
+    runs = firsts + np.arange(length)[:, None]
+    return chain_hashes(*words.hashes(runs.ravel()).reshape(runs.shape))
+
+
+def _entries(words: Words, firsts: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
+    """Where runs of words sort among the patterns: by bucket, and within it by the hash of all their words."""
+    return buckets << 32 | (_run_hashes(words, firsts, length) >> np.uint64(32)).astype(np.int64)
+
+
 class WuManber:
     """Searches for many patterns of words at once (Wu and Manber, 1994).
 
     A window as long as the shortest pattern moves along the text. The hash of the block of words at its
     end looks up how far it can move without passing an occurrence, so most words are never read. Where
-    it cannot move, that suffix hash selects a bucket of patterns, the hash of the window's first block
-    narrows the bucket, and what is left is compared word for word.
+    it cannot move, that suffix hash and the hash of the window's first block select a bucket of patterns,
+    and an occurrence is confirmed word for word.
+
+    Items written from one template begin and end alike, so that thousands can share a bucket. A bucket is
+    therefore kept sorted and is bisected, not read through.
     """
 
     def __init__(self, patterns: pa.Array):
         self.patterns = patterns
         words = Words(as_bytes(patterns), BETWEEN_PUNCTUATION)
-        self.lengths = words.counts
-        self.shortest = int(self.lengths.min())
+        self.lengths, self.distinct_lengths = words.counts, np.unique(words.counts).tolist()
+        self.shortest = self.distinct_lengths[0]
         self.block = min(_BLOCK_WORDS, (self.shortest + 1) // 2)
         self.slot_bits = int(np.clip(len(patterns).bit_length() + 5, 16, 26))
         longest_shift = self.shortest - self.block + 1
         self.shifts = np.full(2**self.slot_bits, longest_shift, np.min_scalar_type(longest_shift))
-        ends = words.bounds[:-1] + self.shortest
+        firsts = words.bounds[:-1]
         for shift in reversed(range(longest_shift)):
-            self.shifts[self._slots(words, ends - shift)] = shift
-        keys = self._bucket_keys(words, ends)
-        self.by_key = np.argsort(keys)
-        self.keys = keys[self.by_key]
-
-    def _block_hashes(self, words: Words, ends: np.ndarray) -> np.ndarray:
-        blocks = ends + np.arange(-self.block, 0)[:, None]
-        return chain_hashes(*words.hashes(blocks.ravel()).reshape(blocks.shape))
+            self.shifts[self._slots(words, firsts + self.shortest - shift)] = shift
+        self.keys, buckets = np.unique(self._bucket_keys(words, firsts), return_inverse=True)
+        entries = np.empty(len(patterns), np.int64)
+        for length in self.distinct_lengths:
+            so_long = self.lengths == length
+            entries[so_long] = _entries(words, firsts[so_long], buckets[so_long], length)
+        self.by_entry = np.argsort(entries)
+        self.entries = entries[self.by_entry]
 
     def _slots(self, words: Words, ends: np.ndarray) -> np.ndarray:
-        return self._block_hashes(words, ends) >> np.uint64(64 - self.slot_bits)
+        return _run_hashes(words, ends - self.block, self.block) >> np.uint64(64 - self.slot_bits)
 
-    def _bucket_keys(self, words: Words, ends: np.ndarray) -> np.ndarray:
+    def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
         """The slot of each window's last block, followed by bits of the hash of its first."""
-        prefixes = self._block_hashes(words, ends - self.shortest + self.block) >> np.uint64(self.slot_bits)
-        return self._slots(words, ends) << np.uint64(64 - self.slot_bits) | prefixes
+        prefixes = _run_hashes(words, firsts, self.block) >> np.uint64(self.slot_bits)
+        return self._slots(words, firsts + self.shortest) << np.uint64(64 - self.slot_bits) | prefixes
 
     def _stops(self, words: Words) -> np.ndarray:
         """The ends of all windows that the shift table cannot skip. Many stretches of text advance in step."""
@@ -77,34 +91,57 @@ class WuManber:
             ends, limits = ends[running], limits[running]
         return np.concatenate(stops)
 
+    def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The patterns that are worth comparing, each with the word at which it would begin."""
+        firsts = self._stops(words) - self.shortest
+        keys = self._bucket_keys(words, firsts)
+        buckets = np.searchsorted(self.keys, keys)
+        has_bucket = self.keys.take(buckets, mode="clip") == keys
+        firsts, buckets = firsts[has_bucket], buckets[has_bucket]
+        room = words.bounds[np.searchsorted(words.bounds, firsts, "right")] - firsts
+        patterns, beginnings = [], []
+        for length in self.distinct_lengths:
+            fits = room >= length
+            entries = _entries(words, firsts[fits], buckets[fits], length)
+            starts = np.searchsorted(self.entries, entries)
+            window, place = members(np.searchsorted(self.entries, entries, "right") - starts)
+            selected = self.by_entry[starts[window] + place]
+            so_long = self.lengths[selected] == length
+            patterns.append(selected[so_long])
+            beginnings.append(firsts[fits][window[so_long]])
+        return np.concatenate(patterns), np.concatenate(beginnings)
+
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The pattern and the first word of every occurrence that lies within one text."""
-        ends = self._stops(words)
-        keys = self._bucket_keys(words, ends)
-        bucket_starts = np.searchsorted(self.keys, keys)
-        window, place = members(np.searchsorted(self.keys, keys, "right") - bucket_starts)
-        patterns, firsts = self.by_key[bucket_starts[window] + place], ends[window] - self.shortest
-        fits = firsts + self.lengths[patterns] <= words.bounds[np.searchsorted(words.bounds, firsts, "right")]
-        patterns, firsts = patterns[fits], firsts[fits]
+        patterns, firsts = self.candidates(words)
         trials = zip(firsts.tolist(), map(bytes.split, as_bytes(self.patterns.take(patterns))), strict=True)
         equal = np.array([words.between(first, first + len(wanted)) == wanted for first, wanted in trials], bool)
         return patterns[equal], firsts[equal]
 
 
+def _first_with_same_items(item_ids: pa.Array) -> np.ndarray:
+    """For each window, the first with the same items. The long list of a shared preamble is then read once per text."""
+    firsts: dict[frozenset, int] = {}
+    return np.array([firsts.setdefault(frozenset(ids), window) for window, ids in enumerate(item_ids.to_pylist())])
+
+
 class _Benchmark:
     """Windows with their items. Those of similar length share a search, lest a short one cut the shifts of all."""
 
     def __init__(self, windows: pa.Table):
         classes = np.log2(windows["words"].to_numpy()).astype(int)
-        parts = (windows.filter(classes == value) for value in np.unique(classes))
-        self.searches = [(WuManber(p["window"].combine_chunks()), p["item_ids"].combine_chunks()) for p in parts]
+        self.searches = []
+        for part in (windows.filter(classes == value) for value in np.unique(classes)):
+            patterns, item_ids = part["window"].combine_chunks(), part["item_ids"].combine_chunks()
+            self.searches.append((WuManber(patterns), item_ids, _first_with_same_items(item_ids)))
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Per search: the words that are hit, and the text and the items of each window that occurs in a text."""
-        for search, item_ids in self.searches:
+        for search, item_ids, first_alike in self.searches:
             patterns, firsts = search.search(words)
             occurrence, place = members(search.lengths[patterns])
-            texts, distinct = np.unique([np.searchsorted(words.bounds, firsts, "right") - 1, patterns], axis=1)
+            owners = np.searchsorted(words.bounds, firsts, "right") - 1
+            texts, distinct = np.unique([owners, first_alike[patterns]], axis=1)
             yield firsts[occurrence] + place, texts, item_ids.take(distinct)
 
     def findings(self, texts: pa.Array) -> pa.Array:

@@ -91,3 +91,17 @@ def test_repeated_documents_and_empty_tables(spark):
     assert found(spark, ["a a a"] * 2, [(1, "a a")]) == [(3, 3, [0, 1, 2], ["1"], True)] * 2
     assert found(spark, ["some words"], []) == [(2, 0, [], [], False)]
     assert found(spark, [], [(1, "some words")]) == []
+
+
+def test_a_bucket_of_thousands_of_patterns_from_one_template_costs_one_comparison_for_an_occurrence():
+    questions = [f"what is the sum of {n} and {n + 1} in the decimal system" for n in range(5000)]
+    search = WuManber(pa.array(questions))
+    words = Words([text.encode() for text in (*questions[:50], questions[0].replace("1", "x"))], BETWEEN_PUNCTUATION)
+    assert sorted(search.candidates(words)[0]) == sorted(search.search(words)[0]) == list(range(50))
+
+
+def test_a_preamble_that_all_items_share_names_them_all(spark):
+    preamble = prose(1, 30)
+    items = [(n, f"{preamble} {prose(100 + n, 15)}") for n in range(40)]
+    texts = [preamble, items[7][1], prose(107, 15), f"{prose(2, 50)} {preamble} {preamble}"]
+    assert found(spark, texts, items) == [brute_force(text, items) for text in texts]
