@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm.arrays import bounds_of, members, runs
-from aerostrata.llm.tables import stored_with_figures
+from aerostrata.llm.tables import stored_with_figures, tasks_for
 
 # A task holds about this much of codes and of queries, counting each row with its id and index entries.
 SHARD_BYTES = 64 * 2**20
@@ -171,7 +171,7 @@ def nearest_codes(
     asking, (count,) = stored_with_figures(_usable(queries, key, code), "queries", "count(*)")
     shards = max(-(-size // shard_bytes), 1)
     blocks = max(-(-count // block_queries), -(-codes.sparkSession.sparkContext.defaultParallelism // shards))
-    tasks = 2 * shards * blocks
+    tasks = tasks_for(codes.sparkSession, shards * blocks)
     tiles = _dealt(indexed, "shard", shards, "block", blocks, tasks).cogroup(
         _dealt(asking, "block", blocks, "shard", shards, tasks)
     )

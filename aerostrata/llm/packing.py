@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.tables import spare_name, stored, stored_with_figures
+from aerostrata.llm.tables import spare_name, stored, stored_with_figures, tasks_for
 
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
 
@@ -78,7 +78,7 @@ class Packer:
 
     def _places(self, items: DataFrame, groups: int) -> DataFrame:
         """The final ``bin`` and ``offset`` of each ``item``, through this round and all above it."""
-        grouped = items.repartition(2 * groups, "group").groupBy("group")
+        grouped = items.repartition(tasks_for(items.sparkSession, groups), "group").groupBy("group")
         packed = grouped.applyInArrow(lambda group: self._pack_group(group), _PLACES)
         if groups == 1:
             return packed.select("item", "bin", "offset")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.frames import write_and_measure
-from aerostrata.session import work_folder
+from aerostrata.session import task_count, work_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOTS = 2**53
+_MOST_WAVES = 4
 
 
 @contextmanager
@@ -44,6 +45,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return stored_with_figures(rows, purpose)[0]
 
 
+def tasks_for(spark: SparkSession, groups: int) -> int:
+    """Partitions for so many ``groups`` of bounded size, which a task works through one at a time.
+
+    With twice as many, hashing leaves most groups a task of their own. The session's parallelism sets a
+    ceiling, since a shuffle into millions of partitions costs more than the work in them.
+    """
+    return min(2 * groups, _MOST_WAVES * task_count(spark))
+
+
 def is_drawn(lot: Column, share: Column | float) -> Column:
     """Whether the hash ``lot`` is among the ``share`` of all hashes that a repeatable sample takes."""
     return F.pmod(lot, F.lit(_LOTS)) < share * float(_LOTS)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from aerostrata.frames import small_frame
 from aerostrata.llm.packing import Packer, best_fit, sequences
+from aerostrata.llm.tables import tasks_for
 from aerostrata.llm.tokens import Encoder, WordEncoder, token_pieces
 from tests.llm.corpus import cluttered, documents, prose
 
@@ -103,3 +104,10 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected = [(start // 64, key, ids[start : start + 64]) for start in range(0, len(ids), 64)]
         assert sorted(piece for piece in found if piece[1] == key) == expected * (2 if key == 6 else 1)
+
+
+def test_more_groups_than_tasks_are_packed_one_after_another(spark):
+    pieces = spark.range(3000).selectExpr("id", "1 + id * 37 % 100 AS length")
+    assert tasks_for(spark, 1) == 2 and tasks_for(spark, 150) == tasks_for(spark, 10**6) < 150
+    packed = Packer(100, group_items=20, fan_in=16).pack(pieces).collect()
+    assert sorted(row.id for row in packed) == list(range(3000)) and count_sequences(packed, 100) < 1800
