@@ -6,10 +6,11 @@ expressions that a rule could have, and those are equi-joined to the rules on fo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.frames import checkpoint_and_measure
+from aerostrata.llm.copies import ORIGIN, per_row, with_origin
 from aerostrata.llm.texts import lower_ascii
 from aerostrata.operators.joins import lookup
 
@@ -32,6 +33,31 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def _canonical_host(host: Column) -> Column:
+    """``host`` without user, port and closing dots."""
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", ""), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    """``path`` from the root, unescaped if its escapes are sound, and without empty, ``.`` and ``..`` steps."""
+
+    def follow(trail: Column, step: Column) -> Column:
+        parent = F.slice(trail, 1, F.greatest(F.size(trail) - 1, F.lit(1)))
+        return F.when(step == "..", parent).otherwise(F.array_append(trail, step))
+
+    rooted = F.concat(F.lit("/"), F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path))
+    tidy = F.regexp_replace(F.regexp_replace(rooted, r"/\.\.?\z", "$0/"), r"/\.?(?=/)", "")
+    resolved = F.array_join(F.aggregate(F.split(tidy, "/"), F.array().cast("array<string>"), follow), "/")
+    return F.when(tidy.contains("/../"), resolved).otherwise(tidy)
+
+
+def read_rules(spark: SparkSession, path: str, verdict: str) -> DataFrame:
+    """Rules with one ``verdict`` from lists with a ``host`` or ``host/path`` per line; ``#`` starts a comment."""
+    entry = F.regexp_extract("value", r"^\s*([^\s#]*)", 1)
+    parts = F.lit(verdict), F.substring_index(entry, "/", 1), F.regexp_extract(entry, "/.*", 0)
+    return spark.read.text(path).select(*parts).toDF("verdict", "host", "path").where("host <> ''")
+
+
 def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
 
@@ -72,6 +98,7 @@ def judge_urls(
     key: str = "page_id",
     url: str = "url",
     prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """Per page: its ``key``, ``url``, ``host`` and ``path``, the ``rule`` that decides and the ``verdict``.
 
@@ -80,7 +107,10 @@ def judge_urls(
     Where none fits, as for a null or empty URL or one without ``://``, ``rule`` is null and the verdict
     is ``default``. A rule's null path is empty; rules without host or verdict are ignored.
 
-    Rows that repeat a key and URL are judged once, a null key is a key like any other, other columns are
+    Host and path are taken as written. With ``canonical`` they are first reduced to what a server would see,
+    so that a user name, a port, a closing dot, escapes or ``..`` do not get a URL past a rule.
+
+    Repeated rows get a verdict each, a null key is a key like any other, other columns are
     ignored, and no pages give no rows. A URL's length does not add expressions. The rules are broadcast
     if their count allows, and are otherwise salted, since one rule may fit most pages.
     """
@@ -89,14 +119,18 @@ def judge_urls(
     index, (count, label_counts, path_lengths) = checkpoint_and_measure(
         _rule_index(rules, prefix_bytes).distinct(), "count(*)", "collect_set(labels)", "collect_set(path_length)"
     )
-    parsed = pages.select(F.col(key).alias("key"), F.col(url).alias("url")).withColumns(
-        {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
-    )
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    if canonical:
+        host, path = _canonical_host(host), _canonical_path(path)
+    named = with_origin(pages.select(F.col(key).alias("key"), F.col(url).alias("url")))
+    parsed = named.withColumns({"host": host, "path": path})
     digests = _expression_digests(sorted(label_counts), sorted(path_lengths))
-    expressions = parsed.withColumn("digest", F.explode_outer(digests))
-    probes = expressions.withColumn("hash_prefix", F.substring("digest", 1, prefix_bytes))
-    hits = lookup(probes, index.drop("labels", "path_length"), ["hash_prefix"], ["key", "url"], "left", count)
-    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
-    judged = hits.groupBy("key", "url", "host", "path").agg(F.max(confirmed).alias("winner"))
+    # A null digest stands for the page itself. Its prefix is too long for any rule, and varies lest it be a hot key.
+    expressions = parsed.withColumn("digest", F.explode_outer(F.array_append(digests, F.lit(None).cast("binary"))))
+    arbitrary = F.lpad(F.hex(F.hash(ORIGIN, "key", "url")), prefix_bytes + 8, "0").cast("binary")
+    probes = expressions.withColumn("hash_prefix", F.coalesce(F.substring("digest", 1, prefix_bytes), arbitrary))
+    hits = lookup(probes, index.drop("labels", "path_length"), ["hash_prefix"], [ORIGIN, "key", "url"], "left", count)
+    winner = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))).alias("winner")
+    judged = per_row(hits, ["key", "url", "host", "path"], F.col("digest").isNull(), winner)
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     return judged.select(F.col("key").alias(key), "url", "host", "path", "winner.rule", verdict)

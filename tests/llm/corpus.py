@@ -20,7 +20,7 @@ TABLES = {
 # Names that the operators use for their own columns.
 WORKING_NAMES = """
     id key a b all lot rank count size bucket digest lines plain length item group bin node host payload
-    _id _item _size _number _position _result _found _salt document
+    _id _item _size _number _position _result _found _salt document origin copies layout _metadata
 """.split()
 
 

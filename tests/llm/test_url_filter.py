@@ -3,7 +3,7 @@ import random
 import pytest
 
 from aerostrata.frames import small_frame
-from aerostrata.llm.url_filter import RULES, judge_urls
+from aerostrata.llm.url_filter import RULES, judge_urls, read_rules
 from tests.llm.corpus import cluttered
 
 
@@ -70,10 +70,37 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     pages = small_frame(spark, [(1, "x://a/"), (1, "x://a/"), (None, "x://b/")], "page_id bigint, url string")
     no_rules = small_frame(spark, [], RULES)
     result = judge_urls(pages, no_rules).orderBy("page_id").collect()
-    assert [(row.page_id, row.rule, row.verdict) for row in result] == [(None, None, "allow"), (1, None, "allow")]
+    assert [(row.page_id, row.rule, row.verdict) for row in result] == [(key, None, "allow") for key in (None, 1, 1)]
     assert judged(spark, [], [("block", "com", "/")]) == []
 
 
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(Exception, match="invalid URL rule: com/"):
         judged(spark, ["x://a.com/"], [("deny", "com", "/")])
+
+
+def test_each_of_many_copies_gets_a_verdict_however_many_rules_fit(spark):
+    pages = spark.range(5000, numPartitions=7).selectExpr("1L AS page_id", "'x://a.b/c' AS url")
+    rules = small_frame(spark, [("allow", "b", ""), ("allow", "a.b", "/"), ("block", "a.b", "/")], RULES)
+    assert judge_urls(pages, rules).groupBy("rule", "verdict").count().collect() == [("a.b/", "block", 5000)]
+
+
+def test_other_spellings_of_a_blocked_address_are_blocked_in_canonical_form(spark):
+    expected = {
+        "http://good.test@Bad.test.:8080/x/": ("bad.test", "/x/", "block"),
+        "http://bad.test//./%78/a+b": ("bad.test", "/x/a+b", "block"),
+        "http://bad.test/../y/%2e%2E/x/z/..": ("bad.test", "/x/", "block"),
+        "http://bad.test/x/100%": ("bad.test", "/x/100%", "block"),
+        "http://bad.test/x/../.y/.": ("bad.test", "/.y/", "allow"),
+        "http://bad.test@good.test/x/": ("good.test", "/x/", "allow"),
+        "http://[::1]:80?q": ("[::1]", "/", "allow"),
+        None: ("", "/", "allow"),
+    }
+    result = judged(spark, expected, [("block", "bad.test", "/x/")], canonical=True)
+    assert [(row.host, row.path, row.verdict) for row in result] == list(expected.values())
+
+
+def test_rules_come_from_plain_lists(spark, tmp_path):
+    (tmp_path / "list").write_text("# made up\r\nbad.test\r\n\r\n  other.test/a/b # why\r\n")
+    rules = read_rules(spark, str(tmp_path), "block").collect()
+    assert rules == [("block", "bad.test", ""), ("block", "other.test", "/a/b")]
