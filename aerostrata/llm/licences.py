@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.frames import checkpoint_and_count, small_frame
+from aerostrata.llm.copies import ORIGIN, per_row, with_origin
 from aerostrata.operators.joins import lookup
 
 KNOWN = "licence string, text string"
@@ -66,6 +67,13 @@ def common_licences(spark: SparkSession) -> DataFrame:
     return small_frame(spark, [(name, text) for name, texts in named for text in texts.split("\n--\n")], KNOWN)
 
 
+def standard_licences(spark: SparkSession) -> DataFrame:
+    """The common licences, and the ``digest`` in place of the text of long ones such as Apache, GPL and MPL."""
+    lines = Path(__file__).with_name("licence_digests.txt").read_text("utf-8").splitlines()
+    long = small_frame(spark, [line.split() for line in lines if line[0] != "#"], "digest string, licence string")
+    return common_licences(spark).unionByName(long, allowMissingColumns=True)
+
+
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences from a folder with a text file for each, named after it, as the SPDX list is published."""
     texts = spark.read.text(folder, wholetext=True)
@@ -99,11 +107,13 @@ def _digest(canonical: Column) -> Column:
 def licence_digests(known: DataFrame) -> DataFrame:
     """The ``digest`` of each ``licence`` of ``known``, with and without a title such as "MIT License".
 
-    Of several names for one canonical text, the least counts.
+    A ``digest`` column of ``known`` is taken as it is. Of several names for one digest, the least counts.
     """
     titled = F.concat("licence", F.lit(" License\n"), "text")
     canonical = _with_canonical_lines(known.select("licence", F.explode(F.array("text", titled)).alias("text")))
     digests = canonical.select("licence", _digest(F.array_join("lines", "")).alias("digest"))
+    if "digest" in known.columns:
+        digests = digests.union(known.select("licence", "digest"))
     return digests.groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
@@ -115,19 +125,23 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     is looked up in the same way, and ``notices`` lists the licences found so, sorted.
 
     A text that is null or empty in canonical form has no digest, licence or notices. Texts of any
-    length are hashed whole. Rows that repeat a key and canonical text give one row, a null key is a key
+    length are hashed whole. Repeated rows get a result each, a null key is a key
     like any other, other columns are ignored, and no documents give no rows. ``known`` has the columns of
     ``KNOWN``; it is broadcast if its count allows, and is otherwise salted.
     """
     digests, count = checkpoint_and_count(licence_digests(known))
-    canonical = _with_canonical_lines(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
-    hashed = canonical.withColumn("text_digest", _digest(F.array_join("lines", "")))
+    canonical = _with_canonical_lines(with_origin(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))))
+    # Texts that differ only in their line breaks have one digest, but may have different notices.
+    hashed = canonical.withColumns({"text_digest": _digest(F.array_join("lines", "")), "layout": F.xxhash64("lines")})
+    identity = ["key", "text_digest", "layout"]
     whole_then_lines = F.concat(F.array("text_digest"), F.transform(F.coalesce("lines", F.array()), _digest))
-    units = hashed.select("key", "text_digest", F.posexplode_outer(whole_then_lines).alias("line", "digest"))
-    matched = lookup(units, digests, ["digest"], ["key", "line"], "left", count)
-    found = matched.where("line = 0 OR licence IS NOT NULL").groupBy("key", "text_digest")
-    summary = found.agg(
+    units = hashed.select(ORIGIN, *identity, F.posexplode_outer(whole_then_lines).alias("line", "digest"))
+    matched = lookup(units, digests, ["digest"], [ORIGIN, "key", "line"], "left", count)
+    summary = per_row(
+        matched.where("line = 0 OR licence IS NOT NULL"),
+        identity,
+        F.col("line") == 0,
         F.expr("max(if(line = 0, licence, null)) AS licence"),
         F.expr("sort_array(collect_set(if(line > 0, licence, null))) AS notices"),
     )
-    return summary.withColumnRenamed("key", key)
+    return summary.drop("layout").withColumnRenamed("key", key)

@@ -18,7 +18,7 @@ from aerostrata.llm.archive import Archive
 from aerostrata.llm.decontamination import find_contamination
 from aerostrata.llm.hamming import nearest_codes, sign_code
 from aerostrata.llm.language import identify_language, train_language_model
-from aerostrata.llm.licences import common_licences, scan_licences
+from aerostrata.llm.licences import scan_licences, standard_licences
 from aerostrata.llm.minhash import MinHash
 from aerostrata.llm.near_duplicates import duplicate_groups
 from aerostrata.llm.packing import Packer
@@ -89,8 +89,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the common licence that its entire text is, if any, and those that its lines name."""
-    return scan_licences(table(spark, data_dir, "documents"), common_licences(spark))
+    """Per document: the standard licence that its entire text is, if any, and those that its lines name."""
+    return scan_licences(table(spark, data_dir, "documents"), standard_licences(spark))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

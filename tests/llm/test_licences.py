@@ -1,12 +1,16 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from aerostrata.frames import small_frame
-from aerostrata.llm.licences import KNOWN, common_licences, read_licences, scan_licences
+from aerostrata.llm.licences import KNOWN, common_licences, read_licences, scan_licences, standard_licences
 from tests.llm.corpus import cluttered, documents, prose
 
+# Where Debian and its relatives keep the full texts of long licences.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def longest(spark) -> dict[str, str]:
@@ -69,6 +73,24 @@ def test_texts_without_content_match_nothing_and_equal_licences_go_by_the_least_
 
 def test_repeated_rows_null_keys_and_empty_tables(spark):
     docs = documents(spark, [(1, "All rights reserved."), (1, "All rights reserved."), (None, "text")])
-    assert sorted(len(row.notices) for row in scan_licences(docs, common_licences(spark)).collect()) == [0, 1]
-    assert [row.licence for row in scan_licences(docs, small_frame(spark, [], KNOWN)).collect()] == [None, None]
+    assert sorted(len(row.notices) for row in scan_licences(docs, common_licences(spark)).collect()) == [0, 1, 1]
+    assert [row.licence for row in scan_licences(docs, small_frame(spark, [], KNOWN)).collect()] == [None] * 3
     assert scanned(spark, []) == []
+
+
+def test_texts_under_one_key_that_differ_only_in_line_breaks_keep_their_own_notices(spark):
+    docs = documents(spark, [(None, "Mine.\nAll rights reserved."), (None, "Mine. All rights\nreserved.")])
+    assert sorted(len(row.notices) for row in scan_licences(docs, common_licences(spark)).collect()) == [0, 1]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no licence texts")
+def test_long_licences_are_recognised_by_their_digests_alone(spark):
+    apache, gpl, mpl = ((SYSTEM_LICENCES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    copies = {
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Made-up Ltd."): "Apache-2.0",
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        textwrap.indent(gpl.replace("https:", "http:"), "// "): "GPL-3.0-only",
+        mpl.upper(): "MPL-2.0",
+        apache + "Not for sale.": None,
+    }
+    assert [row.licence for row in scanned(spark, copies, standard_licences(spark))] == list(copies.values())
