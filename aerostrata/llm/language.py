@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm.adam import Adam
 from aerostrata.llm.arrays import bounds_of, members
+from aerostrata.llm.model_files import read_model, write_model
 from aerostrata.llm.tables import is_drawn, with_fields
 from aerostrata.llm.texts import as_bytes, per_text
 
@@ -126,6 +127,20 @@ class LanguageModel:
         scores = pc.if_else(pc.equal(languages, UNDETERMINED), 0.0, votes.max(axis=1) / votes.sum(axis=1))
         return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        write_model(spark, path, "language", languages=self.languages, parameters=self.network.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A saved model, which predicts exactly as it did."""
+        fields = read_model(spark, path, "language")
+        _, _, thresholds, _, biases = fields["parameters"]
+        network = ByteNetwork(len(biases), len(thresholds) // len(FILTER_WIDTHS), np.random.default_rng(0))
+        for values, saved in zip(network.parameters, fields["parameters"], strict=True):
+            values[...] = saved
+        return cls(tuple(fields["languages"]), network)
+
 
 def _sample_windows(labelled: DataFrame, documents: int, seed: int) -> pa.Table:
     """Windows from anywhere in at most ``documents`` distinct texts, of which each language has an equal quota."""

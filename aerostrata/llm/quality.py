@@ -8,14 +8,15 @@ unbiased, but a model that memorises its sample can push it below zero, so it is
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm.adam import Adam
+from aerostrata.llm.model_files import read_model, write_model
 from aerostrata.llm.tables import is_drawn, stored
 from aerostrata.llm.text_features import VOCABULARY_BUCKETS, text_features
 from aerostrata.llm.texts import per_text
@@ -104,6 +105,16 @@ class QualityModel:
         features = _standardised(text_features(texts), self.centre, self.scale)
         return pa.array(_sigmoid((features * self.weights).sum(axis=1, dtype=np.float64)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        write_model(spark, path, "quality", **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A saved model, which scores exactly as it did."""
+        fields = read_model(spark, path, "quality")
+        return cls(*(np.array(fields[name], np.float32) for name in ("centre", "scale", "weights")), fields["prior"])
+
 
 def _sample_features(docs: DataFrame, limit: int, seed: int) -> np.ndarray:
     """The features of at most ``limit`` distinct texts, drawn by hash. The texts stay on the executors."""

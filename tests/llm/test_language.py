@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from aerostrata.frames import small_frame
-from aerostrata.llm.language import WINDOW_BYTES, ByteNetwork, identify_language, train_language_model
+from aerostrata.llm.language import WINDOW_BYTES, ByteNetwork, LanguageModel, identify_language, train_language_model
 from tests.llm.corpus import cluttered, documents, prose
 
 # Made-up languages. The first two share most of their letters.
@@ -74,3 +74,11 @@ def test_training_does_not_depend_on_the_partitioning(labelled):
 def test_with_no_language_or_only_one_there_is_nothing_to_choose(spark):
     for rows, expected in (([], ("und", 0.0)), ([("abc", "aa")], ("aa", 1.0))):
         assert predictions(spark, train_language_model(small_frame(spark, rows, LABELLED)), ["xyz"]) == [expected]
+
+
+def test_a_saved_model_predicts_exactly_as_before_and_is_never_replaced(spark, model, folder):
+    path, texts = f"{folder}/model.json", [None, "def ghi", *(prose(7, 9, letters) for letters in LETTERS.values())]
+    model.save(spark, path)
+    assert predictions(spark, LanguageModel.load(spark, path), texts) == predictions(spark, model, texts)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)

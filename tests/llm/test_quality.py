@@ -1,7 +1,15 @@
 import numpy as np
 import pytest
 
-from aerostrata.llm.quality import estimate_prior, minimise_risk, score_quality, train_quality_model, trusted_sample
+from aerostrata.llm.language import LanguageModel
+from aerostrata.llm.quality import (
+    QualityModel,
+    estimate_prior,
+    minimise_risk,
+    score_quality,
+    train_quality_model,
+    trusted_sample,
+)
 from tests.llm.corpus import cluttered, documents, prose
 
 
@@ -71,3 +79,11 @@ def test_the_trusted_sample_is_bounded(spark):
     docs, trusted = spark.range(100).toDF("doc_id"), spark.range(200).selectExpr("id % 50 * 2 AS doc_id")
     chosen = [row.doc_id for row in trusted_sample(docs, trusted, sample_documents=20).collect()]
     assert len(set(chosen)) == len(chosen) == 20 and all(key % 2 == 0 for key in chosen)
+
+
+def test_a_saved_model_scores_exactly_as_before_and_is_not_taken_for_another_kind(spark, model, folder):
+    path, texts = f"{folder}/model.json", [None, prose(7, 50), junk(7, 50)]
+    model.save(spark, path)
+    assert scores(spark, QualityModel.load(spark, path), texts) == scores(spark, model, texts)
+    with pytest.raises(ValueError, match="holds no language model"):
+        LanguageModel.load(spark, path)
