@@ -1,7 +1,8 @@
 """The standard reports on the warehouse.
 
 Each one aggregates the facts by their integer keys first and joins names to the small result, so
-only partial aggregates are shuffled, however many facts one city has.
+only partial aggregates are shuffled, however many facts one city has. Some take such an aggregate
+ready-made, so that reports which are run together can share a pass over the facts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from aerostrata.schemas import POLLUTANTS
 BAD_DAY_AQI = 3
 BOARD_POLLUTANTS = ("pm2_5", "pm10", "no2", "o3")
 
+_HAS_BOTH = "pm2_5 IS NOT NULL AND pm10 IS NOT NULL"
+_PRODUCTS = ("xy", "xx", "yy")
+
 
 def _by_city_name(star: Star, summary: DataFrame, *then: str) -> DataFrame:
     figures = [name for name in summary.columns if name != "ville_id"]
@@ -24,29 +28,46 @@ def _by_city_name(star: Star, summary: DataFrame, *then: str) -> DataFrame:
     return named.orderBy("ville", *then, "abbr")
 
 
-def totals(star: Star) -> DataFrame:
+def tally(star: Star, *keys: str, finer: DataFrame | None = None) -> DataFrame:
+    """The number of ``facts`` and their ``aqi_total`` by ``keys``, from a ``finer`` tally if there is one."""
+    if finer is None:
+        return star.facts.groupBy(*keys).agg(F.count("*").alias("facts"), F.sum("aqi").alias("aqi_total"))
+    return finer.groupBy(*keys).agg(F.zeroifnull(F.sum("facts")).alias("facts"), F.sum("aqi_total").alias("aqi_total"))
+
+
+def pollutant_figures(facts: DataFrame) -> DataFrame:
+    """Per city: the ``sums`` of each pollutant, and the moments of the ``n`` facts with both particulates."""
+    sums = [F.struct(sum_of_millionths(name), F.count(name), F.avg(name)) for name in POLLUTANTS]
+    named = [total.cast("struct<millionths decimal(38, 0), n bigint, inexact double>") for total in sums]
+    moments = [f"{figure}({side}) AS {figure}_{side}" for side in "xy" for figure in ("avg", "min", "max")]
+    moments += ["count(x) AS n", *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in _PRODUCTS)]
+    paired = facts.selectExpr("*", f"if({_HAS_BOTH}, pm2_5, null) AS x", f"if({_HAS_BOTH}, pm10, null) AS y")
+    return paired.groupBy("ville_id").agg(F.array(*named).alias("sums"), *map(F.expr, moments))
+
+
+def totals(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """One row: the number of facts, and the first and last date that has any."""
-    per_date = star.with_date(star.facts.groupBy("date_id").count())
+    per_date = star.with_date(tally(star, "date_id", finer=finer))
     return per_date.agg(
-        F.zeroifnull(F.sum("count")).alias("total"),
+        F.zeroifnull(F.sum("facts")).alias("total"),
         F.min("date_utc").alias("first_date"),
         F.max("date_utc").alias("last_date"),
     )
 
 
-def total_readings(star: Star) -> DataFrame:
+def total_readings(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """One row: the number of facts."""
-    return star.facts.agg(F.count("*").alias("total"))
+    return tally(star, finer=finer).selectExpr("facts AS total")
 
 
-def date_coverage(star: Star) -> DataFrame:
+def date_coverage(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """One row: the first and last date with facts, null without any."""
-    return totals(star).drop("total")
+    return totals(star, finer).drop("total")
 
 
-def readings_per_city(star: Star) -> DataFrame:
+def readings_per_city(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """The number of facts of each city that has any."""
-    return _by_city_name(star, star.facts.groupBy("ville_id").agg(F.count("*").alias("nb_mesures")))
+    return _by_city_name(star, tally(star, "ville_id", finer=finer).selectExpr("ville_id", "facts AS nb_mesures"))
 
 
 def _board(star: Star, facts: DataFrame) -> DataFrame:
@@ -77,11 +98,9 @@ def latest_by_max_ids(star: Star) -> DataFrame:
     return _board(star, star.with_time(star.with_date(found)))
 
 
-def pollutant_means(star: Star) -> DataFrame:
+def pollutant_means(star: Star, figures: DataFrame | None = None) -> DataFrame:
     """Each city's exact mean of every pollutant, to two decimals. Only nulls are left out."""
-    sums = [F.struct(sum_of_millionths(name), F.count(name), F.avg(name)) for name in POLLUTANTS]
-    named = [total.cast("struct<millionths decimal(38, 0), n bigint, inexact double>") for total in sums]
-    cities = star.facts.groupBy("ville_id").agg(F.array(*named).alias("sums"))
+    cities = pollutant_figures(star.facts) if figures is None else figures
 
     def mean(of: Column) -> Column:
         return F.coalesce(rounded_ratio(of["millionths"], of["n"] * MILLION, 2), F.round(of["inexact"], 2))
@@ -90,9 +109,10 @@ def pollutant_means(star: Star) -> DataFrame:
     return _by_city_name(star, cities.withColumn("means", F.transform("sums", mean)).selectExpr("ville_id", *columns))
 
 
-def aqi_distribution(star: Star) -> DataFrame:
+def aqi_distribution(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """The number of facts of each city at each level that occurs there."""
-    return _by_city_name(star, star.facts.groupBy("ville_id", "aqi").agg(F.count("*").alias("nb")), "aqi")
+    levels = tally(star, "ville_id", "aqi", finer=finer)
+    return _by_city_name(star, levels.selectExpr("ville_id", "aqi", "facts AS nb"), "aqi")
 
 
 def worst_days(star: Star, count: int = 10) -> DataFrame:
@@ -111,24 +131,19 @@ def worst_days(star: Star, count: int = 10) -> DataFrame:
     )
 
 
-def aqi_by_day_part(star: Star) -> DataFrame:
+def aqi_by_day_part(star: Star, finer: DataFrame | None = None) -> DataFrame:
     """The number of facts and their mean index in each part of the UTC day, worst first."""
-    per_minute = star.facts.groupBy("heure_id").agg(F.count("*").alias("facts"), F.sum("aqi").alias("aqi_total"))
     return (
-        star.with_time(per_minute, "periode_journee")
+        star.with_time(tally(star, "heure_id", finer=finer), "periode_journee")
         .groupBy("periode_journee")
         .agg(F.sum("facts").alias("nb"), rounded_ratio(F.sum("aqi_total"), F.sum("facts"), 2).alias("aqi_moy"))
         .orderBy(F.desc("aqi_moy"), "periode_journee")
     )
 
 
-def pm_correlation(star: Star) -> DataFrame:
+def pm_correlation(star: Star, figures: DataFrame | None = None) -> DataFrame:
     """The correlation of fine and coarse particulates by city name; null where either is constant."""
-    pairs = star.facts.selectExpr("ville_id", "pm2_5 AS x", "pm10 AS y").where("x IS NOT NULL AND y IS NOT NULL")
-    products = ("xy", "xx", "yy")
-    moments = [f"{figure}({side}) AS {figure}_{side}" for side in "xy" for figure in ("avg", "min", "max")]
-    moments += [f"covar_pop({a}, {b}) AS {a}{b}" for a, b in products]
-    per_city = pairs.groupBy("ville_id").agg(F.count("*").alias("n"), *map(F.expr, moments))
+    per_city = pollutant_figures(star.facts.where(_HAS_BOTH)) if figures is None else figures.where("n > 0")
 
     def pooled(a: str, b: str):
         """The sum of products of deviations: that within the cities of a name plus that between them."""
@@ -136,6 +151,6 @@ def pm_correlation(star: Star) -> DataFrame:
         return F.expr(f"sum(n * {a}{b}) + if(count(*) > 1, {between}, 0)")
 
     both_vary = F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)")
-    correlation = F.when(both_vary, normalised(*(pooled(a, b) for a, b in products)))
+    correlation = F.when(both_vary, normalised(*(pooled(a, b) for a, b in _PRODUCTS)))
     by_name = star.with_city(per_city, "ville").groupBy("ville")
     return by_name.agg(F.round(correlation, 3).alias("corr_pm")).orderBy("ville")

@@ -1,5 +1,6 @@
 """Reports and analyses on a few rows that sit exactly on the edges of their rules."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,9 +9,10 @@ import pytest
 
 from aerostrata.analytics import audits, feeds, reports, series
 from aerostrata.operators import dedup
-from aerostrata.plans.reporting import write_reports
+from aerostrata.plans.reporting import STANDARD_REPORTS, write_reports
 from aerostrata.schemas import READINGS, VIEW_NAME
 from tests.builders import frame, reading, rows, star_of, utc
+from tests.comparison import assert_same_rows
 
 
 def hourly(abbr: str, measure: str, values: list, start: str = "2024-03-01", **changes) -> list[dict]:
@@ -54,6 +56,14 @@ def test_a_correlation_pools_namesakes_and_is_null_without_variation(spark):
     assert rows(reports.pm_correlation(star)) == [("City A", None), ("City B", None), ("Twin", -1.0)]
 
 
+@pytest.mark.parametrize("facts", ["true", "false"])
+def test_reports_that_share_their_scans_equal_those_run_alone(awkward, folder, facts):
+    star = replace(awkward.star(), facts=awkward.star().facts.where(facts))
+    written = write_reports(star, folder).tables
+    for report in STANDARD_REPORTS:
+        assert_same_rows(written[report.__name__].toArrow(), report(star).toArrow())
+
+
 def test_the_nine_reports_are_written_in_their_order(awkward, folder, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
