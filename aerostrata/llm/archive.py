@@ -106,10 +106,11 @@ class Archive:
         headers = self.headers()
         own, first = spare_name(headers, "_own"), spare_name(headers, "_first")
         ranks = [rank for column in order for rank in (F.col(column).isNull(), F.col(column))]
+        stored_at = headers.metadataColumn("_metadata")
         identity = F.struct(
             *(rank.alias(f"rank{n}") for n, rank in enumerate(ranks)),
             *(header_field(name).alias(name) for name in ("WARC-Date", "WARC-Record-ID", "WARC-Target-URI")),
-            F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"),
+            F.xxhash64(stored_at["file_path"], stored_at["row_index"]).alias("row"),
         )
         marked = headers.withColumn(own, F.when(F.lower(header_field("WARC-Type")) == "response", identity))
         shared = marked.groupBy(ADDRESS).agg(F.min(own).alias(first), F.count(own).alias("responses"))

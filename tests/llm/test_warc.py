@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.frames import small_frame
 from aerostrata.llm import warc
@@ -128,3 +129,13 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, folder):
     expected = [entry(9, long), entry(10, long, 9), entry(None, long, 9), entry(4, ""), entry(5, "", 4)]
     index = warc.payload_index(warc.read_warc(spark, f"{folder}/warc"))
     assert Counter(map(tuple, index.collect())) == Counter([*expected, entry(6, "x"), entry(6, "x", 6)])
+
+
+def test_extra_columns_of_records_are_archived_whatever_their_names(spark, folder):
+    pages = small_frame(spark, [(1, "x://a/", "same"), (2, "x://b/", "same")], TABLES["pages"])
+    records, archive = warc.response_records(pages, datetime(2024, 1, 1, tzinfo=UTC)), Archive(spark, folder)
+    extra = dict.fromkeys(["_metadata", "_own", "_first", "_place", "responses", "known"], F.lit("extra"))
+    archive.store(records.withColumns(extra))
+    rows = sorted(archive.deduplicated(["page_id"]).collect(), key=lambda row: row.page_id)
+    assert [row.payload for row in rows] == [b"same", b""]
+    assert all(row[name] == "extra" for row in rows for name in extra)
