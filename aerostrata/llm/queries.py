@@ -1,7 +1,7 @@
 """Ready-made queries that apply each corpus operator to a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from aerostrata.frames import small_frame
 from aerostrata.llm import quality, url_filter, warc
 from aerostrata.llm.archive import Archive
 from aerostrata.llm.decontamination import find_contamination
+from aerostrata.llm.embedding_duplicates import embedding_groups
 from aerostrata.llm.hamming import nearest_codes, sign_code
 from aerostrata.llm.language import identify_language, train_language_model
 from aerostrata.llm.licences import scan_licences, standard_licences
@@ -147,3 +148,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.store(warc.response_records(table(spark, data_dir, "pages"), CAPTURED_AT))
     warc.write_warc(archive.deduplicated(["page_id"]), f"{folder}/warc")
     return warc.payload_index(warc.read_warc(spark, f"{folder}/warc"))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group and number of links, linking those of one label whose cosine is at least 0.93."""
+    return embedding_groups(table(spark, data_dir, "embeddings"), within="label")
