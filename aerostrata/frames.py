@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aerostrata.session import shared_folder
+from aerostrata.session import shared_folder, work_folder
 
 # Spark gives a task no less of a file than this.
 _BYTES_FOR_A_CORE = 4 * 2**20
@@ -63,6 +63,18 @@ def write_and_measure(rows: DataFrame, path: str, *aggregates: str) -> list:
     return figures()
 
 
+def store_and_measure(rows: DataFrame, purpose: str, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like :func:`checkpoint_and_measure`, but as Parquet, which is read by column and tells the optimizer its size."""
+    path = work_folder(rows.sparkSession, purpose)
+    figures = write_and_measure(rows, path, *aggregates)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), figures
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, into a new Parquet table in the shared folder."""
+    return store_and_measure(rows, purpose)[0]
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows``, and count them in the same pass."""
     stored, (count,) = checkpoint_and_measure(rows, "count(*)")

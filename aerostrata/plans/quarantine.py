@@ -13,21 +13,30 @@ _READINGS = (
     f"aqi int, {schemas.POLLUTANT_COLUMNS}, reason string"
 )
 _ROWS = f"digest string, {schemas.CSV_TEXT}, faults string, copies bigint"
+_RECORDS = "file string, record_no bigint, text string, faults string"
+_UNREGISTERED = f"code string, {schemas.READINGS}"
+_FACTS = f"abbr string, date_utc date, heure_utc string, {schemas.FACTS}"
 
 
 class Quarantine:
-    """Three keyed tables, so that a job which runs again lists nothing twice.
+    """Keyed tables, so that a job which runs again lists nothing twice.
 
     ``files`` has raw files with their body and verdict, and ``readings`` has entries with a reason.
     ``rows`` has each faulty CSV row with its text, the names of its faulty fields, and how many
-    ``copies`` of it the last CSV that had it held.
+    ``copies`` of it the last CSV that had it held. ``records`` has those that a consolidation refused, with
+    their place in their file. ``unregistered`` has the readings whose ``code`` names no city, and ``cities``
+    and ``facts`` what could not be copied to another warehouse.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.files = Table(spark, f"{folder}/files", f"{schemas.LANDINGS}, verdict string", ["landing_id"])
         self.readings = Table(spark, f"{folder}/readings", _READINGS, ["landing_id", "pos"])
         self.rows = Table(spark, f"{folder}/rows", _ROWS, ["digest"])
-        self.tables = (self.files, self.readings, self.rows)
+        self.records = Table(spark, f"{folder}/records", _RECORDS, ["file", "record_no"])
+        self.unregistered = Table(spark, f"{folder}/unregistered", _UNREGISTERED, ["doc_path", "pos"])
+        self.cities = Table(spark, f"{folder}/cities", schemas.DIM_CITY, ["abbr"])
+        self.facts = Table(spark, f"{folder}/facts", _FACTS, schemas.MINUTE_KEY)
+        self.tables = (self.files, self.readings, self.rows, self.records, self.unregistered, self.cities, self.facts)
 
     def list_rejected_files(self, judged: DataFrame) -> None:
         """Replace the list of files by the rejected ones among all raw files."""

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from aerostrata.frames import empty_frame, estimated_bytes
+from aerostrata.frames import checkpoint_and_measure, empty_frame
 from aerostrata.functions.times import iso_instant, minute_columns
+from aerostrata.operators.joins import lookup
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
 from aerostrata.sources import files
+from aerostrata.sources.csv_records import read_records, split_fields
 from aerostrata.sources.versions import Versions
 
-# RFC 4180 quoting, with white space kept and null as an empty field. A part in which a field holds
-# a line break is read by a single task, so parts are kept to about 60 MB.
+# RFC 4180 quoting, with white space kept and null as an empty field. Parts are kept to about 60 MB,
+# for the tools that read one whole.
 CSV_FORMAT = {
     "maxRecordsPerFile": "500000",
     "header": "true",
@@ -28,20 +28,27 @@ CSV_FORMAT = {
 
 # Sorts rows as they stand on disk. Shorter paths come first, so that part 10 follows part 9. Every row
 # carries its position through the shuffles, so the start that all paths share is left out.
-_POSITION = """struct(
-    length(_metadata.file_path) AS path_length, substring(_metadata.file_path, {shared}) AS path,
-    _metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"""
+_POSITION = "struct(length(file) AS path_length, substring(file, {shared}) AS path, block, row) AS position"
+_SOURCE = "position struct<path_length int, path string, block bigint, row bigint>, file string, record string"
 
 _AS_WRITTEN = f"{CITY_COLUMNS}, timestamp_utc timestamp, date_utc date, heure_utc string, aqi int, {POLLUTANT_COLUMNS}"
 
 
+def _replace(ordered: DataFrame, path: str) -> str:
+    with Versions(ordered.sparkSession, path).write() as folder:
+        ordered.select(*CSV_FIELDS).write.options(**CSV_FORMAT).csv(folder)
+    return folder
+
+
 def write_clean_csv(readings: DataFrame, path: str) -> str:
     """Replace the CSV at ``path`` by clean readings, ordered by city and time. Returns the folder of its parts."""
     ordered = readings.orderBy(*READING_KEY).withColumns(minute_columns())
-    text = ordered.withColumn("timestamp_utc", iso_instant("timestamp_utc")).select(*CSV_FIELDS)
-    with Versions(readings.sparkSession, path).write() as folder:
-        text.write.options(**CSV_FORMAT).csv(folder)
-    return folder
+    return _replace(ordered.withColumn("timestamp_utc", iso_instant("timestamp_utc")), path)
+
+
+def write_csv_text(text: DataFrame, path: str) -> str:
+    """The same for rows whose 17 fields are text already."""
+    return _replace(text.orderBy(*READING_KEY), path)
 
 
 def locate_csv(spark: SparkSession, path: str) -> str | None:
@@ -59,44 +66,34 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_AS_WRITTEN).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(location)
 
 
-def _splittable(lines: DataFrame) -> Column | None:
-    """A condition for the files of a scan that are worth splitting between tasks and allow it; None if all are small.
+def read_csv_records(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
+    """Each row's ``position``, its ``file``, its whole ``record``, and its ``fields`` as text.
 
-    A file with a line break inside a field does not. Only the large files are searched for one.
+    The first record of each file is its header, by which the fields are picked; they come in the order of the
+    first file. Of two columns with one name the last counts. An absent column, like an empty field, is null.
+    A missing or empty CSV has no rows.
     """
-    settings = lines.sparkSession._jsparkSession.sessionState().conf()
-    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    if estimated_bytes(lines) <= smallest_split:
-        return None
-    is_large, path = F.col("_metadata.file_size") > smallest_split, F.col("_metadata.file_path")
-    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    broken = lines.where(is_large).where(open_quote).select(path).distinct().collect()
-    return is_large & ~path.isin([file for (file,) in broken])
+    location = locate_csv(spark, path)
+    if location is None:
+        return empty_frame(spark, ", ".join([_SOURCE, *(f"{name} string" for name in fields)]))
+    records = read_records(spark, location)
+    firsts = records.groupBy("file").agg(F.min(F.struct("block", "row", "text")).alias("header"))
+    headers, (count, first_names) = checkpoint_and_measure(
+        firsts.withColumn("names", split_fields("header.text")), "count(*)", "min_by(names, struct(length(file), file))"
+    )
+    wanted = ", ".join(f"'{name}'" for name in fields)
+    places = f"transform(array({wanted}), name -> int(size(names) - nullif(array_position(reverse(names), name), 0)))"
+    layouts = headers.selectExpr("file", "header.row AS header_row", f"{places} AS places")
+    rows = lookup(records, layouts, ["file"], ["row"], count=count).where("row <> header_row")
+    in_order = dict.fromkeys([*(name for name in first_names or () if name in fields), *fields])
+    return rows.withColumn("values", split_fields("text")).selectExpr(
+        _POSITION.format(shared=len(files.absolute_path(spark, location))),
+        "file",
+        "text AS record",
+        *(f"nullif(get(values, places[{fields.index(name)}]), '') AS {name}" for name in in_order),
+    )
 
 
 def read_csv_text(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
-    """Each row's ``position`` and its ``fields`` as text, picked by header name and in the header's order.
-
-    A missing or empty CSV has no rows. An absent column, like an empty field, is null. Parts whose
-    headers disagree are an error.
-    """
-    location = locate_csv(spark, path)
-    lines = spark.read.text(location, recursiveFileLookup=True) if location else None
-    first_line = lines.where("value <> ''").first() if location else None
-    if first_line is None:
-        return empty_frame(spark, ", ".join(["position bigint", *(f"{name} string" for name in fields)]))
-    header = next(csv.reader(first_line))
-    options = {**CSV_FORMAT, "enforceSchema": False, "recursiveFileLookup": True}
-    schema = StructType([StructField(name, StringType()) for name in header])
-    present = [name for name in header if name in fields]
-    absent = [f"string(null) AS {name}" for name in fields if name not in header]
-    position = _POSITION.format(shared=len(files.absolute_path(spark, location)))
-
-    def read(chosen_files: Column, whole: bool) -> DataFrame:
-        rows = spark.read.schema(schema).options(**options, multiLine=whole).csv(location)
-        return rows.where(chosen_files).selectExpr(position, *present, *absent)
-
-    splittable = _splittable(lines)
-    if splittable is None:
-        return read(F.lit(True), whole=True)
-    return read(splittable, whole=False).union(read(~splittable, whole=True))
+    """Just the ``position`` and the ``fields`` of :func:`read_csv_records`."""
+    return read_csv_records(spark, path, fields).drop("file", "record")
