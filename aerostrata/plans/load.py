@@ -92,10 +92,11 @@ def merge_members(dimension: StarTable, members: DataFrame) -> MergedMembers:
         "count(*)",
         f"count_if({id_column} IS NULL)",
     )
+    inserted = 0
     if unseen:
-        added, _ = dimension.insert(matched.where(f"{id_column} IS NULL"), unseen)
+        added, inserted = dimension.insert(matched.where(f"{id_column} IS NULL"), unseen)
         matched = matched.where(f"{id_column} IS NOT NULL").unionByName(added)
-    return MergedMembers(matched, TableLoad.of(dimension, offered, unseen))
+    return MergedMembers(matched, TableLoad.of(dimension, offered, inserted))
 
 
 class MergedDimensions(NamedTuple):
@@ -137,9 +138,7 @@ def load_rows(
         return LoadReport(*(TableLoad.of(table, 0, 0) for table in warehouse.tables))
     dimensions = merge_dimensions(warehouse, rows, order)
     offered = keep_first(dimensions.with_keys(rows, order), FACTS.key, order).select(*FACTS.key, *MEASURES, *carry)
-    stored = warehouse.facts.read(dimensions.date_ids()).select(*FACTS.key, FACTS.id)
-    # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
-    _, inserted = warehouse.facts.insert(offered.join(stored, list(FACTS.key), "left").where(f"{FACTS.id} IS NULL"))
+    inserted = warehouse.facts.insert_absent(offered, count, dimensions.date_ids())
     report = LoadReport(*(merged.load for merged in dimensions), TableLoad.of(warehouse.facts, count, inserted))
     log.info("%s", report)
     return report

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import NamedTuple, Protocol
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata import schemas
+from aerostrata.operators.bloom import probable_matches
 from aerostrata.operators.numbering import numbered, with_sequence
 from aerostrata.operators.star import Star
+from aerostrata.sources import catalog, files
 from aerostrata.sources.table import Days, Table
 from aerostrata.sources.versions import Version
 
@@ -47,18 +50,24 @@ class StarTable(Protocol):
 
     layout: Layout
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The stored rows; for facts, optionally those of some date ids only."""
+    def read(self) -> DataFrame:
+        """The stored rows."""
 
     def row_count(self) -> int:
         """The present size of the table."""
 
     def insert(self, rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int]:
-        """Add rows with new keys under new ids. Returns them with those ids, and how many they are.
+        """Add rows with new keys under new ids. Returns them with their ids, and how many this call added.
 
         ``count`` may be given for rows that are checkpointed already.
         """
 
+    def insert_absent(self, rows: DataFrame, most: int, days: Days) -> int:
+        """Add the facts whose key the table lacks, and return how many those were.
+
+        The ``rows`` have distinct keys and the date ids ``days``, and there are no more than ``most``.
+        """
+
 
 class Warehouse(ABC):
     """The four ``tables`` of one star schema, in the order of ``LAYOUTS``.
@@ -81,8 +90,9 @@ class Warehouse(ABC):
         """The present state, for many reads that must all see the same. Files never change, so they need no copy."""
         return self.star()
 
+    @abstractmethod
     def prepare(self) -> None:
-        """Create whatever must exist before the first load; folders need nothing."""
+        """Create whatever must exist before a load."""
 
     @abstractmethod
     def reset(self) -> None:
@@ -90,12 +100,13 @@ class Warehouse(ABC):
 
 
 class ParquetStarTable(Table):
-    """A star table in Parquet. Each write records the extent, so no load has to scan for it."""
+    """A star table in Parquet. Each write records the extent, so no load has to scan for it, and calls ``changed``."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout, extra: str = "", day: str | None = None):
-        schema = f"{layout.schema}, {extra}" if extra else layout.schema
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout, changed: Callable[[ParquetStarTable], None]):
+        schema, day = (f"{layout.schema}, landing_id bigint", "date_id") if layout is FACTS else (layout.schema, None)
         super().__init__(spark, f"{folder}/{layout.name}", schema, layout.key, day)
         self.layout = layout
+        self._changed = changed
         self._extents: dict[Version, Extent] = {}
 
     def extent(self) -> Extent:
@@ -122,19 +133,69 @@ class ParquetStarTable(Table):
             self.append(added, {"extent": Extent(before.rows + count, before.last_id + count)})
         return added, count
 
+    def insert_absent(self, rows: DataFrame, most: int, days: Days) -> int:
+        """Only the given days are read. For a batch smaller than the table, little but its own keys is shuffled."""
+        key, id_column = list(self.layout.key), self.layout.id
+        stored = self.read(days).select(*key, id_column)
+        if most < self.row_count():
+            stored = probable_matches(stored, rows, key, most)
+        # An outer join stays behind a deduplication, whose shuffle it shares; an anti join would be moved before it.
+        return self.insert(rows.join(stored, key, "left").where(f"{id_column} IS NULL"))[1]
+
     def update(self, rows: DataFrame) -> None:
         """Replace stored rows by rows with the same key and id."""
         self.upsert(rows, note={"extent": self.extent()})
 
+    def clear(self) -> None:
+        super().clear()
+        self._changed(self)
+
+    def start_from(self, source: str) -> None:
+        super().start_from(source)
+        self._changed(self)
+
+    def _write(self, kind: str, rows: DataFrame, note: dict | None) -> None:
+        super()._write(kind, rows, note)
+        self._changed(self)
+
 
 class ParquetWarehouse(Warehouse):
     """A warehouse in a folder. Facts loaded from a stream also name the ``landing_id`` they came from."""
 
     def __init__(self, spark: SparkSession, folder: str, legacy_weekdays: bool = False):
-        dimensions = [ParquetStarTable(spark, folder, layout) for layout in (CITIES, DATES, TIMES)]
-        facts = ParquetStarTable(spark, folder, FACTS, extra="landing_id bigint", day="date_id")
-        super().__init__(spark, folder.rstrip("/"), [*dimensions, facts], legacy_weekdays)
+        tables = [ParquetStarTable(spark, folder, layout, self._publish) for layout in LAYOUTS]
+        super().__init__(spark, folder.rstrip("/"), tables, legacy_weekdays)
+        self._databases = f"{folder}/databases"
+
+    def register(self, database: str) -> None:
+        """Let SQL find the four tables and the view in ``database``, in every session of this catalog.
+
+        The warehouse remembers that name. Whichever job changes it from then on also keeps the five names current.
+        """
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"a database is named with letters, digits and underscores, unlike {database!r}")
+        for table in self.tables:
+            self._define(database, table)
+        files.create_folder(self.spark, f"{self._databases}/{database.lower()}")
+
+    def prepare(self) -> None:
+        """Bring the registered names up to date, in case a job stopped just after a write or the catalog is new."""
+        self._publish(*self.tables)
 
     def reset(self) -> None:
         for table in reversed(self.tables):
             table.clear()
+
+    def _publish(self, *tables: ParquetStarTable) -> None:
+        for database in files.list_names(self.spark, self._databases):
+            for table in tables:
+                self._define(database, table)
+
+    def _define(self, database: str, table: ParquetStarTable) -> None:
+        layout = table.layout
+        rows = catalog.rows_query(table, layout.schema) if table.row_count() else catalog.empty_query(layout.schema)
+        catalog.define(self.spark, database, layout.name, f"SELECT * EXCEPT (span) FROM ({rows})")
+        if layout is FACTS:
+            for dimension in self.tables[:-1]:
+                self._define(database, dimension)
+            catalog.define(self.spark, database, schemas.VIEW_NAME, catalog.view_query(rows, database))
