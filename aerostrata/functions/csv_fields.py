@@ -41,9 +41,14 @@ TYPED_FIELDS = tuple(_TYPED)
 REQUIRED_FIELDS = tuple(field for field in TYPED_FIELDS if field not in POLLUTANTS)
 
 
+def typed_field(field: str) -> Column:
+    """The typed value of one text column, under the same name."""
+    return F.expr(f"{_TYPED[field]} AS {field}")
+
+
 def typed_fields() -> list[Column]:
     """The typed value of every text column that a loader reads, under the same name."""
-    return [F.expr(f"{value} AS {field}") for field, value in _TYPED.items()]
+    return [typed_field(field) for field in TYPED_FIELDS]
 
 
 def faulty_fields(text: str) -> Column:
