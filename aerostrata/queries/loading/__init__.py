@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.frames import small_frame
+from aerostrata.frames import checkpoint, small_frame, union_all
 from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, LoadReport, load_csv, load_delivery, load_strictly
+from aerostrata.plans.migrate import copy_warehouse, fits_text_limits
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.plans.sync import sync_csv
-from aerostrata.schemas import MEASURES, MINUTE_KEY
+from aerostrata.schemas import MEASURES, MINUTE_KEY, VIEW_NAME
 from aerostrata.session import in_parallel, work_folder
 from aerostrata.sources import replay
 from aerostrata.sources.database import SqlWarehouse, embedded_database
 from aerostrata.sources.dataset import Dataset
-from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
+from aerostrata.sources.warehouse import FACTS, LAYOUTS, ParquetWarehouse, Warehouse
 
 _TABLE_LOAD = "table_name string, offered bigint, inserted bigint, total bigint"
 
@@ -34,6 +36,18 @@ def _load_each(data: Dataset, site: Site, warehouse: Warehouse) -> dict[int, Loa
     return {number: load_delivery(warehouse, delivery, quarantine) for number, delivery in deliveries.items()}
 
 
+def _figures_of(spark: SparkSession, database: str, name: str) -> DataFrame:
+    rows = spark.table(f"{database}.{name}")
+    aqi, day = (column if column in rows.columns else "null" for column in ("aqi", "date_utc"))
+    return rows.selectExpr(
+        f"'{name}' AS table_name",
+        "count(*) AS row_count",
+        f"sum(bigint({aqi})) AS aqi_sum",
+        f"min(date({day})) AS first_date",
+        f"max(date({day})) AS last_date",
+    )
+
+
 def load_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery into a copy of the warehouse, and return all facts with the delivery that brought them.
 
@@ -97,7 +111,7 @@ def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_remote_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every delivery to a new embedded SQL database, and return what each did to each table.
 
-    Only keys that the database lacks are sent, dimensions first. The embedded database stands in for a
+    Rows are staged, dimensions first, and the database adds those whose keys it lacks. It stands in for a
     remote one and needs a local session; on a cluster, give :class:`SqlWarehouse` a JDBC address.
     """
     with embedded_database(spark) as database:
@@ -140,3 +154,49 @@ def sync_remote_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
                 checks.append((delivery, name, report.synced, report.inserted, *totals[name]))
     schema = "delivery int, target string, synced boolean, inserted bigint, facts_after bigint, aqi_sum bigint"
     return small_frame(spark, checks, schema)
+
+
+def migrate_warehouse_remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored warehouse into an embedded SQL database that holds the newest delivery, and return its days.
+
+    One row per city and date in the database afterwards. ``copied`` counts the facts that the copy added, and
+    ``conflicts`` those that it sent under a key that the database held. The embedded database needs a local session.
+    """
+    data, site = Dataset(spark, data_dir), Site(work_folder(spark, "migrate"))
+    quarantine, star = Quarantine(spark, site.quarantine), data.star()
+    with embedded_database(spark) as database:
+        remote = SqlWarehouse(database)
+        load_csv(remote, replay.newest_as_csv(data.deliveries(), site.clean_csv), quarantine)
+        copied = F.count_if(F.col("fait_id") > database.last_id(FACTS)).alias("copied")
+        copy_warehouse(data.warehouse_copy(site.warehouse), remote, quarantine)
+        figures = map(F.expr, ["count(*) AS facts", "sum(aqi) AS aqi_sum", "avg(pm2_5) AS mean_pm2_5"])
+        held = checkpoint(remote.view().groupBy("abbr", "date_utc", "ville").agg(copied, *figures))
+    stored = star.with_city(star.daily_aqi(), "abbr", "ville", "pays")
+    sent = stored.where(fits_text_limits()).selectExpr("abbr", "date_utc", "facts AS sent")
+    conflicts = "zeroifnull(sent) - copied AS conflicts"
+    return held.join(sent, ["abbr", "date_utc"], "left").selectExpr(
+        "abbr", "date_utc", "ville", "facts", "copied", conflicts, "aqi_sum", "mean_pm2_5"
+    )
+
+
+def catalog_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a copy of the warehouse in the catalog, load and reset it, and return what SQL finds at each stage.
+
+    One row per name and stage: 'stored', 'loaded' with the oldest delivery, and 'reset' to the newest. The names
+    are registered once. A figure is null where the name lacks its column or has no rows.
+    """
+    data, site, database = Dataset(spark, data_dir), Site(work_folder(spark, "catalog")), f"air_{uuid.uuid4().hex}"
+    warehouse, quarantine = data.warehouse_copy(site.warehouse), Quarantine(spark, site.quarantine)
+    warehouse.register(database)
+    paths = list(replay.as_csv_files(data.deliveries(), site.clean_csv).values()) or [site.clean_csv]
+
+    def found_at(stage: str) -> list[tuple]:
+        names = (*(layout.name for layout in LAYOUTS), VIEW_NAME)
+        return [(stage, *row) for row in union_all(_figures_of(spark, database, name) for name in names).collect()]
+
+    figures = found_at("stored")
+    load_csv(warehouse, paths[0], quarantine)
+    figures += found_at("loaded")
+    load_csv(warehouse, paths[-1], quarantine, reset=True)
+    schema = "stage string, table_name string, row_count bigint, aqi_sum bigint, first_date date, last_date date"
+    return small_frame(spark, figures + found_at("reset"), schema)

@@ -6,13 +6,17 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from aerostrata.operators.bloom import probable_matches
+from aerostrata.plans import sync
 from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, load_csv, load_strictly, publish_csv
+from aerostrata.plans.migrate import copy_warehouse
 from aerostrata.plans.reporting import report_on
 from aerostrata.plans.sync import sync_csv
 from aerostrata.schemas import VIEW_FIELDS
-from aerostrata.sources.database import SqlWarehouse, embedded_database
+from aerostrata.sources import warehouse as warehouses
+from aerostrata.sources.database import Database, SqlWarehouse, embedded_database
 from aerostrata.sources.warehouse import ParquetWarehouse
-from tests.builders import csv_file, csv_row, rows
+from tests.builders import csv_file, csv_row, reading, rows, star_of
 
 
 @pytest.fixture
@@ -62,7 +66,7 @@ def test_stored_rows_keep_their_ids_and_values_until_a_reset(warehouse, first, s
 
 
 def test_a_load_that_stopped_between_tables_is_completed_by_a_rerun(warehouse, first, quarantine, stop_at):
-    stop_at(warehouse.facts, "insert")
+    stop_at(warehouse.facts, "insert_absent")
     with pytest.raises(InterruptedError):
         load_csv(warehouse, first, quarantine)
     assert [table.inserted for table in load_csv(warehouse, first, quarantine)] == [0, 0, 0, 1]
@@ -118,7 +122,7 @@ def test_the_database_serves_the_view_and_enforces_the_constraints(sql, second,
             sql.database.execute(breach)
 
 
-def test_an_insert_that_broke_off_after_a_commit_sends_only_the_missing_rows(sql, second, quarantine, monkeypatch):
+def test_an_insert_that_runs_again_after_its_commit_adds_each_row_once(sql, second, quarantine, monkeypatch):
     append, interrupted = sql.database.append, set()
 
     def first_row_twice(name, new_rows):
@@ -128,7 +132,38 @@ def test_an_insert_that_broke_off_after_a_commit_sends_only_the_missing_rows(sql
         append(name, new_rows)
 
     monkeypatch.setattr(sql.database, "append", first_row_twice)
-    assert [table.total for table in load_csv(sql, second, quarantine)] == [2] * 4
+    assert [table[1:] for table in load_csv(sql, second, quarantine)] == [(2, 2, 2)] * 4
+    assert len(interrupted) == 4 and not any(map(sql.database.has, interrupted))
+
+
+@pytest.mark.parametrize(("column", "inserted"), [("abbr", [1, 1]), ("aqi", [2, 1])])
+def test_keys_that_another_writer_inserts_meanwhile_stay_theirs_and_are_not_counted(
+    spark, sql, first, second, quarantine, monkeypatch, column, inserted
+):
+    append, rival = sql.database.append, SqlWarehouse(Database(spark, sql.database.url))
+
+    def overtaken(name, new_rows):
+        append(name, new_rows)
+        if column in new_rows.columns:
+            load_csv(rival, first, quarantine)
+
+    monkeypatch.setattr(sql.database, "append", overtaken)
+    report = load_csv(sql, second, quarantine)
+    assert [report.cities.inserted, report.facts.inserted] == inserted and report.facts.total == 2
+    assert rows(sql.view(), "abbr", "aqi") == [("A", 2), ("B", 5)]
+
+
+def test_no_stored_fact_leaves_the_database_and_a_failed_merge_leaves_no_staging_table(
+    sql, first, second, quarantine, monkeypatch, stop_at
+):
+    load_csv(sql, first, quarantine)
+    stop_at(sql.database, "append")
+    with pytest.raises(InterruptedError):
+        load_csv(sql, second, quarantine)
+    asked, read = set(), sql.database.read
+    monkeypatch.setattr(sql.database, "read", lambda name, *rest: asked.add(name) or read(name, *rest))
+    assert load_csv(sql, second, quarantine).facts.inserted == 1
+    assert asked == {"dim_ville", "dim_date", "dim_heure"} and not sql.database.has("staging%")
 
 
 def test_one_csv_is_synced_to_each_target_whatever_the_other_has_seen(parquet, sql, second, quarantine, folder):
@@ -176,3 +211,81 @@ def test_the_reports_read_a_database_once_and_equal_those_from_parquet(
     assert {("aqi_distribution", "B|4", "nb", 1.0, None), ("date_coverage", "", "last_date", None, "2024-03-07")} < {
         *rows(remote.cells())
     }
+
+
+def test_only_the_dates_that_changed_are_typed_and_offered(warehouse, quarantine, tmp_path, monkeypatch):
+    offered, load = [], sync.load_delivery
+
+    def recording(target, delivery, *rest):
+        offered.append([day and day.day for (day,) in rows(delivery.rows, "date_utc")])
+        return load(target, delivery, *rest)
+
+    def check(*records: dict) -> tuple:
+        return sync_csv(warehouse, csv_file(tmp_path / "clean.csv", *records), f"{tmp_path}/state", quarantine)
+
+    monkeypatch.setattr(sync, "load_delivery", recording)
+    history, late = [csv_row(f"2024-03-0{day}") for day in (1, 2, 3)], csv_row("2024-03-02 05:00")
+    assert check(*history) == (True, 3, 3)
+    assert check(*history, late) == (True, 4, 1)
+    assert check(*history, late, late | {"date_utc": "it's late"}) == (True, 5, 0)
+    assert check(*history[1:], late) == (True, 3, 0)
+    warehouse.reset()
+    assert check(*history, late) == (True, 4, 4)
+    assert offered == [[1, 2, 3], [2, 2], [None], [], [1, 2, 2, 3]]
+
+
+@pytest.mark.parametrize(("most_words", "strangers"), [(2**19, 0.01), (64, 0.3), (8, 1)])
+def test_a_bloom_filter_loses_no_match_and_keeps_to_its_size(spark, most_words, strangers):
+    stored = spark.range(100_000).selectExpr("id", "id % 7 AS a", "id div 7 AS b")
+    kept = probable_matches(stored, stored.where("id % 100 = 0"), ["a", "b"], 1000, most_words)
+    matches, others = kept.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
+    assert matches == 1000 and strangers / 5 < others / 99_000 <= strangers
+    with pytest.raises(TypeError):
+        probable_matches(stored, stored.selectExpr("int(a) AS a"), ["a"], 7)
+
+
+def test_a_small_late_batch_meets_few_of_the_facts_stored_for_its_date(parquet, quarantine, tmp_path, monkeypatch):
+    day = [csv_row(f"2024-03-07 {hour:02}:00", f"C{n}") for n in range(200) for hour in range(24)]
+    load_csv(parquet, csv_file(tmp_path / "day.csv", *day[1:]), quarantine)
+    joined = []
+
+    def recording(*arguments):
+        joined.append(probable_matches(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(warehouses, "probable_matches", recording)
+    assert load_csv(parquet, csv_file(tmp_path / "late.csv", *day[:20]), quarantine).facts[1:] == (20, 1, 4800)
+    assert 19 <= joined[0].count() < 80
+
+
+@pytest.fixture
+def stored(spark, folder):
+    """A warehouse with its own ids, a city that no database takes, and one without facts."""
+    known = [reading(f"2024-03-0{day} 06:00", code, aqi=day) for day in (7, 1, 2) for code in ("C", "B", "TOOLONG")]
+    star, source = star_of(spark, [*known, reading("2024-03-07", "IDLE")]), ParquetWarehouse(spark, f"{folder}/stored")
+    tables = (star.cities, star.dates, star.times, star.facts.where("heure_id = 1"))
+    for table, content in zip(source.tables, tables, strict=True):
+        table.replace(content)
+    return source
+
+
+def test_a_copy_translates_ids_keeps_what_is_held_and_resumes(warehouse, stored, first, quarantine, monkeypatch):
+    load_csv(warehouse, first, quarantine)
+    before, insert = [rows(table.read()) for table in stored.tables], warehouse.facts.insert_absent
+
+    def one_step_only(*arguments):
+        if warehouse.facts.row_count() > 1:
+            raise InterruptedError
+        return insert(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.facts, "insert_absent", one_step_only)
+        copy_warehouse(stored, warehouse, quarantine, facts_per_step=3)
+    report = copy_warehouse(stored, warehouse, quarantine, facts_per_step=4)
+    assert [table[1:] for table in report.tables] == [(3, 0, 3), (3, 0, 3), (2, 0, 2), (6, 4, 6)]
+    copied = rows(warehouse.star().named_facts(), "ville_id", "abbr", "aqi")
+    assert copied == [(1, "B", 1), (1, "B", 2), (1, "B", 5), (2, "C", 1), (2, "C", 2), (2, "C", 7)]
+    assert rows(warehouse.dates.read(), "jour", "nom_jour") == [(1, "jeudi"), (2, "vendredi"), (7, "jeudi")]
+    assert report[1:] == (1, 3) and rows(quarantine.cities.read(), "abbr") == [("TOOLONG",)]
+    assert rows(quarantine.facts.read(), "abbr", "aqi") == [("TOOLONG", aqi) for aqi in (1, 2, 7)]
+    assert [rows(table.read()) for table in stored.tables] == before
