@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,19 +22,20 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def listing_of(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for ``scan``. Nothing is listed again or leaves the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(strings.toDF(), spark).toDF("uri")
+def has_visible_entry(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything whose name begins with neither ``_`` nor a dot. The search ends at the first."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location) if system.isDirectory(location) else None
+    while entries is not None and entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
-def path_and_time(spark: SparkSession, uri: str) -> tuple[str, datetime]:
-    """The unescaped path of a listed file, and when it was last changed."""
-    system, location = _locate(spark, unquote(uri))
-    status = system.getFileStatus(location)
-    return status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Date a file. Object stores ignore this, and date it when it is moved."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, millis, -1)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:

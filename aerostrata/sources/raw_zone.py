@@ -2,62 +2,31 @@
 
 from __future__ import annotations
 
-import json
 import time
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint_and_count, empty_frame, small_frame, union_all
+from aerostrata.frames import checkpoint_and_count, empty_frame, union_all
 from aerostrata.operators.flatten import current_files, newest_landings
 from aerostrata.operators.joins import lookup
 from aerostrata.operators.numbering import with_sequence
 from aerostrata.schemas import LANDINGS
 from aerostrata.session import task_count
-from aerostrata.sources import files
+from aerostrata.sources.loose_files import list_files, read_files
 from aerostrata.sources.table import Table
 
-_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_JSON_LINES = {**_JSON_FILES, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _as_landings(found: DataFrame, folder: str) -> DataFrame:
-    """Binary files ``<folder>/<city>/*.json`` as landings, with negative ids that never meet those of a log."""
-    root = files.absolute_path(found.sparkSession, folder)
-    return found.selectExpr(
-        "xxhash64(path, modificationTime) | shiftleft(1L, 63) AS landing_id",
-        f"substring(regexp_replace(path, '^[^/]*(//[^/]*)?', ''), {len(root) + 2}) AS doc_path",
-        "modificationTime AS landed_at",
-        "try_validate_utf8(CAST(content AS string)) AS body",
-    ).where("doc_path RLIKE '^[^/]+/[^/]+$'")
-
-
-def _zero_byte_files(found: DataFrame) -> DataFrame:
-    """The files that Spark listed for the scan ``found`` but gives no row for. Only these are looked at singly."""
-    spark, without_host = found.sparkSession, "regexp_replace({}, '^[^/]*(//[^/]*)?', '') AS place"
-    listed = files.listing_of(found).selectExpr("uri", without_host.format("uri"))
-    unread = listed.join(found.selectExpr(without_host.format("_metadata.file_path")), "place", "left_anti")
-    described = [(*files.path_and_time(spark, row.uri), 0, b"") for row in unread.collect()]
-    return small_frame(spark, described, _BINARY_FILES)
+_JSON_LINES = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.json",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<city>/*.json``, one document each, as landings. A missing folder has none.
-
-    A file that is not UTF-8 gets a null body, and one of zero bytes an empty one.
-    """
-    if not files.has_match(spark, f"{folder}/[^_.]*"):
-        return empty_frame(spark, LANDINGS)
-    found = spark.read.load(folder, "binaryFile", **_JSON_FILES)
-    return _as_landings(found.union(_zero_byte_files(found)), folder)
-
-
-def zero_byte_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """Just those of :func:`read_json_files` that have zero bytes. No file's content is read."""
-    if not files.has_match(spark, f"{folder}/[^_.]*"):
-        return empty_frame(spark, LANDINGS)
-    return _as_landings(_zero_byte_files(spark.read.load(folder, "binaryFile", **_JSON_FILES)), folder)
+    """The files ``<folder>/<city>/*.json``, one document each, as landings. A missing folder has none."""
+    return read_files(list_files(spark, folder), folder)
 
 
 class RawZone:
@@ -79,11 +48,24 @@ class RawZone:
 
     def landings(self) -> DataFrame:
         """Every write, overwritten ones included."""
-        return union_all([self.archive(), self.fresh(), self._loose()])
-
-    def fresh(self) -> DataFrame:
-        """The landings made by :meth:`land` that are not packed yet."""
-        folders = [self.versions.folder(version) for version in self.versions.live() if version.kind == "json"]
+        return union_all([self.archive(), self.fresh(), read_files(self._unpacked(), self.folder)])
+
+    def logged(self, after: int) -> DataFrame:
+        """The landings of the log with a greater id, packed or not. Older JSON Lines are not opened."""
+        return self.archive().union(self.fresh(after)).where(F.col("landing_id") > max(after, -1))
+
+    def loose(self, known: DataFrame) -> DataFrame:
+        """The landings that came as loose files, packed or not, but for the ``known`` ids. Those are not opened."""
+        packed, listed = self.archive().where("landing_id < 0"), self._unpacked()
+        packed, listed = (rows.join(known.select("landing_id"), "landing_id", "left_anti") for rows in (packed, listed))
+        return packed.union(read_files(listed, self.folder))
+
+    def fresh(self, after: int | None = None) -> DataFrame:
+        """The landings made by :meth:`land` that are not packed yet; optionally of the writes beyond an id only."""
+        writes = [version for version in self.versions.live() if version.kind == "json"]
+        if after is not None:
+            writes = takewhile(lambda version: self.versions.note(version)["newest"][0] > after, reversed(writes))
+        folders = [self.versions.folder(version) for version in writes]
         if not folders:
             return empty_frame(self.spark, LANDINGS)
         return self.spark.read.schema(LANDINGS).options(**_JSON_LINES).json(folders)
@@ -102,10 +84,8 @@ class RawZone:
     def land(self, documents: DataFrame) -> int:
         """Store each ``body`` at its ``doc_path``, all or nothing, and return how many there were.
 
-        A path begins with its city, and each city gets a folder of its own. A stream cannot consult the
-        markers of :class:`Versions`, so the files come into its sight only after their write has finished.
+        A path begins with its city, and each city gets a folder of its own.
         """
-        self._release()
         last_id, last_micros = self._high_water_mark()
         micros = max(last_micros, time.time_ns() // 1000)
         city = F.url_encode(F.substring_index("doc_path", "/", 1)).alias("city")
@@ -115,65 +95,23 @@ class RawZone:
             return 0
         stamped = rows.withColumn("landed_at", F.timestamp_micros(F.lit(micros)))
         with self.versions.write("json", {"newest": [last_id + count, micros]}) as folder:
-            stamped.write.partitionBy("city").options(**_JSON_LINES).json(f"{folder}/staged")
-        self._release()
+            stamped.write.partitionBy("city").options(**_JSON_LINES).json(folder)
         return count
 
-    def stream(self, bookmark: str | None = None) -> DataFrame:
-        """All landings as a stream: the packed ones, the finished writes of :meth:`land`, and the loose files.
-
-        A loose path is read only once, and not at all if it has zero bytes. A stream that is resumed after a
-        compaction gets the packed landings again, unless the file ``bookmark`` recalls how it began.
-        """
-        self._release()
-        files.create_folder(self.spark, self.folder)
-        archive, packed_ids = self._origin(bookmark)
-        parent, _, name = (archive or f"{self.versions.path}/nothing").rpartition("/")
-        # As a pattern, the path may name a folder, a single file or nothing at all.
-        packed = self.spark.readStream.load(f"{parent}/{{{name}}}", "parquet", LANDINGS)
-        landed = self.spark.readStream.load(f"{self.versions.path}/version=*/released", "json", LANDINGS, **_JSON_LINES)
-        found = self.spark.readStream.load(self.folder, "binaryFile", _BINARY_FILES, **_JSON_FILES)
-        loose = _as_landings(found, self.folder)
-        # Housekeeping may remove that archive, once a later one has replaced it and the stream has caught up.
-        if archive and files.exists(self.spark, archive):
-            reader = self.spark.read.schema(LANDINGS).option("ignoreMissingFiles", True)
-            once_loose = reader.parquet(archive).where("landing_id < 0")
-            loose = loose.join(once_loose.select("landing_id"), "landing_id", "left_anti")
-        return union_all([landed.where(F.col("landing_id") > packed_ids), loose, packed])
-
     def compact(self) -> bool:
         """Pack the newest body of each path into large Parquet files. False if there was nothing to do."""
-        self._release()
-        last_id, last_micros = self._high_water_mark()
-        if [version.kind for version in self.versions.live()] == ["replace"] and self._loose().isEmpty():
+        (last_id, last_micros), unpacked = self._high_water_mark(), self._unpacked()
+        if [version.kind for version in self.versions.live()] == ["replace"] and unpacked.isEmpty():
             return False
-        self._packed.replace(newest_landings(self.landings()), {"newest": [last_id, last_micros]})
+        landings = union_all([self.archive(), self.fresh(), read_files(unpacked, self.folder)])
+        self._packed.replace(newest_landings(landings), {"newest": [last_id, last_micros]})
         return True
 
-    def _release(self) -> None:
-        """Show the newest finished write to the streams, also if its writer was stopped before it could."""
-        for version in [version for version in self.versions.live() if version.kind == "json"][-1:]:
-            folder = self.versions.folder(version)
-            if files.exists(self.spark, f"{folder}/staged"):
-                files.move(self.spark, f"{folder}/staged", f"{folder}/released")
-
-    def _origin(self, bookmark: str | None) -> list:
-        """The archive with which a stream begins, if there is one, and the greatest id that was packed into it."""
-        if bookmark and files.exists(self.spark, bookmark):
-            return json.loads(files.read_text(self.spark, bookmark))
-        origin = [None, 0]
-        for base in (version for version in self.versions.live() if version.kind != "json"):
-            note = self.versions.note(base)
-            origin = [note["source"], 0] if base.kind == "link" else [self.versions.folder(base), note["newest"][0]]
-        if bookmark:
-            files.create_text(self.spark, bookmark, json.dumps(origin))
-        return origin
-
-    def _loose(self) -> DataFrame:
-        """The loose files that were written after whatever is packed for their path."""
+    def _unpacked(self) -> DataFrame:
+        """The manifest of the loose files that were written after whatever is packed for their path."""
         packed = self.archive().selectExpr("doc_path AS packed_path", "landed_at AS packed_at")
         is_packed = F.expr("doc_path = packed_path AND landed_at <= packed_at")
-        return read_json_files(self.spark, self.folder).join(packed, is_packed, "left_anti")
+        return list_files(self.spark, self.folder).join(packed, is_packed, "left_anti")
 
     def _high_water_mark(self) -> tuple[int, int]:
         """The greatest id and time so far, which a new landing must pass to replace its namesake."""

@@ -23,9 +23,10 @@ from aerostrata.plans.load import load_rows
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import MEASURE_COLUMNS, MEASURES, MINUTE_KEY, READING_KEY
 from aerostrata.session import in_parallel
-from aerostrata.sources.raw_zone import RawZone, zero_byte_landings
+from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
-from aerostrata.streaming.job import StreamJob, near_readings
+from aerostrata.streaming.feed import BATCH_BYTES, LandingFeed
+from aerostrata.streaming.job import StreamJob, at_intervals, near_readings
 
 
 class WarehouseStream(StreamJob):
@@ -66,12 +67,24 @@ class WarehouseStream(StreamJob):
             writes.append(partial(self.quarantine.readings.upsert, set_aside))
         in_parallel(self.spark, *writes)
 
-    def follow(self, raw: RawZone, every: str | None = None) -> StreamingQuery:
-        """Start on a raw folder, history included. Its zero-byte files, which no stream sees, are quarantined first."""
-        blank = zero_byte_landings(self.spark, raw.folder)
-        if not blank.isEmpty():
-            self.quarantine.files.upsert(with_verdict(blank))
-        return self.start(raw.stream(f"{self.folder}/origin"), every)
+    def follow(self, raw: RawZone, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """Load a raw folder, history included, in batches of ``batch_bytes`` with progress saved after each.
+
+        The query ends once it has caught up, unless it is to look again ``every`` interval. Each look takes as many
+        batches as it needs, so a backlog does not wait for the next. A rewritten file is a new landing.
+        """
+        feed = LandingFeed(raw, f"{self.folder}/feed", batch_bytes)
+        if every is None:
+            return self.start(feed.stream())
+
+        def look() -> None:
+            loading = self.start(feed.stream())
+            while not loading.awaitTermination(1):
+                if not clock.isActive:
+                    loading.stop()
+
+        clock = at_intervals(self.spark, every, look)
+        return clock
 
     def result(self) -> DataFrame:
         return self.warehouse.star().named_facts().select(*MINUTE_KEY, "landing_id", *MEASURES)

@@ -8,7 +8,7 @@ reading keep it in tables partitioned by day, and read only the days that a batc
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.frames import checkpoint_and_measure
 from aerostrata.operators.joins import fits_broadcast
+from aerostrata.session import work_folder
 from aerostrata.sources.replay import in_instalments
 from aerostrata.sources.table import MOST_VERSIONS, Table
 
 
+def at_intervals(spark: SparkSession, every: str, work: Callable[[], object]) -> StreamingQuery:
+    """Do ``work`` now and then ``every`` interval, as a query that can be awaited and stopped. An error ends it."""
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(lambda batch, batch_id: work()).trigger(processingTime=every)
+    return writer.start(checkpointLocation=work_folder(spark, "clock"))
+
+
 def near_readings(table: Table, batch: DataFrame, reach: int = 0) -> DataFrame:
     """The stored rows with the ``abbr`` of a row of the batch and a ``day`` within ``reach`` of that row's.
 

@@ -1,6 +1,6 @@
 """Streaming jobs end with the same tables whatever the batches are and wherever they were stopped."""
 
-import json
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +14,7 @@ from aerostrata.schemas import READINGS
 from aerostrata.sources import files
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.streaming.boards import FetchHealth, LatestReadings
+from aerostrata.streaming.feed import LandingFeed
 from aerostrata.streaming.first_versions import DailyAqi, FeedMatches, SlidingParticulates
 from aerostrata.streaming.ingest import CleanTableStream, WarehouseStream
 from aerostrata.streaming.spells import AlertSessions, FeedOutages
@@ -110,19 +111,20 @@ def test_an_outage_is_open_until_its_city_is_heard_again(spark, folder, deliver)
 
 def test_landed_documents_flow_into_the_warehouse_and_the_first_one_makes_the_fact(spark, folder, stop_at):
     raw, job = RawZone(spark, f"{folder}/raw"), WarehouseStream(spark, f"{folder}/job")
+    feed = LandingFeed(raw, f"{folder}/feed")
 
     def land(*documents):
         raw.land(small_frame(spark, documents, "doc_path string, body string"))
 
-    job.catch_up(raw.stream())
+    job.catch_up(feed.stream())
     # The second file is cut short on purpose.
     land(("A/1.json", document("A", entry("2024-03-07 13:00", 5), entry("2024-03-07 14:00", None))), ("A/2.json", "{"))
     stop_at(job.warehouse.facts, "insert")
     with pytest.raises(StreamingQueryException):
-        job.catch_up(raw.stream())
+        job.catch_up(feed.stream())
     raw.compact()
     land(("A/1.json", document("A", entry("2024-03-07 13:00", 4), entry("1999-01-01 00:00", 1))))
-    job.catch_up(raw.stream())
+    job.catch_up(feed.stream())
     assert rows(job.result(), "heure_utc", "aqi", "landing_id") == [("00:00", 1, 3), ("13:00", 5, 1)]
     assert rows(job.quarantine.files.read(), "doc_path", "body") == [("A/2.json", "{")]
     assert rows(job.quarantine.readings.read(), "pos", "reason") == [(1, "not_loadable")]
@@ -132,7 +134,7 @@ def test_files_that_another_tool_drops_in_the_raw_folder_reach_the_live_board(sp
     (tmp_path / "raw/A").mkdir(parents=True)
     (tmp_path / "raw/A/A_1.json").write_text(document("A", entry("2024-03-07 13:00", 5)))
     job = LatestReadings(spark, f"{tmp_path}/job")
-    job.catch_up(archive_readings(RawZone(spark, f"{tmp_path}/raw").stream()))
+    job.catch_up(archive_readings(LandingFeed(RawZone(spark, f"{tmp_path}/raw"), f"{tmp_path}/feed").stream()))
     assert rows(job.result(), "abbr", "aqi") == [("A", 5)]
 
 
@@ -141,6 +143,11 @@ def raw(spark, folder):
     return RawZone(spark, f"{folder}/raw")
 
 
+@pytest.fixture
+def feed(raw, folder):
+    return LandingFeed(raw, f"{folder}/feed")
+
+
 @pytest.fixture
 def land(spark, raw):
     def one(hour: int) -> None:
@@ -158,33 +165,36 @@ def streamed(stream, progress: str) -> list[str]:
     return sorted(paths)
 
 
-def test_a_write_is_streamed_if_and_only_if_it_was_finished(raw, land, folder, stop_at, monkeypatch):
+def test_a_write_is_streamed_if_and_only_if_it_was_finished(raw, feed, land, folder, stop_at):
     stop_at(files, "create_text")
     with pytest.raises(InterruptedError):
         land(1)
-    assert streamed(raw.stream(), f"{folder}/progress") == []
-    with monkeypatch.context() as stopped_after_the_marker:
-        stopped_after_the_marker.setattr(raw, "_release", lambda: None)
-        land(2)
-    assert streamed(raw.stream(), f"{folder}/progress") == ["A/2.json"]
+    assert streamed(feed.stream(), f"{folder}/progress") == []
+    land(2)
+    assert streamed(feed.stream(), f"{folder}/progress") == ["A/2.json"]
     assert rows(raw.landings(), "doc_path") == [("A/2.json",)]
 
 
-def test_a_new_stream_gets_packed_history_once_and_later_compactions_add_nothing(raw, land, tmp_path):
+def test_a_new_stream_gets_packed_history_once_and_later_compactions_add_nothing(raw, feed, land, tmp_path):
     land(1)
     (tmp_path / "raw/A").mkdir()
     (tmp_path / "raw/A/loose.json").write_text("{}")
     raw.compact()
     for hour, expected in ((2, ["A/1.json", "A/2.json", "A/loose.json"]), (3, ["A/3.json"])):
         land(hour)
-        assert streamed(raw.stream(f"{tmp_path}/origin"), f"{tmp_path}/progress") == expected
+        assert streamed(feed.stream(), f"{tmp_path}/progress") == expected
         raw.compact()
 
 
-def test_a_stream_goes_on_when_the_archive_it_began_with_is_gone(raw, land, tmp_path):
-    (tmp_path / "origin").write_text(json.dumps([f"{raw.versions.path}/version=0", 0]))
+def test_a_stream_goes_on_when_the_archive_it_began_with_is_gone(raw, feed, land, tmp_path):
     land(1)
-    assert streamed(raw.stream(f"{tmp_path}/origin"), f"{tmp_path}/progress") == ["A/1.json"]
+    raw.compact()
+    first_archive = raw.versions.current()
+    assert streamed(feed.stream(), f"{tmp_path}/progress") == ["A/1.json"]
+    land(2)
+    raw.compact()
+    shutil.rmtree(first_archive)
+    assert streamed(feed.stream(), f"{tmp_path}/progress") == ["A/2.json"]
 
 
 def test_a_stream_on_a_packed_folder_loads_its_history_and_lists_zero_byte_files(spark, raw, land, tmp_path):
