@@ -16,3 +16,4 @@ class Site:
         self.reports = f"{root}/reports"
         self.sync_state = f"{root}/sync"
         self.streams = f"{root}/streams"
+        self.watch = f"{root}/watch"

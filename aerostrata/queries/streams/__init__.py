@@ -1,16 +1,27 @@
-"""The streaming jobs, each fed an archive in order of arrival and stopped and resumed on the way."""
+"""The streaming jobs, each fed an archive in order of arrival and in several batches."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.frames import estimated_bytes
 from aerostrata.session import work_folder
 from aerostrata.sources.dataset import Dataset
+from aerostrata.sources.raw_zone import RawZone
+from aerostrata.sources.replay import as_of_each
 from aerostrata.streaming.boards import FetchHealth, LatestReadings
+from aerostrata.streaming.feed import BATCH_BYTES
 from aerostrata.streaming.first_versions import DailyAqi, FeedMatches, SlidingParticulates
 from aerostrata.streaming.ingest import CleanTableStream, WarehouseStream
 from aerostrata.streaming.job import StreamJob
 from aerostrata.streaming.spells import AlertSessions, FeedOutages
+from aerostrata.streaming.watch import CleanWatch
+
+# When the raw folder is checked, before the last check that sees all of it.
+CHECKS_AT = (datetime(2024, 3, 6, 6, tzinfo=UTC), datetime(2024, 3, 8, tzinfo=UTC))
 
 
 def _replay(job: type[StreamJob], archive: DataFrame, arrival: str = "landed_at") -> DataFrame:
@@ -22,9 +33,27 @@ def stream_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new warehouse from the landings as they arrive, and return its facts.
 
     The first landing that offers a city and minute makes the fact, and ``landing_id`` names it. Unlike
-    the hourly rebuild, a batch reads only the new documents.
+    the hourly rebuild, a batch reads only the new documents. Even a small archive takes several batches.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "stream")
+    job, batch_bytes = WarehouseStream(spark, folder), min(estimated_bytes(data.landings()) * 3 // 4 + 1, BATCH_BYTES)
+    job.follow(data.raw_zone_copy(f"{folder}/raw"), batch_bytes=batch_bytes).awaitTermination()
+    return job.result()
+
+
+def watch_raw_folder(spark: SparkSession, data_dir: str, checks_at: Sequence[datetime] = CHECKS_AT) -> DataFrame:
+    """Check the raw folder as it was before each of ``checks_at`` and as it is now, and return the change log.
+
+    One row per check and clean row that it 'inserted', 'updated' or 'deleted'. A rewritten file withdraws its old
+    entries, even if it is now unreadable. Applying all changes in order gives the rows of a full rebuild.
     """
-    return _replay(WarehouseStream, Dataset(spark, data_dir).landings())
+    folder = work_folder(spark, "watch")
+    raw = RawZone(spark, f"{folder}/raw")
+    raw.start_from(f"{folder}/landed")
+    watch = CleanWatch(raw, folder)
+    for _ in as_of_each(Dataset(spark, data_dir).landings(), "landed_at", checks_at, f"{folder}/landed"):
+        watch.check()
+    return watch.changes()
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.frames import across_cores
-from aerostrata.functions.times import HOUR, periods_since_epoch
+from aerostrata.functions.times import HOUR, as_utc, periods_since_epoch
 from aerostrata.schemas import CSV_FIELDS
 from aerostrata.session import task_count
 from aerostrata.sources import files
@@ -57,3 +58,12 @@ def in_instalments(rows: DataFrame, arrival: str, inbox: str, instalments: int =
     for number, folder in _partitions(spark, waiting, "instalment").items():
         files.move(spark, folder, f"{inbox}/{number}")
         yield f"{inbox}/{number}"
+
+
+def as_of_each(rows: DataFrame, arrival: str, instants: Sequence[datetime], folder: str) -> Iterator[None]:
+    """Let a new Parquet ``folder`` hold the ``rows`` that arrived before each instant in turn, and at last all."""
+    earlier = F.lit(False)
+    for so_far in [*(F.col(arrival) < instant for instant in sorted(map(as_utc, instants))), F.lit(True)]:
+        rows.where(so_far & ~earlier).write.parquet(folder, "append")
+        earlier = so_far
+        yield

@@ -105,7 +105,7 @@ def _raw_documents(chance: Random) -> list[dict]:
         registered, name = chance.choice(CITIES[:-1]), chance.choice(list(names))
         fields = _city(chance, registered)
         body = _body(chance, utc(f"2024-{names[name]}"), fields | {"lat": fields["latitude"], "lon": 1})
-        path, landed_at = f"{registered[0]}/{registered[0]}_{name}.json", utc(f"2024-03-0{chance.randint(1, 4)}")
+        path, landed_at = f"{registered[0]}/{registered[0]}_{name}.json", utc(f"2024-03-0{chance.randint(5, 8)}")
         made.append({"landing_id": landing_id, "doc_path": path, "landed_at": landed_at, "body": body})
     return made
 
@@ -160,7 +160,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "raw_documents": _raw_documents(chance),
         "readings": readings,
         "clean_rows": _clean_rows(chance),
-        "repair_calls": _calls(chance, [("history", hour, hour) for hour in hours]),
+        "repair_calls": _calls(chance, [("history", hour, hour) for hour in hours] + runs),
         **star_records([r for r in storable if r["abbr"] != "#1" and r["timestamp_utc"] < utc("2024-03-04")]),
     }
 
