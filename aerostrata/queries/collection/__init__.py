@@ -30,6 +30,10 @@ def recorded_collector(data: Dataset, raw: RawZone) -> Collector:
     return Collector(data.registry(), RecordedProvider(data.api_calls()), raw)
 
 
+def _repairing_collector(data: Dataset, raw: RawZone) -> Collector:
+    return Collector(data.registry(), RecordedProvider(data.repair_calls()), raw)
+
+
 def _with_documents(collection: Collection, raw: RawZone) -> DataFrame:
     """Each request of a run with the ``body`` and ``entries`` of the document that it landed, if any."""
     landed = raw.fresh().select("doc_path", "body")
@@ -131,12 +135,12 @@ def refetch_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the raw files that cleaning rejects again, and show which of them that repaired.
 
     One row per rejected file, with its verdict before and after. The ``status`` is 'not_repeatable' for
-    a snapshot or a city that is not registered, and otherwise 'ok' or 'failed'.
+    a snapshot or a city that is not registered, and otherwise 'ok' or 'failed' by the log of the repair run.
     """
     data = Dataset(spark, data_dir)
     raw = data.raw_zone_copy(work_folder(spark, "refetch"))
     rejected = checkpoint(with_verdict(raw.files()).where("verdict <> 'accepted'").select("doc_path", "verdict"))
-    outcomes = recorded_collector(data, raw).refetch(rejected).outcomes.select("doc_path", "status")
+    outcomes = _repairing_collector(data, raw).refetch(rejected).outcomes.select("doc_path", "status")
     landed = with_verdict(raw.fresh()).selectExpr("doc_path", "verdict AS new_verdict")
     return (
         rejected.join(outcomes, "doc_path", "left")
@@ -158,4 +162,4 @@ def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     raw = RawZone(spark, work_folder(spark, "repair"))
-    return fill_holes(Collector(data.registry(), RecordedProvider(data.repair_calls()), raw), data.readings()).holes
+    return fill_holes(_repairing_collector(data, raw), data.readings()).holes

@@ -35,7 +35,7 @@ class Dataset:
         return self._read("api_calls", schemas.API_CALLS)
 
     def repair_calls(self) -> DataFrame:
-        """The log of calls from which holes in the hourly series are filled."""
+        """The log of calls from which rejected files are fetched again and holes in the hourly series are filled."""
         return self._read("repair_calls", schemas.API_CALLS)
 
     def landings(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import http.client
 import json
 import math
@@ -9,10 +10,12 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +35,11 @@ from aerostrata.sources.table import Table
 # What each endpoint adds to the provider's base address.
 ENDPOINT_PATHS = {"current": "", "history": "/history"}
 
+# A worker has a thread for each call in flight, and no more than this.
+MOST_IN_FLIGHT = 256
+
+_CALLS_PER_BATCH = 64
+
 Transport = Callable[[str, Mapping[str, object], float], tuple[int, str]]
 
 
@@ -57,13 +65,44 @@ class Call(NamedTuple):
     body: str | None
 
 
+class Attempt(NamedTuple):
+    """A request, and how many calls for it have failed so far."""
+
+    request: Mapping
+    failures: int
+
+
+class _Agenda:
+    """What a worker has yet to send. Retries go first once they are due, and new requests are read as needed."""
+
+    def __init__(self, requests: Iterable[Mapping]):
+        self._fresh, self._retries, self._order = iter(requests), [], count()
+        self._upcoming = next(self._fresh, None)
+
+    def retry(self, attempt: Attempt, delay: float) -> None:
+        heapq.heappush(self._retries, (time.monotonic() + delay, next(self._order), attempt))
+
+    def pause(self) -> float | None:
+        """The seconds until something can be sent, or None if nothing is left."""
+        if self._upcoming is not None:
+            return 0
+        return max(self._retries[0][0] - time.monotonic(), 0) if self._retries else None
+
+    def take(self) -> Attempt:
+        if self._retries and self._retries[0][0] <= time.monotonic():
+            return heapq.heappop(self._retries)[-1]
+        request, self._upcoming = self._upcoming, next(self._fresh, None)
+        return Attempt(request, 0)
+
+
 @dataclass(frozen=True)
 class ApiClient:
     """How each of ``workers`` tasks calls the API at ``base_url``.
 
     Wall-clock time is cut into slots of ``1 / calls_per_second`` that the workers own in turn, and
     every call, retries included, waits for a slot of its worker. That bounds the rate of the whole
-    run without any traffic between workers, also when a lost task is run again.
+    run without any traffic between workers, also when a lost task is run again. A worker waits neither for a
+    reply nor for a retry to fall due, so slow and failing requests cost the others only their slots.
 
     The access key stays out of DataFrames, plans and messages: the texts of errors and refusals
     could quote it, and are dropped.
@@ -76,26 +115,45 @@ class ApiClient:
     retry_waits: tuple[float, float] = RETRY_WAITS
     transport: Transport = http_get
 
-    def send(self, request: Mapping, worker: int = 0) -> Iterator[Call]:
-        """The calls made for one request, up to the first good one."""
+    @property
+    def calls_in_flight(self) -> int:
+        """Enough open calls for a worker to use all its slots, even if each call takes the whole timeout."""
+        return min(math.ceil(TIMEOUT_SECONDS * self.calls_per_second / self.workers) + 1, MOST_IN_FLIGHT)
+
+    def send(self, requests: Iterable[Mapping], worker: int = 0) -> Iterator[tuple[Attempt, Call]]:
+        """The calls made for the requests as they end, for each request up to its first good one."""
+        agenda, slots = _Agenda(requests), self._slots(worker)
+        flying: dict[Future[Call], Attempt] = {}
+        with ThreadPoolExecutor(self.calls_in_flight) as pool:
+            while flying or agenda.pause() is not None:
+                pause = agenda.pause() if len(flying) < self.calls_in_flight else None
+                if pause == 0:
+                    next(slots)
+                    attempt = agenda.take()
+                    flying[pool.submit(self._call, attempt.request)] = attempt
+                elif not flying:
+                    time.sleep(pause)
+                for ended in wait(flying, pause, FIRST_COMPLETED).done:
+                    (request, failures), call = flying.pop(ended), ended.result()
+                    if call.body is None and failures < len(self.retry_waits):
+                        agenda.retry(Attempt(request, failures + 1), self.retry_waits[failures])
+                    yield Attempt(request, failures), call
+
+    def _slots(self, worker: int) -> Iterator[int]:
+        """Waits for the worker's next slot each time it is advanced. Slots that have passed unused are lost."""
+        slot = 0
+        while True:
+            now = time.time()
+            following = max(math.floor(now * self.calls_per_second), slot) + 1
+            slot = following + (worker - following) % self.workers
+            time.sleep(max(0.0, slot / self.calls_per_second - now))
+            yield slot
+
+    def _call(self, request: Mapping) -> Call:
+        url = self.base_url + ENDPOINT_PATHS[request["endpoint"]]
         parameters = {"lat": request["lat"], "lon": request["lon"], "appid": self.access_key}
         if request["endpoint"] == "history":
             parameters |= {end: int(request[f"range_{end}"].timestamp()) for end in ("start", "end")}
-        for wait in (0, *self.retry_waits):
-            time.sleep(wait)
-            self._await_slot(worker)
-            call = self._call(self.base_url + ENDPOINT_PATHS[request["endpoint"]], parameters)
-            yield call
-            if call.body is not None:
-                return
-
-    def _await_slot(self, worker: int) -> None:
-        now = time.time()
-        following = math.floor(now * self.calls_per_second) + 1
-        slot = following + (worker - following) % self.workers
-        time.sleep(max(0.0, slot / self.calls_per_second - now))
-
-    def _call(self, url: str, parameters: Mapping[str, object]) -> Call:
         called_at, started, status = datetime.now(UTC), time.monotonic(), None
         try:
             status, body = self.transport(url, parameters, TIMEOUT_SECONDS)
@@ -107,11 +165,10 @@ class ApiClient:
 
 def _make_calls(batches: Iterator[pa.RecordBatch], client: ApiClient, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The log of one worker's calls. Those of a request are numbered from its ``call_id`` on."""
-    worker = TaskContext.get().partitionId()
-    for batch in batches:
-        for request in batch.to_pylist():
-            calls = enumerate(client.send(request, worker), request["call_id"])
-            yield pa.RecordBatch.from_pylist([request | call._asdict() | {"call_id": n} for n, call in calls], schema)
+    requests = (request for batch in batches for request in batch.to_pylist())
+    for calls in batched(client.send(requests, TaskContext.get().partitionId()), _CALLS_PER_BATCH):
+        rows = [asked | call._asdict() | {"call_id": asked["call_id"] + failures} for (asked, failures), call in calls]
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 @dataclass(frozen=True)
@@ -136,15 +193,15 @@ class LiveProvider:
             return
         start = self.call_log.versions.note().get("next_ticket", 0) if self.call_log else 0
         # In this order the cities of a place are neighbours, and yet a crowd of them can be cut.
-        queue, count = numbered(requests, [*REQUEST, "doc_path"], "ticket", start)
+        queue, total = numbered(requests, [*REQUEST, "doc_path"], "ticket", start)
         spark, wave_size = requests.sparkSession, math.ceil(self.client.calls_per_second * self.wave_seconds)
         folder = work_folder(spark, "requests")
         queue.selectExpr("*", f"(ticket - {start}) div {wave_size} AS wave").write.parquet(folder, partitionBy="wave")
-        for number in range(math.ceil(count / wave_size)):
+        for number in range(math.ceil(total / wave_size)):
             wave = spark.read.schema(queue.schema).parquet(f"{folder}/wave={number}")
             calls = self._send(wave.groupBy(*REQUEST).agg(F.min("ticket").alias("ticket")))
             if self.call_log:
-                self.call_log.append(calls, {"next_ticket": start + count})
+                self.call_log.append(calls, {"next_ticket": start + total})
             yield wave.drop("ticket").join(recorded_outcomes(calls).drop("answered").hint("merge"), list(REQUEST))
 
     def _send(self, wave: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from aerostrata.operators.flatten import archive_readings
 from aerostrata.operators.requests import hourly_requests, repeated_requests
 from aerostrata.plans.collect import Collector
 from aerostrata.plans.repair import fill_holes
+from aerostrata.queries.collection import refetch_rejected_files
 from aerostrata.schemas import READINGS
+from aerostrata.sources import live
 from aerostrata.sources.live import ApiClient, LiveProvider, http_get
 from aerostrata.sources.provider import RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.registry import InvalidRegistry, UnknownCity, read_registry
-from tests.builders import frame, reading, registry, rows, utc
+from tests.awkward_tables import write_tables
+from tests.builders import document, entry, frame, reading, registry, rows, utc
 
 KEY = "made-up-key"
 CLIENT = ApiClient("https://provider.invalid/air", KEY, calls_per_second=1000, workers=2, retry_waits=(0, 0))
@@ -65,6 +68,7 @@ def collector(spark, raw):
 def test_a_request_gets_three_attempts_with_growing_waits(monkeypatch, replies, outcomes, waits):
     slept, calls = [], []
     monkeypatch.setattr(time, "sleep", slept.append)
+    monkeypatch.setattr(time, "monotonic", lambda: sum(seconds for seconds in slept if seconds >= 1))
 
     def transport(*call):
         calls.append(call)
@@ -73,13 +77,42 @@ def test_a_request_gets_three_attempts_with_growing_waits(monkeypatch, replies,
         return reply
 
     client = ApiClient(CLIENT.base_url, KEY, calls_per_second=1000, transport=transport)
-    made = client.send({"endpoint": "history", "lat": 1.0, "lon": 2.0} | FIRST_MINUTE)
-    assert [(call.http_status, call.body) for call in made] == outcomes
+    made = client.send([{"endpoint": "history", "lat": 1.0, "lon": 2.0} | FIRST_MINUTE])
+    assert [(call.http_status, call.body) for _, call in made] == outcomes
     assert [seconds for seconds in slept if seconds >= 1] == waits
     parameters = {"lat": 1.0, "lon": 2.0, "start": 0, "end": 60, "appid": KEY}
     assert calls == [(f"{CLIENT.base_url}/history", parameters, 15)] * len(outcomes)
 
 
+def test_slow_and_failing_requests_do_not_hold_up_healthy_ones():
+    def transport(url, parameters, timeout):
+        if parameters["lat"] % 10 == 0:
+            time.sleep(0.5)
+            raise TimeoutError
+        time.sleep(0.1)
+        return 200, "{}"
+
+    client = replace(CLIENT, calls_per_second=40, workers=1, retry_waits=(0.2, 0.4), transport=transport)
+    starts = {}
+    for (request, _), call in client.send({"endpoint": "current", "lat": n, "lon": 0} for n in range(100)):
+        starts.setdefault(request["lat"], []).append(call.called_at.timestamp())
+    assert [len(starts[n]) for n in range(100)] == ([3] + [1] * 9) * 10
+    for first, second, third in (starts[n] for n in range(0, 100, 10)):
+        assert second - first >= 0.7 and third - second >= 0.9
+    # The 120 calls need 3 seconds of slots. One after another they would take 30.
+    instants = sorted(instant for own in starts.values() for instant in own)
+    assert starts[99][0] - instants[0] < 4.5
+    assert min(later - earlier for earlier, later in zip(instants, instants[44:])) >= 1
+
+
+def test_calls_in_flight_are_bounded_and_requests_are_read_as_needed(monkeypatch):
+    monkeypatch.setattr(live, "MOST_IN_FLIGHT", 3)
+    requests = iter([{"endpoint": "current", "lat": n, "lon": 0} for n in range(50)])
+    client = replace(CLIENT, transport=lambda *call: time.sleep(0.3) or (200, "{}"))
+    next(client.send(requests))
+    assert len(list(requests)) == 50 - 3 - 1
+
+
 def test_a_refusal_is_a_status_and_not_an_error(monkeypatch):
     def refuse(url, timeout):
         assert (url, timeout) == ("https://provider.invalid/air?lat=1.5&appid=a+b", 15)
@@ -210,6 +243,36 @@ def test_filled_holes_are_found_by_cleaning_and_are_not_fetched_again(spark, col
     ]
 
 
+def test_rejected_files_are_repaired_from_the_log_of_the_repair_run(spark, tmp_path):
+    good, sound = json.dumps({"list": [entry("2024-03-07")]}), document("A", entry("2024-03-07"))
+    bodies = {"010000": "{", "020000": "{}", "030000": "", "040000": None, "050000": sound, "060002": "{"}
+    replies = [(1, 500, ""), (1, 200, good), (2, 200, '{"list": [{"dt": "7"}]}'), *[(3, 429, "")] * 3, (3, 200, good)]
+
+    def calls(*made: tuple) -> list[dict]:
+        return [
+            {"call_id": n, "endpoint": "history", "lat": 1.0, "lon": 2.0, "http_status": status, "body": body}
+            | {"range_start": utc(f"2024-03-07 0{hour}:00"), "range_end": utc(f"2024-03-07 0{hour + 1}:00")}
+            for n, (hour, status, body) in enumerate(made)
+        ]
+
+    tables = {
+        "villes": [{"abbr": "A", "nom": "a", "lat": 1.0, "lon": 2.0, "pays": "XA"}],
+        "raw_documents": [
+            {"landing_id": n, "doc_path": f"A/A_20240307T{stamp}Z.json", "landed_at": utc("2024-03-08"), "body": body}
+            for n, (stamp, body) in enumerate(bodies.items())
+        ],
+        "repair_calls": calls(*replies),
+        "api_calls": calls((4, 200, good)),
+    }
+    assert [row[1:] for row in rows(refetch_rejected_files(spark, write_tables(tables, tmp_path)))] == [
+        ("unreadable", "ok", "accepted"),
+        ("no_entries", "ok", "unreadable"),
+        ("unreadable", "failed", "unreadable"),
+        ("unreadable", "failed", "unreadable"),
+        ("unreadable", "not_repeatable", "unreadable"),
+    ]
+
+
 def test_only_hours_and_months_of_registered_cities_can_be_requested_again(spark):
     names = ["20240307T230000Z", "history_20240201_20240229", "20240307T230002Z", "20240230T230000Z", "notes"]
     paths = [f"A/A_{name}.json" for name in names] + ["B/B_20240307T230000Z.json", "A/B_20240307T230000Z.json"]
