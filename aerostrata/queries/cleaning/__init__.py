@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import minute_columns
 from aerostrata.operators import dedup, flatten
-from aerostrata.plans import clean, export, trace
+from aerostrata.plans import clean, export, identities, trace
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.plans.site import Site
 from aerostrata.schemas import CSV_FIELDS
@@ -114,3 +114,14 @@ def type_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     text = replay.through_csv(Dataset(spark, data_dir).deliveries(), f"{folder}/csv")
     typed = clean.sort_out_rows(text, f"{folder}/typed", Quarantine(spark, f"{folder}/quarantine"))
     return typed.drop("position", "text")
+
+
+def repair_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each reading its registered city, clean and export the result, and return the clean rows.
+
+    A missing code is taken from the document's path, and a miscased one is matched if only one city fits. Name,
+    country and place then come from the registry, so no export drops the row. ``repair`` tells what was changed.
+    """
+    data, site = Dataset(spark, data_dir), Site(work_folder(spark, "identities"))
+    quarantine = Quarantine(spark, site.quarantine)
+    return identities.repair_identities(data.readings(), data.registry(), site.clean_csv, site.exports, quarantine).rows
