@@ -17,11 +17,14 @@ from pyspark.sql import SparkSession
 from aerostrata.frames import checkpoint
 from aerostrata.operators.flatten import archive_readings
 from aerostrata.operators.requests import DEFAULT_MONTHS
+from aerostrata.plans import consolidate as consolidation
 from aerostrata.plans.collect import Collector
 from aerostrata.plans.etl import RETRY_DELAY_SECONDS, Etl
 from aerostrata.plans.extract import extract_tables
+from aerostrata.plans.identities import repair_identities
 from aerostrata.plans.load import Delivery, LoadRefused, load_delivery, load_strictly
 from aerostrata.plans.maintenance import apply_revisions
+from aerostrata.plans.migrate import copy_warehouse
 from aerostrata.plans.repair import fill_holes
 from aerostrata.plans.site import Site
 from aerostrata.queries.catalogue import all_queries
@@ -34,7 +37,9 @@ from aerostrata.sources.provider import Provider, RecordedProvider, call_log
 from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.registry import InvalidRegistry, UnknownCity, read_registry
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
+from aerostrata.streaming.feed import BATCH_BYTES
 from aerostrata.streaming.ingest import WarehouseStream
+from aerostrata.streaming.watch import CleanWatch
 
 log = logging.getLogger(__name__)
 
@@ -128,6 +133,19 @@ def clean(options: Namespace) -> None:
     print(_etl(options).clean())
 
 
+def consolidate(options: Namespace) -> None:
+    """Replace the clean CSV by the merger of other CSV files, of which later ones win."""
+    etl = _etl(options)
+    print(consolidation.consolidate(etl.warehouse.spark, options.files, etl.site.clean_csv, etl.quarantine))
+
+
+def identify(options: Namespace) -> None:
+    """Rebuild the clean CSV and the exports with every reading under its registered city."""
+    etl = _etl(options)
+    readings = checkpoint(archive_readings(etl.collector.raw.files()))
+    print(repair_identities(readings, etl.collector.registry, etl.site.clean_csv, etl.site.exports, etl.quarantine))
+
+
 def export(options: Namespace) -> None:
     """Split the clean CSV into one export per city."""
     print(_etl(options).export())
@@ -162,9 +180,34 @@ def revise(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Clean and load only the documents that have landed since the last time."""
     etl = _etl(options)
-    folder = f"{etl.site.streams}/{etl.warehouse.target}"
+    folder = f"{etl.site.streams}/warehouse-{etl.warehouse.target}"
     job = WarehouseStream(etl.warehouse.spark, folder, etl.warehouse, etl.quarantine)
-    job.follow(etl.collector.raw, options.every).awaitTermination()
+    job.follow(etl.collector.raw, options.every, options.batch_bytes).awaitTermination()
+
+
+def watch(options: Namespace) -> None:
+    """Bring the clean table and its change log up to date with the raw files that have changed."""
+    etl = _etl(options)
+    job = CleanWatch(etl.collector.raw, etl.site.watch, etl.quarantine)
+    if options.every:
+        job.follow(options.every).awaitTermination()
+    else:
+        print(job.check())
+
+
+def catalog(options: Namespace) -> None:
+    """Name the warehouse's tables and view in a database of Spark's catalog, which loads then keep current."""
+    if options.jdbc_url:
+        raise NotConfigured("a database has these names already; leave out --jdbc-url")
+    _etl(options).warehouse.register(options.database)
+
+
+def migrate(options: Namespace) -> None:
+    """Copy the Parquet warehouse into the database at --jdbc-url, keeping what that holds."""
+    if not options.jdbc_url:
+        raise NotConfigured("name the database with --jdbc-url")
+    etl = _etl(options)
+    print(copy_warehouse(ParquetWarehouse(etl.warehouse.spark, etl.site.warehouse), etl.warehouse, etl.quarantine))
 
 
 def outputs(options: Namespace) -> None:
@@ -224,7 +267,8 @@ def build_parser() -> ArgumentParser:
         return command
 
     whole_runs = (hourly, snapshot, bootstrap)
-    steps = (collect, backfill, refetch, fill, clean, export, load, sync, revise, stream, outputs, compact, extract)
+    steps = (collect, backfill, refetch, fill, clean, consolidate, identify, export, load, sync, revise, stream, watch)
+    steps += (catalog, migrate, outputs, compact, extract)
     of = {run: add(run, installation) for run in (*whole_runs, *steps)} | {query: add(query), queries: add(queries)}
     instant, last_hour = datetime.fromisoformat, now - timedelta(hours=1)
     of[hourly].add_argument("--hour", type=instant, default=last_hour, help="any instant in it (default: the last)")
@@ -239,7 +283,11 @@ def build_parser() -> ArgumentParser:
     of[backfill].add_argument("--force", action="store_true", help="fetch landed months again")
     of[load].add_argument("--reset", action="store_true", help="empty the warehouse first, so revisions take effect")
     of[load].add_argument("--strict", action="store_true", help="refuse a CSV with any invalid row or known key")
-    of[stream].add_argument("--every", help='keep running, with a batch at this interval, such as "1 hour"')
+    of[consolidate].add_argument("files", nargs="+", help="CSV files or folders of them, oldest first")
+    for run in (stream, watch):
+        of[run].add_argument("--every", help='keep running, and look again at this interval, such as "1 hour"')
+    of[stream].add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="compressed input per batch")
+    of[catalog].add_argument("database", help="the database to hold the five names")
     of[extract].add_argument("data_dir", help="the new folder of tables")
     of[query].add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'queries' lists")
     of[query].add_argument("data_dir", help="the folder of tables")

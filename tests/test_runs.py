@@ -107,6 +107,21 @@ def test_collected_documents_are_streamed_into_each_warehouse(spark, run, levels
         assert rows(SqlWarehouse(database).view(), "heure_utc", "aqi") == [("00:00", 5), ("23:00", 4)]
 
 
+def test_a_warehouse_is_named_in_the_catalog_loaded_from_merged_files_and_migrated(spark, run, tmp_path):
+    files = [csv_file(tmp_path / f"{aqi}.csv", csv_row("2024-03-07", aqi=aqi)) for aqi in "14"]
+    assert [run("catalog", "from_a_command"), run("consolidate", *files), run("load"), run("migrate")] == [0, 0, 0, 1]
+    assert rows(spark.table("from_a_command.vue_qualite_air_complete"), "aqi") == [(4,)]
+    with embedded_database(spark) as database:
+        run("migrate", "--jdbc-url", database.url)
+        assert rows(SqlWarehouse(database).view(), "aqi") == [(4,)]
+
+
+def test_collected_documents_are_watched_and_identified(run, capsys):
+    assert [run("collect", *HOUR), run("watch"), run("identify")] == [0] * 3
+    printed = capsys.readouterr().out
+    assert "check_no=1, files=1, inserted=2" in printed and "exported=2, unmatched=0" in printed
+
+
 def test_an_extract_has_every_table_that_the_queries_read(spark, run, folder):
     run("backfill", "--as-of", "2024-03-08", "--months", "1")
     run("collect", "--at", "2024-03-08T00:10")
