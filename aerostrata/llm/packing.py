@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import spare_name, stored, stored_with_figures, tasks_for
+from aerostrata.operators.dedup import keep_first
 
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
 
@@ -49,10 +50,9 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 class Packer:
     """Packs into sequences of ``capacity``.
 
-    A task packs about ``group_items`` items, and ``fan_in`` groups meet in the next round. A bin that is
-    less than ``full_share`` full goes on to that round. So that groups stay bounded, the emptiest go first
-    and the rest are final as they are. That costs next to nothing: best fit leaves at most one bin of a
-    group half empty, only such a bin can be merged into another, and the emptiest are its best hosts.
+    A task packs about ``group_items`` pieces, and ``fan_in`` groups meet in the next round. Every bin that
+    is less than ``full_share`` full goes on to that round. A task of a later round holds no more than ``fan_in``
+    bins of each fill, however many there are.
     """
 
     capacity: int
@@ -61,7 +61,7 @@ class Packer:
     full_share: float = 0.995
 
     def __post_init__(self) -> None:
-        if self.capacity < 1 or not 2 <= self.fan_in <= self.group_items:
+        if self.capacity < 1 or self.group_items < 1 or self.fan_in < 2:
             raise ValueError(f"impossible settings: {self}")
 
     def _pack_group(self, items: pa.Table) -> pa.Table:
@@ -69,23 +69,33 @@ class Packer:
         items = items.sort_by([("length", "descending"), ("item", "ascending")])
         lengths = items["length"].to_numpy()
         bins, offsets = best_fit(lengths.tolist(), self.capacity)
-        fills, firsts = np.bincount(bins, lengths, len(items)).astype(np.int64), np.unique(bins)
-        underfull = firsts[fills[firsts] < self.full_share * self.capacity]
-        is_final = np.ones(len(items), bool)
-        is_final[underfull[np.argsort(fills[underfull], kind="stable")[: self.group_items // self.fan_in]]] = False
+        fills = np.bincount(bins, lengths, len(items)).astype(np.int64)
+        is_final = (np.arange(len(items)) != bins) | (fills >= self.full_share * self.capacity)
         columns = [items["item"], items["item"].take(bins), offsets, items["group"], pa.array(fills, mask=is_final)]
         return pa.table(columns, ["item", "bin", "offset", "group", "residual"])
 
-    def _places(self, items: DataFrame, groups: int) -> DataFrame:
-        """The final ``bin`` and ``offset`` of each ``item``, through this round and all above it."""
-        grouped = items.repartition(tasks_for(items.sparkSession, groups), "group").groupBy("group")
+    def _contenders(self, bins: DataFrame) -> DataFrame:
+        """The bins that best fit could touch in this round. It would leave each of the others alone in its place.
+
+        It left at most one bin of each earlier group half empty, and only those fit into another. So at most
+        ``fan_in`` bins become hosts, and of equally full ones it takes the last.
+        """
+        return keep_first(bins, ["group", "length"], [F.desc("item")], self.fan_in)
+
+    def _places(self, items: DataFrame, groups: int, merging: bool = False) -> DataFrame:
+        """The final ``bin`` and ``offset`` of each ``item`` that is packed in this round, through all above it."""
+        contenders = self._contenders(items) if merging else items
+        grouped = contenders.repartition(tasks_for(items.sparkSession, groups), "group").groupBy("group")
         packed = grouped.applyInArrow(lambda group: self._pack_group(group), _PLACES)
         if groups == 1:
             return packed.select("item", "bin", "offset")
         packed = stored(packed, "bins")
-        residuals = packed.where("residual IS NOT NULL")
-        merging = residuals.selectExpr("item", "residual AS length", f"group div {self.fan_in} AS group")
-        moves = self._places(merging, -(-groups // self.fan_in)).toDF("bin", "merged", "shift")
+        underfull = packed.where("residual IS NOT NULL").selectExpr("item", "residual AS length", "group")
+        if merging:
+            # The bins that sat out may yet be hosts, and as such keep their names and offsets.
+            underfull = stored(underfull.union(items.join(packed, "item", "left_anti")), "underfull")
+        regrouped = underfull.withColumn("group", F.expr(f"group div {self.fan_in}"))
+        moves = self._places(regrouped, -(-groups // self.fan_in), merging=True).toDF("bin", "merged", "shift")
         moved = packed.join(moves, "bin", "left")
         return moved.selectExpr("item", "coalesce(merged, bin) AS bin", "offset + zeroifnull(shift) AS offset")
 

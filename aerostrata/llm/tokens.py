@@ -124,7 +124,7 @@ def token_pieces(
     A document is its tokens and then ``end_id``, so a null or empty text is one token long. Only a document
     of more than ``capacity`` tokens is cut, into full pieces and a rest. ``start`` counts the document's
     ids before the piece, and ``ids`` holds the piece's as little-endian unsigned 32-bit numbers. Repeated
-    rows and null keys are encoded like any other, and other columns are ignored.
+    rows and null keys are encoded like any other, other columns are ignored, and no documents give no rows.
 
     ``tokenizer_file`` is read where the job is submitted. ``by_word`` chooses the :class:`WordEncoder`.
     """

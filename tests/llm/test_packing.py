@@ -59,6 +59,37 @@ def test_a_tree_of_several_rounds_wastes_little_even_on_sorted_input(spark):
     assert packed(spark, lengths, Packer(1000, group_items=500, fan_in=3)) <= 1.005 * sum(lengths) / 1000
 
 
+def plain_rounds(groups: dict[int, list[list[tuple]]], count: int, packer: Packer) -> list[list[tuple]]:
+    """All bins as lists of (piece, length), when every underfull bin takes part in every round."""
+    done, following = [], {}
+    for number, items in groups.items():
+        bins = []
+        for item in sorted(items, key=lambda item: (-fill_of(item), item[0])):
+            fitting = [host for host in bins if fill_of(host) + fill_of(item) <= packer.capacity]
+            host = max(reversed(fitting), key=fill_of, default=[])
+            bins = [*(other for other in bins if other is not host), host + item]
+        for pieces in bins:
+            goes_on = count > 1 and fill_of(pieces) < packer.full_share * packer.capacity
+            (following.setdefault(number // packer.fan_in, []) if goes_on else done).append(pieces)
+    return done + (plain_rounds(following, -(-count // packer.fan_in), packer) if following else [])
+
+
+def fill_of(pieces: list[tuple]) -> int:
+    return sum(length for _, length in pieces)
+
+
+@pytest.mark.parametrize("lengths", [range(1, 101), [26, 30, 45, 52, 52, 55, 55, 60, 100]], ids=["any", "few"])
+def test_several_rounds_give_the_sequences_of_a_plain_tree_that_carries_every_underfull_bin(spark, lengths):
+    packer, drawn = Packer(100, group_items=4, fan_in=3), list(enumerate(random.Random(1).choices(lengths, k=320)))
+    pieces, groups = small_frame(spark, drawn, "id bigint, length int").coalesce(1), {}
+    for key, length, group in pieces.selectExpr("*", "pmod(xxhash64(id), 80)").collect():
+        groups.setdefault(group, []).append([(key, length)])
+    rows = packer.pack(pieces).orderBy("sequence_id", "offset").collect()
+    found = [[(row.id, row.length) for row in sequence] for _, sequence in groupby(rows, lambda row: row.sequence_id)]
+    assert found == sorted(plain_rounds(groups, 80, packer))
+    assert len(found) < len(plain_rounds(groups, 1, packer))
+
+
 def test_later_rounds_merge_what_single_groups_cannot_fill(spark):
     assert packed(spark, [1] * 90, Packer(100, group_items=6, fan_in=3)) == 1
     assert packed(spark, [60] * 90, Packer(100, group_items=6, fan_in=3)) == 90
