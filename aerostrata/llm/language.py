@@ -24,12 +24,12 @@ from aerostrata.llm.texts import as_bytes, per_text
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 12_000
+SAMPLE_WINDOWS = 100_000
 MOST_LANGUAGES = 1_000
 
 WINDOW_BYTES = 64
 FILTER_WIDTHS = (2, 3, 5)
 
-_WINDOWS_PER_SAMPLE = 8
 _EMBEDDING_SIZE = 8
 _WIDEST = max(FILTER_WIDTHS)
 _TRAINING_BATCH = 64
@@ -142,8 +142,11 @@ class LanguageModel:
         return cls(tuple(fields["languages"]), network)
 
 
-def _sample_windows(labelled: DataFrame, documents: int, seed: int) -> pa.Table:
-    """Windows from anywhere in at most ``documents`` distinct texts, of which each language has an equal quota."""
+def _sample_windows(labelled: DataFrame, documents: int, windows: int, seed: int) -> pa.Table:
+    """At most so many ``windows``, evenly spread over the whole of at most ``documents`` distinct texts.
+
+    Each language has an equal quota of both.
+    """
     sizes = dict(labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
@@ -151,31 +154,36 @@ def _sample_windows(labelled: DataFrame, documents: int, seed: int) -> pa.Table:
     size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
     drawn = labelled.withColumn("lot", F.xxhash64("text", F.lit(seed))).where(is_drawn(F.col("lot"), quota / size))
     content = F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary")
-    last_start = F.greatest(F.length("content") - _SPAN // 2, F.lit(1))
-    windows = F.transform(
-        F.sequence(F.lit(1), F.lit(_WINDOWS_PER_SAMPLE)),
-        lambda n: F.substring("content", F.pmod(F.hash("lot", n), last_start) + 1, _SPAN),
-    )
-    cut = drawn.withColumn("content", content).select("lang", "lot", windows.alias("windows")).distinct()
-    ranked = cut.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-    sample = ranked.where(f"rank <= {quota}").select("lang", F.explode("windows").alias("window")).dropna()
+    distinct = drawn.select("lang", "lot", content.alias("content")).dropna().distinct()
+    in_order, length = Window.partitionBy("lang").orderBy("lot", "content"), F.length("content")
+    texts = distinct.withColumn("rank", F.row_number().over(in_order)).where(f"rank <= {quota}")
+    # A language's texts lie end to end, and a window begins at every multiple of the stride.
+    spacing = F.sum(length).over(Window.partitionBy("lang")) / max(windows // max(len(sizes), 1), 1)
+    stride = F.greatest(F.ceil(spacing), F.lit(WINDOW_BYTES))
+    placed = texts.withColumns({"stride": stride, "first": F.pmod(length - F.sum(length).over(in_order), stride)})
+    starts = F.explode(F.sequence("first", length - 1, "stride"))
+    cut = placed.where(F.col("first") < length).withColumn("start", starts)
+    sample = cut.selectExpr("lang", f"substring(content, int(start) + 1, {_SPAN}) AS window")
     return sample.toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
 
 
 def train_language_model(
     labelled: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_windows: int = SAMPLE_WINDOWS,
     filters_per_width: int = 16,
     steps: int = 800,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of at most ``sample_documents`` rows, drawn by the hash of the text.
 
-    Eight windows of each leave the executors. Rows without a language, and windows without a letter, are
-    left out, and repeated texts count once. If nothing is left, the model knows only ``UNDETERMINED``. The
-    defaults suit a few languages; raise all three sizes for many.
+    All their windows are used if there are no more than ``sample_windows``, and otherwise that many, drawn
+    evenly from all. Rows without a language, and windows without a letter, are left out, and repeated texts
+    count once. If nothing is left, the model knows only ``UNDETERMINED``. The defaults suit a few languages;
+    raise all four sizes for many.
     """
-    sample = _sample_windows(labelled.select("text", "lang").where("lang IS NOT NULL"), sample_documents, seed)
+    known = labelled.select("text", "lang").where("lang IS NOT NULL")
+    sample = _sample_windows(known, sample_documents, sample_windows, seed)
     padded = b"".join(window.ljust(_SPAN, _PAD) for window in sample["window"].to_pylist()).lower()
     windows = np.frombuffer(padded, np.uint8).reshape(-1, _SPAN)
     useful = _IS_LETTER_BYTE[windows].any(axis=1)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from aerostrata.frames import small_frame
+from aerostrata.llm import language
 from aerostrata.llm.language import WINDOW_BYTES, ByteNetwork, LanguageModel, identify_language, train_language_model
 from tests.llm.corpus import cluttered, documents, prose
 
@@ -54,6 +55,35 @@ def test_unseen_texts_are_identified_also_in_the_rarest_language(spark, model):
     assert model.languages == tuple(LETTERS)
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    """The forward pass and the vote, one window, filter and position at a time."""
+    network, content, votes = model.network, f" {text} ".encode().lower(), 0
+    widths = np.repeat(language.FILTER_WIDTHS, len(network.thresholds) // len(language.FILTER_WIDTHS))
+    for start in range(0, len(content) - 1, WINDOW_BYTES):
+        window, features = content[start:].ljust(2 * WINDOW_BYTES, b"\xff"), []
+        for weights, width, threshold in zip(network.filters.T, widths, network.thresholds, strict=True):
+            grams = (network.embedding[list(window[at : at + width])].ravel() for at in range(WINDOW_BYTES))
+            features.append(max(max(gram @ weights[: len(gram)] for gram in grams) + threshold, 0))
+        odds = np.exp(np.array(features, float) @ network.weights + network.biases)
+        letters = sum(chr(code).isalpha() if code < 0x80 else code < 0xFF for code in window[:WINDOW_BYTES])
+        votes = votes + letters * odds / odds.sum()
+    return model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=1e-4)
+
+
+def test_predictions_equal_those_of_plain_loops(spark, model):
+    mixed = f"{prose(1, 30, LETTERS['aa'])}, 123 {prose(2, 9, LETTERS['gr'])} {prose(3, 20, LETTERS['bb']).upper()}"
+    texts = [mixed[:length] for length in (1, 62, 63, 64, 65, 128, 200, 400)]
+    assert predictions(spark, model, texts) == [plain_prediction(model, text) for text in texts]
+
+
+def test_training_takes_all_windows_or_as_many_as_asked_for_from_all_over_the_texts(spark):
+    labelled = small_frame(spark, [("a" * 6399 + "z" * 6399, "aa"), ("short", "bb")], LABELLED)
+    every, some = (language._sample_windows(labelled, 10, most, 0)["window"].to_pylist() for most in (10**6, 20))
+    content = b" " + b"a" * 6399 + b"z" * 6399 + b" "
+    assert every == [*sorted(content[at:][: WINDOW_BYTES + 4] for at in range(0, 12_800, WINDOW_BYTES)), b" short "]
+    assert b"".join(window[1:2] for window in some) == b"aaaaazzzzzs"
+
+
 def test_the_whole_of_a_long_text_votes(spark, model):
     text = f"{prose(1, 100_000, LETTERS['aa'])} {prose(2, 200_000, LETTERS['bb'])}"
     ((lang, score),) = predictions(spark, model, [text])
