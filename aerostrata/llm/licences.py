@@ -1,7 +1,7 @@
 """Recognising licences by the digest of a canonical form of their text.
 
-Copies of a licence differ in case, punctuation, line breaks, comment marks, copyright lines and a few
-spellings. The canonical form has none of those, so one hash join finds all copies, while a text with
+Copies of a licence differ in case, punctuation, line breaks, comment marks, titles, copyright claims and a
+few spellings. The canonical form has none of those, so one hash join finds all copies, while a text with
 any other change, such as an added restriction, does not match.
 """
 
@@ -52,11 +52,34 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright, with the "all rights reserved" that may follow. The sign, year or
-# placeholder tells it from a sentence of the licence that happens to be wrapped before "copyright".
-_MARGIN = r"[^\p{L}\p{N}\n\r]{0,200}?"
-_CLAIM = r"(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*\d{4})"
-_COPYRIGHT_LINE = rf"(?m)^{_MARGIN}{_CLAIM}.*(?:\R{_MARGIN}all rights reserved)?"
+# Words that begin or state terms, and so are no part of a holder's name.
+TERMS = """
+    all are commercial distributed everyone except forbidden is licenced licensed may must no non-commercial
+    noncommercial not only permission permitted prohibited redistribution released shall spdx this unless use you
+""".split()
+
+# Words whose full stop does not end a name, any more than that of an initial or a year does.
+ABBREVIATIONS = "al co corp dr gmbh inc jr llc ltd prof pty sr st".split()
+
+_GAP = r"[^\p{L}\p{N}]"
+_WORD_END = r"(?![\p{L}\p{N}@])"
+
+# A holder's name runs to the end of its line or sentence, or to a word of the terms.
+_SENTENCE_GOES_ON = rf"(?:(?<![.;!])|(?<=\b(?:[a-z]|\d{{4}}|{'|'.join(ABBREVIATIONS)})\.))"
+_NAME_PART = rf"{_SENTENCE_GOES_ON}\h*+(?!\(?(?:{'|'.join(TERMS)}){_WORD_END})\S{{1,100}}+(?!\S)"
+_HOLDER = rf"(?:{_NAME_PART}){{0,40}}+(?:{_GAP}{{0,200}}+all{_GAP}++rights{_GAP}++reserved)?"
+
+# The sign, year or placeholder tells a claim from a sentence of the licence that speaks of copyright.
+_CLAIM = rf"(?:copyright:?\h*+(?:\(c\)|©|(?=\d{{4}}|[<\[{{]))|©|\(c\)\h*+(?=\d{{4}})){_HOLDER}"
+
+# Ahead of the terms a claim needs none of those, and the titles of the short licences come in many forms.
+_TITLE_WORD = (
+    r"(?:the\h+)?(?:licen[cs]e|mit|expat|isc|0?bsd|(?:new|modified|revised|simplified)\h+bsd|(?:\d|two|three).clause)"
+)
+_PREAMBLE = rf"\A(?:{_GAP}*+(?:{_TITLE_WORD}{_WORD_END}|copyright{_WORD_END}{_HOLDER}))*+"
+
+# The third clause of the BSD licence has a place for the holder's name.
+_NAMED_HOLDER = rf"(?s)neither{_GAP}+the{_GAP}+names?{_GAP}+of{_GAP}.{{1,120}}?{_GAP}nor{_GAP}"
 _WORD_START = "(?<![a-z])"
 
 
@@ -81,7 +104,7 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _variant(spelling: str) -> str:
-    return spelling.replace(" ", r"[^\p{L}\p{N}]+")
+    return spelling.replace(" ", f"{_GAP}+")
 
 
 def _with_canonical_lines(rows: DataFrame) -> DataFrame:
@@ -93,8 +116,10 @@ def _with_canonical_lines(rows: DataFrame) -> DataFrame:
     # One search for any variant spares most texts a pass for each.
     has_variant = plain.rlike(f"{_WORD_START}(?:{'|'.join(map(_variant, SPELLINGS))})")
     uniform = F.replace(F.when(has_variant, respelled).otherwise(plain), F.lit("&"), F.lit("and"))
+    unnamed = F.when(plain.contains("neither"), F.regexp_replace(plain, _NAMED_HOLDER, "neither nor ")).otherwise(plain)
     return (
-        rows.withColumn("plain", F.regexp_replace(F.lower("text"), _COPYRIGHT_LINE, ""))
+        rows.withColumn("plain", F.regexp_replace(F.regexp_replace(F.lower("text"), _CLAIM, ""), _PREAMBLE, ""))
+        .withColumn("plain", unnamed)
         .withColumn("lines", F.split(F.regexp_replace(uniform, r"[^\p{L}\p{N}\n]+", ""), "\n"))
         .drop("text", "plain")
     )
@@ -105,12 +130,13 @@ def _digest(canonical: Column) -> Column:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """The ``digest`` of each ``licence`` of ``known``, with and without a title such as "MIT License".
+    """The ``digest`` of each ``licence`` of ``known``, also with its name as a title and without list numbers.
 
     A ``digest`` column of ``known`` is taken as it is. Of several names for one digest, the least counts.
     """
     titled = F.concat("licence", F.lit(" License\n"), "text")
-    canonical = _with_canonical_lines(known.select("licence", F.explode(F.array("text", titled)).alias("text")))
+    wordings = F.array("text", titled, F.regexp_replace("text", r"(?m)^\h*\d\.\h", ""))
+    canonical = _with_canonical_lines(known.select("licence", F.explode(wordings).alias("text")))
     digests = canonical.select("licence", _digest(F.array_join("lines", "")).alias("digest"))
     if "digest" in known.columns:
         digests = digests.union(known.select("licence", "digest"))

@@ -1,10 +1,12 @@
 import hashlib
+import re
 import textwrap
 from pathlib import Path
 
 import pytest
 
 from aerostrata.frames import small_frame
+from aerostrata.llm import licences
 from aerostrata.llm.licences import KNOWN, common_licences, read_licences, scan_licences, standard_licences
 from tests.llm.corpus import cluttered, documents, prose
 
@@ -42,6 +44,57 @@ def test_case_punctuation_wrapping_copyright_lines_and_spelling_do_not_matter(sp
     assert all(row.notices == [] for row in result)
 
 
+def without_holder(words: list[str]) -> list[str]:
+    """The words, line ends included, that follow the holder's name with which they begin."""
+    words = list(words)
+    while words and words[0] != "\n" and words[0].strip("().,:") not in licences.TERMS:
+        word = words.pop(0)
+        stem = re.split(r"\W", word[:-1])[-1]
+        if word[-1] in ".;!" and not (len(stem) == 1 or stem.isdigit() or stem in licences.ABBREVIATIONS):
+            break
+    rest = [n for n, word in enumerate(words) if any(map(str.isalnum, word))][:3]
+    return words[rest[-1] + 1 :] if [words[n].strip(".") for n in rest] == ["all", "rights", "reserved"] else words
+
+
+def plain_digest(text: str) -> str:
+    """The digest of the canonical form, worked out word by word."""
+    words, kept = re.findall(r"\S+|\n", text.lower()), []
+    title = {"mit", "bsd", "new", "2clause", "3clause", "license", "licence"}
+    while words:
+        word, following = words.pop(0), words[0] if words else ""
+        bare, is_dated = "".join(filter(str.isalnum, word.replace("&", "and"))), following[:4].isdigit()
+        is_marked = is_dated or following.startswith(("(c)", "©", "<", "[", "{"))
+        if word == "©" or (word == "(c)" and is_dated) or (word == "copyright" and (is_marked or not kept)):
+            words = without_holder(words)
+        elif bare and (kept or (following if bare == "the" else bare) not in title):
+            kept.append(licences.SPELLINGS.get(bare, bare))
+    spaced = " ".join(kept).replace("copyright owner", "copyright holder").replace("https", "http")
+    if "neither the name of" in spaced:
+        spaced = spaced[: spaced.index("neither the name of") + 7] + spaced[spaced.index(" nor the names") :]
+    return hashlib.sha256(spaced.replace(" ", "").encode()).hexdigest()
+
+
+def test_the_layouts_that_projects_use_are_recognised_and_a_plain_canonical_form_agrees(spark, longest):
+    mit, bsd, apache = longest["MIT"], longest["BSD-3-Clause"], longest["Apache-2.0"]
+    one_line, named = " ".join(mit.split()), bsd.replace("name of the copyright holder", "name of Made-up, Inc.")
+    texts = {
+        f"The MIT License (MIT)\n\nCopyright (c) 2015-2020 J. R. Nobody <no@made-up.invalid>\n\n{mit}": "MIT",
+        f"(The MIT License)\n=====\n\nCopyright Made-up Inc. and contributors\n\n{mit}": "MIT",
+        f"Copyright (c) 2024 Made-up {one_line}": "MIT",
+        f"MIT License Copyright © 2024. the made-up authors. All rights reserved. {one_line}": "MIT",
+        f"BSD 3-Clause License\n\nCopyright (c) 2008, A Ltd.\nCopyright B\nAll rights reserved.\n{bsd}": "BSD-3-Clause",
+        "New BSD License\n(c) 2005 Made-up Co.\n" + re.sub(r"(?m)^\d\.", "  *", named): "BSD-3-Clause",
+        textwrap.indent(f"Copyright 2019 The Made-up Team. All Rights Reserved.\n\n{apache}", "# "): "Apache-2.0",
+        f"Copyright 2024 Made-up. Commercial use and redistribution are forbidden.\n{mit}": None,
+        f"Copyright 2024 Made-up. Resale needs our consent.\n{mit}": None,
+        f"Copyright Made-up Inc., for research only\n{mit}": None,
+        f"The Strict MIT License\n{mit}": None,
+    }
+    result = scanned(spark, texts)
+    assert [row.licence for row in result] == list(texts.values())
+    assert [row.text_digest for row in result] == list(map(plain_digest, texts))
+
+
 def test_further_licences_come_from_a_folder(spark, tmp_path):
     (tmp_path / "Made-Up-1.0.txt").write_text("Copyright <year> <owner>\n\nDo as\nyou like.")
     (row,) = scanned(spark, ["(c) 2020 Nobody\nDo as you like"], read_licences(spark, str(tmp_path)))
