@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import union_all
 from aerostrata.llm.arrays import members
 from aerostrata.llm.tables import spare_name, stored, stored_with_figures
 from aerostrata.llm.texts import BETWEEN_PUNCTUATION, Words, as_bytes, chain_hashes, lower_ascii, per_text, resident
+from aerostrata.operators.dedup import keep_first
 
 WINDOW_WORDS = 13
 
@@ -174,6 +176,22 @@ def _findings(windows: DataFrame, text: str) -> Column:
     return per_text(resident(windows.sparkSession, _Benchmark(windows.toArrow()).findings), _FINDINGS, text)
 
 
+def _further_findings(docs: DataFrame, parts: list[DataFrame], text: str) -> DataFrame:
+    """What the ``parts`` of the windows find together, by the ``digest`` of each text in which they find anything."""
+
+    def of_part(windows: DataFrame) -> DataFrame:
+        searched = docs.select(_digest(text).alias("digest"), _findings(windows, text).alias("found"))
+        hit = searched.where("size(found.hits) > 0").select("digest", "found.*")
+        return stored(keep_first(hit, ["digest"], ["digest"]), "findings")
+
+    united = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("hits", "item_ids"))
+    return stored(union_all(map(of_part, parts)).groupBy("digest").agg(F.struct(*united).alias("more")), "findings")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _spans(hits: Column) -> Column:
     """Sorted word positions as runs."""
     starts = F.filter(hits, lambda word, n: ~F.get(hits, n - 1).eqNullSafe(word - 1))
@@ -199,19 +217,23 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and texts of any length are searched whole. An
     item without an id hits words but is not listed. Repeated documents get a row each, repeated items
-    count once, and an empty benchmark hits nothing. Other columns are kept, unless they have a new name.
+    count once, an empty benchmark hits nothing, and no documents give no rows. Other columns are kept, unless
+    they have a new name. A benchmark of several parts takes a scan for each, and only the findings are stored.
     """
     size = "sum(octet_length(window) + 16 * size(item_ids))"
     windows, (total,) = stored_with_figures(benchmark_windows(benchmark, window_words), "windows", size)
     parts = max(-(-total // part_bytes), 1)
     part_no = F.pmod(F.xxhash64("window"), F.lit(parts))
-    found_name, more_name = spare_name(docs, "_found"), spare_name(docs, "_more")
+    found_name, more_name, digest_name = (spare_name(docs, name) for name in ("_found", "_more", "_digest"))
     found, more = F.col(found_name), F.col(more_name)
     searched = docs.withColumn(found_name, _findings(windows.where(part_no == 0), text))
-    for part in range(1, parts):
-        both = stored(searched, "findings").withColumn(more_name, _findings(windows.where(part_no == part), text))
+    if parts > 1:
+        further = _further_findings(docs, [windows.where(part_no == part) for part in range(1, parts)], text)
+        further = further.toDF(digest_name, more_name)
+        both = searched.withColumn(digest_name, _digest(text)).join(further, digest_name, "left")
         united = [F.sort_array(F.array_union(found[name], more[name])).alias(name) for name in ("hits", "item_ids")]
-        searched = both.withColumn(found_name, F.struct(found["n_words"].alias("n_words"), *united)).drop(more_name)
+        merged = F.when(more.isNull(), found).otherwise(F.struct(found["n_words"].alias("n_words"), *united))
+        searched = both.withColumn(found_name, merged).drop(more_name, digest_name)
     n_hit = F.size(found["hits"]).cast("bigint")
     columns = {
         "n_words": found["n_words"],

@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from aerostrata.frames import small_frame
 from aerostrata.llm.decontamination import WuManber, find_contamination
 from aerostrata.llm.texts import BETWEEN_PUNCTUATION, Words
+from aerostrata.session import shared_folder
 from tests.llm.corpus import TABLES, cluttered, documents, prose
 
 phrases = st.lists(st.sampled_from(["a", "b", "c", "a" * 9, "a" * 8 + "b"]), max_size=250)
@@ -76,6 +78,16 @@ def test_findings_equal_brute_force_for_items_of_every_length(spark, options):
     assert found(spark, texts, items, **options) == [brute_force(text, items) for text in texts]
 
 
+def test_a_benchmark_of_five_parts_stores_none_of_the_corpus(spark):
+    items, shared = [(n, prose(n, 22)) for n in range(10)], Path(shared_folder(spark))
+    texts = [f"{prose(100 + n, 3000)} {items[n % 10][1] if n % 3 else ''}" for n in range(100)]
+    before = set(shared.rglob("*.parquet"))
+    assert found(spark, texts, items, part_bytes=2200) == [brute_force(text, items) for text in texts]
+    written = set(shared.rglob("*.parquet")) - before
+    assert len({path.parent for path in written if path.parent.name.startswith("findings")}) == 5
+    assert sum(path.stat().st_size for path in written) < sum(map(len, texts)) / 20
+
+
 def test_a_twentieth_is_the_threshold_and_long_texts_are_searched_to_the_end(spark):
     item = prose(1, 13)
     texts = [f"{prose(2, filler)} {item}" for filler in (247, 248, 400_000)] + [prose(1, 12)]
