@@ -1,30 +1,46 @@
 """Exact nearest neighbours among binary codes, by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-The codes are dealt into shards and the queries into blocks, both of bounded size. A task indexes one
-shard and searches it for one block; the best of each shard are then merged.
+Codes are cut into ``m`` segments of about log2(rows) bits, and the index has each code once per segment. Step
+``t`` of a search probes segment ``t mod m`` at radius ``t div m``. A code that steps 0 to ``t`` all miss differs
+from the query in more than ``t`` bits, since each segment differs by more than its radius so far. A query is
+therefore finished once its kth verified distance is at most ``t``, ties included.
+
+The first bits of a segment name a cell of the index, which one task holds. Each round widens the radius, sends
+the open queries to the cells within reach, and retires those that are finished. Queries stream past a cell, so
+no code is copied for them, however many they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.frames import empty_frame, union_all
 from aerostrata.llm.arrays import bounds_of, members, runs
-from aerostrata.llm.tables import stored_with_figures, tasks_for
+from aerostrata.llm.tables import stored, stored_with_figures, tasks_for
+from aerostrata.operators.dedup import keep_first
+from aerostrata.operators.joins import lookup
 
-# A task holds about this much of codes and of queries, counting each row with its id and index entries.
-SHARD_BYTES = 64 * 2**20
-BLOCK_QUERIES = 20_000
+# A task holds about this much of codes, counting each with its id and index entries.
+CELL_BYTES = 64 * 2**20
+RADII_PER_ROUND = 2
 
-_BYTES_PER_CODE = "sum(32 + 4 * length(code))"
 _CANDIDATES_AT_ONCE = 2**19
-_SEGMENT_BITS = (4, 20)
+_NARROWEST_SEGMENT = 4
+_RESULTS = "query_id bigint, rank int, neighbour_id bigint, distance int"
 
 # A result packs its distance above its row, so that the order of the numbers is the order of the results.
 _ROW_BITS = 32
-_NOTHING = np.iinfo(np.int64).max
+_NO_ROW = 2**_ROW_BITS - 1
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def sign_code(vector: Column) -> Column:
@@ -38,77 +54,33 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(F.transform(digits, hex_digit), "")))
 
 
-def _as_words(codes: pa.ChunkedArray) -> tuple[np.ndarray, int]:
-    """Codes of one length as rows of 64-bit words, and their length in bits."""
-    length = len(codes[0].as_py())
-    packed = codes.combine_chunks().cast(pa.binary(length))
-    matrix = np.frombuffer(packed.buffers()[1], np.uint8, len(codes) * length).reshape(-1, length)
-    return np.pad(matrix, ((0, 0), (0, -length % 8))).view("<u8"), 8 * length
-
-
-class _Segment:
-    """A hash table from the bits ``start`` to ``stop`` of a code to the rows that have them."""
+@dataclass(frozen=True)
+class Layout:
+    """The ``cuts`` between the segments of codes of ``length`` bytes, and how many first bits of each name a cell."""
 
-    def __init__(self, codes: np.ndarray, start: int, stop: int):
-        self.start, self.width = start, stop - start
-        values = self.values(codes)
-        self.rows = np.argsort(values, kind="stable").astype(np.int32)
-        self.bounds = bounds_of(np.bincount(values, minlength=2**self.width)).astype(np.int32)
+    length: int
+    cuts: tuple[int, ...]
+    prefix_bits: int
 
-    def values(self, codes: np.ndarray) -> np.ndarray:
-        """This segment of each code."""
-        word, bit = divmod(self.start, 64)
-        values = codes[:, word] >> np.uint64(bit)
-        if bit + self.width > 64:
-            values |= codes[:, word + 1] << np.uint64(64 - bit)
-        return (values & np.uint64(2**self.width - 1)).astype(np.int32)
+    @classmethod
+    def of(cls, length: int, count: int, cell_codes: int) -> Layout:
+        """The layout for so many codes. If they are spread evenly, a cell has at most ``cell_codes``."""
+        bits = 8 * length
+        segments = -(-bits // max(count.bit_length(), _NARROWEST_SEGMENT))
+        cuts = tuple(bits * n // segments for n in range(segments + 1))
+        return cls(length, cuts, min(((count - 1) // cell_codes).bit_length(), bits // segments))
 
-    def flips(self, radius: int) -> np.ndarray:
-        """All masks that change exactly ``radius`` bits of the segment."""
-        return np.flatnonzero(np.bitwise_count(np.arange(2**self.width, dtype=np.int32)) == radius)
+    @property
+    def segments(self) -> int:
+        return len(self.cuts) - 1
 
-
-class MultiIndex:
-    """Codes cut into ``m`` segments of about log2(rows) bits, with a hash table for each.
-
-    Step ``t`` probes segment ``t mod m`` at radius ``t div m``. A code that steps 0 to ``t`` all miss differs
-    from the query in more than ``t`` bits, since each segment differs by more than its radius so far. A
-    query is therefore finished once its kth verified distance is at most ``t``, ties included.
-    """
-
-    def __init__(self, codes: np.ndarray, bits: int):
-        self.codes, self.bits = codes, bits
-        width = int(np.clip(len(codes).bit_length(), *_SEGMENT_BITS))
-        cuts = np.linspace(0, bits, -(-bits // width) + 1).round().astype(int).tolist()
-        self.segments = [_Segment(codes, start, stop) for start, stop in zip(cuts, cuts[1:], strict=False)]
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the rows of the ``k`` nearest codes and their distances. Ties go to the earlier row."""
-        best = np.full((len(queries), min(k, len(self.codes))), _NOTHING)
-        open_queries = np.arange(len(queries))
-        for step in range(self.bits + 1):
-            radius, number = divmod(step, len(self.segments))
-            segment = self.segments[number]
-            flips = segment.flips(radius)
-            for some in runs(np.full(len(open_queries), len(flips)), _CANDIDATES_AT_ONCE):
-                self._probe(segment, flips, queries, open_queries[some], best)
-            open_queries = open_queries[best[open_queries, -1] >> _ROW_BITS > step]
-            if not len(open_queries):
-                break
-        return best & (2**_ROW_BITS - 1), best >> _ROW_BITS
-
-    def _probe(self, segment: _Segment, flips: np.ndarray, queries: np.ndarray, asking: np.ndarray, best: np.ndarray):
-        """Verify the codes in the buckets that ``flips`` lead to, and merge those that are better into ``best``."""
-        buckets = (segment.values(queries[asking])[:, None] ^ flips).ravel()
-        starts = segment.bounds[buckets]
-        sizes = segment.bounds[buckets + 1] - starts
-        for some in runs(sizes, _CANDIDATES_AT_ONCE // self.codes.shape[1]):
-            probe, place = members(sizes[some])
-            query, row = asking[(probe + some.start) // len(flips)], segment.rows[starts[some][probe] + place]
-            distance = np.bitwise_count(self.codes[row] ^ queries[query]).sum(axis=1, dtype=np.int64)
-            result = distance << _ROW_BITS | row
-            better = result < best[query, -1]
-            _merge(best, query[better], result[better])
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``segment``, with the ``cell`` in which its ``code`` lies there."""
+        starts = ", ".join(map(str, self.cuts[:-1]))
+        five_bytes = "bigint(conv(rpad(hex(substring(code, int(start div 8) + 1, 5)), 10, '0'), 16, 10))"
+        prefix = f"shiftright({five_bytes}, 40 - start % 8 - {self.prefix_bits}) % {2**self.prefix_bits}"
+        by_segment = rows.selectExpr("*", f"posexplode(array({starts})) AS (segment, start)")
+        return by_segment.withColumn("cell", F.expr(f"segment * {2**self.prefix_bits}L + {prefix}")).drop("start")
 
 
 def _merge(best: np.ndarray, query: np.ndarray, result: np.ndarray) -> None:
@@ -123,14 +95,128 @@ def _merge(best: np.ndarray, query: np.ndarray, result: np.ndarray) -> None:
     best[query[rank < k], rank[rank < k]] = result[rank < k]
 
 
-def _search_tile(k: int, codes: pa.Table, queries: pa.Table) -> pa.Table:
-    rows = distances = np.empty((len(queries), 0), np.int64)
-    codes = codes.sort_by("id")
-    if len(codes) and len(queries):
-        rows, distances = MultiIndex(*_as_words(codes["code"])).nearest(_as_words(queries["code"])[0], k)
-    query_ids = queries["id"].take(np.repeat(np.arange(len(queries)), rows.shape[1]))
-    columns = [query_ids, codes["id"].take(rows.ravel()), distances.ravel().astype(np.int32)]
-    return pa.table(columns, ["query_id", "neighbour_id", "distance"])
+class Cell:
+    """The codes that share the first bits of a segment, with a hash table on its other bits."""
+
+    def __init__(self, layout: Layout, number: int, rows: pa.RecordBatch):
+        self.layout, self.segment = layout, number >> layout.prefix_bits
+        self.start = layout.cuts[self.segment] + layout.prefix_bits
+        self.width = layout.cuts[self.segment + 1] - self.start
+        self.ids, (self.codes, buckets) = rows["id"].to_numpy(), self._decoded(rows["code"])
+        self.rows = np.argsort(buckets, kind="stable").astype(np.int32)
+        self.bounds = bounds_of(np.bincount(buckets, minlength=2**self.width)).astype(np.int32)
+        self.flipped_bits = np.bitwise_count(np.arange(2**self.width, dtype=np.int32))
+
+    def _decoded(self, codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Codes as rows of 64-bit words, and the bucket of each."""
+        length = self.layout.length
+        packed = pa.concat_arrays([codes]).cast(pa.binary(length))
+        matrix = np.frombuffer(packed.buffers()[1], np.uint8, len(codes) * length).reshape(-1, length)
+        buckets = np.zeros(len(matrix), np.int32)
+        for byte, bit in (divmod(place, 8) for place in range(self.start, self.start + self.width)):
+            buckets = 2 * buckets + (matrix[:, byte] >> 7 - bit & 1)
+        return np.pad(matrix, ((0, 0), (0, -length % 8))).view("<u8"), buckets
+
+    def search(self, queries: pa.RecordBatch, radii: range, k: int) -> pa.RecordBatch:
+        """The best ``k`` codes for each query among those whose segment differs from its own by one of the ``radii``.
+
+        A query has ``spent`` some of the radius on reaching this cell, and wants nothing beyond its ``bound``.
+        """
+        (codes, buckets), spent = self._decoded(queries["code"]), queries["spent"].to_numpy()
+        # Until they are displaced, k distinct numbers just beyond the bound stand in for results.
+        beyond = queries["bound"].to_numpy().astype(np.int64)[:, None] << _ROW_BITS | _NO_ROW
+        best = beyond + np.arange(k)
+        for radius in radii:
+            is_open = np.minimum(best[:, -1], beyond[:, 0]) >> _ROW_BITS >= radius * self.layout.segments + self.segment
+            for left in range(max(radius - self.layout.prefix_bits, 0), min(radius, self.width) + 1):
+                flips = np.flatnonzero(self.flipped_bits == left)
+                asking = np.flatnonzero(is_open & (spent == radius - left))
+                for some in runs(np.full(len(asking), len(flips)), _CANDIDATES_AT_ONCE):
+                    self._probe(buckets[asking[some], None] ^ flips, codes, asking[some], best)
+        query, place = np.nonzero(best < beyond)
+        found = best[query, place]
+        columns = [queries["id"].take(query), (found >> _ROW_BITS).astype(np.int32), self.ids[found & _NO_ROW]]
+        return pa.record_batch(columns, ["id", "distance", "neighbour_id"])
+
+    def _probe(self, buckets: np.ndarray, queries: np.ndarray, asking: np.ndarray, best: np.ndarray) -> None:
+        """Verify the codes in each asking query's row of ``buckets``, and merge those that are better into ``best``."""
+        starts = self.bounds[buckets.ravel()]
+        sizes = self.bounds[buckets.ravel() + 1] - starts
+        for some in runs(sizes, _CANDIDATES_AT_ONCE // self.codes.shape[1]):
+            probe, place = members(sizes[some])
+            query, row = asking[(probe + some.start) // buckets.shape[1]], self.rows[starts[some][probe] + place]
+            distance = np.bitwise_count(self.codes[row] ^ queries[query]).sum(axis=1, dtype=np.int64)
+            result = distance << _ROW_BITS | row
+            better = result < best[query, -1]
+            _merge(best, query[better], result[better])
+
+
+def _stretches(batches: Batches) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+    """The rows in slices that have one cell, piece and role."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in ("cell", "piece", "asks")], axis=1)
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1), len(batch)]):
+            yield tuple(keys[start].tolist()), batch[start:stop]
+
+
+def _search_cells(layout: Layout, radii: range, k: int, batches: Batches) -> Batches:
+    """Each cell's codes come first, in order of id, and then its queries."""
+    for (number, _, asks), stretches in groupby(_stretches(batches), lambda stretch: stretch[0]):
+        if not asks:
+            cell = Cell(layout, number, pa.concat_batches([rows for _, rows in stretches]))
+        else:
+            yield from (cell.search(rows, radii, k) for _, rows in stretches)
+
+
+class MultiIndex:
+    """The stored index of ``count`` codes of one ``length``. A crowded cell is cut into pieces for different tasks."""
+
+    def __init__(self, codes: DataFrame, length: int, count: int, cell_bytes: int):
+        cell_codes = max(cell_bytes // (32 + 4 * length), 1)
+        self.layout = Layout.of(length, count, cell_codes)
+        entries = self.layout.with_cells(codes)
+        sizes = entries.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {cell_codes})) AS pieces"))
+        self.cells, (self.cell_count, self.pieces) = stored_with_figures(sizes, "cells", "count(*)", "sum(pieces)")
+        placed = lookup(entries, self.cells, ["cell"], ["id"], count=self.cell_count)
+        self.entries = stored(placed.selectExpr("cell", "pmod(hash(id), pieces) AS piece", "id", "code"), "index")
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's ``id`` with its ``best`` results, in order."""
+        bits, finished = 8 * self.layout.length, []
+        nothing = "CAST(array() AS array<struct<distance: int, neighbour_id: bigint>>) AS best"
+        asking, radii = queries.selectExpr("id", "code", nothing, f"{bits} AS bound"), range(RADII_PER_ROUND)
+        while True:
+            covered = radii.stop * self.layout.segments - 1
+            merged = self._with_results(asking, self._probed(asking, radii, k), k)
+            state, (unfinished,) = stored_with_figures(merged, "neighbours", f"count_if(bound > {covered})")
+            finished.append(state.where(f"bound <= {covered}").select("id", "best"))
+            if not unfinished:
+                return union_all(finished)
+            asking, radii = state.where(f"bound > {covered}"), range(radii.stop, radii.stop + RADII_PER_ROUND)
+
+    def _probed(self, asking: DataFrame, radii: range, k: int) -> DataFrame:
+        layout = self.layout
+        masks = np.flatnonzero(np.bitwise_count(np.arange(2**layout.prefix_bits)) < radii.stop).tolist()
+        mask = F.explode(F.from_json(F.lit(str(masks)), "array<bigint>"))
+        reaching = layout.with_cells(asking.drop("best")).withColumn("mask", mask)
+        needed = reaching.where(f"greatest(bit_count(mask), {radii.start}) * {layout.segments} + segment <= bound")
+        probes = needed.selectExpr("cell ^ mask AS cell", "id", "code", "bound", "bit_count(mask) AS spent")
+        visits = lookup(probes, self.cells, ["cell"], ["id"], count=self.cell_count).selectExpr(
+            "* EXCEPT (pieces)", "explode(sequence(0, pieces - 1)) AS piece", "true AS asks"
+        )
+        both = visits.unionByName(self.entries.withColumn("asks", F.lit(False)), allowMissingColumns=True)
+        dealt = both.repartition(tasks_for(asking.sparkSession, self.pieces), "cell", "piece")
+        return dealt.sortWithinPartitions("cell", "piece", "asks", "id").mapInArrow(
+            partial(_search_cells, layout, radii, k), "id bigint, distance int, neighbour_id bigint"
+        )
+
+    def _with_results(self, asking: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        leading = found.withColumn("place", place).where(f"place <= {k}").groupBy("id")
+        joined = asking.join(leading.agg(F.expr("collect_set(struct(distance, neighbour_id)) AS more")), "id", "left")
+        best = f"slice(sort_array(array_union(best, coalesce(more, best))), 1, {k}) AS best"
+        bound = f"coalesce(get(best, {k - 1}).distance, {8 * self.layout.length}) AS bound"
+        return joined.selectExpr("id", "code", best).selectExpr("*", bound)
 
 
 def _usable(rows: DataFrame, key: str, code: str) -> DataFrame:
@@ -138,21 +224,13 @@ def _usable(rows: DataFrame, key: str, code: str) -> DataFrame:
     return named.where("id IS NOT NULL").groupBy("id").agg(F.expr("min(nullif(code, X'')) AS code")).dropna()
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int, tasks: int):
-    """Each row in one of the ``own`` parts, repeated for every ``other`` part, and grouped by tile."""
-    placed = rows.withColumns({own: F.pmod(F.hash("id"), F.lit(own_count)), "length": F.length("code")})
-    repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    return repeated.repartition(tasks, "length", "shard", "block").groupBy("length", "shard", "block")
-
-
 def nearest_codes(
     codes: DataFrame,
     queries: DataFrame,
     k: int = 10,
     key: str = "vec_id",
     code: str = "code",
-    shard_bytes: int = SHARD_BYTES,
-    block_queries: int = BLOCK_QUERIES,
+    cell_bytes: int = CELL_BYTES,
 ) -> DataFrame:
     """For each query, its ``k`` nearest ``codes``: ``query_id``, ``rank`` from 1, ``neighbour_id``, ``distance``.
 
@@ -160,23 +238,17 @@ def nearest_codes(
     the number of differing bits, and ties go to the smaller key. A query that is among the codes finds
     itself. Only codes of the query's own length count, and if there are fewer than ``k``, all are returned.
     Rows with a null key, or a null or empty code, take no part. Rows that repeat a key count once, with
-    their least code. The two sizes bound a task's memory and never change the result.
+    their least code. No codes, or no queries, give no rows. ``cell_bytes`` bounds a task's memory and never
+    changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    # Of many equal codes, only the k least ids can ever be returned. Spark limits such groups before the shuffle.
-    copy_no = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    eligible = _usable(codes, key, code).withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
-    indexed, (size,) = stored_with_figures(eligible, "codes", _BYTES_PER_CODE)
-    asking, (count,) = stored_with_figures(_usable(queries, key, code), "queries", "count(*)")
-    shards = max(-(-size // shard_bytes), 1)
-    blocks = max(-(-count // block_queries), -(-codes.sparkSession.sparkContext.defaultParallelism // shards))
-    tasks = tasks_for(codes.sparkSession, shards * blocks)
-    tiles = _dealt(indexed, "shard", shards, "block", blocks, tasks).cogroup(
-        _dealt(asking, "block", blocks, "shard", shards, tasks)
-    )
-    found = tiles.applyInArrow(
-        lambda shard, block: _search_tile(k, shard, block), "query_id bigint, neighbour_id bigint, distance int"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return found.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(f"rank <= {k}")
+    # Of many equal codes, only the k least ids can ever be returned.
+    eligible = stored(keep_first(_usable(codes, key, code), ["code"], ["id"], k), "codes")
+    results = [empty_frame(codes.sparkSession, _RESULTS)]
+    for length, count in eligible.groupBy(F.length("code")).count().collect():
+        so_long = F.length("code") == length
+        index = MultiIndex(eligible.where(so_long), length, count, cell_bytes)
+        ranked = index.nearest(_usable(queries, key, code).where(so_long), k).select("id", F.posexplode("best"))
+        results.append(ranked.selectExpr("id AS query_id", "pos + 1 AS rank", "col.neighbour_id", "col.distance"))
+    return union_all(results)

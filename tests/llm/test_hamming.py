@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.frames import small_frame
 from aerostrata.llm import hamming
-from aerostrata.llm.hamming import MultiIndex, nearest_codes, sign_code
+from aerostrata.llm.hamming import Cell, Layout, MultiIndex, nearest_codes, sign_code
 from tests.llm.corpus import cluttered
 
 CODES = "vec_id bigint, code binary"
@@ -30,22 +31,31 @@ def search(spark, codes, queries, k, **sizes) -> list[tuple]:
     return sorted(map(tuple, nearest_codes(*tables, k, **sizes).collect()))
 
 
-@pytest.mark.parametrize(("length", "sizes"), [(1, {}), (8, {"shard_bytes": 9000, "block_queries": 7}), (21, {})])
+@pytest.mark.parametrize(("length", "sizes"), [(1, {}), (8, {"cell_bytes": 4000}), (21, {})])
 def test_the_search_equals_brute_force_ties_included(spark, length, sizes):
     codes = list(enumerate(clustered_codes(900, length)))
     assert search(spark, codes, codes[::20], 12, **sizes) == brute_force(codes, codes[::20], 12)
 
 
-def test_close_neighbours_are_proven_after_few_steps_and_small_portions_change_nothing(monkeypatch):
-    codes = np.random.default_rng(0).integers(2**64, size=(5000, 1), dtype=np.uint64)
-    index, steps = MultiIndex(codes, 64), []
-    expected = index.nearest(codes[:5], 4)
+def test_the_index_has_each_code_once_per_segment_and_close_neighbours_take_one_round(spark, monkeypatch):
+    codes = list(enumerate(dict.fromkeys(clustered_codes(3000, 8))))
+    index, rounds = MultiIndex(small_frame(spark, codes, "id bigint, code binary"), 8, len(codes), 6400), []
+    pieces = [row["count"] for row in index.entries.groupBy("cell", "piece").count().collect()]
+    assert sum(pieces) == len(codes) * index.layout.segments and max(pieces) < 150 and len(pieces) > index.cell_count
+    probed = index._probed
+    monkeypatch.setattr(index, "_probed", lambda asking, *rest: rounds.append(asking.count()) or probed(asking, *rest))
+    queries = [(key, (int.from_bytes(code) ^ 0b101).to_bytes(8)) for key, code in codes[:50]] + [(-1, b"far away")]
+    found = index.nearest(small_frame(spark, queries, "id bigint, code binary"), 1).collect()
+    assert sorted((key, 1, other, bits) for key, ((bits, other),) in found) == sorted(brute_force(codes, queries, 1))
+    assert rounds == [51, 1]
+
+
+def test_small_portions_of_candidates_change_nothing(monkeypatch):
+    rows = pa.record_batch({"id": range(900), "code": clustered_codes(900, 8), "bound": [64] * 900, "spent": [0] * 900})
+    cell = Cell(Layout.of(8, 900, 900), 1, rows)
+    expected = cell.search(rows[5:25], range(4), 4)
     monkeypatch.setattr(hamming, "_CANDIDATES_AT_ONCE", 50)
-    assert np.array_equal(index.nearest(codes[:5], 4), expected)
-    probe = index._probe
-    monkeypatch.setattr(index, "_probe", lambda *arguments: steps.append(probe(*arguments)))
-    rows, distances = index.nearest(codes[:50] ^ np.uint64(0b101), 1)
-    assert (rows.ravel().tolist(), set(distances.ravel()), len(steps)) == (list(range(50)), {2}, 3)
+    assert cell.search(rows[5:25], range(4), 4) == expected and len(expected) == 80
 
 
 def test_nulls_repeats_other_lengths_and_too_few_codes(spark):
