@@ -7,17 +7,23 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.llm.tables import releasing_shuffles, spare_name, stored
+from aerostrata.frames import union_all
+from aerostrata.llm.tables import releasing_shuffles, spare_name, stored_with_figures
 from aerostrata.llm.warc import PARTS, header_field, revisit_header
 from aerostrata.operators.dedup import keep_first
+from aerostrata.operators.joins import lookup
 from aerostrata.sources import files
 
 ADDRESS = "payload_sha256"
 
+# A payload that more records than this share is repeated, so that no more of them meet at one key.
+RECORDS_PER_KEY = 1_000
+
 _PAYLOADS = f"{ADDRESS} binary, payload binary"
 
 
@@ -30,46 +36,68 @@ def _verified_payload() -> Column:
     return F.when(_address() == F.col(ADDRESS), F.col("payload")).otherwise(F.raise_error(complaint))
 
 
-def _restored(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+def _restored(headers: DataFrame, payloads: DataFrame, *salt: str) -> DataFrame:
     # Payloads compress so well that the size of their files must not decide on a broadcast.
-    joined = headers.join(payloads.hint("merge"), ADDRESS, "left")
-    return joined.withColumn("payload", _verified_payload()).drop(ADDRESS)
+    return headers.join(payloads.hint("merge"), [ADDRESS, *salt], "left").withColumn("payload", _verified_payload())
+
+
+def _is_like_address(column: str) -> bool:
+    return column.lower().lstrip("_") == ADDRESS
+
+
+def _with_address(records: DataFrame) -> DataFrame:
+    """A column of the records that could be taken for the address is stored with one more underscore in front."""
+    names = (f"_{column}" if _is_like_address(column) else column for column in records.columns)
+    return records.toDF(*names).withColumn(ADDRESS, _address())
+
+
+def _without_address(records: DataFrame) -> DataFrame:
+    own = records.drop(ADDRESS)
+    return own.toDF(*(column[1:] if _is_like_address(column) else column for column in own.columns))
 
 
 @dataclass(frozen=True)
 class Archive:
     """Two Parquet tables under ``path``, joined by the SHA-256 of the payload.
 
-    ``payloads`` has each distinct payload once, in as many buckets as the first writer had shuffle partitions.
+    ``payloads`` has each distinct payload once, in ``buckets`` that are fixed when the archive is made: choose
+    one for each few gigabytes that it will grow to. The default is the session's shuffle partitions.
     ``headers`` has a row for each record, with the bytes of its headers and whatever other columns it came
     with. SHA-1, which the headers quote, has known collisions and is never used as an address.
     """
 
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
-    def store(self, records: DataFrame) -> None:
-        """Add records. A null part of one is empty, and repeated records are all remembered.
+    def store(self, records: DataFrame, batch: str | None = None) -> None:
+        """Add records, unless a ``batch`` of that name is stored already. Without a name they always count as new.
 
+        A null part of a record is empty, repeated records are all remembered, and no records make an empty archive.
         ``records`` are read once for each table. Payloads go first, so a stop never leaves a header without
         its payload. Their copies collapse in each task before the shuffle, and stored ones are not written again.
         """
-        filled = records.withColumns({part: F.coalesce(part, F.lit(b"")) for part in PARTS})
-        addressed = filled.withColumn(ADDRESS, _address())
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path}/headers/batch-{attempt if batch is None else quote(batch, safe='')}"
+        if files.exists(self.spark, folder):
+            return
+        addressed = _with_address(records.withColumns({part: F.coalesce(part, F.lit(b"")) for part in PARTS}))
         if not files.exists(self.spark, f"{self.path}/buckets"):
             files.create_folder(self.spark, f"{self.path}/payloads")
-            files.create_text(self.spark, f"{self.path}/buckets", self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions")
+            files.create_text(self.spark, f"{self.path}/buckets", str(buckets))
         distinct = keep_first(addressed.select(ADDRESS, "payload"), [ADDRESS], [ADDRESS])
         known = self.payloads().select(F.col(ADDRESS).alias("known"))
         # An outer join stays behind the deduplication, whose shuffle it shares; an anti join would be moved before it.
         unseen = distinct.join(known, F.col(ADDRESS) == F.col("known"), "left").where("known IS NULL").drop("known")
         with releasing_shuffles(self.spark), self._bucketed_table() as name:
             unseen.write.insertInto(name)
-        addressed.drop("payload").write.parquet(f"{self.path}/headers", "append", compression="zstd")
+        addressed.drop("payload").write.parquet(f"{self.path}/headers/_{attempt}", compression="zstd")
+        files.move(self.spark, f"{self.path}/headers/_{attempt}", folder)
 
     def headers(self) -> DataFrame:
         """A row per record, without its payload."""
-        return self.spark.read.parquet(f"{self.path}/headers")
+        return self.spark.read.parquet(f"{self.path}/headers", recursiveFileLookup=True)
 
     def payloads(self) -> DataFrame:
         """A row per distinct payload."""
@@ -95,16 +123,17 @@ class Archive:
 
         The buckets are not used here, so that Spark can split the headers of a very common payload.
         """
-        return _restored(self.headers(), self.payloads())
+        return _without_address(_restored(self.headers(), self.payloads()))
 
     def deduplicated(self, order: Sequence[str] = ()) -> DataFrame:
         """The records, but of the responses with one payload only the first keeps it, and the others revisit that.
 
         First is by the ``order`` columns, nulls last, then by date and record id; of equal responses, one is
-        first. Other types of record are left as they are. Headers go to their buckets; payloads do not move.
+        first. Other types of record are left as they are. Headers go to their buckets and payloads do not move,
+        except for those that very many records share, such as the empty one of requests.
         """
         headers = self.headers()
-        own, first = spare_name(headers, "_own"), spare_name(headers, "_first")
+        own, first, salts, salt = (spare_name(headers, name) for name in ("_own", "_first", "_salts", "_spread"))
         ranks = [rank for column in order for rank in (F.col(column).isNull(), F.col(column))]
         stored_at = headers.metadataColumn("_metadata")
         identity = F.struct(
@@ -113,12 +142,24 @@ class Archive:
             F.xxhash64(stored_at["file_path"], stored_at["row_index"]).alias("row"),
         )
         marked = headers.withColumn(own, F.when(F.lower(header_field("WARC-Type")) == "response", identity))
-        shared = marked.groupBy(ADDRESS).agg(F.min(own).alias(first), F.count(own).alias("responses"))
-        judged = marked.join(stored(shared.where("responses > 1").drop("responses"), "originals"), ADDRESS, "left")
+        needed = F.ceil(F.count("*") / RECORDS_PER_KEY).alias(salts)
+        shared = marked.groupBy(ADDRESS).agg(F.when(F.count(own) > 1, F.min(own)).alias(first), needed)
+        shared, (crowd_count,) = stored_with_figures(
+            shared.where(f"{first} IS NOT NULL OR {salts} > 1"), "originals", f"count_if({salts} > 1)"
+        )
         original = F.col(first)
         is_revisit = F.coalesce(original["row"] != F.col(own)["row"], F.lit(False))
-        referring = revisit_header(original["WARC-Record-ID"], original["WARC-Target-URI"], original["WARC-Date"])
-        revisits = judged.where(is_revisit).withColumns({"warc_header": referring, "payload": F.lit(b"")})
         with self._bucketed_table() as name:
-            whole = _restored(judged.where(~is_revisit), self.spark.table(name))
-        return whole.unionByName(revisits.drop(ADDRESS)).drop(own, first)
+            payloads, crowds = self.spark.table(name), shared.where(f"{salts} > 1")
+            ordinary = lookup(marked, crowds, [ADDRESS], how="left_anti", count=crowd_count) if crowd_count else marked
+            judged = [ordinary.join(shared, ADDRESS, "left")]
+            whole = [_restored(judged[0].where(~is_revisit), payloads)]
+            if crowd_count:
+                judged.append(lookup(marked, crowds, [ADDRESS], count=crowd_count))
+                lot = F.pmod(F.xxhash64("warc_header", F.spark_partition_id()), F.col(salts))
+                lots = crowds.selectExpr(ADDRESS, f"explode(sequence(0, {salts} - 1)) AS {salt}")
+                repeated = payloads.hint("merge").join(lots, ADDRESS)
+                whole.append(_restored(judged[1].where(~is_revisit).withColumn(salt, lot), repeated, salt).drop(salt))
+        referring = revisit_header(original["WARC-Record-ID"], original["WARC-Target-URI"], original["WARC-Date"])
+        revisits = union_all(judged).where(is_revisit).withColumns({"warc_header": referring, "payload": F.lit(b"")})
+        return _without_address(union_all([*whole, revisits]).drop(own, first, salts))

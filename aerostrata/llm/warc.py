@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import releasing_shuffles, stored
 from aerostrata.llm.texts import as_bytes, limit_batches, per_text, portions
+from aerostrata.session import task_count
 from aerostrata.sources import files
 
 PARTS = ("warc_header", "http_header", "payload")
@@ -60,7 +62,7 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
     The payload is the HTML in UTF-8; null is empty. The id goes into a field ``Page-ID`` unless it is null.
     Line breaks in a URL are escaped, and a missing one is ``about:blank``. Record ids follow from the
-    content, so repeated rows give equal records. Other columns are ignored.
+    content, so repeated rows give equal records. Other columns are ignored, and no pages give no records.
     """
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     uri = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -112,14 +114,20 @@ def _gzip_lines(records: pa.Array) -> pa.Array:
 def write_warc(records: DataFrame, path: str) -> None:
     """Write ``records`` to a new folder of ``.warc.gz`` files, one per task, with a gzip member for each record.
 
-    Spark's own writer commits the files, so any file system will do and a retried task leaves no trace.
+    Spark's own writer commits the files, so any file system will do and a retried task leaves no trace. They get
+    their names in a hidden folder beside ``path``, which so appears whole or not at all.
     """
+    spark, (parent, _, name) = records.sparkSession, files.qualified_path(records.sparkSession, path).rpartition("/")
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{parent}/.{name}-{uuid.uuid4().hex}"
     members = per_text(_gzip_lines, "binary", F.concat(*PARTS, F.lit(_BLANK_LINE)))
-    with releasing_shuffles(records.sparkSession):
-        records.select(members.cast("string")).write.text(path, compression="none", lineSep="\0")
-    for name in files.list_names(records.sparkSession, path):
-        if name.endswith(".txt"):
-            files.move(records.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    with releasing_shuffles(spark):
+        records.select(members.cast("string")).write.text(draft, compression="none", lineSep="\0")
+    for part in files.list_names(spark, draft):
+        if part.endswith(".txt"):
+            files.move(spark, f"{draft}/{part}", f"{draft}/{part.removesuffix('.txt')}.warc.gz")
+    files.move(spark, draft, path)
 
 
 def _parse(file: str, chunks: Iterable[bytes]) -> Iterator[tuple[str, int, bytes, bytes, bytes]]:
@@ -157,16 +165,19 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files under ``path``, with their ``file`` and unpacked ``offset``.
 
-    A compressed file streams through its task, whatever its size. An uncompressed one is loaded whole, as
-    Spark would otherwise split it within a record. A damaged file fails the job and is named in the
+    A file streams through its task, whatever its size. Spark splits an uncompressed one anywhere, so its lines
+    are first brought together again by a shuffle. A damaged file fails the job and is named in the
     error. An empty folder or file has no records.
     """
     limit_batches(spark)
     file = F.col("_metadata.file_path").alias("file")
     lines = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     streamed = lines.select(file, F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("chunk"))
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    return streamed.union(whole.select(file, "content")).mapInArrow(_records, _FOUND)
+    plain = spark.read.text(path, lineSep="\n", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    scattered = plain.select(file, place, F.concat(F.col("value").cast("binary"), F.lit(b"\n")))
+    in_order = scattered.repartition(task_count(spark), "file").sortWithinPartitions("file", "place").drop("place")
+    return streamed.mapInArrow(_records, _FOUND).union(in_order.toDF("file", "chunk").mapInArrow(_records, _FOUND))
 
 
 def payload_index(records: DataFrame) -> DataFrame:

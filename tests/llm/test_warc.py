@@ -1,6 +1,7 @@
 """WARC files and the archive. All records are made up for the tests, the damaged ones included."""
 
 import base64
+import email
 import gzip
 import hashlib
 import random
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from aerostrata.frames import small_frame
 from aerostrata.llm import warc
 from aerostrata.llm.archive import Archive
-from tests.llm.corpus import TABLES, cluttered
+from aerostrata.sources import files
+from tests.llm.corpus import TABLES, cluttered, prose
 
 RECORDS = "warc_header binary, http_header binary, payload binary"
 HTTP = b"HTTP/1.1 200 OK\r\nX-Odd:  caf\xe9\r\n\r\n"
@@ -135,7 +137,63 @@ def test_extra_columns_of_records_are_archived_whatever_their_names(spark, folde
     pages = small_frame(spark, [(1, "x://a/", "same"), (2, "x://b/", "same")], TABLES["pages"])
     records, archive = warc.response_records(pages, datetime(2024, 1, 1, tzinfo=UTC)), Archive(spark, folder)
     extra = dict.fromkeys(["_metadata", "_own", "_first", "_place", "responses", "known"], F.lit("extra"))
+    extra |= dict.fromkeys(["payload_sha256", "_payload_sha256", "_salts"], F.lit("extra"))
     archive.store(records.withColumns(extra))
     rows = sorted(archive.deduplicated(["page_id"]).collect(), key=lambda row: row.page_id)
     assert [row.payload for row in rows] == [b"same", b""]
     assert all(row[name] == "extra" for row in rows for name in extra)
+
+
+def test_a_repeated_batch_adds_no_header_and_a_stopped_one_is_stored_once(spark, folder, originals, stop_at):
+    archive, records = Archive(spark, folder, buckets=3), small_frame(spark, originals, RECORDS)
+    archive.store(records.limit(0), "crawl/0")
+    assert archive.deduplicated().isEmpty()
+    stop_at(files, "move")
+    with pytest.raises(InterruptedError):
+        archive.store(records, "crawl/1")
+    for _ in range(2):
+        archive.store(records, "crawl/1")
+    assert parts_of(archive.records()) == Counter(originals)
+
+
+def test_a_write_that_stopped_while_naming_its_files_is_not_seen(spark, folder, originals, stop_at):
+    records = small_frame(spark, originals, RECORDS)
+    stop_at(files, "move")
+    with pytest.raises(InterruptedError):
+        warc.write_warc(records, f"{folder}/out")
+    assert not Path(folder, "out").exists()
+    warc.write_warc(records, f"{folder}/out")
+    assert parts_of(warc.read_warc(spark, folder)) == Counter(originals)
+
+
+def test_a_crawl_that_is_half_requests_is_restored_evenly(spark, folder, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    crawl = [record(n, b"", b"request") if n % 2 else record(n, b"page %d" % n) for n in range(80_000)]
+    archive = Archive(spark, folder)
+    archive.store(small_frame(spark, crawl, RECORDS))
+    restored = archive.deduplicated().withColumn("task", F.spark_partition_id()).toArrow().to_pydict()
+    assert Counter(zip(*(restored[part] for part in warc.PARTS), strict=True)) == Counter(crawl)
+    shares = sorted(Counter(restored["task"]).values())
+    assert shares[-1] <= 2 * shares[len(shares) // 2]
+
+
+def test_a_plain_reader_finds_every_page_in_the_files(spark, folder):
+    pages = [(n, f"http://made-up.invalid/{n}", prose(n % 7, n % 7 * 50) if n % 9 else None) for n in range(1, 8000)]
+    archive = Archive(spark, folder)
+    archive.store(warc.response_records(small_frame(spark, pages, TABLES["pages"]), datetime(2024, 1, 1, tzinfo=UTC)))
+    warc.write_warc(archive.deduplicated(["page_id"]), f"{folder}/warc")
+    found = {}
+    for path in Path(folder, "warc").glob("*.warc.gz"):
+        with gzip.open(path) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = email.message_from_bytes(b"".join(iter(stream.readline, b"\r\n")))
+                block = stream.read(int(fields["Content-Length"]))
+                found[fields["WARC-Record-ID"]] = fields, block.partition(b"\r\n\r\n")[2]
+                assert stream.read(4) == b"\r\n\r\n"
+    read = [
+        (int(fields["Page-ID"]), fields["WARC-Target-URI"], payload.decode(), int(holder["Page-ID"]))
+        for name, (fields, _) in found.items()
+        for holder, payload in [found[fields.get("WARC-Refers-To", name)]]
+    ]
+    firsts = {html or "": page_id for page_id, _, html in reversed(pages)}
+    assert sorted(read) == [(page_id, url, html or "", firsts[html or ""]) for page_id, url, html in pages]
