@@ -1,6 +1,10 @@
+import math
+
 import numpy as np
 import pytest
 
+from aerostrata.llm import quality
+from aerostrata.llm.adam import Adam
 from aerostrata.llm.language import LanguageModel
 from aerostrata.llm.quality import (
     QualityModel,
@@ -52,6 +56,34 @@ def test_the_risk_stays_non_negative_where_the_sample_could_be_memorised():
     assert np.mean((fresh @ weights > 0) == is_good) > 0.75
 
 
+def test_each_step_follows_the_slope_of_the_plainly_computed_risk(monkeypatch):
+    (good, _), (mixed, _), steps, step = mixture(20, 1, 30, 0), mixture(40, 0.5, 30, 1), [], Adam.step
+    weights = []
+
+    def recording(optimiser, gradients):
+        steps.append((weights[0].astype(float), gradients[0]))
+        step(optimiser, gradients)
+
+    def risks(at: np.ndarray) -> tuple[float, float]:
+        """The risk on good text, and the estimate of that on bad text."""
+        as_bad = [sum(1 / (1 + math.exp(-row @ at)) for row in rows) / len(rows) for rows in (good, mixed)]
+        return 0.6 * (1 - as_bad[0]), as_bad[1] - 0.6 * as_bad[0]
+
+    def objective(at: np.ndarray, overfitted: bool) -> float:
+        penalty = (quality._WEIGHT_DECAY + 0.2 / len(good)) * (at[:-1] ** 2).sum() / 2
+        return penalty + (-risks(at)[1] if overfitted else sum(risks(at)))
+
+    monkeypatch.setattr(Adam, "step", recording)
+    monkeypatch.setattr(quality, "Adam", lambda values, *rest: weights.extend(values) or Adam(values, *rest))
+    minimise_risk(good, mixed, 0.6)
+    nudge, branches = 1e-6 * np.random.default_rng(0).standard_normal(good.shape[1]), set()
+    for at, gradient in steps[::7]:
+        branches.add(overfitted := risks(at)[1] < 0)
+        change = objective(at + nudge, overfitted) - objective(at - nudge, overfitted)
+        assert change == pytest.approx(2 * gradient @ nudge, rel=1e-3, abs=1e-13)
+    assert branches == {False, True}
+
+
 def test_unseen_junk_is_told_from_unseen_prose_without_one_bad_label(spark, model):
     assert model.prior == pytest.approx(0.6, abs=0.07)
     assert min(scores(spark, model, [prose(n, 120) for n in range(5000, 5060)])) > 0.5

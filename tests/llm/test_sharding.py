@@ -1,9 +1,12 @@
+import math
+import struct
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from aerostrata.llm.sharding import Permutation, assign_shards, write_shards
@@ -22,6 +25,25 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
     assert sorted(result["position"]) == result["id"] == result["back"]
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    height = math.ceil(math.sqrt(size))
+    width = math.ceil(size / height)
+    while True:
+        for round_no in range(1, 9):
+            (left, right), key = divmod(number, width), 42
+            for part in (struct.pack("<q", seed), struct.pack("<i", round_no), struct.pack("<q", right)):
+                key = xxhash.xxh64_intdigest(part, key)
+            number = right * height + (left + int.from_bytes(key.to_bytes(8), signed=True)) % height
+        if number < size:
+            return number
+
+
+@pytest.mark.parametrize("size", [7, 101, 2000])
+def test_a_plain_feistel_walk_predicts_every_shard_and_slot(spark, size):
+    sharded = assign_shards(spark.range(0, 5 * size, 5).toDF("doc_id").repartition(3), 8, ["doc_id"], seed=9)
+    assert places(sharded) == {5 * n: divmod(plain_position(n, size, 9), 8)[::-1] for n in range(size)}
+
+
 def test_numbers_far_beyond_32_bits_are_permuted_without_overflow(spark):
     shuffle = Permutation(3 * 10**11 + 7)
     moved = spark.range(shuffle.size - 200, shuffle.size).withColumn("position", shuffle.position(F.col("id")))
