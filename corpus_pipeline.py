@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a folder of Parquet tables, and works on all
 that the stage before it kept. All but the last return documents with their own columns.
+
+Models saved as ``models/language.json`` and ``models/quality.json`` in that folder are used as they are, so a crawl
+needs no labels. Without them, the first two stages train their own.
 """
 
 from __future__ import annotations
@@ -10,47 +13,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm.decontamination import find_contamination
-from aerostrata.llm.language import UNDETERMINED, identify_language, train_language_model
+from aerostrata.llm.language import UNDETERMINED, LanguageModel, identify_language, train_language_model
 from aerostrata.llm.near_duplicates import drop_near_duplicates
 from aerostrata.llm.packing import Packer
-from aerostrata.llm.quality import score_quality, train_quality_model, trusted_sample
+from aerostrata.llm.quality import QualityModel, score_quality, train_quality_model, trusted_sample
 from aerostrata.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, document_pieces, table
 from aerostrata.llm.tables import keep_where, stored
+from aerostrata.sources import files
 
 # One language must get half of a text's votes.
 LANGUAGE_THRESHOLD = 0.5
 
+LANGUAGE_MODEL = "models/language.json"
+QUALITY_MODEL = "models/quality.json"
+
+
+def _language_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> LanguageModel | None:
+    if files.exists(spark, f"{sf_dir}/{LANGUAGE_MODEL}"):
+        return LanguageModel.load(spark, f"{sf_dir}/{LANGUAGE_MODEL}")
+    return train_language_model(docs) if "lang" in docs.columns else None
+
+
+def _quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> QualityModel | None:
+    if files.exists(spark, f"{sf_dir}/{QUALITY_MODEL}"):
+        return QualityModel.load(spark, f"{sf_dir}/{QUALITY_MODEL}")
+    if not files.exists(spark, f"{sf_dir}/labels.parquet"):
+        return None
+    return train_quality_model(trusted_sample(docs, table(spark, sf_dir, "labels").where("quality = 1")), docs)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in any language that the documents' labels name.
+    """Drop texts that are null, have no letter, or are not clearly in any language that the model knows.
 
-    If the labels name none, there is nothing to go by, and every text with a letter stays.
+    With neither a saved model nor labels in ``lang`` there is nothing to go by, and every text with a letter stays.
+    Texts of any length vote whole, repeated rows stay or go together, and no documents give no rows.
     """
-    model = train_language_model(docs)
-    if model.languages == (UNDETERMINED,):
+    model = _language_model(spark, docs, sf_dir)
+    if model is None or model.languages == (UNDETERMINED,):
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return keep_where(docs, lambda texts: identify_language(texts, model), F.col("score") >= LANGUAGE_THRESHOLD)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are unlike those marked good in ``labels``. If none of the documents is so marked, all stay."""
-    model = train_quality_model(trusted_sample(docs, table(spark, sf_dir, "labels").where("quality = 1")), docs)
+    """Drop texts that the saved model rejects, or else that are unlike the documents marked good in ``labels``.
+
+    With neither, all stay. Null scores like the empty text and texts of any length are scored whole. Repeated rows
+    stay or go together, and no documents give no rows.
+    """
+    model = _quality_model(spark, docs, sf_dir)
+    if model is None:
+        return docs
     return keep_where(docs, lambda texts: score_quality(texts, model), F.col("score") >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80 percent of their five-word shingles, keep the one with the least id."""
+    """Of documents linked by sharing 80 percent of their five-word shingles, keep the one with the least id.
+
+    Texts of any length count whole. One that is null or has no word is linked with nothing, and a row without an
+    id stays. Of other repeated rows one stays, and no documents give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in passages of ``benchmark``. Those without words stay."""
+    """Drop documents of which a twentieth or more lies in passages of ``benchmark``.
+
+    Texts of any length are searched whole, and those that are null or have no word stay. Repeated rows stay or go
+    together, and no documents give no rows.
+    """
     benchmark = table(spark, sf_dir, "benchmark")
     return keep_where(docs, lambda texts: find_contamination(texts, benchmark), ~F.col("contaminated"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each document, with its token ``ids`` and its place in a sequence of 4096."""
+    """A row per piece of each document, with its token ``ids`` and its place in a sequence of 4096.
+
+    Of the documents' columns only ``doc_id`` is kept. A null or empty text is one token, and a longer one than a
+    sequence is cut into pieces. Repeated rows are packed each time, and no documents give no rows.
+    """
     return Packer(SEQUENCE_TOKENS).pack(document_pieces(docs))
 
 
