@@ -1,8 +1,10 @@
 import corpus_pipeline
 from aerostrata.frames import small_frame
+from aerostrata.llm.language import train_language_model
+from aerostrata.llm.quality import train_quality_model
 from aerostrata.llm.queries import table
 from aerostrata.llm.tables import stored
-from tests.llm.corpus import TABLES, cluttered, prose, write_corpus
+from tests.llm.corpus import TABLES, cluttered, documents, prose, write_corpus
 from tests.llm.test_packing import count_sequences
 
 
@@ -44,6 +46,20 @@ def test_without_any_labels_odd_and_long_documents_pass_and_copies_still_collaps
     assert count_sequences(pieces, 4096) > 100
 
 
+def test_saved_models_judge_a_crawl_that_has_neither_languages_nor_labels(spark, data_dir, folder):
+    sample = table(spark, data_dir, "documents")
+    good = sample.join(table(spark, data_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    text = good.where("lang = 'en' AND n_chars BETWEEN 1000 AND 1400").orderBy("doc_id").first().text
+    crawl = documents(spark, [(1, text), (2, "12 + 34"), (3, text.replace(" ", "$$$ ### "))])
+    crawl.write.parquet(f"{folder}/documents.parquet")
+    small_frame(spark, [], TABLES["benchmark"]).write.parquet(f"{folder}/benchmark.parquet")
+    lettered = corpus_pipeline.keep_known_languages(spark, crawl, folder)
+    assert {row.doc_id for row in corpus_pipeline.keep_good_quality(spark, lettered, folder).collect()} == {1, 3}
+    train_language_model(sample).save(spark, f"{folder}/{corpus_pipeline.LANGUAGE_MODEL}")
+    train_quality_model(good, sample).save(spark, f"{folder}/{corpus_pipeline.QUALITY_MODEL}")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     packed = corpus_pipeline.run(spark, write_corpus(spark, folder))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
