@@ -36,8 +36,6 @@ RECALL = 0.999
 # A tile has up to two blocks of about so many vectors. A bucket with more than one block is crowded.
 BLOCK_MEMBERS = 256
 
-# Any centre gives a true clique, so a few members are enough to place it.
-_CENTRE_MEMBERS = 64
 _ROUNDING = 1e-9
 _PAIRS_AT_ONCE = 2**18
 _TILE = ["bucket", "table", "left_block", "right_block"]
@@ -131,10 +129,22 @@ def _visits(index: DataFrame, family: CrossPolytope) -> DataFrame:
     return probing.withColumns({"table": table, "bucket": F.xxhash64("scope", table, "cell"), "resides": resides})
 
 
-def _mean_directions(samples: pa.Array) -> pa.Array:
-    matrices = (as_matrix(sample.values) for sample in samples)
-    means = [(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).mean(axis=0) for matrix in matrices]
-    return pa.array([mean if mean.any() else mean + 1 for mean in means], pa.list_(pa.float64()))
+def _largest(vector: Column) -> Column:
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
+
+
+def _has_direction(vector: Column) -> Column:
+    """Whether all components are finite and some is not zero. Spark takes NaN to be the greatest number."""
+    return (F.size(F.array_compact(vector)) == F.size(vector)) & (_largest(vector) > 0) & (_largest(vector) < math.inf)
+
+
+def _centres(vectors: DataFrame, crowd: list[str]) -> DataFrame:
+    """The sum of each ``crowd``'s scaled vectors. It is taken by axis and in whole numbers, so in any order."""
+    scaled = vectors.withColumn("scale", _largest(F.col("vector")))
+    components = scaled.select(*crowd, "scale", F.posexplode("vector").alias("axis", "value"))
+    sums = components.groupBy(*crowd, "axis").agg(F.expr("double(sum(bigint(value / scale * 65536))) AS total"))
+    centres = sums.groupBy(*crowd).agg(F.expr("sort_array(collect_list(struct(axis, total))).total AS centre"))
+    return stored(centres.where(_has_direction(F.col("centre"))), "centres")
 
 
 def _cliques(index: DataFrame, crowds: DataFrame, family: CrossPolytope) -> DataFrame:
@@ -142,11 +152,8 @@ def _cliques(index: DataFrame, crowds: DataFrame, family: CrossPolytope) -> Data
     busiest = F.max_by("bucket", F.struct("size", "bucket")).alias("bucket")
     choices = stored(_visits(index, family).join(crowds, "bucket").groupBy("id").agg(busiest), "choices")
     chosen, crowd = index.join(choices, "id").select("id", "weight", "scope", "bucket", "vector"), ["scope", "bucket"]
-    samples = keep_first(chosen, crowd, [F.xxhash64("id"), "id"], _CENTRE_MEMBERS).groupBy(*crowd)
-    centre = F.arrow_udf(_mean_directions, "array<double>")("sample").alias("centre")
-    centres = samples.agg(F.sort_array(F.collect_list("vector")).alias("sample")).select(*crowd, centre)
     closeness = F.arrow_udf(_pair_cosines, "double").asNondeterministic()("vector", "centre")
-    measured = chosen.join(stored(centres, "centres"), crowd).select(*crowd, "id", "weight", closeness.alias("cosine"))
+    measured = chosen.join(_centres(chosen, crowd), crowd).select(*crowd, "id", "weight", closeness.alias("cosine"))
     cores = stored(measured.where(F.col("cosine") > math.cos(math.acos(family.threshold) / 2) + _ROUNDING), "cores")
     totals = stored(cores.groupBy(*crowd).agg(F.sum("weight").alias("total"), F.min("id").alias("anchor")), "cliques")
     return stored(cores.join(totals, crowd).selectExpr("id", "total - weight AS links", "anchor"), "clique-links")
@@ -202,12 +209,6 @@ def _findings(index: DataFrame, family: CrossPolytope, block_members: int) -> Da
     return verified.union(cliques) if crowded else verified
 
 
-def _has_direction(vector: Column) -> Column:
-    """Whether all components are finite and some is not zero. Spark takes NaN to be the greatest number."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < math.inf)
-
-
 def embedding_groups(
     rows: DataFrame,
     threshold: float = COSINE,
