@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerostrata import schemas
 from aerostrata.operators.bloom import probable_matches
+from aerostrata.operators.joins import fits_broadcast
 from aerostrata.operators.numbering import numbered, with_sequence
 from aerostrata.operators.star import Star
 from aerostrata.sources import catalog, files
@@ -137,7 +138,7 @@ class ParquetStarTable(Table):
         """Only the given days are read. For a batch smaller than the table, little but its own keys is shuffled."""
         key, id_column = list(self.layout.key), self.layout.id
         stored = self.read(days).select(*key, id_column)
-        if most < self.row_count():
+        if most < self.row_count() and not fits_broadcast(stored):
             stored = probable_matches(stored, rows, key, most)
         # An outer join stays behind a deduplication, whose shuffle it shares; an anti join would be moved before it.
         return self.insert(rows.join(stored, key, "left").where(f"{id_column} IS NULL"))[1]
