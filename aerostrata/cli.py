@@ -39,6 +39,7 @@ from aerostrata.sources.registry import InvalidRegistry, UnknownCity, read_regis
 from aerostrata.sources.warehouse import ParquetWarehouse, Warehouse
 from aerostrata.streaming.feed import BATCH_BYTES
 from aerostrata.streaming.ingest import WarehouseStream
+from aerostrata.streaming.job import at_intervals
 from aerostrata.streaming.watch import CleanWatch
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,13 @@ def _print_outputs(etl: Etl) -> None:
         print(f"{name}: {location}")
 
 
+def _once_or_repeatedly(options: Namespace, check: Callable[[], object]) -> None:
+    if options.every:
+        at_intervals(_session(), options.every, lambda: print(check())).awaitTermination()
+    else:
+        print(check())
+
+
 def hourly(options: Namespace) -> None:
     """Collect an hour, rebuild the clean CSV, export it by city and load what is new."""
     etl = _etl(options, fetching=True)
@@ -164,8 +172,8 @@ def load(options: Namespace) -> None:
 
 
 def sync(options: Namespace) -> None:
-    """Load the clean CSV if its content has changed since the last load."""
-    print(_etl(options).sync())
+    """Load the dates of the clean CSV whose content has changed since the last load."""
+    _once_or_repeatedly(options, _etl(options).sync)
 
 
 def revise(options: Namespace) -> None:
@@ -188,11 +196,7 @@ def stream(options: Namespace) -> None:
 def watch(options: Namespace) -> None:
     """Bring the clean table and its change log up to date with the raw files that have changed."""
     etl = _etl(options)
-    job = CleanWatch(etl.collector.raw, etl.site.watch, etl.quarantine)
-    if options.every:
-        job.follow(options.every).awaitTermination()
-    else:
-        print(job.check())
+    _once_or_repeatedly(options, CleanWatch(etl.collector.raw, etl.site.watch, etl.quarantine).check)
 
 
 def catalog(options: Namespace) -> None:
@@ -217,7 +221,8 @@ def outputs(options: Namespace) -> None:
 
 def compact(options: Namespace) -> None:
     """Pack small files into large ones, and list the paths that may then be removed."""
-    for path in _etl(options).compact():
+    etl = _etl(options)
+    for path in etl.compact() + CleanWatch(etl.collector.raw, etl.site.watch, etl.quarantine).compact():
         print(path)
 
 
@@ -284,7 +289,7 @@ def build_parser() -> ArgumentParser:
     of[load].add_argument("--reset", action="store_true", help="empty the warehouse first, so revisions take effect")
     of[load].add_argument("--strict", action="store_true", help="refuse a CSV with any invalid row or known key")
     of[consolidate].add_argument("files", nargs="+", help="CSV files or folders of them, oldest first")
-    for run in (stream, watch):
+    for run in (stream, watch, sync):
         of[run].add_argument("--every", help='keep running, and look again at this interval, such as "1 hour"')
     of[stream].add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="compressed input per batch")
     of[catalog].add_argument("database", help="the database to hold the five names")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -12,10 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerostrata.session import shared_folder, work_folder
+from aerostrata.sources import files
 
 # Spark gives a task no less of a file than this.
 _BYTES_FOR_A_CORE = 4 * 2**20
 
+_passing_tables: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows, built without starting Python workers."""
@@ -66,6 +71,7 @@ def write_and_measure(rows: DataFrame, path: str, *aggregates: str) -> list:
 def store_and_measure(rows: DataFrame, purpose: str, *aggregates: str) -> tuple[DataFrame, list]:
     """Like :func:`checkpoint_and_measure`, but as Parquet, which is read by column and tells the optimizer its size."""
     path = work_folder(rows.sparkSession, purpose)
+    _passing_tables.get([]).append(path)
     figures = write_and_measure(rows, path, *aggregates)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), figures
 
@@ -75,6 +81,20 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return store_and_measure(rows, purpose)[0]
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread stores within the block when it ends, lest a job that polls pile them up."""
+    made: list[str] = []
+    token = _passing_tables.set(made)
+    try:
+        yield
+    finally:
+        _passing_tables.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows``, and count them in the same pass."""
     stored, (count,) = checkpoint_and_measure(rows, "count(*)")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint_and_measure
+from aerostrata.frames import checkpoint_and_measure, passing_tables
 from aerostrata.operators.dedup import keep_first
 from aerostrata.operators.flatten import type_csv_rows
 from aerostrata.operators.star import city_members, date_members, time_members, with_surrogate_keys
@@ -69,7 +69,8 @@ class Delivery:
     @classmethod
     def read(cls, spark: SparkSession, csv_path: str) -> Delivery:
         """Read and type the CSV at ``csv_path``."""
-        return cls.of(read_csv_text(spark, csv_path))
+        with passing_tables(spark):
+            return cls.of(read_csv_text(spark, csv_path))
 
     @property
     def valid(self) -> DataFrame:

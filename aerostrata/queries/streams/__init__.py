@@ -36,7 +36,7 @@ def stream_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     the hourly rebuild, a batch reads only the new documents. Even a small archive takes several batches.
     """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "stream")
-    job, batch_bytes = WarehouseStream(spark, folder), min(estimated_bytes(data.landings()) * 3 // 4 + 1, BATCH_BYTES)
+    job, batch_bytes = WarehouseStream(spark, folder), min(estimated_bytes(data.landings()) // 2 + 1, BATCH_BYTES)
     job.follow(data.raw_zone_copy(f"{folder}/raw"), batch_bytes=batch_bytes).awaitTermination()
     return job.result()
 

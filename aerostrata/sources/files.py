@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob ``pattern``."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def has_visible_entry(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds anything whose name begins with neither ``_`` nor a dot. The search ends at the first."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     entries = system.listStatusIterator(location) if system.isDirectory(location) else None
     while entries is not None and entries.hasNext():
         if not entries.next().getPath().getName().startswith(("_", ".")):
@@ -34,25 +36,25 @@ def has_visible_entry(spark: SparkSession, folder: str) -> bool:
 
 def set_modified(spark: SparkSession, path: str, millis: int) -> None:
     """Date a file. Object stores ignore this, and date it when it is moved."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.setTimes(location, millis, -1)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, from the root of its file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     found = system.listStatus(location) if system.isDirectory(location) else None
     if not found:
         return []
@@ -65,7 +67,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return stream.readAllBytes().decode()
@@ -75,21 +77,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path at which nothing lies yet."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise FileExistsError(target)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    system, draft = _locate(spark, f"{path}.draft")
+    system, draft = locate(spark, f"{path}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

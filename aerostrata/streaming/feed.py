@@ -14,7 +14,7 @@ import time
 
 from pyspark.sql import DataFrame
 
-from aerostrata.frames import store_and_measure
+from aerostrata.frames import passing_tables, store_and_measure
 from aerostrata.operators.flatten import LANDING_ORDER
 from aerostrata.schemas import LANDINGS
 from aerostrata.sources import files
@@ -49,6 +49,17 @@ class LandingFeed:
         A stop at any point loses none. It may have loose files queued twice, which a stream job must bear anyway.
         """
         self._admit()
+        with passing_tables(self.spark):
+            count = self._sort_new()
+        self._admit()
+        return count
+
+    def stream(self) -> DataFrame:
+        """Poll the raw folder, and return the stream of all that is queued."""
+        self.poll()
+        return self.spark.readStream.load(self.inbox, "parquet", LANDINGS, maxBytesPerTrigger=self.batch_bytes)
+
+    def _sort_new(self) -> int:
         before = self._sorted.note()
         last_id = before.get("last_id", -1)
         loose, (loose_count,) = store_and_measure(self.raw.loose(known=self.manifest.read()), "loose", "count(*)")
@@ -60,18 +71,12 @@ class LandingFeed:
         first_stamp = max(time.time_ns() // 10**6, before.get("next_stamp", 0))
         note = {"last_id": max(newest, last_id), "first_stamp": first_stamp, "next_stamp": first_stamp + parts}
         with self._sorted.write("replace", note) as folder:
-            new.repartitionByRange(parts, *LANDING_ORDER).write.parquet(folder)
+            new.repartitionByRange(parts, *LANDING_ORDER).write.parquet(folder, compression="zstd")
         if loose_count:
             self.manifest.append(loose)
             self.manifest.compact(beyond=MOST_VERSIONS)
-        self._admit()
         return count
 
-    def stream(self) -> DataFrame:
-        """Poll the raw folder, and return the stream of all that is queued."""
-        self.poll()
-        return self.spark.readStream.load(self.inbox, "parquet", LANDINGS, maxBytesPerTrigger=self.batch_bytes)
-
     def _admit(self) -> None:
         """Move the sorted files to the inbox in their order, also those that an earlier poll left when it stopped."""
         files.create_folder(self.spark, self.inbox)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure, write_and_measure
+from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure, passing_tables, write_and_measure
 from aerostrata.functions.times import DAY, minute_columns, periods_since_epoch
 from aerostrata.operators.bloom import probable_matches
 from aerostrata.operators.flatten import (
@@ -83,14 +83,15 @@ class CleanWatch:
         self.entries = Table(spark, f"{folder}/entries", _ENTRY, [*_KEY, "doc_path"], day="day")
         manifest = "doc_path string, landing_id bigint, days array<bigint>"
         self.manifest = Table(spark, f"{folder}/manifest", manifest, ["doc_path"])
+        self._tables = (self.clean, self.log, self.entries, self.manifest)
         self._checks = Versions(spark, f"{folder}/checks")
 
     def check(self) -> Check:
         """Bring the tables up to date. Only files that changed are parsed, and if none did, no table is written."""
         self._apply()
         note = {"check_no": self._checks.note().get("check_no", 0) + 1}
-        changed, note["files"] = self._changed_files()
-        with self._checks.write("replace", note) as folder:
+        with passing_tables(self.spark), self._checks.write("replace", note) as folder:
+            changed, note["files"] = self._changed_files()
             if note["files"]:
                 flawed = "count_if(verdict <> 'accepted' OR document.abbr = '')"
                 (note["flawed"],) = write_and_measure(changed, folder, flawed)
@@ -104,6 +105,13 @@ class CleanWatch:
         """Check now and then ``every`` interval, such as "1 minute", until the query is stopped."""
         return at_intervals(self.spark, every, self.check)
 
+    def compact(self) -> list[str]:
+        """Merge the versions of each table. Returns the paths that nothing needs any more, for housekeeping."""
+        for table in self._tables:
+            table.compact()
+        all_versions = (self._checks, *(table.versions for table in self._tables))
+        return [path for versions in all_versions for path in versions.obsolete()]
+
     def readings(self) -> DataFrame:
         """The clean table, with the 17 columns of the clean CSV."""
         return self.clean.read().withColumns(minute_columns()).select(*CSV_FIELDS)
@@ -158,7 +166,7 @@ class CleanWatch:
         if note["flawed"]:
             self._set_aside(changed)
         self.manifest.upsert(changed.where("landing_id IS NOT NULL"), changed.where("landing_id IS NULL"), stamp)
-        for table in (self.log, self.clean, self.entries, self.manifest, *self.quarantine.tables):
+        for table in (*self._tables, *self.quarantine.tables):
             table.compact(beyond=MOST_VERSIONS)
 
     def _contenders(self, changed: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:

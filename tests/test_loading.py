@@ -13,6 +13,7 @@ from aerostrata.plans.migrate import copy_warehouse
 from aerostrata.plans.reporting import report_on
 from aerostrata.plans.sync import sync_csv
 from aerostrata.schemas import VIEW_FIELDS
+from aerostrata.session import shared_folder
 from aerostrata.sources import warehouse as warehouses
 from aerostrata.sources.database import Database, SqlWarehouse, embedded_database
 from aerostrata.sources.warehouse import ParquetWarehouse
@@ -113,6 +114,12 @@ def test_the_fingerprint_is_saved_only_after_a_load_and_spares_every_write(parqu
     assert sync_csv(parquet, csv_file(tmp_path / "3.csv", *records, records[0]), state, quarantine) == (True, 3, 0)
 
 
+def test_checks_leave_no_copy_of_the_csv_behind(spark, parquet, first, quarantine, folder):
+    before = set(Path(shared_folder(spark)).glob("csv-*"))
+    assert [sync_csv(parquet, first, f"{folder}/state", quarantine).synced for _ in range(2)] == [True, False]
+    assert set(Path(shared_folder(spark)).glob("csv-*")) == before and Path(first).exists()
+
+
 def test_the_database_serves_the_view_and_enforces_the_constraints(sql, second, quarantine):
     load_csv(sql, second, quarantine)
     assert sql.view().columns == list(VIEW_FIELDS) and rows(sql.view()) == rows(sql.star().view())
@@ -244,7 +251,8 @@ def test_a_bloom_filter_loses_no_match_and_keeps_to_its_size(spark, most_words,
         probable_matches(stored, stored.selectExpr("int(a) AS a"), ["a"], 7)
 
 
-def test_a_small_late_batch_meets_few_of_the_facts_stored_for_its_date(parquet, quarantine, tmp_path, monkeypatch):
+def test_a_small_late_batch_meets_few_of_the_facts_of_its_date(parquet, quarantine, tmp_path, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     day = [csv_row(f"2024-03-07 {hour:02}:00", f"C{n}") for n in range(200) for hour in range(24)]
     load_csv(parquet, csv_file(tmp_path / "day.csv", *day[1:]), quarantine)
     joined = []
