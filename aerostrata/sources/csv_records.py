@@ -25,7 +25,7 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 # Whether a line ends inside a quoted field, if it begins outside of one and if it begins inside.
 _OPENS = rf"""contains(text, '"') AND text NOT RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' AS opens"""
-_STAYS = rf"""text NOT RLIKE r'\A{_QUOTED_TEXT}"[^,]*+(?:,{_FIELD})*+\z' AS stays"""
+_STAYS = rf"""NOT contains(text, '"') OR text NOT RLIKE r'\A{_QUOTED_TEXT}"[^,]*+(?:,{_FIELD})*+\z' AS stays"""
 
 _PLACE = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
 _ROW = "monotonically_increasing_id() AS row"
@@ -67,7 +67,9 @@ def _lf_lines(spark: SparkSession, location: str, least: str, greatest: str) ->
 
 def _scanned_lines(lf_lines: DataFrame) -> DataFrame:
     """Each line with its ending, and where in the block its record starts if the block begins outside or inside."""
-    lines = lf_lines.selectExpr("* EXCEPT (value)", r"posexplode(split(value, r'(?<=\r)(?!\n)')) AS (part, text)")
+    at_lone_cr = r"regexp_extract_all(value, r'[^\r\n]*+(?:\r?\n|\r)', 0)"
+    cut = rf"if(contains(replace(value, '\r\n'), '\r'), {at_lone_cr}, array(value))"
+    lines = lf_lines.selectExpr("* EXCEPT (value)", f"posexplode({cut}) AS (part, text)")
     in_block = Window.partitionBy("file", "block").orderBy("row", "part")
     figures = {
         "start_outside": _last_before("if(opens, null, end)", in_block),
@@ -109,7 +111,7 @@ def _stitched(lf_lines: DataFrame) -> DataFrame:
         "base + end - size AS offset",
         "file_size - base - end AS bytes_left",
         "if(entered, stays, opens) AS goes_on",
-        r"if(goes_on, text, trim(TRAILING '\r\n' FROM text)) AS text",
+        r"if(goes_on, text, substring_index(substring_index(text, '\n', 1), '\r', 1)) AS text",
     )
     is_whole = F.expr("offset = start AND NOT goes_on")
     records = lines.where(is_whole).select("file", "start", "text").union(_joined(lines.where(~is_whole)))
