@@ -6,8 +6,6 @@ show superseded and unfinished writes, other sessions would keep its list of fil
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,8 +63,11 @@ def view_query(facts: str, database: str) -> str:
 
 def define(spark: SparkSession, database: str, name: str, query: str) -> None:
     """Make a name stand for ``query``, unless it does already. A table of that name is an error, and is kept."""
-    full_name, comment = f"`{database}`.{name}", f"warehouse state {sha256(query.encode()).hexdigest()[:16]}"
+    full_name, query = f"`{database}`.{name}", query.strip()
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if not spark.catalog.tableExists(full_name) or spark.catalog.getTable(full_name).description != comment:
-        spark.sql(f"CREATE OR REPLACE VIEW {full_name} COMMENT '{comment}' AS {query}")
+    if not spark.catalog.tableExists(full_name):
+        spark.sql(f"CREATE VIEW {full_name} AS {query}")
+    elif not spark.sql(f"SHOW CREATE TABLE {full_name}").first()[0].rstrip().endswith(query):
+        # Unlike a replacement, this keeps the grants and leaves no moment at which the name is unknown.
+        spark.sql(f"ALTER VIEW {full_name} AS {query}")
