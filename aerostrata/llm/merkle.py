@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.frames import union_all
+from aerostrata.llm.copies import ORIGIN, with_origin
 from aerostrata.llm.model_files import read_model, write_model
 from aerostrata.llm.tables import stored, stored_with_figures
 from aerostrata.operators.dedup import keep_first
@@ -204,8 +205,9 @@ class Manifest:
 def _numbered_leaves(rows: DataFrame, scheme: Scheme) -> tuple[DataFrame, int, int, int]:
     """The leaves in their trees; then how many they are, how many trees, and how many the widest tree has."""
     hashed = rows.select(F.col(scheme.partition).cast("string"), scheme.key, F.unhex(scheme.leaf()))
-    order = ["part", "key", "digest"]
-    in_order, count = numbered(stored(hashed.toDF(*order), "digests"), order, "number", start=0)
+    hashed = with_origin(hashed.toDF("part", "key", "digest"))
+    # Sorting last by the input partition lets even a run of copies be cut between tasks.
+    in_order, count = numbered(stored(hashed, "digests"), ["part", "key", "digest", ORIGIN], "number", start=0)
     # Wrapped in an array, the null partition joins like any other.
     in_order = in_order.withColumn("part", F.array("part"))
     trees = in_order.groupBy("part").agg(F.min("number").alias("tree"), F.count("*").alias("width"))
