@@ -7,19 +7,31 @@ neither mode of Spark's own reader: one cannot split a file, and the other split
 A task cannot tell whether its block of a file begins inside a quoted field. But it can tell, for each line, how
 the line would end in either case. Those effects are composed by a prefix scan, first over the lines of each block
 and then over the blocks of each file, which gives every line the byte at which its record starts.
+
+The scan needs each line's own ending, and Spark does not tell which of the three it cut at. So it is made to cut
+at LF alone or, where a file goes on for long without one, at commas. A field begins after a comma just as after a
+line ending, so the same scan serves for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerostrata.frames import checkpoint_and_count, store, store_and_measure
+from aerostrata.frames import checkpoint, checkpoint_and_count, checkpoint_and_measure, store, store_and_measure
 from aerostrata.operators.joins import lookup
 
 # A quote that is never closed makes one record of the rest of its file. Beyond this size that fails the job.
 LONGEST_RECORD = 16 * 2**20
 
+# A file with so many bytes between two LFs is cut at commas, which is slower but gives the same records.
+LONGEST_STRETCH = 4 * 2**20
+
+_SKIP_FROM_LENGTH = "mapreduce.input.linerecordreader.line.maxlength"
+_BYTE_ORDER_MARK = 3
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
@@ -58,22 +70,59 @@ def _last_before(value: str, in_order: WindowSpec) -> Column:
     return F.max(F.expr(value)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _lf_lines(spark: SparkSession, location: str, least: str, greatest: str) -> DataFrame:
-    """The files between two paths, cut at LF alone. Spark would not tell which of the three endings it cut at."""
-    found = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    chosen = found.where(F.col("_metadata.file_path").between(least, greatest))
-    return chosen.selectExpr(*_PLACE, _ROW, "_metadata.file_size AS file_size", r"concat(value, '\n') AS value")
+def _cut_at(separator: str, reader: DataFrameReader, location: str, paths: Sequence[str]) -> DataFrame:
+    """The files between two ``paths`` in pieces. Each ends in ``separator``, even a last one that had none."""
+    found = reader.text(location, lineSep=separator, recursiveFileLookup=True)
+    chosen = found.where(F.col("_metadata.file_path").between(*paths))
+    pieces = chosen.selectExpr(*_PLACE, _ROW, "_metadata.file_size AS file_size", "value")
+    return pieces.withColumn("value", F.concat("value", F.lit(separator)))
+
+
+def _tallied(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Tell for each file if its ``pieces`` have just its ``content``, the bytes other than CR and LF, and its size."""
+    tallies = pieces.groupBy("file").agg(
+        F.expr(r"sum(octet_length(replace(replace(value, '\r'), '\n'))) AS found"),
+        F.expr(f"sum(octet_length(value)) + {_BYTE_ORDER_MARK} >= max(file_size) AS has_size"),
+    )
+    tallied = files.select("file", "content").join(tallies, "file", "left")
+    return tallied.selectExpr("file", "content", "content <=> found AS has_content", "has_size")
+
+
+def _pieces(files: DataFrame, location: str, paths: Sequence[str]) -> DataFrame:
+    """All bytes of ``files`` in small pieces, and where it is known, whether their file ``ends_in_separator``.
 
+    The cut at LF passes over long stretches without holding them. The tally shows which files had any.
+    """
+    spark = files.sparkSession
+    at_lf = _cut_at("\n", spark.read.option(_SKIP_FROM_LENGTH, LONGEST_STRETCH), location, paths)
+    tallied, (count, short_count, *short_paths) = checkpoint_and_measure(
+        _tallied(files, at_lf).withColumn("is_short", F.expr("NOT (has_content AND has_size)")),
+        "count(*)",
+        *(f"{figure}(if(is_short, file, null))" for figure in ("count", "min", "max")),
+    )
+    complete = tallied.where("NOT is_short").selectExpr("file", "boolean(null) AS ends_in_separator")
+    pieces = lookup(at_lf, complete, ["file"], ["block"], count=count - short_count)
+    if not short_count:
+        return pieces
+    at_commas = _cut_at(",", spark.read, location, short_paths)
+    ends = _tallied(tallied.where("is_short"), at_commas).selectExpr("file", "has_content AS ends_in_separator")
+    return pieces.unionByName(lookup(at_commas, checkpoint(ends), ["file"], ["block"], count=short_count))
 
-def _scanned_lines(lf_lines: DataFrame) -> DataFrame:
-    """Each line with its ending, and where in the block its record starts if the block begins outside or inside."""
-    at_lone_cr = r"regexp_extract_all(value, r'[^\r\n]*+(?:\r?\n|\r)', 0)"
-    cut = rf"if(contains(replace(value, '\r\n'), '\r'), {at_lone_cr}, array(value))"
-    lines = lf_lines.selectExpr("* EXCEPT (value)", f"posexplode({cut}) AS (part, text)")
+
+def _scanned_lines(pieces: DataFrame) -> DataFrame:
+    """Each line with its ending, and where in the block its record starts if the block begins outside or inside.
+
+    A line that was cut at commas comes in parts, of which each but the last ``is_partial``.
+    """
+    at_endings = r"regexp_extract_all(value, r'[^\r\n]*+(?:\r?\n|\r)|[^\r\n]++', 0)"
+    has_several = r"contains(replace(value, '\r\n'), '\r') OR endswith(value, ',') AND contains(value, '\n')"
+    cut = f"if({has_several}, {at_endings}, array(value))"
+    lines = pieces.selectExpr("* EXCEPT (value)", f"posexplode({cut}) AS (part, text)")
+    lines = lines.withColumn("is_partial", F.col("text").endswith(","))
     in_block = Window.partitionBy("file", "block").orderBy("row", "part")
     figures = {
-        "start_outside": _last_before("if(opens, null, end)", in_block),
-        "start_inside": _last_before("if(stays, null, end)", in_block),
+        "start_outside": _last_before("if(opens OR is_partial, null, end)", in_block),
+        "start_inside": _last_before("if(stays OR is_partial, null, end)", in_block),
         "is_last": F.lead("size").over(in_block).isNull(),
     }
     scanned = _scanned(lines.selectExpr("*", "octet_length(text) AS size", _OPENS, _STAYS), in_block)
@@ -85,7 +134,7 @@ def _block_entries(last_lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = _scanned(last_lines.withColumn("size", F.col("end")).drop("text"), in_file)
     entries = blocks.withColumns({"entered": F.lag("opens", 1, False).over(in_file), "base": F.expr("end - size")})
-    carried = _last_before("if(opens, base + if(entered, start_inside, start_outside), end)", in_file)
+    carried = _last_before("if(opens OR is_partial, base + if(entered, start_inside, start_outside), end)", in_file)
     return entries.select("file", "block", "entered", "base", F.zeroifnull(carried).alias("carried"))
 
 
@@ -93,24 +142,22 @@ def _joined(lines: DataFrame) -> DataFrame:
     """The records that span several of the ``lines``, or whose quote is still open at the end of the file."""
     complaint = F.format_string("%s has a quote that is not closed in the record at byte %d", "file", "start")
     offset = F.when(F.expr(f"offset - start > {LONGEST_RECORD}"), F.raise_error(complaint)).otherwise(F.col("offset"))
-    pieces = F.sort_array(F.collect_list(F.struct(offset.alias("offset"), "text", "bytes_left", "goes_on")))
+    pieces = F.sort_array(F.collect_list(F.struct(offset.alias("offset"), "text", "had_separator", "goes_on")))
     last, text = F.element_at("pieces", -1), F.array_join("pieces.text", "")
-    # Every line was given an LF. The file's size, with or without a byte order mark, tells if the last had one.
-    had_none = last["goes_on"] & ~last["bytes_left"].isin(0, 3)
-    exact = F.when(had_none, F.regexp_replace(text, r"\n\z", "")).otherwise(text)
+    exact = F.when(last["goes_on"] & ~last["had_separator"], F.regexp_replace(text, r"[\n,]\z", "")).otherwise(text)
     return lines.groupBy("file", "start").agg(pieces.alias("pieces")).select("file", "start", exact.alias("text"))
 
 
-def _stitched(lf_lines: DataFrame) -> DataFrame:
+def _stitched(pieces: DataFrame) -> DataFrame:
     """The records of files that have line breaks inside fields, with their first byte as their ``row``."""
-    scanned = _scanned_lines(lf_lines)
+    scanned = _scanned_lines(pieces)
     blocks, count = checkpoint_and_count(_block_entries(scanned.where("is_last")))
     lines = lookup(scanned, blocks, ["file", "block"], ["end"], count=count).selectExpr(
         "file",
         "coalesce(base + if(entered, start_inside, start_outside), carried) AS start",
         "base + end - size AS offset",
-        "file_size - base - end AS bytes_left",
-        "if(entered, stays, opens) AS goes_on",
+        f"coalesce(ends_in_separator, file_size - base - end IN (0, {_BYTE_ORDER_MARK})) AS had_separator",
+        "is_partial OR if(entered, stays, opens) AS goes_on",
         r"if(goes_on, text, substring_index(substring_index(text, '\n', 1), '\r', 1)) AS text",
     )
     is_whole = F.expr("offset = start AND NOT goes_on")
@@ -122,7 +169,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The ``text`` of every record of every ``file`` under ``location``; ``block`` and ``row`` order those of a file.
 
     The lines are copied to the shared folder as they are read, so that all later steps see the same ones. Only
-    files in which some line leaves a quote open take the scan. In those, a stretch without any LF is held by one task.
+    files in which some line leaves a quote open take the scan.
     """
     found = spark.read.text(location, recursiveFileLookup=True).where("value <> ''")
     lines, (least, greatest) = store_and_measure(
@@ -133,6 +180,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     )
     if least is None:
         return lines.drop("opens")
-    broken, count = checkpoint_and_count(lines.where("opens").select("file").distinct())
-    exact = lookup(_lf_lines(spark, location, least, greatest), broken, ["file"], ["block"], "left_semi", count)
-    return lookup(lines.drop("opens"), broken, ["file"], ["block"], "left_anti", count).union(_stitched(exact))
+    sizes = lines.groupBy("file").agg(F.sum(F.octet_length("text")).alias("content"), F.bool_or("opens").alias("opens"))
+    broken, count = checkpoint_and_count(sizes.where("opens").drop("opens"))
+    plain = lookup(lines.drop("opens"), broken.select("file"), ["file"], ["block"], "left_anti", count)
+    return plain.union(_stitched(_pieces(broken, location, (least, greatest))))

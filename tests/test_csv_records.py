@@ -34,13 +34,20 @@ def save(path: Path, text: str) -> str:
     return str(path)
 
 
+@pytest.mark.parametrize("longest_stretch", [10, csv_records.LONGEST_STRETCH])
 @pytest.mark.parametrize("block_bytes", [7, 64, 2**27])
-def test_any_mix_of_quotes_and_endings_gives_the_records_of_a_plain_reader(spark, tmp_path, configure, block_bytes):
+def test_any_mix_of_quotes_and_endings_gives_the_records_of_a_plain_reader(
+    spark, tmp_path, configure, monkeypatch, block_bytes, longest_stretch
+):
+    monkeypatch.setattr(csv_records, "LONGEST_STRETCH", longest_stretch)
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     configure("spark.sql.files.maxPartitionNum", 8)
     draw = random.Random(block_bytes)
     texts = {f"{n}.csv": "".join(draw.choices(PIECES, k=draw.choice([3, 12, 150]))) for n in range(90)}
     texts |= {"marked.csv": '﻿"a\nb",c\r"open\n', "open.csv": '﻿a,"open', "packed.csv.gz": 'a,"b\r\nc"\rd'}
+    for number, end in enumerate(["", ",", "\r,", ",\r", ',"open,', ',"open\n']):
+        texts |= {f"end-{number}{suffix}": f'"a long\rname",b{end}' for suffix in (".csv", ".csv.gz")}
+    texts["returns.csv"] = '"a\n' + "\r" * 40 + '\nb"\n'
     for name, text in texts.items():
         save(tmp_path / name, text)
     found = {name: [] for name in texts}
@@ -73,6 +80,23 @@ def test_a_large_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp
     assert len(shares) > 10 and max(shares) < sum(shares) / 5
 
 
+def test_no_task_holds_a_long_stretch_of_records_that_end_in_cr(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    monkeypatch.setattr(csv_records, "LONGEST_STRETCH", 1000)
+    stitched, tasks = csv_records._stitched, []
+
+    def measuring(pieces):
+        size = F.octet_length("value")
+        tasks.extend(pieces.groupBy(F.spark_partition_id()).agg(F.sum(size), F.max(size)).collect())
+        return stitched(pieces)
+
+    monkeypatch.setattr(csv_records, "_stitched", measuring)
+    text = "".join(f'{n},"two\rlines",{ending}' for ending in ("\r", "\n", "\r") for n in range(5000))
+    records = read_records(spark, save(tmp_path / "appended.csv", text)).orderBy("row").select(split_fields("text"))
+    assert [fields for (fields,) in records.collect()] == plainly_read(text)
+    assert all(share < len(text) / 10 and longest < 20 for _, share, longest in tasks)
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     save(tmp_path / "1.csv", '\n\r\naqi,"a\nnote",ville,aqi\n0,x,One,1\naqi,"a\nnote",ville,aqi\n')
     save(tmp_path / "2.csv", "ville,co\rTwo,2,extra\rShort")
