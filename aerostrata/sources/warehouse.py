@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -46,6 +47,14 @@ class Extent(NamedTuple):
     last_id: int
 
 
+class Mark(NamedTuple):
+    """The facts at one moment: their ``generation``, which every reset changes, their number and greatest id."""
+
+    generation: int
+    rows: int
+    last_id: int
+
+
 class StarTable(Protocol):
     """What a loader needs from one table, wherever it is kept."""
 
@@ -99,6 +108,14 @@ class Warehouse(ABC):
     def reset(self) -> None:
         """Empty all tables, facts first, which also restarts the ids."""
 
+    @abstractmethod
+    def mark(self) -> Mark:
+        """What a job saves in order to ask :meth:`has_kept` later."""
+
+    @abstractmethod
+    def has_kept(self, mark: Mark) -> bool:
+        """Whether all facts that were there at ``mark`` still are, however many have been added since."""
+
 
 class ParquetStarTable(Table):
     """A star table in Parquet. Each write records the extent, so no load has to scan for it, and calls ``changed``."""
@@ -167,6 +184,7 @@ class ParquetWarehouse(Warehouse):
         tables = [ParquetStarTable(spark, folder, layout, self._publish) for layout in LAYOUTS]
         super().__init__(spark, folder.rstrip("/"), tables, legacy_weekdays)
         self._databases = f"{folder}/databases"
+        self._resets = f"{folder}/resets"
 
     def register(self, database: str) -> None:
         """Let SQL find the four tables and the view in ``database``, in every session of this catalog.
@@ -184,9 +202,19 @@ class ParquetWarehouse(Warehouse):
         self._publish(*self.tables)
 
     def reset(self) -> None:
+        files.create_folder(self.spark, self._resets)
+        files.create_text(self.spark, f"{self._resets}/{uuid.uuid4().hex}", "")
         for table in reversed(self.tables):
             table.clear()
 
+    def mark(self) -> Mark:
+        """Each reset leaves a file before it empties anything, and their number is the generation."""
+        return Mark(len(files.list_names(self.spark, self._resets)), *self.facts.extent())
+
+    def has_kept(self, mark: Mark) -> bool:
+        now = self.mark()
+        return now.generation == mark.generation and now.rows >= mark.rows
+
     def _publish(self, *tables: ParquetStarTable) -> None:
         for database in files.list_names(self.spark, self._databases):
             for table in tables:

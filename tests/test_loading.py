@@ -241,6 +241,25 @@ def test_only_the_dates_that_changed_are_typed_and_offered(warehouse, quarantine
     assert offered == [[1, 2, 3], [2, 2], [None], [], [1, 2, 2, 3]]
 
 
+def test_a_sync_offers_all_dates_to_a_warehouse_that_was_reset_and_filled_again(warehouse, quarantine, tmp_path):
+    history, state = [csv_row("2024-03-01"), csv_row("2024-03-02")], f"{tmp_path}/state"
+    sync_csv(warehouse, csv_file(tmp_path / "1.csv", history[0]), state, quarantine)
+    others = csv_file(tmp_path / "others.csv", csv_row("2024-03-01", "B"), csv_row("2024-03-01", "C"))
+    load_csv(warehouse, others, quarantine, reset=True)
+    mark = warehouse.mark()
+    assert sync_csv(warehouse, csv_file(tmp_path / "2.csv", *history), state, quarantine) == (True, 2, 2)
+    assert warehouse.has_kept(mark)
+
+
+def test_a_fact_that_another_writer_deleted_is_noticed_although_the_count_is_the_same(sql, first, second, quarantine):
+    load_csv(sql, first, quarantine)
+    mark = sql.mark()
+    load_csv(sql, second, quarantine)
+    assert sql.has_kept(mark)
+    sql.database.execute(f'DELETE FROM "fait_qualite_air" WHERE "fait_id" = {mark.last_id}')
+    assert sql.facts.row_count() == mark.rows and not sql.has_kept(mark)
+
+
 @pytest.mark.parametrize(("most_words", "strangers"), [(2**19, 0.01), (64, 0.3), (8, 1)])
 def test_a_bloom_filter_loses_no_match_and_keeps_to_its_size(spark, most_words, strangers):
     stored = spark.range(100_000).selectExpr("id", "id % 7 AS a", "id div 7 AS b")
