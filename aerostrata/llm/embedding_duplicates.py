@@ -8,7 +8,8 @@
 4. Buckets are cut into tiles of bounded size. Sketches are compared there, and only the vectors that still have
    a candidate are fetched. A pair is verified in the first table that finds it, so it counts once.
 
-No pair leaves a tile: only each vector's number of links, and one link that keeps it connected.
+No pair leaves a tile: only each vector's number of links, and one link that keeps it connected. A larger corpus
+needs more tables. They are searched in waves, and each wave's shuffle files are freed before the next begins.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.frames import union_all
 from aerostrata.llm.arrays import bounds_of, members, runs
 from aerostrata.llm.components import connected_components
 from aerostrata.llm.cross_polytope import HASHED, CrossPolytope, as_matrix, by_length, cosines
@@ -36,6 +38,9 @@ RECALL = 0.999
 # A tile has up to two blocks of about so many vectors. A bucket with more than one block is crowded.
 BLOCK_MEMBERS = 256
 
+# A wave has as many tables as make up so many probes per vector, and at least one.
+WAVE_PROBES = 16
+
 _ROUNDING = 1e-9
 _PAIRS_AT_ONCE = 2**18
 _TILE = ["bucket", "table", "left_block", "right_block"]
@@ -121,10 +126,16 @@ def _links_in_tiles(family: CrossPolytope, batches: Batches) -> Batches:
         yield pa.record_batch([ids, links, ids[anchors]], ["id", "links", "anchor"]).filter(links > 0)
 
 
-def _visits(index: DataFrame, family: CrossPolytope) -> DataFrame:
-    """A row for each ``bucket`` that each vector probes, which tells whether it also ``resides`` there."""
-    probing = index.select("*", F.posexplode("cells").alias("slot", "cell"))
-    table = F.expr(f"int(slot div {family.probes})")
+def _waves(family: CrossPolytope, wave_probes: int) -> list[range]:
+    tables, step = range(family.tables), max(wave_probes // family.probes, 1)
+    return [tables[first : first + step] for first in tables[::step]]
+
+
+def _visits(index: DataFrame, family: CrossPolytope, wave: range) -> DataFrame:
+    """A row for each ``bucket`` that each vector probes in a ``wave``, and whether it also ``resides`` there."""
+    cells = F.slice("cells", wave.start * family.probes + 1, len(wave) * family.probes)
+    probing = index.select("*", F.posexplode(cells).alias("slot", "cell"))
+    table = F.expr(f"{wave.start} + int(slot div {family.probes})")
     resides = F.col("slot") % family.probes == 0
     return probing.withColumns({"table": table, "bucket": F.xxhash64("scope", table, "cell"), "resides": resides})
 
@@ -147,10 +158,27 @@ def _centres(vectors: DataFrame, crowd: list[str]) -> DataFrame:
     return stored(centres.where(_has_direction(F.col("centre"))), "centres")
 
 
-def _cliques(index: DataFrame, crowds: DataFrame, family: CrossPolytope) -> DataFrame:
+def _crowds(index: DataFrame, family: CrossPolytope, waves: list[range], block_members: int) -> dict[range, DataFrame]:
+    """For each wave that has crowded buckets, every such ``bucket`` and its ``size``."""
+    found = {}
+    for wave in waves:
+        sizes = _visits(index, family, wave).groupBy("bucket").agg(F.count("*").alias("size"))
+        crowds, (count,) = stored_with_figures(sizes.where(f"size > {block_members}"), "crowds", "count(*)")
+        if count:
+            found[wave] = crowds
+    return found
+
+
+def _busiest(visits: DataFrame) -> DataFrame:
+    """Per ``id``, the ``size`` and ``bucket`` of the most crowded of its ``visits``."""
+    tops = visits.groupBy("id").agg(F.max(F.struct("size", "bucket")).alias("top"))
+    return stored(tops.select("id", "top.*"), "choices")
+
+
+def _cliques(index: DataFrame, crowds: dict[range, DataFrame], family: CrossPolytope) -> DataFrame:
     """The ``_FINDINGS`` among the vectors that lie close to the centre of the most crowded bucket that they probe."""
-    busiest = F.max_by("bucket", F.struct("size", "bucket")).alias("bucket")
-    choices = stored(_visits(index, family).join(crowds, "bucket").groupBy("id").agg(busiest), "choices")
+    by_wave = (_busiest(_visits(index, family, wave).join(crowds[wave], "bucket")) for wave in crowds)
+    choices = _busiest(union_all(by_wave))
     chosen, crowd = index.join(choices, "id").select("id", "weight", "scope", "bucket", "vector"), ["scope", "bucket"]
     closeness = F.arrow_udf(_pair_cosines, "double").asNondeterministic()("vector", "centre")
     measured = chosen.join(_centres(chosen, crowd), crowd).select(*crowd, "id", "weight", closeness.alias("cosine"))
@@ -188,25 +216,35 @@ def _gathered(visits: DataFrame, tile: list[str], member: list[str]) -> DataFram
     return tiles.where("size(members) > 1 AND array_contains(members.resides, true)").select(*_TILE, "members")
 
 
-def _findings(index: DataFrame, family: CrossPolytope, block_members: int) -> DataFrame:
-    """Rows of a vector's ``id``, a part of the weight of its ``links``, and an ``anchor`` that it is connected to."""
-    sizes = _visits(index, family).groupBy("bucket").agg(F.count("*").alias("size"))
-    crowds, (crowded,) = stored_with_figures(sizes.where(f"size > {block_members}"), "crowds", "count(*)")
-    if crowded:
-        cliques = _cliques(index, crowds, family)
-        labelled = index.join(cliques.drop("links"), "id", "left").withColumn("clique", F.coalesce("anchor", "id"))
-        visits = _visits(labelled, family)
-        visits = _in_tiles(visits.join(_layouts(visits, crowds, block_members), "bucket", "left"))
-    else:
-        one_block = dict.fromkeys(["block", "left_block", "right_block"], F.lit(0))
-        visits = _visits(index, family).withColumns({"clique": F.col("id"), **one_block})
+def _tiled(visits: DataFrame, crowds: DataFrame | None, block_members: int) -> DataFrame:
+    """The ``visits`` of one wave in their tiles. Without ``crowds`` every bucket is a single tile."""
+    if crowds is None:
+        return visits.withColumns(dict.fromkeys(["block", "left_block", "right_block"], F.lit(0)))
+    return _in_tiles(visits.join(_layouts(visits, crowds, block_members), "bucket", "left"))
+
+
+def _links(visits: DataFrame, index: DataFrame, family: CrossPolytope) -> DataFrame:
+    """The ``_FINDINGS`` in tiles. The suspects are stored, so that sketches and vectors are not shuffled together."""
     light = _gathered(visits, _TILE, _MEMBER)
     flat = light.select(*_TILE, F.explode("members").alias("member")).schema
     involved = light.mapInArrow(partial(_members_with_candidates, family), flat).select(*_TILE, "member.*")
-    filled = involved.join(index.drop("sketch"), "id")
+    filled = stored(involved, "suspects").join(index.drop("sketch"), "id")
     heavy = _gathered(filled, [*_TILE, "scope"], [*_MEMBER, "weight", "cells", "vector"])
-    verified = stored(heavy.mapInArrow(partial(_links_in_tiles, family), _FINDINGS), "links")
-    return verified.union(cliques) if crowded else verified
+    return stored(heavy.mapInArrow(partial(_links_in_tiles, family), _FINDINGS), "links")
+
+
+def _findings(index: DataFrame, family: CrossPolytope, block_members: int, wave_probes: int) -> DataFrame:
+    """Rows of a vector's ``id``, a part of the weight of its ``links``, and an ``anchor`` that it is connected to."""
+    waves = _waves(family, wave_probes)
+    crowds = _crowds(index, family, waves, block_members)
+    found, labelled = [], index.withColumn("clique", F.col("id"))
+    if crowds:
+        cliques = _cliques(index, crowds, family)
+        labelled = index.join(cliques.drop("links"), "id", "left").withColumn("clique", F.coalesce("anchor", "id"))
+        found.append(cliques)
+    for wave in waves:
+        found.append(_links(_tiled(_visits(labelled, family, wave), crowds.get(wave), block_members), index, family))
+    return union_all(found)
 
 
 def embedding_groups(
@@ -217,6 +255,7 @@ def embedding_groups(
     vector: str = "embedding",
     within: str | None = None,
     block_members: int = BLOCK_MEMBERS,
+    wave_probes: int = WAVE_PROBES,
 ) -> DataFrame:
     """Per row: its integer ``key``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -229,7 +268,7 @@ def embedding_groups(
     null. A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing.
     Equal vectors are all linked. Rows that share a key count as one of their vectors, chosen by its hash, and
     get the same result. A row without a key has no links and no component, and is kept. Other columns are
-    ignored, and no rows give none. ``block_members`` sizes the tasks.
+    ignored, and no rows give none. ``block_members`` sizes the tasks, and ``wave_probes`` the shuffles.
     """
     limit_batches(rows.sparkSession)
     label = F.col(within) if within else F.lit(0)
@@ -251,7 +290,7 @@ def embedding_groups(
     distinct = keep_first(usable, ["digest", "id"], ["id"]).join(originals, ["digest", "id"])
     indexed = distinct.withColumn("hashed", F.arrow_udf(hashed, HASHED)("vector"))
     index = stored(indexed.select("id", "weight", "scope", "vector", "hashed.*"), "index")
-    findings = _findings(index, family, block_members)
+    findings = _findings(index, family, block_members, wave_probes)
     labels = connected_components(findings.selectExpr("id AS a", "anchor AS b")).toDF("id", "component")
     judged = (
         originals.join(findings.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -106,13 +106,28 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     vectors = np.vstack([strangers, cloud(random, strangers[0], 1500, 0.995)])
 
     def counting(visits, tile, member):
-        moved.append(visits.count())
+        if "vector" in member:
+            moved.append(visits.count())
         return gathered(visits, tile, member)
 
     monkeypatch.setattr(embedding_duplicates, "_gathered", counting)
     labels = np.zeros(len(vectors), int)
     assert grouped(spark, as_rows(vectors, labels)) == brute_force(vectors, labels)
-    assert moved[-1] < len(vectors)
+    assert moved and sum(moved) < len(vectors)
+
+
+@pytest.mark.parametrize(("wave_probes", "most_probes"), [(1, 8), (16, 16), (30, 24)])
+def test_waves_share_out_every_probe_once_and_keep_their_size_for_a_huge_corpus(spark, wave_probes, most_probes):
+    family = CrossPolytope.tuned(0.93, 10**9, 0.999)
+    cells = list(range(family.tables * family.probes))
+    index = small_frame(spark, [(0, cells)], "scope int, cells array<bigint>")
+    waves = embedding_duplicates._waves(family, wave_probes)
+    assert [table for wave in waves for table in wave] == list(range(family.tables))
+    assert max(map(len, waves)) * family.probes == most_probes
+    for wave in (waves[0], waves[-1]):
+        visits = embedding_duplicates._visits(index, family, wave).select("cell", "table", "resides").collect()
+        probes = [(cell, *divmod(cell, family.probes)) for cell in cells]
+        assert visits == [(cell, table, rank == 0) for cell, table, rank in probes if table in wave]
 
 
 def test_unusable_vectors_other_labels_and_lengths_repeated_keys_and_empty_tables(spark):
