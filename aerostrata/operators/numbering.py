@@ -92,3 +92,23 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, limi
         return ranked.select(*part.columns, F.col("rank").alias(name))
 
     return by_group_size(rows, group, in_task, across_tasks, limit)
+
+
+def in_portions(rows: DataFrame, sizes: DataFrame, order: Sequence[str], most: int) -> tuple[DataFrame, int]:
+    """``rows`` in partitions that are consecutive ranges of ``order``, and the number of those, at least one.
+
+    ``sizes`` has the non-null ``order`` columns and the ``size`` of each row. A partition exceeds ``most`` by less
+    than the size of its last key. Spark's own ranges have equal numbers of rows, however much those weigh.
+    As with them, the tasks are given one key for each partition and the rows are shuffled once.
+    """
+    key = F.struct(*order)
+    ranked = value_ranks(sizes.select(F.lit(0).alias("whole"), key.alias("key"), "size"), ["whole"], "key", "size")
+    firsts = ranked.groupBy(F.expr(f"(rank - 1) div {most}")).agg(F.min("key").alias("key"))
+    listed = firsts.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    starts, (count,) = checkpoint_and_measure(listed, "greatest(max(size(keys)), 1)")
+    placed, portion = rows.withColumn("_portion", F.lit(0)), F.col("_portion")
+    # A binary search for the last start that is not beyond the row.
+    for bit in reversed(range((count - 1).bit_length())):
+        is_reached = F.get(starts.scalar(), portion + 2**bit) <= key
+        placed = placed.withColumn("_portion", F.when(is_reached, portion + 2**bit).otherwise(portion))
+    return placed.repartitionById(count, portion).drop("_portion"), count

@@ -4,11 +4,13 @@ Spark admits the files of a stream by their times of modification, up to a numbe
 laid out like that: its archive is in order of path, and a loose file may be rewritten. So whatever is new in it is
 sorted into small files of an inbox, which are dated in that order. A batch that is replayed after a stop then has
 the same content, whatever has become of the raw folder meanwhile.
+
+The files are cut by bytes, not by rows: a backfill lands in one run, and each of its documents weighs as much as
+hundreds of hourly ones.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import time
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from aerostrata.frames import passing_tables, store_and_measure
 from aerostrata.operators.flatten import LANDING_ORDER
+from aerostrata.operators.numbering import in_portions
 from aerostrata.schemas import LANDINGS
 from aerostrata.sources import files
 from aerostrata.sources.raw_zone import RawZone
@@ -26,6 +29,7 @@ BATCH_BYTES = 2**30
 
 # A file of the inbox holds about this much text at most, and a tenth of that once it is compressed.
 _FILE_TEXT = 2**28
+_SIZE = "octet_length(doc_path) + zeroifnull(octet_length(body)) AS size"
 _QUEUED = "landing_id bigint, doc_path string, landed_at timestamp"
 _PART = re.compile(r"part-(\d+)-.*\.parquet")
 
@@ -64,14 +68,17 @@ class LandingFeed:
         last_id = before.get("last_id", -1)
         loose, (loose_count,) = store_and_measure(self.raw.loose(known=self.manifest.read()), "loose", "count(*)")
         new = self.raw.logged(after=last_id).union(loose)
-        count, size, newest = new.selectExpr("count(*)", "sum(octet_length(body))", "max(landing_id)").first()
+        sizes, (count, size, newest) = store_and_measure(
+            new.selectExpr(*LANDING_ORDER, _SIZE), "sizes", "count(*)", "sum(size)", "max(landing_id)"
+        )
         if not count:
             return 0
-        parts = min(math.ceil((size or 1) / min(self.batch_bytes, _FILE_TEXT)), count)
+        most = min(self.batch_bytes, _FILE_TEXT)
+        in_order, parts = in_portions(new, sizes, LANDING_ORDER, most) if size > most else (new.repartition(1), 1)
         first_stamp = max(time.time_ns() // 10**6, before.get("next_stamp", 0))
         note = {"last_id": max(newest, last_id), "first_stamp": first_stamp, "next_stamp": first_stamp + parts}
         with self._sorted.write("replace", note) as folder:
-            new.repartitionByRange(parts, *LANDING_ORDER).write.parquet(folder, compression="zstd")
+            in_order.write.parquet(folder, compression="zstd")
         if loose_count:
             self.manifest.append(loose)
             self.manifest.compact(beyond=MOST_VERSIONS)
