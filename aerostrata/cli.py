@@ -144,7 +144,8 @@ def clean(options: Namespace) -> None:
 def consolidate(options: Namespace) -> None:
     """Replace the clean CSV by the merger of other CSV files, of which later ones win."""
     etl = _etl(options)
-    print(consolidation.consolidate(etl.warehouse.spark, options.files, etl.site.clean_csv, etl.quarantine))
+    spark, csv_path = etl.warehouse.spark, etl.site.clean_csv
+    print(consolidation.consolidate(spark, options.files, csv_path, etl.quarantine, options.fallback_encoding))
 
 
 def identify(options: Namespace) -> None:
@@ -289,6 +290,7 @@ def build_parser() -> ArgumentParser:
     of[load].add_argument("--reset", action="store_true", help="empty the warehouse first, so revisions take effect")
     of[load].add_argument("--strict", action="store_true", help="refuse a CSV with any invalid row or known key")
     of[consolidate].add_argument("files", nargs="+", help="CSV files or folders of them, oldest first")
+    of[consolidate].add_argument("--fallback-encoding", help="for records that are not UTF-8, such as cp1252")
     for run in (stream, watch, sync):
         of[run].add_argument("--every", help='keep running, and look again at this interval, such as "1 hour"')
     of[stream].add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="compressed input per batch")

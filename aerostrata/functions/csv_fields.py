@@ -22,6 +22,10 @@ def _matching(field: str, pattern: str, value: str) -> str:
     return rf"if({field} RLIKE r'\A{pattern}\z', {value}, null)"
 
 
+def _name(field: str, longest: int) -> str:
+    return f"if(is_valid_utf8({field}) AND length({field}) BETWEEN 1 AND {longest}, {field}, null)"
+
+
 def _number(field: str) -> str:
     # Modulo infinity, a finite number stays as it is and one that overflowed becomes NaN.
     return _matching(field, NUMBER, f"nanvl(try_cast({field} AS double) % double('inf'), null)")
@@ -29,7 +33,7 @@ def _number(field: str) -> str:
 
 # The typed value of each field that a loader reads, in CSV order; null if empty or faulty.
 _TYPED = {
-    **{field: f"if(length({field}) BETWEEN 1 AND {most}, {field}, null)" for field, most in TEXT_LIMITS.items()},
+    **{field: _name(field, longest) for field, longest in TEXT_LIMITS.items()},
     "latitude": _number("latitude"),
     "longitude": _number("longitude"),
     "date_utc": _matching("date_utc", DATE, "try_cast(date_utc AS date)"),

@@ -102,11 +102,12 @@ def type_csv_rows(rows: DataFrame) -> DataFrame:
     """Replace the CSV fields by typed values; other columns pass through.
 
     A faulty field becomes null and is named in ``faults``, which is empty for a valid row. An
-    invalid row keeps its original fields in the struct ``text``.
+    invalid row keeps its original fields in the struct ``text``, with U+FFFD for bytes that are not UTF-8.
     """
     others = [name for name in rows.columns if name not in CSV_FIELDS]
+    legible = ", ".join(f"make_valid_utf8(text.{name}) AS {name}" for name in CSV_FIELDS)
     return (
         rows.select(*others, F.struct(*CSV_FIELDS).alias("text"), *typed_fields())
         .withColumn("faults", faulty_fields("text"))
-        .withColumn("text", F.expr("if(faults = '', null, text)"))
+        .withColumn("text", F.expr(f"if(faults = '', null, struct({legible}))"))
     )

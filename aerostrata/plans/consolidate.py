@@ -44,27 +44,35 @@ class Consolidation:
 def _judged(records: DataFrame) -> DataFrame:
     """Each record with its ``faults``. One that has any keeps only its ``text``, and any other only its ``fields``."""
     typed = type_csv_rows(records.withColumn("fields", F.struct(*CSV_FIELDS)))
-    untimed = "if(fields.timestamp_utc IS NULL, 'timestamp_utc', null)"
+    untimed = "if(try_validate_utf8(fields.timestamp_utc) IS NULL, 'timestamp_utc', null)"
     return typed.withColumn("faults", F.expr(f"concat_ws(',', nullif(faults, ''), {untimed})")).selectExpr(
         "source",
         "file",
         "position",
         "faults",
         "if(faults = '', fields, null) AS fields",
-        "if(faults = '', null, record) AS text",
+        "if(faults = '', null, make_valid_utf8(record)) AS text",
     )
 
 
-def consolidate(spark: SparkSession, paths: Sequence[str], csv_path: str, quarantine: Quarantine) -> Consolidation:
+def consolidate(
+    spark: SparkSession,
+    paths: Sequence[str],
+    csv_path: str,
+    quarantine: Quarantine,
+    fallback_encoding: str | None = None,
+) -> Consolidation:
     """Replace the clean CSV at ``csv_path`` by one record per city and time from the files or folders at ``paths``.
 
     Code and time are compared as text. A later path wins, and within it a later record, whole and with its text
     unchanged. Invalid records, and those without a time, go to the quarantine. A missing path has no records,
-    and ``csv_path`` may itself be among the ``paths``.
+    and ``csv_path`` may itself be among the ``paths``. Records that are not UTF-8, as spreadsheets save them, are
+    read in the ``fallback_encoding`` if there is one, and are otherwise invalid. The result is always UTF-8.
     """
     if not paths:
         raise ValueError("there are no files to consolidate")
-    sources = in_parallel(spark, *(partial(read_csv_records, spark, path) for path in paths))
+    read = partial(read_csv_records, spark, fallback_encoding=fallback_encoding)
+    sources = in_parallel(spark, *(partial(read, path) for path in paths))
     records = union_all(source.withColumn("source", F.lit(number)) for number, source in enumerate(sources))
     judged, (quarantined,) = checkpoint_and_measure(_judged(records), "count_if(faults <> '')")
     counted = position_within(judged, ["source", "file"], ["position"], "record_no")

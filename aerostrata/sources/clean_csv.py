@@ -12,7 +12,7 @@ from aerostrata.functions.times import iso_instant, minute_columns
 from aerostrata.operators.joins import lookup
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, POLLUTANT_COLUMNS, READING_KEY
 from aerostrata.sources import files
-from aerostrata.sources.csv_records import read_records, split_fields
+from aerostrata.sources.csv_records import read_records, recoded, split_fields
 from aerostrata.sources.versions import Versions
 
 # RFC 4180 quoting, with white space kept and null as an empty field. Parts are kept to about 60 MB,
@@ -53,7 +53,7 @@ def write_csv_text(text: DataFrame, path: str) -> str:
 
 def locate_csv(spark: SparkSession, path: str) -> str | None:
     """The file or folder that now holds the CSV at ``path``, or None if there is none."""
-    if files.has_match(spark, f"{path}/version=*"):
+    if files.has_match(spark, f"{files.literal_pattern(path)}/version=*"):
         return Versions(spark, path).current()
     return path if files.exists(spark, path) else None
 
@@ -63,20 +63,26 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
     location = locate_csv(spark, path)
     if location is None:
         return empty_frame(spark, _AS_WRITTEN)
-    return spark.read.schema(_AS_WRITTEN).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(location)
+    reader = spark.read.schema(_AS_WRITTEN).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST")
+    return reader.csv(files.literal_pattern(location))
 
 
-def read_csv_records(spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, path: str, fields: Sequence[str] = CSV_FIELDS, fallback_encoding: str | None = None
+) -> DataFrame:
     """Each row's ``position``, its ``file``, its whole ``record``, and its ``fields`` as text.
 
     The first record of each file is its header, by which the fields are picked; they come in the order of the
     first file. Of two columns with one name the last counts. An absent column, like an empty field, is null.
-    A missing or empty CSV has no rows.
+    A missing or empty CSV has no rows. A record that is not UTF-8 is read in the ``fallback_encoding``; without
+    one it keeps its bytes, and typing finds it faulty.
     """
     location = locate_csv(spark, path)
     if location is None:
         return empty_frame(spark, ", ".join([_SOURCE, *(f"{name} string" for name in fields)]))
     records = read_records(spark, location)
+    if fallback_encoding:
+        records = records.withColumn("text", recoded("text", fallback_encoding))
     firsts = records.groupBy("file").agg(F.min(F.struct("block", "row", "text")).alias("header"))
     headers, (count, first_names) = checkpoint_and_measure(
         firsts.withColumn("names", split_fields("header.text")), "count(*)", "min_by(names, struct(length(file), file))"

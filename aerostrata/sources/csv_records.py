@@ -11,17 +11,20 @@ and then over the blocks of each file, which gives every line the byte at which
 The scan needs each line's own ending, and Spark does not tell which of the three it cut at. So it is made to cut
 at LF alone or, where a file goes on for long without one, at commas. A field begins after a comma just as after a
 line ending, so the same scan serves for both.
+
+Records and fields keep their bytes, UTF-8 or not, so that text in another encoding can be told from sound text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.frames import checkpoint, checkpoint_and_count, checkpoint_and_measure, store, store_and_measure
 from aerostrata.operators.joins import lookup
+from aerostrata.sources.files import is_hidden_file, literal_pattern
 
 # A quote that is never closed makes one record of the rest of its file. Beyond this size that fails the job.
 LONGEST_RECORD = 16 * 2**20
@@ -43,13 +46,45 @@ _PLACE = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
 _ROW = "monotonically_increasing_id() AS row"
 
 
-def split_fields(record: str) -> Column:
-    """The fields of a column of records, without their quotes. What follows a closing quote belongs to its field."""
+def _byte_for_character(text: str) -> str:
+    return f"decode(binary({text}), 'ISO-8859-1')"
+
+
+def _keeping_bytes(cut: Callable[[str], str], text: str) -> str:
+    """The parts that ``cut`` makes of a ``text``. Left to themselves, patterns replace the bytes that are not UTF-8."""
+    bytewise = f"transform({cut(_byte_for_character(text))}, bytes -> string(encode(bytes, 'ISO-8859-1')))"
+    return f"if(is_valid_utf8({text}), {cut(text)}, {bytewise})"
+
+
+def _fields(record: str) -> str:
     fields = f"""regexp_extract_all(concat(',', {record}), ',((?:"{_QUOTED_TEXT})?+[^,]*+)')"""
     inside = rf"""replace(regexp_extract(field, r'\A"({_QUOTED_TEXT})'), '""', '"')"""
     after = rf"""regexp_replace(field, r'\A"{_QUOTED_TEXT}"?', '')"""
     unquoted = f"""transform({fields}, field -> if(startswith(field, '"'), concat({inside}, {after}), field))"""
-    return F.expr(f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))""")
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def _lines(text: str) -> str:
+    return rf"regexp_extract_all({text}, r'[^\r\n]*+(?:\r?\n|\r)|[^\r\n]++', 0)"
+
+
+def split_fields(record: str) -> Column:
+    """The fields of a column of records, without their quotes. What follows a closing quote belongs to its field."""
+    return F.expr(_keeping_bytes(_fields, record))
+
+
+def recoded(record: str, encoding: str) -> Column:
+    """A column of records, of which those that are not UTF-8 are read in a single-byte ``encoding``, such as cp1252.
+
+    A record with a byte that the encoding does not define stays as it is.
+    """
+    codes = bytes(range(256))
+    latin, alphabet = codes.decode("latin-1"), codes.decode(encoding, "replace")
+    if len(alphabet) != len(latin) or alphabet[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is not a single-byte extension of ASCII")
+    decoded = F.translate(F.expr(_byte_for_character(record)), latin[128:], alphabet[128:])
+    stays = F.is_valid_utf8(record) | decoded.contains("\N{REPLACEMENT CHARACTER}")
+    return F.when(stays, F.col(record)).otherwise(decoded)
 
 
 def _scanned(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -72,7 +107,7 @@ def _last_before(value: str, in_order: WindowSpec) -> Column:
 
 def _cut_at(separator: str, reader: DataFrameReader, location: str, paths: Sequence[str]) -> DataFrame:
     """The files between two ``paths`` in pieces. Each ends in ``separator``, even a last one that had none."""
-    found = reader.text(location, lineSep=separator, recursiveFileLookup=True)
+    found = reader.text(literal_pattern(location), lineSep=separator, recursiveFileLookup=True)
     chosen = found.where(F.col("_metadata.file_path").between(*paths))
     pieces = chosen.selectExpr(*_PLACE, _ROW, "_metadata.file_size AS file_size", "value")
     return pieces.withColumn("value", F.concat("value", F.lit(separator)))
@@ -114,9 +149,8 @@ def _scanned_lines(pieces: DataFrame) -> DataFrame:
 
     A line that was cut at commas comes in parts, of which each but the last ``is_partial``.
     """
-    at_endings = r"regexp_extract_all(value, r'[^\r\n]*+(?:\r?\n|\r)|[^\r\n]++', 0)"
     has_several = r"contains(replace(value, '\r\n'), '\r') OR endswith(value, ',') AND contains(value, '\n')"
-    cut = f"if({has_several}, {at_endings}, array(value))"
+    cut = f"if({has_several}, {_keeping_bytes(_lines, 'value')}, array(value))"
     lines = pieces.selectExpr("* EXCEPT (value)", f"posexplode({cut}) AS (part, text)")
     lines = lines.withColumn("is_partial", F.col("text").endswith(","))
     in_block = Window.partitionBy("file", "block").orderBy("row", "part")
@@ -144,7 +178,8 @@ def _joined(lines: DataFrame) -> DataFrame:
     offset = F.when(F.expr(f"offset - start > {LONGEST_RECORD}"), F.raise_error(complaint)).otherwise(F.col("offset"))
     pieces = F.sort_array(F.collect_list(F.struct(offset.alias("offset"), "text", "had_separator", "goes_on")))
     last, text = F.element_at("pieces", -1), F.array_join("pieces.text", "")
-    exact = F.when(last["goes_on"] & ~last["had_separator"], F.regexp_replace(text, r"[\n,]\z", "")).otherwise(text)
+    without_separator = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    exact = F.when(last["goes_on"] & ~last["had_separator"], without_separator).otherwise(text)
     return lines.groupBy("file", "start").agg(pieces.alias("pieces")).select("file", "start", exact.alias("text"))
 
 
@@ -169,9 +204,12 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The ``text`` of every record of every ``file`` under ``location``; ``block`` and ``row`` order those of a file.
 
     The lines are copied to the shared folder as they are read, so that all later steps see the same ones. Only
-    files in which some line leaves a quote open take the scan.
+    files in which some line leaves a quote open take the scan. ``location`` is a path and never a pattern. Hidden
+    files in a folder are passed over, and naming one outright is an error.
     """
-    found = spark.read.text(location, recursiveFileLookup=True).where("value <> ''")
+    if is_hidden_file(spark, location):
+        raise ValueError(f"Spark reads no file whose name begins with an underscore or a dot: {location}")
+    found = spark.read.text(literal_pattern(location), recursiveFileLookup=True).where("value <> ''")
     lines, (least, greatest) = store_and_measure(
         found.selectExpr(*_PLACE, _ROW, "value AS text").selectExpr("*", _OPENS),
         "csv-lines",

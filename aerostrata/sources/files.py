@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over the names that begin with one of these.
+_HIDDEN = ("_", ".")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for ``path``, and the path as that takes it."""
@@ -18,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_hidden_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file that Spark's readers would take to be empty because of its name."""
+    system, location = locate(spark, path)
+    return location.getName().startswith(_HIDDEN) and system.isFile(location)
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches ``path`` alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob ``pattern``."""
     system, location = locate(spark, pattern)
@@ -29,7 +45,7 @@ def has_visible_entry(spark: SparkSession, folder: str) -> bool:
     system, location = locate(spark, folder)
     entries = system.listStatusIterator(location) if system.isDirectory(location) else None
     while entries is not None and entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
+        if not entries.next().getPath().getName().startswith(_HIDDEN):
             return True
     return False
 

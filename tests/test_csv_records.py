@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.plans.consolidate import consolidate
-from aerostrata.plans.load import Delivery
+from aerostrata.plans.load import Delivery, load_csv
 from aerostrata.schemas import CSV_FIELDS
 from aerostrata.sources import csv_records
 from aerostrata.sources.clean_csv import read_csv_text
-from aerostrata.sources.csv_records import read_records, split_fields
+from aerostrata.sources.csv_records import read_records, recoded, split_fields
+from aerostrata.sources.warehouse import ParquetWarehouse
 from tests.builders import csv_file, csv_row, rows
 
 PIECES = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r", "\r\n", "\\", "#", "\x85", " "]
@@ -133,3 +134,64 @@ def test_consolidation_keeps_the_last_record_of_a_key_and_accounts_for_all_other
     ((header, *written),) = (plainly_read(part.read_bytes().decode()) for part in Path(again.location).glob("*.csv"))
     assert header == list(CSV_FIELDS)
     assert [(fields[0], fields[8]) for fields in written] == [(name, "3"), ('5" gauge', " 5 ")]
+
+
+@pytest.mark.parametrize("longest_stretch", [10, csv_records.LONGEST_STRETCH])
+def test_bytes_that_are_not_utf8_stay_in_their_fields(spark, tmp_path, configure, monkeypatch, longest_stretch):
+    monkeypatch.setattr(csv_records, "LONGEST_STRETCH", longest_stretch)
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    configure("spark.sql.files.maxPartitionNum", 8)
+    draw, pieces = random.Random(1), [*map(str.encode, PIECES), b"\xe9", b"\xc3", b"\xf0\x9f", b"\x85"]
+    contents = {f"{n}.csv": b"".join(draw.choices(pieces, k=draw.choice([3, 12, 150]))) for n in range(60)}
+    contents["open.csv"] = b'a,"caf\xe9'
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = {name: [] for name in contents}
+    records = read_records(spark, str(tmp_path)).withColumn("fields", split_fields("text").cast("array<binary>"))
+    for record in sorted(records.collect()):
+        found[Path(record.file).name].append([field.decode("latin-1") for field in record.fields])
+    assert found == {name: plainly_read(content.decode("latin-1")) for name, content in contents.items()}
+
+
+@pytest.fixture
+def two_encodings(tmp_path) -> str:
+    """Rows in UTF-8, then one that a spreadsheet appended, and one with a byte that is sound in neither encoding."""
+    sound = "\n".join([HEADER, line(abbr="A", ville="Nîmes"), line(abbr="B", ville="Lost �"), ""]).encode()
+    appended = f"{line(abbr='C', ville='Vandœuvre')}\r\n".encode("cp1252")
+    (tmp_path / "mixed.csv").write_bytes(sound + appended + line(abbr="D", pays="\x81").encode("latin-1"))
+    return f"{tmp_path}/mixed.csv"
+
+
+def test_a_name_that_is_not_utf8_is_quarantined_and_never_loaded_garbled(spark, folder, two_encodings, quarantine):
+    warehouse = ParquetWarehouse(spark, f"{folder}/warehouse")
+    load_csv(warehouse, two_encodings, quarantine)
+    assert rows(warehouse.cities.read(), "abbr", "ville") == [("A", "Nîmes"), ("B", "Lost �")]
+    assert rows(quarantine.rows.read(), "ville", "faults") == [("City D", "pays"), ("Vand�uvre", "ville")]
+
+
+def test_consolidation_reads_just_the_records_that_are_not_utf8_in_a_fallback(spark, folder, two_encodings, quarantine):
+    report = consolidate(spark, [two_encodings], f"{folder}/merged", quarantine, fallback_encoding="cp1252")
+    merged = read_csv_text(spark, report.location)
+    assert rows(merged, "abbr", "ville") == [("A", "Nîmes"), ("B", "Lost �"), ("C", "Vandœuvre")]
+    assert rows(quarantine.records.read(), "text", "faults") == [(line(abbr="D", pays="�"), "pays")]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "cp500"])
+def test_a_fallback_must_extend_ascii_byte_by_byte(encoding):
+    with pytest.raises(ValueError, match="single-byte"):
+        recoded("text", encoding)
+
+
+@pytest.mark.parametrize("name", ["copy [1].csv", "copy {1}.csv", "copy *.csv", "copy [.csv"])
+def test_a_name_that_looks_like_a_pattern_means_that_file_alone(spark, tmp_path, name):
+    save(tmp_path / "copy 1.csv", "ville\nanother\n")
+    path = save(tmp_path / name, 'ville\n"this\none"\n')
+    assert rows(read_csv_text(spark, path), "ville") == [("this\none",)]
+
+
+def test_a_hidden_file_is_refused_instead_of_being_taken_for_empty(spark, tmp_path):
+    (tmp_path / "_incoming").mkdir()
+    hidden, _ = (save(tmp_path / "_incoming" / name, f"ville\n{name}\n") for name in ("_new.csv", "new.csv"))
+    with pytest.raises(ValueError, match="_new.csv"):
+        read_csv_text(spark, hidden)
+    assert rows(read_csv_text(spark, f"{tmp_path}/_incoming"), "ville") == [("new.csv",)]
