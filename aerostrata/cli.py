@@ -23,7 +23,7 @@ from aerostrata.plans.etl import RETRY_DELAY_SECONDS, Etl
 from aerostrata.plans.extract import extract_tables
 from aerostrata.plans.identities import repair_identities
 from aerostrata.plans.load import Delivery, LoadRefused, load_delivery, load_strictly
-from aerostrata.plans.maintenance import apply_revisions
+from aerostrata.plans.maintenance import apply_revisions, revise_database
 from aerostrata.plans.migrate import copy_warehouse
 from aerostrata.plans.repair import fill_holes
 from aerostrata.plans.site import Site
@@ -179,11 +179,13 @@ def sync(options: Namespace) -> None:
 
 def revise(options: Namespace) -> None:
     """Update the stored facts that the provider has revised, keeping all ids."""
-    if options.jdbc_url:
-        raise NotConfigured("revisions need a warehouse in Parquet; reload a database with load --reset")
     etl = _etl(options)
-    updated = apply_revisions(etl.warehouse, checkpoint(archive_readings(etl.collector.raw.files())))
-    print(f"{updated.count()} facts were updated")
+    readings = checkpoint(archive_readings(etl.collector.raw.files()))
+    if options.jdbc_url:
+        updated = revise_database(etl.warehouse, readings).updated
+    else:
+        updated = apply_revisions(etl.warehouse, readings).count()
+    print(f"{updated} facts were updated")
 
 
 def stream(options: Namespace) -> None:

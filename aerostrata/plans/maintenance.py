@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.analytics.summaries import daily_summary
-from aerostrata.frames import checkpoint_and_measure
+from aerostrata.frames import checkpoint_and_count, checkpoint_and_measure
 from aerostrata.functions.times import as_utc, is_on_days, utc_date
 from aerostrata.operators.dedup import first_per_minute
 from aerostrata.operators.joins import fits_broadcast
 from aerostrata.operators.star import weekday_columns
 from aerostrata.plans.load import merge_dimensions
 from aerostrata.schemas import MEASURES, MINUTE_KEY
+from aerostrata.sources.database import SqlWarehouse, Upsert
 from aerostrata.sources.table import Table
 from aerostrata.sources.warehouse import FACTS, ParquetWarehouse
 
 
+def _rebuilt_facts(readings: DataFrame) -> DataFrame:
+    return first_per_minute(readings, ["ville", "pays", "latitude", "longitude", *MEASURES])
+
+
 def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFrame:
     """Make the facts agree with ``readings`` without a reset. Returns the ``fait_id`` of each updated fact.
 
@@ -27,7 +32,7 @@ def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFra
     deleted. Only the changes are written, each step all or nothing.
     """
     star = warehouse.star()
-    rebuilt = first_per_minute(readings, ["ville", "pays", "latitude", "longitude", *MEASURES])
+    rebuilt = _rebuilt_facts(readings)
     stored = star.facts.select(*FACTS.key, "fait_id", F.struct(*MEASURES).alias("stored"))
     # A member that the warehouse lacks has no id, so the search goes by the natural key.
     named = replace(star, facts=stored).named_facts().select(*MINUTE_KEY, *stored.columns)
@@ -44,6 +49,17 @@ def apply_revisions(warehouse: ParquetWarehouse, readings: DataFrame) -> DataFra
     return updated.select("fait_id")
 
 
+def revise_database(warehouse: SqlWarehouse, readings: DataFrame) -> Upsert:
+    """What :func:`apply_revisions` does, for a warehouse in a database, which itself finds the facts that differ.
+
+    No stored fact is read out, and readers never see the warehouse empty as they would during a reset.
+    """
+    rebuilt, count = checkpoint_and_count(_rebuilt_facts(readings))
+    warehouse.prepare()
+    dimensions = merge_dimensions(warehouse, rebuilt, ["timestamp_utc"])
+    return warehouse.facts.upsert(dimensions.with_keys(rebuilt, ["timestamp_utc"]).select(*FACTS.key, *MEASURES), count)
+
+
 def mend_weekdays(warehouse: ParquetWarehouse) -> DataFrame:
     """Give every stored date its true weekday. Returns the dates with ``old_nom_jour`` and ``changed``."""
     true = weekday_columns()

@@ -6,18 +6,20 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from aerostrata.cli import main
 from aerostrata.operators.bloom import probable_matches
 from aerostrata.plans import sync
 from aerostrata.plans.load import Conflicts, Delivery, LoadRefused, load_csv, load_strictly, publish_csv
+from aerostrata.plans.maintenance import revise_database
 from aerostrata.plans.migrate import copy_warehouse
 from aerostrata.plans.reporting import report_on
 from aerostrata.plans.sync import sync_csv
-from aerostrata.schemas import VIEW_FIELDS
+from aerostrata.schemas import READINGS, VIEW_FIELDS
 from aerostrata.session import shared_folder
 from aerostrata.sources import warehouse as warehouses
 from aerostrata.sources.database import Database, SqlWarehouse, embedded_database
 from aerostrata.sources.warehouse import ParquetWarehouse
-from tests.builders import csv_file, csv_row, reading, rows, star_of
+from tests.builders import csv_file, csv_row, document, entry, frame, reading, rows, star_of
 
 
 @pytest.fixture
@@ -173,6 +175,53 @@ def test_no_stored_fact_leaves_the_database_and_a_failed_merge_leaves_no_staging
     assert asked == {"dim_ville", "dim_date", "dim_heure"} and not sql.database.has("staging%")
 
 
+def test_a_large_load_takes_bounded_transactions_that_outlast_a_stop(spark, sql, quarantine, tmp_path, monkeypatch):
+    sql.database.transaction_rows = 4
+    keys = [(day, code) for day in (1, 2, 3) for code in "ABC"]
+    path = csv_file(tmp_path / "clean.csv", *(csv_row(f"2024-03-0{day}", code) for day, code in reversed(keys)))
+    append, staged = sql.database.append, []
+
+    def stopping_once(name, new_rows):
+        append(name, new_rows)
+        if "aqi" in new_rows.columns:
+            staged.append(sql.database.integer(f'SELECT COUNT(*) FROM "{name}"'))
+            if len(staged) == 2:
+                raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(sql.database, "append", stopping_once)
+    with pytest.raises(InterruptedError):
+        load_csv(sql, path, quarantine)
+    assert load_csv(sql, path, quarantine).facts[1:] == (9, 5, 9) and staged == [4, 4, 4, 4, 1]
+    assert rows(sql.view(), "fait_id", "jour", "abbr") == [(n, *key) for n, key in enumerate(keys, start=1)]
+    assert not list(Path(shared_folder(spark)).glob("outgoing-*"))
+
+
+def test_a_database_takes_revisions_under_the_old_ids_although_rows_are_staged_twice(spark, sql, monkeypatch):
+    def revise(**values: tuple) -> tuple:
+        readings = [reading("2024-03-07", code, aqi=aqi, co=co) for code, (aqi, co) in values.items()]
+        return revise_database(sql, frame(spark, readings, READINGS))
+
+    assert revise(A=(1, 1.0), B=(1, None), C=(1, 1.0), D=(1, None), E=(1, 1.0)) == (5, 0)
+    append, read, asked = sql.database.append, sql.database.read, set()
+    monkeypatch.setattr(sql.database, "append", lambda name, new_rows: append(name, new_rows.union(new_rows)))
+    monkeypatch.setattr(sql.database, "read", lambda name, *rest: asked.add(name) or read(name, *rest))
+    sql.database.transaction_rows = 2
+    revised = {"A": (2, 1.0), "B": (1, 0.0), "C": (1, None), "D": (1, None), "F": (3, 3.0)}
+    assert [revise(**revised), revise(**revised), revise()] == [(1, 3), (0, 0), (0, 0)]
+    assert "fait_qualite_air" not in asked and not sql.database.has("staging%")
+    expected = enumerate(sorted((revised | {"E": (1, 1.0)}).items()), start=1)
+    assert rows(sql.view(), "fait_id", "abbr", "aqi", "co") == [(n, code, *values) for n, (code, values) in expected]
+
+
+def test_the_revise_command_brings_a_rewritten_raw_file_into_a_database(sql, tmp_path, capsys):
+    (tmp_path / "raw" / "A").mkdir(parents=True)
+    for aqi in (5, 4):
+        (tmp_path / "raw" / "A" / "A_1.json").write_text(document("A", entry("2024-03-07", aqi)))
+        assert main(["revise", str(tmp_path), "--jdbc-url", sql.database.url]) == 0
+    assert capsys.readouterr().out.splitlines() == ["0 facts were updated", "1 facts were updated"]
+    assert rows(sql.view(), "fait_id", "aqi") == [(1, 4)]
+
+
 def test_one_csv_is_synced_to_each_target_whatever_the_other_has_seen(parquet, sql, second, quarantine, folder):
     reports = [sync_csv(target, second, f"{folder}/state", quarantine) for target in (parquet, sql, parquet, sql)]
     assert reports == [(True, 2, 2)] * 2 + [(False, 2, 0)] * 2
