@@ -89,6 +89,21 @@ def _grow(nodes: DataFrame, widest: int, fanout: int, levels: list[DataFrame]) -
     return union_all(top.select("tree", "node", "digest") for top in tops)
 
 
+def _grow_all(
+    leaves: DataFrame, partitions: int, widest: int, fanout: int, levels: list[DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The subroots over ``leaves``, and the top over those. All runs are added to ``levels``."""
+    subroots = stored(_grow(leaves, widest, fanout, levels), "subroots")
+    in_order, _ = numbered(subroots, ["tree"], "position", start=0, count=partitions)
+    crown = in_order.withColumns({"tree": F.lit(-1), "width": F.lit(partitions)})
+    return subroots, _grow(crown, partitions, fanout, levels)
+
+
+def _root(top: DataFrame) -> str | None:
+    (root,) = top.select(_hex("digest")).first() or [None]
+    return root
+
+
 def _first_steps(runs: DataFrame) -> DataFrame:
     """For each child of ``runs``: its ``node``, its parent as ``ancestor``, and a ``segment`` of one step."""
 
@@ -160,6 +175,19 @@ class Manifest:
         lost = self.leaves.join(found, "digest", "left_anti")
         return lost.select(F.col("key").alias(self.scheme.key), _hex("digest").alias("leaf"))
 
+    def changes(self, newer: Manifest) -> DataFrame:
+        """Per key that differs in a ``newer`` release: its rows ``removed`` and ``added``. An edit is one of each.
+
+        No dataset is read, and the leaves of partitions with equal subroots are not compared. Repeated rows count
+        each time, and null is a key like any other.
+        """
+        if newer.scheme != self.scheme:
+            raise ValueError("manifests of different schemes cannot be compared")
+        signed = self._leaves_apart_from(newer, sign=-1).union(newer._leaves_apart_from(self, sign=1))
+        balances = signed.groupBy("key", "digest").agg(F.sum("sign").alias("net")).where("net <> 0")
+        figures = F.expr("sum(greatest(-net, 0)) AS removed"), F.expr("sum(greatest(net, 0)) AS added")
+        return balances.groupBy(F.col("key").alias(self.scheme.key)).agg(*figures)
+
     def save(self, path: str) -> None:
         """Write the manifest to a new folder. The file with its root comes last, and marks it as whole."""
         for name in _TABLES:
@@ -168,12 +196,30 @@ class Manifest:
         write_model(self.leaves.sparkSession, f"{path}/root.json", "manifest", **figures)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Manifest:
-        """A saved manifest."""
+    def load(cls, spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+        """A saved manifest. With a ``trusted_root``, it is an error unless its leaves hash to just that.
+
+        A proof vouches for a row that is there. Only this test shows that no row was dropped along with its leaf,
+        on which :meth:`missing` and :meth:`changes` rely.
+        """
         saved = read_model(spark, f"{path}/root.json", "manifest")
         scheme = Scheme(tuple(saved["fields"]), saved["key"], saved["partition"], saved["fanout"])
         tables = (spark.read.parquet(f"{path}/{name}") for name in _TABLES)
-        return cls(scheme, saved["root"], saved["partitions"], *tables)
+        manifest = cls(scheme, saved["root"], saved["partitions"], *tables)
+        if trusted_root is not None and not trusted_root == manifest.root == manifest._root_of_leaves():
+            raise ValueError(f"the manifest at {path} is not that of the root {trusted_root}")
+        return manifest
+
+    def _root_of_leaves(self) -> str | None:
+        leaves, _, partitions, widest = _numbered_leaves(self.leaves.select("tree", "key", "digest"))
+        _, top = _grow_all(leaves, partitions, widest, self.scheme.fanout, [])
+        return _root(top)
+
+    def _leaves_apart_from(self, other: Manifest, sign: int) -> DataFrame:
+        """The leaves of the partitions whose subroot the ``other`` lacks, each with the ``sign``."""
+        differing = self.subroots.join(other.subroots, "subroot", "left_anti").select("tree")
+        leaves = lookup(self.leaves, differing, ["tree"], ["node"], "left_semi", self.partitions)
+        return leaves.select("key", "digest", F.lit(sign).alias("sign"))
 
     def _firsts(self, column: str) -> DataFrame:
         firsts = keep_first(self.leaves, [column], ["node"])
@@ -202,9 +248,8 @@ class Manifest:
         )
 
 
-def _numbered_leaves(rows: DataFrame, scheme: Scheme) -> tuple[DataFrame, int, int, int]:
-    """The leaves in their trees; then how many they are, how many trees, and how many the widest tree has."""
-    hashed = rows.select(F.col(scheme.partition).cast("string"), scheme.key, F.unhex(scheme.leaf()))
+def _numbered_leaves(hashed: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """Rows of partition, key and digest as leaves; then their number, that of trees, and the widest tree's width."""
     hashed = with_origin(hashed.toDF("part", "key", "digest"))
     # Sorting last by the input partition lets even a run of copies be cut between tasks.
     in_order, count = numbered(stored(hashed, "digests"), ["part", "key", "digest", ORIGIN], "number", start=0)
@@ -227,13 +272,10 @@ def build_manifest(rows: DataFrame, scheme: Scheme = Scheme(), nodes_per_key: in
     a leaf each, so the root depends on the rows alone. Fields of any length are hashed whole, and an empty one
     differs from a null one. Other columns are ignored. ``nodes_per_key`` sizes the joins and changes no result.
     """
-    leaves, count, partitions, widest = _numbered_leaves(rows, scheme)
+    hashed = rows.select(F.col(scheme.partition).cast("string"), scheme.key, F.unhex(scheme.leaf()))
+    leaves, count, partitions, widest = _numbered_leaves(hashed)
     levels: list[DataFrame] = []
-    subroots = stored(_grow(leaves, widest, scheme.fanout, levels), "subroots")
-    in_order, _ = numbered(subroots, ["tree"], "position", start=0, count=partitions)
-    crown = in_order.withColumns({"tree": F.lit(-1), "width": F.lit(partitions)})
-    top = _grow(crown, partitions, scheme.fanout, levels)
-    (root,) = top.select(_hex("digest")).first() or [None]
+    subroots, top = _grow_all(leaves, partitions, widest, scheme.fanout, levels)
     arrived = top.selectExpr("node", "bigint(null) AS ancestor", f"{_NO_STEPS} AS segment")
     pointers = stored(arrived.union(_first_steps(union_all(levels))) if levels else arrived, "steps")
     inner, distance = pointers.where(f"node % {_LEVELS} > 0"), 1
@@ -242,7 +284,7 @@ def build_manifest(rows: DataFrame, scheme: Scheme = Scheme(), nodes_per_key: in
         inner, distance = stored(_jump(inner, distance, salts), "paths"), 2 * distance
     return Manifest(
         scheme,
-        root,
+        _root(top),
         partitions,
         leaves=leaves.select("key", "node", "tree", "digest"),
         steps=pointers.where(f"node % {_LEVELS} = 0"),

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 
@@ -100,6 +101,32 @@ def test_a_saved_manifest_tells_changed_added_and_lost_rows(spark, folder):
     assert sorted(map(tuple, manifest.missing(later).collect())) == [(row[0], leaf_of(row)) for row in rows[:2]]
 
 
+def test_a_row_that_was_dropped_along_with_its_leaf_is_noticed_by_the_trusted_root(spark, folder):
+    rows = corpus({"en": 10, None: 2, "fr": 1})
+    manifest = build_manifest(table(spark, rows))
+    manifest.save(f"{folder}/whole")
+    replace(manifest, leaves=manifest.leaves.where(F.col("key") != rows[0][0])).save(f"{folder}/cut")
+    assert Manifest.load(spark, f"{folder}/whole", manifest.root).root == manifest.root
+    assert Manifest.load(spark, f"{folder}/cut").missing(table(spark, rows[1:])).isEmpty()
+    for name, root in (("cut", manifest.root), ("whole", digest("another dataset"))):
+        with pytest.raises(ValueError, match="not that of the root"):
+            Manifest.load(spark, f"{folder}/{name}", root)
+
+
+def test_two_releases_are_compared_by_their_manifests_without_the_partitions_that_are_equal(spark):
+    def release(*rows: tuple) -> Manifest:
+        return build_manifest(table(spark, [(key, "web", lang, 0, text) for key, lang, text in rows]))
+
+    steady = [(1, "en", "a"), (2, "en", "b"), (3, "fr", "c"), (4, "fr", "copied")]
+    older = release(*steady, (5, "fr", ""), (6, "fr", "moved"), (None, None, "dropped"))
+    newer = release(*steady, (5, "fr", None), (6, "de", "moved"), *[(4, "fr", "copied")] * 2)
+    assert set(map(tuple, older.changes(newer).collect())) == {(4, 0, 2), (5, 1, 1), (6, 1, 1), (None, 1, 0)}
+    assert {row.key for row in newer._leaves_apart_from(older, 1).collect()} == {3, 4, 5, 6}
+    assert older.changes(older).isEmpty() and release().changes(older).count() == 7
+    with pytest.raises(ValueError, match="schemes"):
+        older.changes(replace(newer, scheme=Scheme(fanout=2)))
+
+
 def test_an_empty_dataset_has_no_root_and_verifies_nothing(spark):
     manifest = build_manifest(table(spark, []))
     assert manifest.root is None and manifest.proofs().isEmpty()
