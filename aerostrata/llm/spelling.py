@@ -13,6 +13,7 @@ all its words are near one another. One scan of the ranges gives each word its n
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import batched
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.frames import across_cores
-from aerostrata.llm.tables import stored, stored_with_figures
-from aerostrata.llm.texts import lower_ascii
+from aerostrata.llm.tables import spare_name, stored, stored_with_figures
+from aerostrata.llm.texts import limit_batches, lower_ascii
 from aerostrata.operators.numbering import numbered
 
 LATIN_RUN = r"[A-Za-zÀ-ÿ]+"
@@ -147,3 +148,41 @@ def group_variants(words: DataFrame, ratio: float = 5) -> DataFrame:
     return judged.join(roots, "rank", "left").selectExpr(
         "word", "form", "coalesce(root, word) AS root", "n", "zeroifnull(n_near) AS n_near", "form_n"
     )
+
+
+def _respelled(text: str, roots: dict[str, str]) -> str:
+    def usual(match: re.Match) -> str:
+        run = match[0]
+        root = roots.get(run.encode().lower().decode())
+        if root is None:
+            return run
+        if run.isupper():
+            return root.upper()
+        return root[:1].upper() + root[1:] if run[0].isupper() else root
+
+    return re.sub(LATIN_RUN, usual, text)
+
+
+def _respell_all(texts: pa.Array, corrections: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), corrections.to_pylist(), strict=True)
+    return pa.array([_respelled(text, dict(pairs)) if text and pairs else text for text, pairs in rows], texts.type)
+
+
+def respell(docs: DataFrame, variants: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with each Latin run that is a ``word`` of ``variants`` replaced by its ``root``, in whole texts.
+
+    A run in capitals, or with a capital first, stays so, and all other characters stay as they are. A rare word may
+    be a sound one, so choose the ``variants`` first. They are joined and never gathered: a text gets just its own.
+
+    Null and empty texts, repeated rows and other columns are kept, and no rows give none. Variants with a null are
+    ignored, and of several roots for one word the least counts.
+    """
+    limit_batches(docs.sparkSession)
+    lot, own = spare_name(docs, "_lot"), spare_name(docs, "_corrections")
+    roots = variants.groupBy("word").agg(F.min("root").alias("root")).where("word <> root")
+    # Texts whose hashes collide merely get each other's corrections as well.
+    words = word_occurrences(docs.select(F.xxhash64(text), text).toDF(lot, "text"), key=lot)
+    found = words.join(stored(roots, "roots"), "word").groupBy(lot)
+    corrections = stored(found.agg(F.collect_set(F.array("word", "root")).alias(own)), "corrections")
+    joined = docs.withColumn(lot, F.xxhash64(text)).join(corrections, lot, "left")
+    return joined.withColumn(text, F.arrow_udf(_respell_all, "string")(text, own)).drop(lot, own)

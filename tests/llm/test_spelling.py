@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from aerostrata.frames import small_frame
-from aerostrata.llm.spelling import group_variants, rotation_prefixes, vocabulary, word_occurrences
+from aerostrata.llm.spelling import group_variants, respell, rotation_prefixes, vocabulary, word_occurrences
 from tests.llm.corpus import cluttered, documents
 
 
@@ -78,3 +78,24 @@ def test_words_are_latin_runs_of_whole_texts_with_only_ascii_in_lower_case(spark
     occurrences = word_occurrences(cluttered(documents(spark, texts), "word", "n"))
     assert Counter(row.word for row in occurrences.collect()) == Counter(runs)
     assert dict(vocabulary(occurrences, fewest=2).collect()) == {"Écoles": 2, "endings": 2}
+
+
+def test_texts_get_the_roots_of_their_own_variants_and_keep_their_case_and_layout(spark):
+    usual = "harbour écoles " * 40
+    docs = documents(spark, [(1, usual), (2, "Harbor,\r\nHARBOR  harbor2 𝔘 hArBoUr harbormaster Écoles ecoles")])
+    respelled = respell(docs, group_variants(vocabulary(word_occurrences(docs), fewest=1)))
+    expected = "Harbour,\r\nHARBOUR  harbour2 𝔘 hArBoUr harbormaster Écoles écoles"
+    assert dict(respelled.collect()) == {1: usual, 2: expected}
+
+
+def test_respelling_keeps_null_empty_long_and_repeated_rows_and_their_other_columns(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = [("teh", "the"), ("teh", "then"), ("x", None), (None, "x"), ("the", "the")]
+    variants = small_frame(spark, pairs, "word string, root string")
+    texts = [(1, None), (2, ""), (3, "teh end"), (3, "teh end"), (None, "x teh " * 200_000)]
+    docs = cluttered(documents(spark, texts), "word", "root", "_lot", "_corrections")
+    respelled = respell(docs, variants)
+    extras = ("extra",) * (len(docs.columns) - 2)
+    expected = [(key, text and text.replace("teh", "the"), *extras) for key, text in texts]
+    assert respelled.columns == docs.columns and Counter(map(tuple, respelled.collect())) == Counter(expected)
+    assert respell(documents(spark, []), variants).isEmpty()
