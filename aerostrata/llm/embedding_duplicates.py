@@ -247,6 +247,18 @@ def _findings(index: DataFrame, family: CrossPolytope, block_members: int, wave_
     return union_all(found)
 
 
+def usable_vectors(rows: DataFrame, key: str, vector: str, within: str | None) -> DataFrame:
+    """The ``id`` and ``vector`` of the rows that can be linked, with their ``scope`` and a ``digest``."""
+    label = F.col(within) if within else F.lit(0)
+    named = rows.select(F.col(key).cast("bigint"), label, vector).toDF("id", "label", "vector")
+    return named.where("id IS NOT NULL AND label IS NOT NULL").where(_has_direction(F.col("vector"))).selectExpr(
+        "id",
+        "vector",
+        "struct(label, size(vector) AS length) AS scope",
+        "struct(xxhash64(1, label, vector) AS high, xxhash64(2, label, vector) AS low) AS digest",
+    )
+
+
 def embedding_groups(
     rows: DataFrame,
     threshold: float = COSINE,
@@ -271,14 +283,7 @@ def embedding_groups(
     ignored, and no rows give none. ``block_members`` sizes the tasks, and ``wave_probes`` the shuffles.
     """
     limit_batches(rows.sparkSession)
-    label = F.col(within) if within else F.lit(0)
-    named = rows.select(F.col(key).cast("bigint"), label, vector).toDF("id", "label", "vector")
-    usable = named.where("id IS NOT NULL AND label IS NOT NULL").where(_has_direction(F.col("vector"))).selectExpr(
-        "id",
-        "vector",
-        "struct(label, size(vector) AS length) AS scope",
-        "struct(xxhash64(1, label, vector) AS high, xxhash64(2, label, vector) AS low) AS digest",
-    )
+    usable = usable_vectors(rows, key, vector, within)
     digests = stored(usable.groupBy("id").agg(F.min("digest").alias("digest")), "digests")
     originals = digests.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     originals, (count,) = stored_with_figures(originals, "originals", "count(*)")
@@ -300,7 +305,7 @@ def embedding_groups(
     by_key = stored(digests.join(stored(judged, "judged"), "digest").drop("digest"), "groups")
     component = F.coalesce("component", "id")
     return (
-        named.select("id")
+        rows.select(F.col(key).cast("bigint").alias("id"))
         .join(by_key, "id", "left")
         .select("id", F.zeroifnull("links"), component, F.col("id").eqNullSafe(component))
         .toDF(key, "n_links", "component_id", "kept")

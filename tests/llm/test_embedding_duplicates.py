@@ -8,6 +8,7 @@ from aerostrata.frames import small_frame
 from aerostrata.llm import embedding_duplicates
 from aerostrata.llm.cross_polytope import CrossPolytope, hadamard
 from aerostrata.llm.embedding_duplicates import embedding_groups
+from aerostrata.llm.embedding_recall import measure_recall
 from tests.llm.corpus import cluttered
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -141,3 +142,24 @@ def test_unusable_vectors_other_labels_and_lengths_repeated_keys_and_empty_table
     assert grouped(spark, rows) == [(None, 0, None, True), *sorted(linked + alone)]
     assert grouped(spark, rows[-7:-4], within=None) == [(4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False)]
     assert grouped(spark, []) == []
+
+
+def test_the_measured_recall_of_a_careless_search_is_that_by_brute_force(spark):
+    random = np.random.default_rng(5)
+    ones = random.standard_normal((500, 64))
+    vectors, labels = np.vstack([ones, at_cosine(random, ones, 0.931)]), (random.random(1000) < 0.1).astype(int)
+    table = small_frame(spark, as_rows(vectors, labels), VECTORS)
+    groups = embedding_groups(table, recall=0.5, within="label")
+    recall = measure_recall(table, groups, within="label")
+    assert recall == (sum(row.n_links for row in groups.collect()), sum(row[1] for row in brute_force(vectors, labels)))
+    sampled = measure_recall(table, groups, within="label", sample_vectors=300)
+    assert recall.share < 0.9 and sampled.exact <= 300 and sampled.share == pytest.approx(recall.share, abs=0.1)
+
+
+def test_recall_is_measured_on_usable_vectors_once_for_each_key(spark):
+    rows = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e300, 2e300], 0), (3, [1.0, 2.0, 0.0], 0), (4, None, 0)]
+    rows += [(5, [1.0, math.nan], 0), (6, [1.0, 2.0], None), (None, [1.0, 2.0], 0)]
+    table = cluttered(small_frame(spark, rows, VECTORS), "vector", "scope", "links")
+    groups = small_frame(spark, [(1, 1), (1, 1), (2, 1), (None, 0)], "vec_id bigint, n_links bigint")
+    assert measure_recall(table, groups, within="label") == (2, 2)
+    assert measure_recall(table.limit(0), groups.limit(0)).share is None
