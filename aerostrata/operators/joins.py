@@ -26,6 +26,14 @@ def fits_broadcast(table: DataFrame, count: int | None = None) -> bool:
     return (estimated_bytes(table) if count is None else count * table._jdf.schema().defaultSize()) <= limit
 
 
+def broadcast_if_small(table: DataFrame, count: int) -> DataFrame:
+    """A ``table`` of ``count`` rows, ready for a join in which no key is hot: broadcast if it fits, else shuffled.
+
+    Left to itself Spark goes by the size of the files behind the table, which may be a hundredth of its own.
+    """
+    return F.broadcast(table) if fits_broadcast(table, count) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -46,4 +54,5 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread) if spread else F.spark_partition_id(), SALTS))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    # Spark's estimate leaves out the repeats, so without the hint it may broadcast them all.
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

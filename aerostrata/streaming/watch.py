@@ -24,7 +24,7 @@ from aerostrata.operators.flatten import (
     without_accepted_bodies,
     without_repeated_entries,
 )
-from aerostrata.operators.joins import lookup
+from aerostrata.operators.joins import broadcast_if_small
 from aerostrata.plans.quarantine import Quarantine
 from aerostrata.schemas import CITY_COLUMNS, CSV_FIELDS, MEASURES, POLLUTANT_COLUMNS, READING_KEY
 from aerostrata.session import in_parallel
@@ -132,7 +132,7 @@ class CleanWatch:
             compared.where("NOT landing_id <=> old_id"), "count(*)", "min(unix_micros(landed_at))"
         )
         recent = landings.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
-        bodies = lookup(recent, changed.select("landing_id"), ["landing_id"], ["landing_id"], "left_semi", count)
+        bodies = recent.join(broadcast_if_small(changed.select("landing_id"), count), "landing_id", "left_semi")
         parsed = without_repeated_entries(without_accepted_bodies(with_verdict(bodies)))
         # Documents are far larger than their files suggest, and must not be broadcast.
         return changed.select("doc_path", "old_days").join(parsed.hint("merge"), "doc_path", "left"), count
@@ -162,7 +162,9 @@ class CleanWatch:
             }
             in_parallel(self.spark, *(write for table, write in writes.items() if lacks(table)))
             arrived = moves.where("stands")
-            self.entries.upsert(arrived, moves.where("stood").join(arrived, self.entries.key, "left_anti"), stamp)
+            # Spark takes the entries to be as few as their files, and would broadcast them all.
+            withdrawn = moves.where("stood").join(arrived.hint("merge"), self.entries.key, "left_anti")
+            self.entries.upsert(arrived, withdrawn, stamp)
         if note["flawed"]:
             self._set_aside(changed)
         self.manifest.upsert(changed.where("landing_id IS NOT NULL"), changed.where("landing_id IS NULL"), stamp)
@@ -177,7 +179,7 @@ class CleanWatch:
         both = F.flatten(F.array_compact(F.array("days", "old_days")))
         days = [day for (day,) in changed.select(F.explode(both)).distinct().collect()]
         paths = changed.selectExpr("doc_path", "false AS stands")
-        stored = lookup(self.entries.read(days), paths, ["doc_path"], ["timestamp_utc"], "left", count)
+        stored = self.entries.read(days).join(broadcast_if_small(paths, count), "doc_path", "left")
         stored = stored.fillna({"stands": True}).withColumn("stood", F.lit(True))
         arrived = _entries_of(changed).selectExpr("*", "false AS stood", "true AS stands")
         moves, moved = checkpoint_and_count(arrived.unionByName(stored.where("NOT stands")))

@@ -9,12 +9,15 @@ from aerostrata.analytics import geography, reports
 from aerostrata.frames import small_frame
 from aerostrata.functions.globe import point
 from aerostrata.operators.dedup import clean_readings
+from aerostrata.operators.joins import lookup
 from aerostrata.operators.spatial import weight_in_reach
 from aerostrata.plans.maintenance import DailySummary
 from aerostrata.queries.catalogue import all_queries
-from aerostrata.schemas import READINGS
+from aerostrata.schemas import LANDINGS, READINGS
+from aerostrata.sources.raw_zone import RawZone
 from aerostrata.sources.table import Table
-from tests.builders import frame, reading, utc
+from aerostrata.streaming import watch
+from tests.builders import document, entry, frame, reading, utc
 
 ANALYSES = ("reports", "quality", "series", "statistics")
 QUERIES = {name: query for name, query in all_queries().items() if query.__module__.endswith(ANALYSES)}
@@ -99,3 +102,34 @@ def test_work_that_grows_out_of_small_tables_of_pairs_is_dealt_to_a_stated_numbe
     results = {"a": geography.neighbour_correlation(awkward.star()), "box": weight_in_reach(places, 50)}
     for key, result in results.items():
         assert re.search(rf"hashpartitioning\({key}#\d+L, 4\), REPARTITION_BY_NUM", plan_of(result))
+
+
+def test_a_table_with_too_many_rows_is_not_broadcast_however_small_its_files(spark, folder, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", 80_000)
+    spark.range(5_000).selectExpr("string(id) AS key").write.parquet(f"{folder}/keys")
+    many = spark.range(100_000).selectExpr("id", "string(id % 10000) AS key")
+    found = lookup(many, spark.read.parquet(f"{folder}/keys"), ["key"], ["id"], count=5_000)
+    assert "Broadcast" not in plan_of(found)
+    assert found.count() == 50_000
+
+
+def test_a_check_of_many_files_broadcasts_neither_paths_nor_entries(spark, folder, configure, plan_of, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", 40_000)
+    raw, plans = RawZone(spark, f"{folder}/raw"), []
+    raw.start_from(f"{folder}/landed")
+    job = watch.CleanWatch(raw, f"{folder}/watch")
+    counted, upsert = watch.checkpoint_and_count, job.entries.upsert
+
+    def noted(result):
+        plans.append(plan_of(result))
+        return result
+
+    monkeypatch.setattr(watch, "checkpoint_and_count", lambda moves: counted(noted(moves)))
+    monkeypatch.setattr(job.entries, "upsert", lambda arrived, gone, note: upsert(arrived, noted(gone), note))
+    for day in (1, 2):
+        body = document("A", entry(f"2024-01-0{day}"))
+        files = [(day * 10_000 + n, f"A/{n}.json", utc(f"2024-03-0{day}"), body) for n in range(2_000)]
+        small_frame(spark, files, LANDINGS).write.parquet(f"{folder}/landed", "append")
+        assert job.check() == (day, 2_000, 1, 0, day - 1)
+    assert len(plans) == 4 and not any(re.search(r"BroadcastHashJoin .*doc_path", plan) for plan in plans)
+    assert job.entries.read().count() == 2_000
