@@ -13,7 +13,7 @@ from pyspark import TaskContext
 
 from aerostrata.frames import small_frame
 from aerostrata.operators.flatten import archive_readings
-from aerostrata.operators.requests import hourly_requests, repeated_requests
+from aerostrata.operators.requests import backfill_requests, hourly_requests, repeated_requests
 from aerostrata.plans.collect import Collector
 from aerostrata.plans.repair import fill_holes
 from aerostrata.queries.collection import refetch_rejected_files
@@ -221,6 +221,13 @@ def test_every_city_has_its_folder_however_many_there_are(spark, collector, fold
     assert found == {f"city={code}": f"{code}/{code}_20240308T000000Z.json" for code in codes}
 
 
+def test_all_cores_plan_a_backfill_although_the_registry_is_one_small_file(spark, raw, folder):
+    registry(spark, *map(str, range(100))).coalesce(1).write.parquet(f"{folder}/cities")
+    requests = backfill_requests(spark.read.parquet(f"{folder}/cities"), raw.landings(), AS_OF)
+    sizes = [size for (size,) in rows(requests.selectExpr("spark_partition_id() AS n").groupBy("n").count(), "count")]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == 1200
+
+
 def test_a_wave_reads_only_its_own_requests(spark):
     requests = hourly_requests(registry(spark, *"ABCDEFG"), utc("2024-03-08"))
     waves = list(replace(answering(), wave_seconds=0.003).answers(requests))
